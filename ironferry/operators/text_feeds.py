@@ -1,0 +1,181 @@
+"""Fixed-width and delimited text feeds, given as lines of delivered files."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+
+from ironferry.functions import casts, ebcdic
+from ironferry.functions.text import cell_text, matches
+from ironferry.layouts import CATCH_ALL, Feed, Table, tables_of
+from ironferry.operators.decoding import NUMBER_TYPE
+from ironferry.sql import constant_table, identifier, once, quote, sql
+
+PIECE = "element string, start int, width int, scale int, is_number boolean"
+
+
+def latest_deliveries(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The lines of ``feeds``; of a file that was sent more than once, only those of its last delivery."""
+    wanted = " OR ".join(f"feed = {quote(feed.name)}" for feed in feeds) or "false"
+    return sql(
+        f"""
+        WITH wanted AS (SELECT * FROM lines WHERE {wanted}),
+        latest AS (
+            SELECT feed, file_name, max(struct(arrived_at, file_id)).file_id AS file_id
+            FROM (SELECT DISTINCT feed, file_name, arrived_at, file_id FROM wanted) GROUP BY feed, file_name)
+        SELECT * FROM wanted SEMI JOIN latest USING (feed, file_name, file_id)""",
+        lines=lines,
+    )
+
+
+def _by_feed(feeds: Sequence[Feed], expressions: Sequence[str], data_type: str) -> str:
+    branches = " ".join(f"WHEN feed = {quote(feed.name)} THEN {value}" for feed, value in zip(feeds, expressions))
+    return f"CASE {branches} END" if feeds else f"CAST(NULL AS {data_type})"
+
+
+def classify_fixed(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add each line's ``record_type``, null if it has none, and the ``record`` that its layout describes."""
+    types, records = [], []
+    for feed in feeds:
+        text = f"substring(line, {int(feed.params['RemoveLeadingCharacters']) + 1})"
+        starts = sorted(feed.params["DataExtractionInfo"].items(), key=lambda entry: -len(entry[0]))
+        tests = [f"IF(startswith({text}, {quote(start)}), {quote(info['TrailerID'])}, NULL)" for start, info in starts]
+        types.append(f"coalesce({', '.join([*tests, 'NULL'])})")
+        records.append(f"concat(space({int(feed.params['AddLeadingSpaces'])}), {text})")
+    return lines.selectExpr(
+        "*", f"{_by_feed(feeds, types, 'string')} AS record_type", f"{_by_feed(feeds, records, 'string')} AS record"
+    )
+
+
+def _pieces(table: Table) -> list[dict[str, object]]:
+    starts = accumulate((element.length for element in table.elements), initial=1)
+    return [
+        {"element": one.name, "start": start, "width": one.length, "scale": one.scale, "is_number": one.is_number}
+        for one, start in zip(table.elements, starts)
+    ]
+
+
+def _with_layouts(classified: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    layouts = [
+        {
+            "feed": table.feed,
+            "record_type": table.record_type,
+            "stem": f"{table.folder('current')}/{table.file_stem}",
+            "header": "\t".join(element.name for element in table.elements),
+            "pieces": _pieces(table),
+        }
+        for table in tables_of(feeds)
+    ]
+    columns = f"feed string, record_type string, stem string, header string, pieces array<struct<{PIECE}>>"
+    return classified.join(constant_table(classified.sparkSession, layouts, columns), ["feed", "record_type"], "left")
+
+
+def _holds_number(piece: str, width: str) -> str:
+    return f"(length({piece}) = {width} AND {matches(piece, ' *+[0-9]++')})"
+
+
+def fixed_values(classified: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """One row per line and element, as text or as a number; a blank number is null but not ``invalid``."""
+    return sql(
+        f"""
+        SELECT file_id, line_no, element, record_type, IF(is_number, NULL, rtrim(piece)) AS text_value,
+               IF(readable, {ebcdic.scaled("ltrim(piece)", "scale", NUMBER_TYPE)}, NULL) AS number_value,
+               is_number AND NOT readable AND trim(piece) != '' AS invalid
+        FROM (SELECT *, substring(record, start, width) AS piece, is_number AND {_holds_number("piece", "width")} AS readable
+              FROM laid_out LATERAL VIEW inline(pieces) AS element, start, width, scale, is_number)""",
+        laid_out=_with_layouts(classified, feeds),
+    )
+
+
+def fixed_lines(classified: DataFrame, feeds: Sequence[Feed], stamp: str) -> DataFrame:
+    """``(path, header, line)`` of a tab table per record type, and of the ``unknown`` lines per feed."""
+    piece = "substring(record, one.start, one.width)"
+    cell = f"""CASE WHEN NOT one.is_number THEN {cell_text(f"rtrim({piece})")}
+                    WHEN {_holds_number(piece, "one.width")} THEN {ebcdic.scaled_text(f"ltrim({piece})", "one.scale")}
+                    ELSE '' END"""
+    return _with_layouts(classified, feeds).selectExpr(
+        f"concat(coalesce(stem, 'unknown/' || feed), {quote('_' + stamp)}) AS path",
+        r"coalesce(header, 'FileId\tLineNo\tLine') AS header",
+        rf"""IF(pieces IS NULL, concat_ws('\t', file_id, line_no, {cell_text("line")}),
+                array_join(transform(pieces, one -> {cell}), '\t')) AS line""",
+    )
+
+
+def field_names(feed: Feed) -> list[str]:
+    """The names of the fields on a delimited feed's lines."""
+    names = feed.params["Elements"]
+    return names[names.index("RunDate") + 1 : names.index(CATCH_ALL)]
+
+
+def _split_line(feed: Feed) -> str:
+    """A line's values, or null if its quoting is broken. Spark's CSV reader would repair such lines silently."""
+    mark = feed.params["QuoteCharacter"]
+    separator, quote_mark = (rf"\x{{{ord(char):x}}}" for char in (feed.params["Delimiter"], mark))
+    quoted = f"{quote_mark}(?:[^{quote_mark}]++|{quote_mark}{quote_mark})*+{quote_mark}"
+    field = f"({quoted}|(?!{quote_mark})[^{separator}]*+){separator}"
+    closed = f"concat(line, {quote(feed.params['Delimiter'])})"
+    unquoted = f"replace(substring(value, 2, length(value) - 2), {quote(mark * 2)}, {quote(mark)})"
+    return f"""CASE WHEN NOT contains(line, {quote(mark)}) THEN split(line, {quote(separator)})
+                    WHEN {matches(closed, f"(?:{field})*+")}
+                    THEN transform(regexp_extract_all({closed}, {quote(field)}),
+                                   value -> IF(startswith(value, {quote(mark)}), {unquoted}, value)) END"""
+
+
+def _cycle_date(feed: Feed) -> str:
+    info = feed.params["CycleDateInfo"]
+    if info["Format"] != "%Y%m%d":
+        raise ValueError(f"{feed.name}: cycle dates in file names must have the format %Y%m%d")
+    whole_name = rf"\A(?:{info['Pattern']})\z"
+    return f"regexp_extract(file_name, {quote(whole_name)}, {int(info['MatchIdx'])})"
+
+
+def parse_delimited(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Every non-empty line with its ``cycle_date`` and ``status``, and if loaded its ``fields`` and ``surplus``."""
+    width = _by_feed(feeds, [str(len(field_names(feed))) for feed in feeds], "int")
+    delimiter = _by_feed(feeds, [quote(feed.params["Delimiter"]) for feed in feeds], "string")
+    return sql(
+        f"""
+        SELECT file_id, line_no, feed, line, {casts.compact_date("cycle")} AS cycle_date,
+               CASE WHEN cycle_date IS NULL THEN 'no_cycle_date' WHEN found IS NULL THEN 'bad_quotes'
+                    ELSE 'loaded' END AS status,
+               IF(status = 'loaded', slice(concat(found, array_repeat('', {width} - size(found))), 1, {width}), NULL) AS fields,
+               IF(status = 'loaded' AND size(found) > {width},
+                  array_join(slice(found, {width} + 1, size(found)), {delimiter}), NULL) AS surplus
+        FROM lines
+        {once(_by_feed(feeds, [_cycle_date(feed) for feed in feeds], "string"), "cycle")}
+        {once(_by_feed(feeds, [_split_line(feed) for feed in feeds], "array<string>"), "found")}
+        WHERE line != ''""",
+        lines=lines,
+    )
+
+
+def current_folder(feed: Feed) -> str:
+    """The folder of a delimited feed's current table."""
+    return feed.params["PreviousFolder"].strip("/").removesuffix("previous") + "current"
+
+
+def delimited_lines(parsed: DataFrame, feeds: Sequence[Feed], stamp: str, run_time: str) -> DataFrame:
+    """``(path, header, line)`` of each feed's tab table, and of its ``quarantine_lines``."""
+    paths = [quote(f"{current_folder(feed)}/{feed.params['Company']}_{feed.name}_{stamp}") for feed in feeds]
+    headers = [quote("\t".join(feed.params["Elements"])) for feed in feeds]
+    values = f"transform(concat(fields, array(coalesce(surplus, ''))), value -> {cell_text('value')})"
+    return parsed.selectExpr(
+        f"IF(status = 'loaded', {_by_feed(feeds, paths, 'string')}, concat('quarantine_lines/', feed, {quote('_' + stamp)})) AS path",
+        rf"IF(status = 'loaded', {_by_feed(feeds, headers, 'string')}, 'FileId\tLineNo\tReason\tLine') AS header",
+        rf"""IF(status = 'loaded', concat_ws('\t', replace(string(cycle_date), '-'), {quote(run_time)}, {values}),
+                concat_ws('\t', file_id, line_no, status, {cell_text("line")})) AS line""",
+    )
+
+
+def typed_history(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's loaded lines with a column per field, cast by its ``TypeCast`` map; failed casts are null and counted."""
+    columns, failures = [], ["0"]
+    for place, name in enumerate(field_names(feed)):
+        value = f"nullif(fields[{place}], '')"
+        if target := feed.params["TypeCast"].get(name):
+            value = casts.number(f"fields[{place}]", target)
+            failures.append(f"int(fields[{place}] != '' AND {value} IS NULL)")
+        columns.append(f"{value} AS {identifier(name.lower())}")
+    return parsed.where(f"feed = {quote(feed.name)} AND status = 'loaded'").selectExpr(
+        "file_id", "line_no", "cycle_date", *columns, f"{' + '.join(failures)} AS cast_errors"
+    )

@@ -1,0 +1,18 @@
+"""The feeds in production."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+from ironferry.layouts import Feed
+from ironferry.sources.tables import read_table
+from ironferry.workspace import collect_bounded
+
+MAX_FEEDS = 5_000
+
+
+def read_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
+    """Load the feeds of the given kinds from ``live_feeds``, in name order."""
+    rows = collect_bounded(read_table(spark, data_dir, "live_feeds"), MAX_FEEDS, "live feeds")
+    feeds = [Feed(row.feed, row.kind, row.master_type, json.loads(row.params)) for row in rows if row.kind in kinds]
+    return sorted(feeds, key=lambda feed: feed.name)

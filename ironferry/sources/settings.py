@@ -1,0 +1,40 @@
+"""The overrides and lists that steer the jobs."""
+
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import SparkSession
+
+from ironferry.sources.tables import read_table
+from ironferry.sql import constant
+from ironferry.workspace import collect_bounded
+
+MAX_SETTINGS = 100_000
+
+
+class Settings:
+    """Rows of ``(setting, applies_to, entry, value)``, offered to queries as constant lookups."""
+
+    def __init__(self, rows: Iterable[tuple[str, str, str, str]] = ()):
+        self._values: dict[str, dict[str, dict[str, str]]] = defaultdict(dict)
+        for setting, applies_to, entry, value in sorted(map(tuple, rows)):
+            self._values[setting].setdefault(applies_to, {})[entry] = value
+
+    def values(self, setting: str) -> dict[str, str]:
+        """A setting that takes no entries, by what it applies to."""
+        return {subject: next(iter(entries.values())) for subject, entries in self._values[setting].items()}
+
+    def lookup(self, setting: str, subject: str, entry: str | None = None) -> str:
+        """An expression for the setting's value, given expressions for its subject and entry."""
+        if entry is None:
+            return f"{constant(self.values(setting), 'map<string, string>')}[{subject}]"
+        return f"{constant(self._values[setting], 'map<string, map<string, string>>')}[{subject}][{entry}]"
+
+    def has(self, setting: str, subject: str, entry: str | None = None) -> str:
+        """An expression for whether the subject has this setting at all, or with the given entry."""
+        return f"({self.lookup(setting, subject, entry)} IS NOT NULL)"
+
+
+def read_settings(spark: SparkSession, data_dir: str) -> Settings:
+    """Load ``lake_settings``."""
+    return Settings(collect_bounded(read_table(spark, data_dir, "lake_settings"), MAX_SETTINGS, "settings"))
