@@ -19,7 +19,6 @@ TRAITS: dict[str, Callable[[int], bool]] = {
     "sign": lambda byte: byte >> 4 <= 9 and byte & 15 in (0xB, 0xC, 0xD, 0xF),
     "overpunch": lambda byte: byte >> 4 in (0xC, 0xD) and byte & 15 <= 9,
     "signed_zero": lambda byte: byte in (0xC0, 0xD0),
-    "filler": lambda byte: byte in (0x00, 0xFF, 0xC0, 0xD0, 0xF0),
     "printable": lambda byte: " " <= ebcdic.CODE_PAGE_500[byte] <= "~",
 }
 
@@ -32,6 +31,9 @@ NOISE_SHARE = 0.01
 # The share of records that must agree on a byte's trait for it to describe the position.
 CLEAR_SHARE = 0.85
 
+# Below this share for its commonest byte, a position is as evenly spread as the last digit of a number.
+EVEN_SHARE = 0.3
+
 
 def _features(records: str) -> str:
     """Rows of a record's distinct features: a constant, its length, and each byte's place and first trait."""
@@ -85,46 +87,58 @@ def guess_record_types(records: DataFrame, is_known: str) -> DataFrame:
 def infer_layouts(records: DataFrame) -> DataFrame:
     """Propose the fields of every feed and record type from how bytes are distributed at each offset.
 
-    An offset's encoding follows from the trait that nearly all records show there; digit pairs count
-    as packed only if a sign ends them. A field starts where the encoding changes, after a sign, where
-    trailing spaces give way to text, and where leading zeros set in. Behind a variable repeating
-    group the records disagree, which shows as binary fields of low confidence.
+    An offset's encoding follows from the trait that nearly all records show there. Digit pairs count
+    as packed only if a sign ends them, and constant digits after constant letters are part of a code.
+    A field starts where the encoding changes, after a sign, where a constant code or trailing spaces
+    end, and where an evenly spread last digit is followed by a lopsided first one. Behind a variable
+    repeating group the records disagree, which shows as binary fields of low confidence.
     """
     shares = ", ".join(
-        f"sum(IF({constant([test(byte) for byte in range(256)], 'array<boolean>')}[code], seen, 0)) / sum(seen) AS {name}"
+        f"sum(seen * {constant([int(test(byte)) for byte in range(256)], 'array<int>')}[code]) / sum(seen) AS {name}"
         for name, test in TRAITS.items()
     )
     return sql(
         f"""
         WITH histogram AS (
-            SELECT feed, rec_type, offset, ascii(byte) AS code, count(*) AS seen
-            FROM records LATERAL VIEW posexplode({ebcdic.byte_characters("body")}) AS offset, byte
+            SELECT feed, rec_type, place, ascii(byte) AS code, count(*) AS seen
+            FROM records LATERAL VIEW posexplode({ebcdic.byte_characters("body")}) AS place, byte
             WHERE length(body) > 0 GROUP BY ALL),
-        offsets AS (SELECT feed, rec_type, offset, sum(seen) AS reach, {shares} FROM histogram GROUP BY ALL),
+        places AS (
+            SELECT feed, rec_type, place, sum(seen) AS reach, max(seen) / sum(seen) AS commonest, {shares}
+            FROM histogram GROUP BY ALL),
         classified AS (
-            SELECT *, CASE WHEN digit + overpunch >= {CLEAR_SHARE} AND signed_zero > {NOISE_SHARE} THEN 'overpunch'
-                           WHEN digit >= {CLEAR_SHARE} THEN 'digit'
-                           WHEN sign >= {CLEAR_SHARE} AND printable < {CLEAR_SHARE} THEN 'sign'
-                           WHEN printable >= {CLEAR_SHARE} THEN 'text'
-                           WHEN pair >= {CLEAR_SHARE} THEN 'pair'
-                           ELSE 'binary' END AS kind
-            FROM offsets),
+            SELECT *, commonest >= {CLEAR_SHARE} AND capital + digit >= {CLEAR_SHARE} AS is_constant,
+                   CASE WHEN digit + overpunch >= {CLEAR_SHARE} AND signed_zero > {NOISE_SHARE} THEN 'overpunch'
+                        WHEN digit >= {CLEAR_SHARE} THEN 'digit'
+                        WHEN sign >= {CLEAR_SHARE} AND printable < {CLEAR_SHARE} THEN 'sign'
+                        WHEN printable >= {CLEAR_SHARE} THEN 'text'
+                        WHEN pair >= {CLEAR_SHARE} THEN 'pair'
+                        ELSE 'binary' END AS kind
+            FROM places),
         encoded AS (
-            SELECT *, CASE WHEN kind IN ('digit', 'overpunch') THEN 'zoned'
-                           WHEN last(nullif(kind, 'pair'), true) OVER backwards = 'sign' THEN 'packed'
-                           WHEN kind = 'text' THEN 'text'
-                           ELSE 'binary' END AS encoding,
-                   kind = 'sign' OR kind = 'overpunch' AND lead(kind) OVER backwards = 'digit'
-                                    AND filler < lead(filler) OVER backwards + 0.1 AS closes
-            FROM classified WINDOW backwards AS (PARTITION BY feed, rec_type ORDER BY offset DESC)),
-        marked AS (
-            SELECT *, lag(encoding) OVER forwards IS DISTINCT FROM encoding OR lag(closes) OVER forwards
-                      OR encoding = 'text' AND space < lag(space) OVER forwards - 0.4
-                      OR encoding != 'text' AND filler > lag(filler) OVER forwards + 0.25 AS opens
-            FROM encoded WINDOW forwards AS (PARTITION BY feed, rec_type ORDER BY offset)),
+            SELECT *, is_constant AND (last(IF(is_constant AND kind = 'digit', NULL, is_constant), true) OVER forwards)
+                          IS TRUE AS in_code,
+                   CASE WHEN kind = 'text' OR in_code THEN 'text'
+                        WHEN kind IN ('digit', 'overpunch') THEN 'zoned'
+                        WHEN last(nullif(kind, 'pair'), true) OVER backwards = 'sign' THEN 'packed'
+                        ELSE 'binary' END AS encoding,
+                   kind = 'sign' OR kind = 'overpunch' AND commonest < {EVEN_SHARE} AS closes
+            FROM classified
+            WINDOW forwards AS (PARTITION BY feed, rec_type ORDER BY place),
+                   backwards AS (PARTITION BY feed, rec_type ORDER BY place DESC)),
+        paired AS (
+            SELECT *, lag(struct(encoding, closes, in_code, space, commonest))
+                          OVER (PARTITION BY feed, rec_type ORDER BY place) AS prior
+            FROM encoded),
         numbered AS (
-            SELECT *, int(count_if(opens) OVER (PARTITION BY feed, rec_type ORDER BY offset)) AS field_no FROM marked)
-        SELECT feed, rec_type, field_no, min(offset) AS start_pos, int(count(*)) AS byte_length, encoding,
+            SELECT *, int(count_if(
+                       NOT prior.encoding <=> encoding OR prior.closes
+                       OR IF(encoding = 'text',
+                             space < prior.space - 0.5 OR prior.in_code AND commonest < {CLEAR_SHARE},
+                             prior.commonest < {EVEN_SHARE} AND commonest > 0.5)
+                   ) OVER (PARTITION BY feed, rec_type ORDER BY place)) AS field_no
+            FROM paired)
+        SELECT feed, rec_type, field_no, min(place) AS start_pos, int(count(*)) AS byte_length, encoding,
                min(reach) AS records,
                min(CASE encoding WHEN 'zoned' THEN digit + overpunch WHEN 'packed' THEN greatest(pair, sign)
                                  WHEN 'text' THEN printable ELSE 1 - printable END) AS confidence
