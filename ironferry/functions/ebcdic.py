@@ -1,6 +1,5 @@
 """Mainframe encodings: code page 500 text and zoned, packed and binary numbers."""
 
-from ironferry.functions.arrays import let
 from ironferry.functions.text import matches
 from ironferry.sql import quote
 
@@ -14,6 +13,15 @@ PACKED_TYPES = ("scomp3", "ucomp3")
 BINARY_TYPES = ("sbinary", "ubinary")
 NUMBER_TYPES = ZONED_TYPES + PACKED_TYPES + BINARY_TYPES
 
+# The valid digits and signs of zoned and packed numbers, in hex. Any bytes are a valid binary number.
+NIBBLE_PATTERNS = {
+    "numeric": "(?:F[0-9])++",
+    "stnumeric": "(?:F[0-9])*[CDF][0-9]",
+    "slnumeric": "[CDF][0-9](?:F[0-9])*+",
+    "scomp3": "[0-9]++[BCDF]",
+    "ucomp3": "[0-9]++[BCDF]",
+}
+
 
 def byte_characters(raw: str) -> str:
     """One character per byte, whose code point is the byte's value."""
@@ -37,17 +45,11 @@ def trimmed_text(raw: str) -> str:
 def signed_digits(nibbles: str, data_type: str) -> str:
     """The integer held by a field given in hex, as decimal text; null for a bad digit or sign."""
     if data_type in ZONED_TYPES:
-        pattern = {
-            "numeric": "(?:F[0-9])++",
-            "stnumeric": "(?:F[0-9])*[CDF][0-9]",
-            "slnumeric": "[CDF][0-9](?:F[0-9])*+",
-        }[data_type]
-        sign = f"IF(contains({nibbles}, 'D'), '-', '')"
-        digits = f"replace(replace(replace({nibbles}, 'F'), 'C'), 'D')"
-        return f"IF({matches(nibbles, pattern)}, {sign} || {digits}, NULL)"
+        signed = f"concat(IF(contains({nibbles}, 'D'), '-', ''), replace(replace(replace({nibbles}, 'F'), 'C'), 'D'))"
+        return f"IF({matches(nibbles, NIBBLE_PATTERNS[data_type])}, {signed}, NULL)"
     if data_type in PACKED_TYPES:
-        sign = f"IF(endswith({nibbles}, 'D') OR endswith({nibbles}, 'B'), '-', '')"
-        return f"IF({matches(nibbles, '[0-9]++[BCDF]')}, {sign} || left({nibbles}, octet_length({nibbles}) - 1), NULL)"
+        signed = f"concat(IF(substr({nibbles}, -1) IN ('B', 'D'), '-', ''), substr({nibbles}, 1, octet_length({nibbles}) - 1))"
+        return f"IF({matches(nibbles, NIBBLE_PATTERNS[data_type])}, {signed}, NULL)"
     if data_type == "sbinary":
         return f"conv(lpad({nibbles}, 16, IF({nibbles} >= '8', 'F', '0')), 16, -10)"
     if data_type == "ubinary":
@@ -64,12 +66,3 @@ def signed_digits_by_type(nibbles: str, type_column: str) -> str:
 def scaled(digits: str, scale: str, target: str) -> str:
     """Signed digits with ``scale`` implied decimals, exactly, as the decimal type ``target``."""
     return f"try_cast(concat({digits}, 'E-', {scale}) AS {target})"
-
-
-def scaled_text(digits: str, scale: str) -> str:
-    """Signed digits with ``scale`` implied decimals as plain text, such as ``-0.05``."""
-    padded = f"lpad(significant, greatest(length(significant), {scale} + 1), '0')"
-    pointed = f"overlay({padded}, '.', greatest(length(significant) - {scale}, 1) + 1, 0)"
-    sign = "IF(startswith(signed, '-') AND significant != '', '-', '')"
-    unsigned = f"IF({scale} = 0, {padded}, {pointed})"
-    return let("signed", digits, let("significant", "trim(LEADING '-0' FROM signed)", f"{sign} || {unsigned}"))

@@ -1,5 +1,7 @@
 """Lines, words and cells of text."""
 
+from collections.abc import Iterable
+
 from ironferry.sql import quote
 
 WHITE_SPACE = " \t\r\n\x0b\x0c"
@@ -50,17 +52,17 @@ def cells(line: str) -> str:
     return rf"split({line}, r'\t')"
 
 
-def cell_text(value: str) -> str:
-    """``value`` made safe for an unquoted tab file without changing its length."""
-    text = f"string({value})"
+def cell_text(text: str) -> str:
+    """``text`` made safe for an unquoted tab file without changing its length."""
     for breaker, picture in zip(ROW_BREAKERS, CONTROL_PICTURES):
         text = f"replace({text}, {quote(breaker)}, {quote(picture)})"
     return text
 
 
-def tab_line(values: list[str], null: str = "") -> str:
-    """One tab-separated line of ``values``, with ``null`` written for missing ones."""
-    return rf"array_join(array({', '.join(map(cell_text, values))}), '\t', {quote(null)})"
+def tab_line(values: Iterable[str]) -> str:
+    """One tab-separated line of ``values``; null is written as an empty cell."""
+    texts = ", ".join(f"coalesce(string({value}), '')" for value in values)
+    return rf"concat_ws('\t', {texts})"
 
 
 def pipe_line(line: str) -> str:

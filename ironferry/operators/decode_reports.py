@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ironferry.operators.decoding import RecordDecoder
-from ironferry.sql import constant, sql
+from ironferry.sql import once, sql
 
 
 def decode_errors(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
@@ -31,18 +31,17 @@ def error_counts(errors: DataFrame) -> DataFrame:
 
 def tail_statistics(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
     """How much lies after the last declared element, per record type and cycle; only counts are decoded."""
-    limits = [sum(field.width for field in decoder.fields(table) if field.catch_all) for table in decoder.tables]
+    limit = decoder.by_record_type(lambda root: str(sum(one.element.length for one in root.fields if one.catch_all)))
     return sql(
         rf"""
         SELECT feed, rec_type, cycle_date, count(*) AS records, count_if(length(tail) > 0) AS with_tail,
-               count_if(rlike(decode(tail, 'ISO-8859-1'), r'[^\x00\x40]')) AS with_data,
+               count_if(length(tail) > 0 AND rlike(decode(tail, 'ISO-8859-1'), r'[^\x00\x40]')) AS with_data,
                count_if(length(tail) > tail_limit) AS over_limit,
                sum(length(tail)) AS tail_bytes, max(length(tail)) AS max_tail
-        FROM (SELECT feed, rec_type, cycle_date, substring(body, table_rows[0].stop + 1) AS tail,
-                     {constant(limits, "array<int>")}[table_rows[0].table_no] AS tail_limit
-              FROM located WHERE table_rows[0].stop <= length(body))
+        FROM (SELECT feed, rec_type, cycle_date, substr(body, stop + 1) AS tail, {limit} AS tail_limit
+              FROM counted {once(decoder.by_record_type(lambda root: root.stop), "stop")} WHERE stop <= length(body))
         GROUP BY ALL""",
-        located=decoder.locate(records),
+        counted=decoder.with_counts(records),
     )
 
 

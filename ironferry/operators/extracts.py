@@ -6,60 +6,66 @@ from pyspark.sql import DataFrame
 
 from ironferry.functions import ebcdic
 from ironferry.layouts import Feed
-from ironferry.sources.rdw import DESCRIPTOR_BYTES, KEY_BYTES, KEY_START, chain_extent
+from ironferry.sources.rdw import DESCRIPTOR_BYTES, KEY_BYTES, KEY_START, RecordFiles, chain_extent
 from ironferry.sql import constant, sql
-from ironferry.workspace import materialize
+from ironferry.workspace import lookup_side, materialize, on_all_cores
 
 DUMP_BYTES = 100_000
+STRETCH_BYTES = 2 * 1024 * 1024
 
 
-def with_lineage(records: DataFrame, feeds: Sequence[Feed], across_blocks: bool = True) -> DataFrame:
-    """Give every record its master's key ``mrid`` and number ``mr_rec_num``, and its own ``seq_num`` under it.
+def with_lineage(files: RecordFiles, feeds: Sequence[Feed], stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
+    """The records of ``files`` with their master's key ``mrid`` and number ``mr_rec_num``, and their ``seq_num``.
 
-    The windows cover one block of a file, however large the file or a master's group is. Records
-    ahead of their block's first master are then completed from a summary with one row per block and
-    record type. That step can be left out if no file has more than one block.
+    A window covers one stretch of a file, however large the file or a master's group is. Records
+    ahead of their stretch's first master are then completed from a summary with one row per stretch
+    and record type.
     """
     master_type = constant({feed.name: feed.master_type for feed in feeds}, "map<string, string>")
-    within_blocks = sql(
+    key = ebcdic.text(f"substr(body, {KEY_START}, {KEY_BYTES})")
+    stretches = files.records().selectExpr("*", f"start_byte div {stretch_bytes} AS stretch")
+    numbered = sql(
         f"""
         SELECT * EXCEPT (master), master.mrid, master.rec_num AS mr_rec_num,
-               bigint(row_number() OVER (PARTITION BY file_id, block, master.rec_num, record_type ORDER BY rec_num)) AS seq_num
-        FROM (SELECT *, last(opening, true) OVER (PARTITION BY file_id, block ORDER BY rec_num ROWS UNBOUNDED PRECEDING)
-                            AS master
-              FROM (SELECT *, IF(record_type = {master_type}[feed],
-                                 struct(rec_num, {ebcdic.text(f"substring(body, {KEY_START}, {KEY_BYTES})")} AS mrid),
-                                 NULL) AS opening
-                    FROM records))""",
-        records=records,
-    ).drop("opening")
-    return _carry_across_blocks(materialize(within_blocks)) if across_blocks else within_blocks
+               bigint(row_number() OVER (PARTITION BY master.rec_num, file_id, stretch, record_type ORDER BY rec_num))
+                   AS seq_num
+        FROM (SELECT *, last(IF(record_type = {master_type}[feed], struct(rec_num, {key} AS mrid), NULL), true)
+                            OVER (PARTITION BY file_id, stretch ORDER BY rec_num ROWS UNBOUNDED PRECEDING) AS master
+              FROM stretches)""",
+        stretches=on_all_cores(stretches, "file_id", "stretch"),
+    )
+    if files.any_longer_than(stretch_bytes):
+        numbered = _carry_across_stretches(materialize(numbered))
+    return numbered.drop("stretch")
 
 
-def _carry_across_blocks(records: DataFrame) -> DataFrame:
-    return sql(
+def _carry_across_stretches(records: DataFrame) -> DataFrame:
+    carries = sql(
         """
         WITH tails AS (
-            SELECT file_id, block, record_type, max(struct(mr_rec_num, mrid, seq_num)) AS tail FROM records GROUP BY ALL),
+            SELECT file_id, stretch, record_type, max(struct(mr_rec_num, mrid, seq_num)) AS tail FROM records GROUP BY ALL),
         inherited AS (
-            SELECT *, max(tail) OVER (PARTITION BY file_id ORDER BY block
+            SELECT *, max(tail) OVER (PARTITION BY file_id ORDER BY stretch
                                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open
             FROM tails),
         counted AS (
-            SELECT *, struct(coalesce(tail.mr_rec_num, open.mr_rec_num) AS master,
-                             sum(tail.seq_num) OVER (PARTITION BY file_id, record_type, coalesce(tail.mr_rec_num, open.mr_rec_num)
-                                                     ORDER BY block) AS so_far) AS progress
-            FROM inherited),
-        carries AS (
-            SELECT file_id, block, record_type, open,
-                   lag(progress) OVER (PARTITION BY file_id, record_type ORDER BY block) AS earlier
+            SELECT *, sum(tail.seq_num) OVER (PARTITION BY file_id, record_type, master ORDER BY stretch) AS so_far
+            FROM (SELECT *, coalesce(tail.mr_rec_num, open.mr_rec_num) AS master FROM inherited)),
+        chained AS (
+            SELECT *, lag(struct(master, so_far)) OVER (PARTITION BY file_id, record_type ORDER BY stretch) AS earlier
             FROM counted)
-        SELECT * EXCEPT (mrid, mr_rec_num, seq_num, open, earlier),
+        SELECT file_id, stretch, record_type, open, IF(earlier.master <=> open.mr_rec_num, earlier.so_far, 0) AS so_far
+        FROM chained WHERE stretch > 0""",
+        records=records,
+    )
+    return sql(
+        """
+        SELECT * EXCEPT (mrid, mr_rec_num, seq_num, open, so_far),
                coalesce(mrid, open.mrid) AS mrid, coalesce(mr_rec_num, open.mr_rec_num) AS mr_rec_num,
-               seq_num + IF(mr_rec_num IS NULL AND earlier.master <=> open.mr_rec_num, coalesce(earlier.so_far, 0), 0)
-                   AS seq_num
-        FROM records JOIN carries USING (file_id, block, record_type)""",
+               seq_num + IF(mr_rec_num IS NULL, coalesce(so_far, 0), 0) AS seq_num
+        FROM records LEFT JOIN carries USING (file_id, stretch, record_type)""",
         records=records,
+        carries=lookup_side(carries),
     )
 
 

@@ -10,7 +10,7 @@ from ironferry.layouts import Table
 from ironferry.operators.lake_diff import key_columns
 from ironferry.operators.lake_rows import headers, named_cells, table_folders
 from ironferry.sql import sql
-from ironferry.workspace import materialize
+from ironferry.workspace import lookup_side, materialize
 
 CARDINALITY_ERROR = 0.02
 
@@ -36,7 +36,7 @@ def check_keys(lake: DataFrame) -> DataFrame:
             r"""SELECT table_name, is_child, IF(array_contains(cells, ''), NULL, concat_ws('\t', '', cells)) AS row_key,
                        count(*) AS uses, min(xxhash64(line)) != max(xxhash64(line)) AS conflicting
                 FROM keyed GROUP BY ALL""",
-            keyed=named_cells(lake, files.join(tables, "table_name"), "keys"),
+            keyed=named_cells(lake, files.join(tables, "table_name"), "keys", "table_name", "is_child"),
         )
     )
     return sql(
@@ -52,7 +52,7 @@ def check_keys(lake: DataFrame) -> DataFrame:
             FROM keys WHERE is_child AND row_key IS NOT NULL GROUP BY ALL),
         orphans AS (
             SELECT child AS table_name, sum(uses) AS orphan_rows
-            FROM wanted ANTI JOIN keys USING (table_name, row_key) GROUP BY child)
+            FROM wanted ANTI JOIN keys USING (row_key, table_name) GROUP BY child)
         SELECT table_name, coalesce(row_count, 0) AS row_count, coalesce(keyless_rows, 0) AS keyless_rows,
                coalesce(repeated_keys, 0) AS repeated_keys, coalesce(conflicting_keys, 0) AS conflicting_keys,
                IF(is_child, coalesce(orphan_rows, 0), NULL) AS orphan_rows
@@ -83,7 +83,7 @@ def check_types(lake: DataFrame, tables: Sequence[Table]) -> DataFrame:
         JOIN columns USING (table_no, place)
         GROUP BY ALL""",
         folders=folders,
-        aligned=named_cells(lake, headers(lake).join(folders, "folder"), "columns.name"),
+        aligned=named_cells(lake, headers(lake).join(folders, "folder"), "columns.name", "table_name", "table_no"),
     )
 
 
@@ -111,5 +111,5 @@ def column_cardinality(lake: DataFrame) -> DataFrame:
         WHERE column_name IS NOT NULL AND cell != ''
         GROUP BY ALL""",
         lake=lake,
-        files=headers(lake),
+        files=lookup_side(headers(lake).drop("folder")),
     )

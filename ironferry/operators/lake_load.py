@@ -8,7 +8,8 @@ from ironferry.functions.casts import compact_date
 from ironferry.functions.text import cell_text, cells, tab_line
 from ironferry.layouts import Table
 from ironferry.operators.decoding import NUMBER_TYPE, RecordDecoder
-from ironferry.sql import constant, constant_table, once, quote, sql
+from ironferry.sinks.table_sets import TabTable
+from ironferry.sql import constant_table, once, quote, sql
 
 QUARANTINE = "quarantine"
 
@@ -18,7 +19,7 @@ CYCLE = "replace(string(cycle_date), '-')"
 PREFACE = {
     "CycleDate": CYCLE,
     "RecType": "rtrim(rec_type)",
-    "MRID": "rtrim(mrid)",
+    "MRID": cell_text("rtrim(mrid)"),
     "MRRecNum": "mr_rec_num",
     "RecNum": "rec_num",
     "SeqNum": "seq_num",
@@ -34,38 +35,35 @@ QUARANTINE_COLUMNS = {
     "Body": "hex(body)",
 }
 
-REASON = """CASE WHEN truncated THEN 'truncated'
-                 WHEN mr_rec_num IS NULL THEN 'no_master'
-                 WHEN table_rows IS NULL THEN 'unknown_type'
-                 WHEN table_rows[0].stop IS NULL THEN 'count'
-                 WHEN table_rows[0].stop > length(body) THEN 'short'
-                 WHEN exists(flatten(row_cells), cell -> cell IS NULL) THEN 'invalid' END"""
 
-
-def _header(table: Table) -> str:
-    keys = [element.name for element in table.preface if "MRID" in element.name]
-    preface = [keys[0] if name == "MRID" and len(keys) == 1 else name for name in PREFACE]
-    return "\t".join([*preface, *table.index_names, *(element.name for element in table.elements)])
+def tab_tables(tables: Sequence[Table]) -> list[TabTable]:
+    """The current folder of each table, followed by the quarantine."""
+    targets = []
+    for table in tables:
+        keys = [element.name for element in table.preface if "MRID" in element.name]
+        preface = [keys[0] if name == "MRID" and len(keys) == 1 else name for name in PREFACE]
+        header = [*preface, *table.index_names, *(element.name for element in table.elements)]
+        targets.append(TabTable(table.folder("current"), table.file_stem, header))
+    return [*targets, TabTable(QUARANTINE, QUARANTINE, list(QUARANTINE_COLUMNS))]
 
 
-def lake_lines(records: DataFrame, decoder: RecordDecoder, stamp: str) -> DataFrame:
-    """``(path, header, line)``: a record's rows for its tables' current folders, or its one quarantine line."""
-    targets = [
-        {"table_no": number, "path": f"{table.folder('current')}/{table.file_stem}_{stamp}", "header": _header(table)}
-        for number, table in enumerate(decoder.tables)
-    ]
-    targets.append({"table_no": -1, "path": f"{QUARANTINE}/{QUARANTINE}_{stamp}", "header": "\t".join(QUARANTINE_COLUMNS)})
-    row_line = rf"concat_ws('\t', preface, CAST(one.sub_index AS array<string>), transform(texts, cell -> {cell_text('cell')}))"
-    return sql(
+def lake_lines(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
+    """``(table_no, line)`` for ``tab_tables``: all rows of a record, or its one line in quarantine."""
+    judged = sql(
         f"""
-        SELECT path, header, line
-        FROM (SELECT inline(IF(reason IS NULL,
-                               zip_with(table_rows, row_cells, (one, texts) -> struct(one.table_no AS table_no, {row_line} AS line)),
-                               array(struct(-1 AS table_no, {tab_line(list(QUARANTINE_COLUMNS.values()))} AS line))))
-              FROM decoded {once(REASON, "reason")} {once(tab_line(list(PREFACE.values())), "preface")})
-        JOIN targets USING (table_no)""",
-        decoded=decoder.with_cells(records.withColumnRenamed("record_type", "rec_type")),
-        targets=constant_table(records.sparkSession, targets, "table_no int, path string, header string"),
+        SELECT *, CASE WHEN truncated THEN 'truncated'
+                       WHEN mr_rec_num IS NULL THEN 'no_master'
+                       WHEN root_no IS NULL THEN 'unknown_type'
+                       WHEN stop IS NULL THEN 'count'
+                       WHEN stop > length(body) THEN 'short'
+                       WHEN NOT {decoder.by_record_type(lambda root: root.has_valid_numbers)} THEN 'invalid' END AS reason,
+               IF(reason IS NULL, {tab_line(PREFACE.values())}, {tab_line(QUARANTINE_COLUMNS.values())}) AS lead_in
+        FROM (SELECT *, {decoder.by_record_type(lambda root: root.stop)} AS stop FROM counted)""",
+        counted=decoder.with_counts(records.withColumnRenamed("record_type", "rec_type")),
+    )
+    return decoder.table_rows(judged, only_if="reason IS NULL").selectExpr(
+        f"coalesce(table_no, {len(decoder.tables)}) AS table_no",
+        rf"concat_ws('\t', lead_in, {decoder.cells(escape=cell_text)}) AS line",
     )
 
 
@@ -76,15 +74,17 @@ def load_totals(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
         first = len(PREFACE) + len(table.index_names)
         places = [place for place, element in enumerate(table.elements, first) if element.is_number]
         stems.append({"stem": table.file_stem, "table_feed": table.feed, "table_id": table.table_id, "places": places})
+    stem = "substr(file_name, 1, length(file_name) - length(substring_index(file_name, '_', -1)) - 1)"
     return sql(
         f"""
         SELECT feed, {compact_date("cycle")} AS cycle_date, table_id, row_count, number_total
-        FROM (SELECT coalesce(table_feed, found[1]) AS feed, found[0] AS cycle, table_id, count(*) AS row_count,
-                     sum(aggregate(places, CAST(0 AS {NUMBER_TYPE}),
-                                   (total, place) -> total + CAST(found[place] AS {NUMBER_TYPE}))) AS number_total
-              FROM (SELECT regexp_extract(file_name, '(.*)_') AS stem, {cells("line")} AS found
-                    FROM lines WHERE NOT startswith(line, {quote(next(iter(PREFACE)))}))
-              JOIN stems USING (stem)
+        FROM (SELECT feed, cycle, table_id, count_if(coalesce(nth, 0) = 0) AS row_count,
+                     coalesce(sum(CAST(found[place] AS {NUMBER_TYPE})), 0) AS number_total
+              FROM (SELECT table_id, places, {cells("line")} AS found, found[0] AS cycle,
+                           coalesce(table_feed, found[1]) AS feed
+                    FROM lines JOIN stems ON stem = {stem}
+                    WHERE NOT startswith(line, 'CycleDate'))
+              LATERAL VIEW OUTER posexplode(places) AS nth, place
               GROUP BY ALL)""",
         lines=lines,
         stems=constant_table(lines.sparkSession, stems, "stem string, table_feed string, table_id string, places array<int>"),

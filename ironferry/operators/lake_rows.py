@@ -13,7 +13,8 @@ from ironferry.functions.paths import file_name, folder_of
 from ironferry.functions.sqltypes import sql_type
 from ironferry.functions.text import cells, pipe_line
 from ironferry.layouts import Table
-from ironferry.sql import constant_table, sql
+from ironferry.sql import constant_table, once, sql
+from ironferry.workspace import lookup_side
 
 LAKE_VARIANTS = ("current", "previous")
 
@@ -30,24 +31,22 @@ def headers(lake: DataFrame) -> DataFrame:
     )
 
 
-def named_cells(lake: DataFrame, files: DataFrame, names: str) -> DataFrame:
+def named_cells(lake: DataFrame, files: DataFrame, names: str, *passed_on: str) -> DataFrame:
     """The non-empty data lines of ``files``, with the ``cells`` of the wanted columns.
 
     ``files`` are header rows, and ``names`` is an expression over them for the wanted column names.
-    A cell that its line or header lacks is empty. All columns of ``files`` are passed on.
+    A cell that its line or header lacks is empty. ``passed_on`` are further expressions over ``files``.
     """
+    places = f"transform({names}, name -> int(array_position(header, name)) - 1) AS places"
+    aligned = """IF(as_wanted AND size(found) = size(places), found,
+                    transform(places, place -> coalesce(get(found, place), '')))"""
     return sql(
         f"""
-        SELECT * EXCEPT (found, places, as_wanted),
-               IF(as_wanted AND size(found) = size(places), found,
-                  transform(places, place -> coalesce(get(found, place), ''))) AS cells
-        FROM (SELECT file_path, line_no, line, {cells("line")} AS found FROM lake WHERE line_no > 1 AND line != '')
-        JOIN (SELECT *, header = {names} AS as_wanted,
-                     transform({names}, name -> int(array_position(header, name)) - 1) AS places
-              FROM files)
-        USING (file_path)""",
+        SELECT * EXCEPT (found, places, as_wanted), {aligned} AS cells
+        FROM (SELECT file_path, line_no, line FROM lake WHERE line_no > 1 AND line != '') JOIN files USING (file_path)
+        {once(cells("line"), "found")}""",
         lake=lake,
-        files=files,
+        files=lookup_side(files.selectExpr("file_path", f"header = {names} AS as_wanted", places, *passed_on)),
     )
 
 
@@ -92,7 +91,7 @@ def end_of_day_rows(lake: DataFrame, tables: Sequence[Table]) -> DataFrame:
         files=headers(tab_files(lake)),
         folders=table_folders(lake.sparkSession, tables),
     )
-    return named_cells(lake, files, "names").selectExpr(
+    return named_cells(lake, files, "names", "table_no", "file_name", "date_place").selectExpr(
         "table_no",
         "file_name",
         "line_no",
@@ -110,8 +109,11 @@ def pipe_outputs(piped: DataFrame) -> DataFrame:
     """``(path, header, line)`` for the export: a folder per table and in it a name per distinct header."""
     return sql(
         """
-        SELECT concat(table_name, '/', coalesce(md5(header), 'headerless')) AS path, header,
-               IF(line_no = 1, NULL, pipe_line) AS line, file_path, line_no
-        FROM piped LEFT JOIN (SELECT file_path, pipe_line AS header FROM piped WHERE line_no = 1) USING (file_path)""",
+        SELECT concat(table_name, '/', coalesce(header_id, 'headerless')) AS path, header,
+               IF(line_no = 1, NULL, pipe_line) AS line
+        FROM piped LEFT JOIN first_lines USING (file_path)""",
         piped=piped,
+        first_lines=lookup_side(
+            piped.where("line_no = 1").selectExpr("file_path", "pipe_line AS header", "md5(pipe_line) AS header_id")
+        ),
     )

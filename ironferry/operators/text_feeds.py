@@ -1,31 +1,32 @@
 """Fixed-width and delimited text feeds, given as lines of delivered files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from ironferry.functions import casts, ebcdic
-from ironferry.functions.text import cell_text, matches
-from ironferry.layouts import CATCH_ALL, Feed, Table, tables_of
+from ironferry.functions.text import cell_text, matches, tab_line
+from ironferry.layouts import CATCH_ALL, Element, Feed, Table, tables_of
 from ironferry.operators.decoding import NUMBER_TYPE
+from ironferry.sinks.table_sets import TabTable
 from ironferry.sql import constant_table, identifier, once, quote, sql
+from ironferry.workspace import lookup_side
 
-PIECE = "element string, start int, width int, scale int, is_number boolean"
+PIECE_COLUMNS = "feed string, record_type string, element string, start int, width int, scale int, is_number boolean"
 
 
 def latest_deliveries(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The lines of ``feeds``; of a file that was sent more than once, only those of its last delivery."""
-    wanted = " OR ".join(f"feed = {quote(feed.name)}" for feed in feeds) or "false"
-    return sql(
-        f"""
-        WITH wanted AS (SELECT * FROM lines WHERE {wanted}),
-        latest AS (
-            SELECT feed, file_name, max(struct(arrived_at, file_id)).file_id AS file_id
-            FROM (SELECT DISTINCT feed, file_name, arrived_at, file_id FROM wanted) GROUP BY feed, file_name)
-        SELECT * FROM wanted SEMI JOIN latest USING (feed, file_name, file_id)""",
-        lines=lines,
+    wanted = lines.where(" OR ".join(f"feed = {quote(feed.name)}" for feed in feeds) or "false")
+    latest = sql(
+        """SELECT feed, file_name, file_id
+           FROM (SELECT *, row_number() OVER (PARTITION BY feed, file_name ORDER BY arrived_at DESC, file_id DESC) AS age
+                 FROM (SELECT DISTINCT feed, file_name, arrived_at, file_id FROM wanted))
+           WHERE age = 1""",
+        wanted=wanted,
     )
+    return wanted.join(lookup_side(latest), ["file_id", "feed", "file_name"], "semi")
 
 
 def _by_feed(feeds: Sequence[Feed], expressions: Sequence[str], data_type: str) -> str:
@@ -47,27 +48,8 @@ def classify_fixed(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def _pieces(table: Table) -> list[dict[str, object]]:
-    starts = accumulate((element.length for element in table.elements), initial=1)
-    return [
-        {"element": one.name, "start": start, "width": one.length, "scale": one.scale, "is_number": one.is_number}
-        for one, start in zip(table.elements, starts)
-    ]
-
-
-def _with_layouts(classified: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    layouts = [
-        {
-            "feed": table.feed,
-            "record_type": table.record_type,
-            "stem": f"{table.folder('current')}/{table.file_stem}",
-            "header": "\t".join(element.name for element in table.elements),
-            "pieces": _pieces(table),
-        }
-        for table in tables_of(feeds)
-    ]
-    columns = f"feed string, record_type string, stem string, header string, pieces array<struct<{PIECE}>>"
-    return classified.join(constant_table(classified.sparkSession, layouts, columns), ["feed", "record_type"], "left")
+def _starts(table: Table) -> Iterator[tuple[Element, int]]:
+    return zip(table.elements, accumulate((element.length for element in table.elements), initial=1))
 
 
 def _holds_number(piece: str, width: str) -> str:
@@ -76,29 +58,55 @@ def _holds_number(piece: str, width: str) -> str:
 
 def fixed_values(classified: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per line and element, as text or as a number; a blank number is null but not ``invalid``."""
+    pieces = [
+        {
+            "feed": table.feed,
+            "record_type": table.record_type,
+            "element": element.name,
+            "start": start,
+            "width": element.length,
+            "scale": element.scale,
+            "is_number": element.is_number,
+        }
+        for table in tables_of(feeds)
+        for element, start in _starts(table)
+    ]
     return sql(
         f"""
         SELECT file_id, line_no, element, record_type, IF(is_number, NULL, rtrim(piece)) AS text_value,
                IF(readable, {ebcdic.scaled("ltrim(piece)", "scale", NUMBER_TYPE)}, NULL) AS number_value,
                is_number AND NOT readable AND trim(piece) != '' AS invalid
-        FROM (SELECT *, substring(record, start, width) AS piece, is_number AND {_holds_number("piece", "width")} AS readable
-              FROM laid_out LATERAL VIEW inline(pieces) AS element, start, width, scale, is_number)""",
-        laid_out=_with_layouts(classified, feeds),
+        FROM (SELECT *, substr(record, start, width) AS piece,
+                     is_number AND {_holds_number("piece", "width")} AS readable
+              FROM classified JOIN pieces USING (feed, record_type))""",
+        classified=classified,
+        pieces=constant_table(classified.sparkSession, pieces, PIECE_COLUMNS),
     )
 
 
-def fixed_lines(classified: DataFrame, feeds: Sequence[Feed], stamp: str) -> DataFrame:
-    """``(path, header, line)`` of a tab table per record type, and of the ``unknown`` lines per feed."""
-    piece = "substring(record, one.start, one.width)"
-    cell = f"""CASE WHEN NOT one.is_number THEN {cell_text(f"rtrim({piece})")}
-                    WHEN {_holds_number(piece, "one.width")} THEN {ebcdic.scaled_text(f"ltrim({piece})", "one.scale")}
-                    ELSE '' END"""
-    return _with_layouts(classified, feeds).selectExpr(
-        f"concat(coalesce(stem, 'unknown/' || feed), {quote('_' + stamp)}) AS path",
-        r"coalesce(header, 'FileId\tLineNo\tLine') AS header",
-        rf"""IF(pieces IS NULL, concat_ws('\t', file_id, line_no, {cell_text("line")}),
-                array_join(transform(pieces, one -> {cell}), '\t')) AS line""",
-    )
+def fixed_tables(feeds: Sequence[Feed]) -> list[TabTable]:
+    """The current folder of each record type, followed by that of the lines of no known type."""
+    targets = [
+        TabTable(table.folder("current"), table.file_stem, [element.name for element in table.elements])
+        for table in tables_of(feeds)
+    ]
+    return [*targets, TabTable("unknown_lines", "unknown", ["FileId", "LineNo", "Line"])]
+
+
+def fixed_lines(classified: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """``(table_no, line)`` for ``fixed_tables``; a number that cannot be read leaves its cell empty."""
+    branches = []
+    for number, table in enumerate(tables_of(feeds)):
+        cells = []
+        for element, start in _starts(table):
+            piece = f"substr(record, {start}, {element.length})"
+            number_text = f"string({ebcdic.scaled(f'ltrim({piece})', str(element.scale), f'decimal(38,{element.scale})')})"
+            readable = _holds_number(piece, str(element.length))
+            cells.append(f"IF({readable}, {number_text}, '')" if element.is_number else cell_text(f"rtrim({piece})"))
+        is_this_type = f"feed = {quote(table.feed)} AND record_type = {quote(table.record_type)}"
+        branches.append(f"WHEN {is_this_type} THEN struct({number} AS table_no, {tab_line(cells)} AS line)")
+    unknown = f"struct({len(branches)} AS table_no, {tab_line(['file_id', 'line_no', cell_text('line')])} AS line)"
+    return classified.selectExpr(f"inline(array(CASE {' '.join(branches)} WHEN true THEN {unknown} END))")
 
 
 def field_names(feed: Feed) -> list[str]:
@@ -149,19 +157,21 @@ def parse_delimited(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def current_folder(feed: Feed) -> str:
-    """The folder of a delimited feed's current table."""
-    return feed.params["PreviousFolder"].strip("/").removesuffix("previous") + "current"
+def delimited_tables(feeds: Sequence[Feed]) -> list[TabTable]:
+    """The current folder of each feed, followed by that of the lines that cannot be loaded."""
+    targets = []
+    for feed in feeds:
+        folder = feed.params["PreviousFolder"].strip("/").removesuffix("previous") + "current"
+        targets.append(TabTable(folder, f"{feed.params['Company']}_{feed.name}", feed.params["Elements"]))
+    return [*targets, TabTable("quarantine_lines", "quarantine", ["FileId", "LineNo", "Reason", "Line"])]
 
 
-def delimited_lines(parsed: DataFrame, feeds: Sequence[Feed], stamp: str, run_time: str) -> DataFrame:
-    """``(path, header, line)`` of each feed's tab table, and of its ``quarantine_lines``."""
-    paths = [quote(f"{current_folder(feed)}/{feed.params['Company']}_{feed.name}_{stamp}") for feed in feeds]
-    headers = [quote("\t".join(feed.params["Elements"])) for feed in feeds]
+def delimited_lines(parsed: DataFrame, feeds: Sequence[Feed], run_time: str) -> DataFrame:
+    """``(table_no, line)`` for ``delimited_tables``."""
+    table_no = _by_feed(feeds, [str(number) for number in range(len(feeds))], "int")
     values = f"transform(concat(fields, array(coalesce(surplus, ''))), value -> {cell_text('value')})"
     return parsed.selectExpr(
-        f"IF(status = 'loaded', {_by_feed(feeds, paths, 'string')}, concat('quarantine_lines/', feed, {quote('_' + stamp)})) AS path",
-        rf"IF(status = 'loaded', {_by_feed(feeds, headers, 'string')}, 'FileId\tLineNo\tReason\tLine') AS header",
+        f"IF(status = 'loaded', {table_no}, {len(feeds)}) AS table_no",
         rf"""IF(status = 'loaded', concat_ws('\t', replace(string(cycle_date), '-'), {quote(run_time)}, {values}),
                 concat_ws('\t', file_id, line_no, status, {cell_text("line")})) AS line""",
     )

@@ -16,7 +16,7 @@ from ironferry.sinks.tables import write_report
 from ironferry.sources.folders import documents_as_files
 from ironferry.sources.settings import read_settings
 from ironferry.sources.tables import read_table
-from ironferry.workspace import concurrently, materialize, output_folder, use_all_cores
+from ironferry.workspace import concurrently, materialize, output_folder, spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ TABLE_KEY = ("file_path", "record_type", "suffix")
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "config_files"), "file_path")
+    return spread_if_small(read_table(spark, data_dir, "config_files"), "file_path")
 
 
 def _parse_once(files: DataFrame, names: tuple[str, ...] = LAYOUT_NAMES) -> DataFrame:

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.layouts import Feed
 from ironferry.operators import extracts, lake_load
 from ironferry.operators.decoding import RecordDecoder
-from ironferry.sinks.files import safe_path, stage_parts, write_documents
-from ironferry.sinks.publish import replacing_parts
+from ironferry.sinks.files import safe_path, write_documents
+from ironferry.sinks.table_sets import write_tab_tables
 from ironferry.sinks.tables import write_table
 from ironferry.sources.extracts import extract_folder, open_extracts
 from ironferry.sources.feeds import read_feeds
 from ironferry.sources.rdw import RecordFiles
 from ironferry.sources.tables import read_table
 from ironferry.storage import escape_glob
-from ironferry.workspace import concurrently, file_stamp, output_folder, use_all_cores
+from ironferry.workspace import concurrently, output_folder, spread_if_small
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> RecordFiles:
@@ -28,7 +28,7 @@ def _extracts_and_feeds(spark: SparkSession, data_dir: str) -> list:
 
 def rdw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut variable-length files into records by their descriptor words."""
-    return _extracts(spark, data_dir).records().drop("feed", "cycle_date", "block")
+    return _extracts(spark, data_dir).records().drop("feed", "cycle_date")
 
 
 def rdw_type_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def byte_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     Writes one text per extract to ``dumps``.
     """
-    files = use_all_cores(read_table(spark, data_dir, "extract_files"), "file_id")
+    files = spread_if_small(read_table(spark, data_dir, "extract_files"), "file_id")
     write_documents(extracts.dump_documents(files), f"{output_folder(spark, out_dir, 'byte_dump')}/dumps")
     return extracts.dump_bytes(files)
 
@@ -59,8 +59,8 @@ def split_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = output_folder(spark, out_dir, "split_extracts")
     files, feeds = _extracts_and_feeds(spark, data_dir)
-    records = extracts.with_lineage(files.records(), feeds, files.may_span_blocks).selectExpr(
-        "* EXCEPT (block, record_type)",
+    records = extracts.with_lineage(files, feeds).selectExpr(
+        "* EXCEPT (record_type)",
         "record_type AS rec_type",
         f"IF({RecordDecoder(feeds).is_known}, trim(rec_type), '_unknown') AS output",
     )
@@ -74,12 +74,10 @@ def load_extracts(files: RecordFiles, feeds: Sequence[Feed], lake_folder: str) -
     spark = files.listing.sparkSession
     decoder = RecordDecoder(feeds)
     files = files.without_copies("feed", "cycle_date")
-    records = extracts.with_lineage(files.records(), feeds, files.may_span_blocks)
-    lines = lake_load.lake_lines(records, decoder, file_stamp())
-    folders = [lake_load.QUARANTINE, *(safe_path(table.folder("current")) for table in decoder.tables)]
-    with replacing_parts(spark, lake_folder, folders) as staged:
-        stage_parts(lines, staged, ".tab")
-    written = spark.read.text([escape_glob(f"{lake_folder}/{folder}") for folder in folders], lineSep="\n")
+    records = extracts.with_lineage(files, feeds)
+    targets = lake_load.tab_tables(decoder.tables)
+    write_tab_tables(lake_load.lake_lines(records, decoder), lake_folder, targets)
+    written = spark.read.text([escape_glob(f"{lake_folder}/{safe_path(one.folder)}") for one in targets], lineSep="\n")
     return lake_load.load_totals(written.selectExpr("_metadata.file_name", "value AS line"), decoder.tables)
 
 

@@ -9,7 +9,7 @@ from ironferry.sinks.tables import write_report, write_table
 from ironferry.sources.feeds import read_feeds
 from ironferry.sources.settings import read_settings
 from ironferry.sources.tables import read_table
-from ironferry.workspace import concurrently, materialize, output_folder, run_time
+from ironferry.workspace import concurrently, lookup_side, materialize, output_folder, run_time
 
 
 def _lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def cdc_delta_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = output_folder(spark, out_dir, "cdc_delta_tables")
     lake = _lake(spark, data_dir)
-    files = materialize(lake_diff.paired_files(lake, _pairs(spark, data_dir)))
+    files = lookup_side(lake_diff.paired_files(lake, _pairs(spark, data_dir)))
     rows = lake_diff.keyed_rows(lake, files)
     keyless = rows.where("row_key IS NULL").selectExpr("curr_table", "file_path", "line_no", "line")
 
@@ -83,5 +83,5 @@ def pipe_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = output_folder(spark, out_dir, "pipe_export")
     piped = lake_rows.pipe_lines(_lake(spark, data_dir))
-    write_parts(lake_rows.pipe_outputs(piped), f"{out}/export", ".txt", order=["file_path", "line_no"], gather=False)
+    write_parts(lake_rows.pipe_outputs(piped), f"{out}/export", ".txt", gather=False)
     return piped

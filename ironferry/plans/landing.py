@@ -18,7 +18,7 @@ def _load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(files: DataFrame) -> DataFrame:
-    return loads.judge_loads(materialize(loads.total_loads(files)))
+    return loads.judge_loads(loads.total_loads(files))
 
 
 def _write_audit(spark: SparkSession, data_dir: str, settings: Settings, out: str) -> DataFrame:
@@ -61,7 +61,7 @@ def eod_file_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = output_folder(spark, out_dir, "eod_file_sets")
     files = materialize(_load_files(spark, data_dir))
-    sets = materialize(routing.file_sets(files, loads.judge_loads(loads.total_loads(files))))
+    sets = materialize(routing.file_sets(files, _verdicts(files)))
     write_ordered(routing.file_set_documents(sets), f"{out}/file_sets", order=["place"])
     return sets
 
@@ -73,9 +73,8 @@ def eod_count_reconciliation(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out = output_folder(spark, out_dir, "eod_count_reconciliation")
     files = materialize(_load_files(spark, data_dir))
-    verdicts = materialize(loads.judge_loads(loads.total_loads(files)))
-    counts = materialize(routing.reconcile_counts(files, verdicts).orderBy("route", "company", "feed", "trailer_id"))
-    write_report(counts, f"{out}/route_counts")
+    counts = materialize(routing.reconcile_counts(files, _verdicts(files)))
+    write_report(counts.orderBy("route", "company", "feed", "trailer_id"), f"{out}/route_counts")
     return counts
 
 

@@ -5,45 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.layouts import Table
 from ironferry.operators import byte_models, decode_reports
 from ironferry.operators.decoding import RecordDecoder
-from ironferry.sinks.files import stage_parquet_tables
-from ironferry.sinks.publish import replacing
+from ironferry.sinks.table_sets import ParquetTable, write_parquet_tables
 from ironferry.sinks.tables import write_table
 from ironferry.sources.feeds import read_feeds
 from ironferry.sources.tables import read_table
-from ironferry.sql import constant, identifier, sql
-from ironferry.workspace import concurrently, output_folder, use_all_cores
+from ironferry.sql import identifier
+from ironferry.workspace import concurrently, output_folder, spread_if_small
 
 # The columns of a record that lead each of its rows in the typed tables.
 RECORD_COLUMNS = {"record_id": "bigint", "cycle_date": "date", "mrid": "string", "seq_num": "bigint"}
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "split_records"), "record_id")
+    return spread_if_small(read_table(spark, data_dir, "split_records"), "record_id")
 
 
 def _decoder(spark: SparkSession, data_dir: str) -> RecordDecoder:
     return RecordDecoder(read_feeds(spark, data_dir, "binary"))
 
 
-def _column_definitions(table: Table) -> str:
-    columns = {**RECORD_COLUMNS, **dict.fromkeys(table.index_names, "int")}
-    typed = [*columns.items(), *((element.name, element.value_type) for element in table.elements)]
-    return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in typed)
+def _typed_target(table: Table) -> ParquetTable:
+    leading = {**RECORD_COLUMNS, **dict.fromkeys(table.index_names, "int")}
+    typed = [*leading.items(), *((element.name, element.value_type) for element in table.elements)]
+    columns = ", ".join(f"{identifier(name)} {data_type}" for name, data_type in typed)
+    return ParquetTable(f"{table.feed}/{table.table_id}", columns)
 
 
 def write_typed_tables(records: DataFrame, decoder: RecordDecoder, folder: str) -> None:
     """Write ``<feed>/<table id>`` as Parquet for every record type and repeating group, in one pass."""
-    folders = constant([f"{table.feed}/{table.table_id}" for table in decoder.tables], "array<string>")
     leading = ", ".join(f"string({name})" for name in RECORD_COLUMNS)
-    rows = sql(
-        f"""SELECT {folders}[one.table_no] AS folder, one.table_no,
-                   concat(array({leading}), CAST(one.sub_index AS array<string>), texts) AS cells
-            FROM decoded LATERAL VIEW inline(arrays_zip(table_rows, row_cells)) AS one, texts
-            WHERE size(one.sub_index) = 0 OR one.stop <= length(body)""",
-        decoded=decoder.with_cells(records.where("body IS NOT NULL")),
-    )
-    with replacing(records.sparkSession, folder) as staged:
-        stage_parquet_tables(rows, staged, [_column_definitions(table) for table in decoder.tables])
+    counted = decoder.with_counts(records).selectExpr("*", f"array({leading}) AS lead_in")
+    rows = decoder.table_rows(counted).where(decoder.is_inside)
+    rows = rows.selectExpr("table_no", f"concat(lead_in, {decoder.cells()}) AS cells")
+    write_parquet_tables(rows, folder, [_typed_target(table) for table in decoder.tables])
 
 
 def decode_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,12 +8,12 @@ from ironferry.layouts import Feed, tables_of
 from ironferry.operators import text_feeds
 from ironferry.operators.policies import payments_on_file
 from ironferry.operators.snapshots import cycles_of
-from ironferry.sinks.files import safe_path, stage_parts
-from ironferry.sinks.publish import replacing_parts
+from ironferry.sinks.files import safe_path
+from ironferry.sinks.table_sets import write_tab_tables
 from ironferry.sinks.tables import write_partitions
 from ironferry.sources.feeds import read_feeds
 from ironferry.sources.tables import read_table
-from ironferry.workspace import concurrently, file_stamp, output_folder, run_time
+from ironferry.workspace import concurrently, output_folder, run_time
 
 PAYMENTS_FEED = "PAYDESK"
 
@@ -30,13 +30,12 @@ def fixed_text_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Load fixed-width feeds: tell each line's record type, cut it by the layout and type its fields.
 
     Each record type's tab files replace its current folder below ``out_dir``; lines of no known type
-    go to ``unknown``.
+    go to ``unknown_lines``.
     """
     feeds = read_feeds(spark, data_dir, "fixed")
     classified = text_feeds.classify_fixed(_deliveries(spark, data_dir, feeds), feeds)
-    folders = ["unknown", *(safe_path(table.folder("current")) for table in tables_of(feeds))]
-    with replacing_parts(spark, output_folder(spark, out_dir, "fixed_text_load"), folders) as staged:
-        stage_parts(text_feeds.fixed_lines(classified, feeds, file_stamp()), staged, ".tab")
+    out = output_folder(spark, out_dir, "fixed_text_load")
+    write_tab_tables(text_feeds.fixed_lines(classified, feeds), out, text_feeds.fixed_tables(feeds))
     return text_feeds.fixed_values(classified, feeds)
 
 
@@ -48,9 +47,8 @@ def delimited_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     feeds = read_feeds(spark, data_dir, "delimited")
     parsed = _parsed(spark, data_dir, feeds)
-    folders = ["quarantine_lines", *(safe_path(text_feeds.current_folder(feed)) for feed in feeds)]
-    with replacing_parts(spark, output_folder(spark, out_dir, "delimited_load"), folders) as staged:
-        stage_parts(text_feeds.delimited_lines(parsed, feeds, file_stamp(), run_time()), staged, ".tab")
+    out = output_folder(spark, out_dir, "delimited_load")
+    write_tab_tables(text_feeds.delimited_lines(parsed, feeds, run_time()), out, text_feeds.delimited_tables(feeds))
     return parsed.drop("line")
 
 

@@ -8,29 +8,30 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.functions import xxhash64
 
 from ironferry.functions.documents import indented
 from ironferry.sinks.publish import replacing
 from ironferry.storage import arrow_filesystem
+from ironferry.workspace import on_all_cores
 
 # Characters that Hadoop paths cannot hold, and first characters that would hide a file from Spark
 # or climb out of the folder. They are written as %XX, and an empty segment as %00.
 UNSAFE = re.compile(r"[\x00-\x1f%:\\*?\[\]{}]|^[._]")
 MAX_SEGMENT_BYTES = 240
 
-BATCHES_PER_ROW_GROUP = 25
+LINE = r"line || '\n'"
 
 Batches = Iterator[pa.RecordBatch]
+FileWriter = Callable[[pa.NativeFile, Any, Batches], None]
 
 
 def safe_path(path: str) -> str:
@@ -44,60 +45,59 @@ def safe_path(path: str) -> str:
     return "/".join(segments)
 
 
-def _slices_by_path(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _runs(batches: Batches) -> Iterator[tuple[Any, pa.RecordBatch]]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["path"])
-        for path, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-            yield path, batch.slice(start, stop - start)
+        runs = pc.run_end_encode(batch["file_key"])
+        for key, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield key, batch.slice(start, stop - start)
 
 
-def _write_task(folder: str, write: Callable[[pa.NativeFile, Batches], None], batches: Batches) -> Batches:
-    """Hand each run of rows with the same ``path`` to ``write``, together with its open file."""
+def _write_task(folder: str, path_of: Callable[[Any], str], write: FileWriter, batches: Batches) -> Batches:
     filesystem, root = arrow_filesystem(folder)
+    attempt, made = f"{root}.attempts/{uuid4().hex}", None
     filesystem.create_dir(f"{root}.attempts")
-    for path, slices in groupby(_slices_by_path(batches), key=itemgetter(0)):
-        attempt, target = f"{root}.attempts/{uuid4().hex}", f"{root}/{safe_path(path)}"
-        with filesystem.open_output_stream(attempt) as stream:
-            write(stream, map(itemgetter(1), slices))
-        filesystem.create_dir(target.rpartition("/")[0])
+    for key, runs in groupby(_runs(batches), key=itemgetter(0)):
+        with filesystem.open_output_stream(attempt, compression=None) as stream:
+            write(stream, key, map(itemgetter(1), runs))
+        target = f"{root}/{safe_path(path_of(key))}"
+        if (parent := target.rpartition("/")[0]) != made:
+            filesystem.create_dir(made := parent)
         filesystem.move(attempt, target)
     yield from ()
 
 
-def _write_text(stream: pa.NativeFile, slices: Batches) -> None:
-    for number, rows in enumerate(slices):
-        if number == 0:
-            stream.write(rows["header"][0].as_buffer())
-        contents = pa.ListArray.from_arrays([0, len(rows)], rows["content"])
-        stream.write(pc.binary_join(contents, pa.scalar(b"", rows["content"].type))[0].as_buffer())
+def write_runs(rows: DataFrame, folder: str, path_of: Callable[[Any], str], write: FileWriter) -> None:
+    """In every task, hand each run of rows with the same ``file_key`` to ``write``, with the file for that key."""
+    task = partial(_write_task, folder, path_of, write)
+    rows.mapInArrow(task, rows.schema).write.format("noop").mode("append").save()
 
 
-def _write_parquet(schemas: Sequence[pa.Schema], stream: pa.NativeFile, slices: Batches) -> None:
-    first = next(slices)
-    schema = schemas[first["table_no"][0].as_py()]
-    with pq.ParquetWriter(stream, schema, compression="snappy") as writer:
-        for row_group in batched(chain([first], slices), BATCHES_PER_ROW_GROUP):
-            cells = pa.chunked_array(rows["cells"] for rows in row_group)
-            columns = [pc.list_element(cells, index).cast(field.type) for index, field in enumerate(schema)]
-            writer.write_table(pa.Table.from_arrays(columns, schema=schema))
+def end_to_end(values: pa.Array) -> pa.Buffer:
+    """The bytes of all values of a string or binary array."""
+    if len(values) > 1:
+        values = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), pa.scalar(b"", values.type))
+    return values[0].as_buffer()
 
 
-def _run_tasks(files: DataFrame, folder: str, write: Callable[[pa.NativeFile, Batches], None]) -> None:
-    files.mapInArrow(partial(_write_task, folder, write), files.schema).write.format("noop").mode("append").save()
+def _write_text(stream: pa.NativeFile, _path: str, runs: Batches) -> None:
+    for number, rows in enumerate(runs):
+        if number == 0:
+            stream.write(rows["header"][0].as_buffer())
+        stream.write(end_to_end(rows["content"]))
 
 
 def _write(rows: DataFrame, folder: str, path: str, content: str) -> None:
     header = r"header || '\n'" if "header" in rows.columns else "NULL"
     files = rows.selectExpr(
-        f"{path} AS path", f"binary(coalesce({header}, '')) AS header", f"coalesce(binary({content}), X'') AS content"
+        f"{path} AS file_key", f"coalesce({header}, '') AS header", f"coalesce(binary({content}), X'') AS content"
     )
-    _run_tasks(files, folder, _write_text)
+    with replacing(rows.sparkSession, folder) as staged:
+        write_runs(files, staged, str, _write_text)
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write one file per row of ``(path, content)``. The paths must be distinct."""
-    with replacing(documents.sparkSession, folder) as staged:
-        _write(documents, staged, "path", "content")
+    _write(documents, folder, "path", "content")
 
 
 def indent_documents(documents: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def write_generated(documents: DataFrame, folder: str) -> None:
     Later claimants, in the order of their sources, get ``~2``, ``~3`` and so on appended to the name.
     """
     place = "row_number() OVER (PARTITION BY path ORDER BY file_path, content)"
-    write_documents(documents.selectExpr(f"concat_ws('~', path, nullif({place}, 1)) AS path", "content"), folder)
+    _write(on_all_cores(documents, "path"), folder, f"concat_ws('~', path, nullif({place}, 1))", "content")
 
 
 def write_ordered(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
@@ -121,34 +121,16 @@ def write_ordered(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
 
     A file is streamed by a single task. For outputs that grow with the data use ``write_parts``.
     """
-    with replacing(lines.sparkSession, folder) as staged:
-        _write(lines.repartition("path").sortWithinPartitions("path", *order), staged, "path", r"line || '\n'")
-
-
-def stage_parts(lines: DataFrame, staged: str, ending: str, order: Sequence[str] = ()) -> None:
-    """Let every task write its own lines of each ``path`` to ``<path>-<task><ending>``; no shuffle."""
-    name = f"concat(path, '-', spark_partition_id() + 1, '{ending}')"
-    _write(lines.sortWithinPartitions("path", *order), staged, name, r"line || '\n'")
+    _write(lines.repartition("path").sortWithinPartitions(xxhash64("path"), "path", *order), folder, "path", LINE)
 
 
 def write_parts(lines: DataFrame, folder: str, ending: str, order: Sequence[str] = (), gather: bool = True) -> None:
-    """Write rows of ``(path, line)``, with an optional ``header``, as numbered part files.
+    """Write rows of ``(path, line)``, with an optional ``header``, to ``<path>-<task><ending>``.
 
     ``gather`` brings the lines of a path together into one file unless they are too many for one
     task. Leave it off for bulk data, where every task has enough to write and a shuffle is wasted.
     """
-    with replacing(lines.sparkSession, folder) as staged:
-        stage_parts(lines.hint("rebalance", "path") if gather else lines, staged, ending, order)
-
-
-def stage_parquet_tables(rows: DataFrame, staged: str, columns: Sequence[str]) -> None:
-    """Write many Snappy Parquet tables with different columns in a single pass over the data.
-
-    ``rows`` has the target ``folder``, a ``table_no`` that indexes the column definitions in
-    ``columns``, and the row's ``cells`` as text. Spark's writer would scan the input once per table.
-    """
-    schemas = [to_arrow_schema(StructType.fromDDL(definitions)) for definitions in columns]
-    files = rows.sortWithinPartitions("folder").selectExpr(
-        "concat(folder, '/part-', spark_partition_id() + 1, '.snappy.parquet') AS path", "table_no", "cells"
-    )
-    _run_tasks(files, staged, partial(_write_parquet, schemas))
+    if gather:
+        lines = lines.hint("rebalance", "path")
+    name = f"concat(path, '-', spark_partition_id() + 1, '{ending}')"
+    _write(lines.sortWithinPartitions(xxhash64("path"), "path", *order), folder, name, LINE)

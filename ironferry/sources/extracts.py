@@ -26,7 +26,8 @@ def describe_extracts(files: DataFrame) -> DataFrame:
 def open_extracts(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> RecordFiles:
     """The extracts below ``folder``."""
     files = scan_folder(spark, folder, "*.bin")
-    return RecordFiles(describe_extracts(files), scan_bytes(files), block_bytes)
+    listing = describe_extracts(files).coalesce(spark.sparkContext.defaultParallelism)
+    return RecordFiles(listing, scan_bytes(files), block_bytes)
 
 
 def extract_folder(spark: SparkSession, data_dir: str) -> str:

@@ -1,28 +1,34 @@
 """The audit inventory: the tab-separated hand-over from the load audit to end-of-day routing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ironferry.functions.paths import file_name, folder_of
-from ironferry.functions.text import tab_line
+from ironferry.functions.text import cell_text, tab_line
 from ironferry.sinks.files import write_parts
-from ironferry.sql import identifier, quote
-from ironferry.storage import Storage, escape_glob
+from ironferry.sql import quote
+from ironferry.storage import escape_glob
+
+
+def _flag(column: str) -> str:
+    return f"CASE {column} WHEN true THEN 'True' WHEN false THEN 'False' END"
+
 
 # The inventory's header names and the audit values under them.
 COLUMNS = {
-    "Company": "company",
-    "FileName": "feed",
-    "TabFile": file_name("file_path"),
-    "Trailer_ID": "trailer_id",
+    "Company": cell_text("company"),
+    "FileName": cell_text("feed"),
+    "TabFile": cell_text(file_name("file_path")),
+    "Trailer_ID": cell_text("trailer_id"),
     "ChunkFlag": "IF(chunked, 'Y', 'N')",
     "ChunkIndex": "chunk_index",
     "FileSize": "file_size",
     "TotalSize": "total_size",
     "SizeDiff(%)": "size_diff_pct",
-    "PartialLoad": "initcap(string(partial_load))",
-    "IncludeFlag": "initcap(string(include_flag))",
-    "DuplicateFlag": "initcap(string(duplicate_flag))",
-    "Folder": folder_of("file_path"),
+    "PartialLoad": _flag("partial_load"),
+    "IncludeFlag": _flag("include_flag"),
+    "DuplicateFlag": _flag("duplicate_flag"),
+    "Folder": cell_text(folder_of("file_path")),
 }
 
 
@@ -30,17 +36,17 @@ def write_inventory(audit: DataFrame, folder: str) -> None:
     """Write one inventory per company and feed, in listing order."""
     header = quote("\t".join(COLUMNS))
     lines = audit.selectExpr(
-        "concat(company, '_', feed) AS path", f"{header} AS header", f"{tab_line(list(COLUMNS.values()))} AS line"
+        "concat(company, '_', feed) AS path", f"{header} AS header", f"{tab_line(COLUMNS.values())} AS line"
     )
     write_parts(lines, folder, ".txt", order=["line"])
 
 
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The files and verdicts of the inventories in ``folder``, by header name and with flags in any case."""
-    reader = spark.read.options(sep="\t", header=True, quote="", enforceSchema=False)
-    if Storage(spark, folder).is_empty(folder):
-        reader = reader.schema(", ".join(f"{identifier(name)} string" for name in COLUMNS))
-    inventory = reader.csv(escape_glob(folder))
+    first_line = spark.read.text(escape_glob(folder)).first()
+    names = first_line.value.split("\t") if first_line else COLUMNS
+    schema = StructType([StructField(name, StringType()) for name in names])
+    inventory = spark.read.csv(escape_glob(folder), schema, sep="\t", header=True, quote="", enforceSchema=False)
     return inventory.selectExpr(
         "concat_ws('/', Folder, TabFile) AS file_path" if "Folder" in inventory.columns else "TabFile AS file_path",
         "Company AS company",

@@ -14,7 +14,7 @@ import hashlib
 import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
 from itertools import pairwise
 
 import pandas as pd
@@ -136,9 +136,8 @@ class RecordFiles:
     total_bytes: int
     block_bytes: int = BLOCK_BYTES
 
-    @cached_property
-    def may_span_blocks(self) -> bool:
-        return self.total_bytes > self.block_bytes and not self.listing.where(f"length > {self.block_bytes}").isEmpty()
+    def any_longer_than(self, size: int) -> bool:
+        return self.total_bytes > size and self.listing.where(f"length > {size}").count() > 0
 
     def _spread(self, blocks: DataFrame) -> DataFrame:
         return blocks.repartition(task_count(blocks.sparkSession, self.total_bytes, BLOCK_BYTES), "path", "block")
@@ -163,12 +162,12 @@ class RecordFiles:
         return chained.mapInArrow(partial(_chain_blocks, size), schema).where("entry IS NOT NULL")
 
     def records(self) -> DataFrame:
-        """One row per record, with its ``block``; a last record that is cut short counts as ``truncated``."""
+        """One row per record; a last record that is cut short counts as ``truncated``."""
         blocks = self.listing.selectExpr("*", "0L AS block", "0L AS entry", "0L AS records_before")
-        if self.may_span_blocks:
+        if self.any_longer_than(self.block_bytes):
             large = f"length > {self.block_bytes}"
             blocks = blocks.where(f"NOT {large}").unionByName(self._entered_blocks(self.listing.where(large)))
-        carried = blocks.drop("path", "length", "entry", "records_before").schema
+        carried = blocks.drop("path", "length", "block", "entry", "records_before").schema
         cut = partial(_cut_blocks, carried.names, self.block_bytes)
         return (
             self._spread(blocks)

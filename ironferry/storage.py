@@ -19,9 +19,6 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_empty(self, folder: str) -> bool:
-        return not self._fs.listStatusIterator(self._path(folder)).hasNext()
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -11,7 +11,7 @@ from ironferry.sources.rdw import RecordFiles
 from ironferry.sources.tables import read_table
 from ironferry.sql import sql
 from ironferry.storage import Storage
-from ironferry.streaming.replay import ARRIVALS, replay, run_until_caught_up, with_arrival
+from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_caught_up, with_arrival
 from ironferry.workspace import concurrently, materialize, output_folder
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,9 +25,11 @@ def ingest_extracts(spark: SparkSession, watched: str, folder: str) -> None:
     The table ``ingested`` remembers the digests. Each batch has partitions of its own below feed and
     cycle date, which it replaces if it is repeated after a failure, so no record is lost or doubled.
     """
+    ledger = VersionedTable(spark, f"{folder}/ingested", INGESTED)
+    cores = spark.sparkContext.defaultParallelism
 
-    def ingest(listing: DataFrame, batch_id: int) -> None:
-        ledger = VersionedTable(listing.sparkSession, f"{folder}/ingested", INGESTED)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        listing = hand_over(batch.coalesce(cores), spark)
         known = ledger.read(before=batch_id)
         files = RecordFiles(listing, listing.selectExpr("coalesce(sum(length), 0)").first()[0])
         fresh = materialize(
@@ -38,16 +40,18 @@ def ingest_extracts(spark: SparkSession, watched: str, folder: str) -> None:
                 known=known,
             )
         )
-        records = replace(files, listing=fresh.drop("digest")).records()
-        records = records.selectExpr("* EXCEPT (block)", f"{batch_id} AS batch")
+        records = replace(files, listing=fresh.drop("digest")).records().selectExpr("*", f"{batch_id} AS batch")
         concurrently(
-            listing.sparkSession,
+            spark,
             lambda: write_partitions(records, f"{folder}/records", ["feed", "cycle_date", "batch"]),
             lambda: ledger.commit(known.union(fresh.selectExpr(*known.columns)), batch_id),
         )
 
     Storage(spark, folder).make_folder(f"{folder}/records")
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.bin")
+    # By default Spark starts a task for every single new file just to look up its size.
+    watcher = spark.newSession()
+    watcher.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    reader = watcher.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.bin")
     arriving = describe_extracts(reader.load(watched, "binaryFile", BINARY_FILES))
     run_until_caught_up(arriving.writeStream.foreachBatch(ingest), f"{folder}/progress")
 

@@ -12,8 +12,8 @@ from ironferry.operators.loads import SERIES
 from ironferry.sinks.tables import VersionedTable, write_table
 from ironferry.sources.tables import read_table, watch_table
 from ironferry.sql import sql
-from ironferry.streaming.replay import ARRIVALS, replay, run_until_caught_up, with_arrival
-from ironferry.workspace import materialize, output_folder
+from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_caught_up, with_arrival
+from ironferry.workspace import output_folder
 
 VERDICTS = """folder string, company string, feed string, trailer_id string, run_date date, load_name string,
               files int, total_size bigint, baseline_size bigint, partial_load boolean, duplicate_flag boolean"""
@@ -34,10 +34,12 @@ def revise_verdicts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def keep_load_audit(listing: DataFrame, folder: str) -> None:
     """Bring the table ``verdicts`` in ``folder`` up to date with a streaming listing."""
+    spark = listing.sparkSession
+    table = VersionedTable(spark, f"{folder}/verdicts", VERDICTS)
 
     def upsert(files: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(files.sparkSession, f"{folder}/verdicts", VERDICTS)
-        table.commit(revise_verdicts(table.read(before=batch_id), materialize(loads.total_loads(files))), batch_id)
+        arrived = hand_over(loads.total_loads(files), spark)
+        table.commit(revise_verdicts(table.read(before=batch_id), arrived), batch_id)
 
     run_until_caught_up(loads.load_files(listing).writeStream.foreachBatch(upsert), f"{folder}/progress")
 

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from ironferry.sinks.tables import read_parquet
 from ironferry.storage import Storage
+from ironferry.workspace import new_folder
 
 ARRIVALS = 3
 
@@ -37,6 +39,13 @@ def replay(spark: SparkSession, folder: str, stage: Callable[[str], object], cat
         catch_up(watched)
 
 
+def hand_over(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Store a micro-batch and read it in ``spark``; a stream's own session plans without adaptive skew handling."""
+    folder = new_folder(spark, "batch")
+    batch.write.parquet(folder)
+    return read_parquet(spark, folder, batch.schema)
+
+
 def run_until_caught_up(writer: DataStreamWriter, progress_folder: str) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
     writer.option("checkpointLocation", progress_folder).trigger(availableNow=True).start().awaitTermination()

@@ -11,11 +11,13 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql.functions import expr
 
 from ironferry.storage import qualify
 
 TASK_INPUT_BYTES = 16 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 CONCURRENT_ACTIONS = 8
 
 
@@ -58,6 +60,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def lookup_side(frame: DataFrame) -> DataFrame:
+    """Materialise the smaller side of a join, and mark it for broadcast only if its measured size allows.
+
+    Left to itself, Spark would learn that size only after it had begun to shuffle the larger side.
+    Above the limit the join is an ordinary one, whose hot keys adaptive execution splits.
+    """
+    measured = Observation()
+    stored = materialize(frame.observe(measured, expr("sum(octet_length(to_json(struct(*)))) AS bytes")))
+    return stored.hint("broadcast" if (measured.get.get("bytes") or 0) <= BROADCAST_BYTES else "merge")
+
+
 def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
     """Fetch a control table, refusing to go on if it is larger than such a table should be."""
     rows = frame.coalesce(1).limit(most + 1).collect()
@@ -85,12 +98,19 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(task_count(scan.sparkSession, scan_bytes(scan)), key)
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cluster; leave a large one unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan_bytes(scan) < cores * TASK_INPUT_BYTES else scan
 
 
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` ahead of costly work. Spark would merge small partitions, judging by their bytes alone."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

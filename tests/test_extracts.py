@@ -92,8 +92,8 @@ def test_job_matches_model(spark, data_dir, job):
 @pytest.mark.parametrize("block_bytes", [211, 4096, 50_000])
 def test_files_read_in_blocks_give_the_same_records_and_lineage(spark, odd_dir, block_bytes):
     files = open_extracts(spark, extract_folder(spark, odd_dir), block_bytes)
-    assert_same_rows(rows_of(files.records().drop("feed", "cycle_date", "block")), model.rdw_records(Tables(odd_dir)))
-    records = with_lineage(files.records(), read_feeds(spark, odd_dir, "binary"), files.may_span_blocks).select(
+    assert_same_rows(rows_of(files.records().drop("feed", "cycle_date")), model.rdw_records(Tables(odd_dir)))
+    records = with_lineage(files, read_feeds(spark, odd_dir, "binary"), stretch_bytes=block_bytes // 2).select(
         "file_id", "rec_num", "cycle_date", "record_type", "mrid", "mr_rec_num", "seq_num", "start_byte"
     )
     assert_same_rows(rows_of(records), model.split_extracts(Tables(odd_dir)))

@@ -43,10 +43,11 @@ def test_every_number_of_one_and_two_bytes(spark, data_type):
 
 
 @pytest.mark.parametrize("scale", [0, 1, 3])
-def test_scaled_text_is_the_plain_decimal(spark, scale):
+def test_implied_decimals_are_exact(spark, scale):
     digits = ["0", "-000", "7", "-007", "1200", "-123456"]
     expected = [f"{Decimal(int(one)).scaleb(-scale):f}" for one in digits]
-    assert evaluate(spark, ebcdic.scaled_text("x", str(scale)), [*digits, None]) == [*expected, None]
+    scaled = ebcdic.scaled("x", str(scale), f"decimal(9,{scale})")
+    assert evaluate(spark, f"string({scaled})", [*digits, None]) == [*expected, None]
 
 
 @pytest.mark.parametrize(("precision", "scale"), [(3, 1), (2, 2), (2, 0), (38, 4)])
