@@ -1,6 +1,6 @@
 """Building blocks for order-dependent work on arrays, which plain windows cannot express."""
 
-SCAN_STRIDE = 64
+SHORTEST_STRIDE = 8
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -11,19 +11,20 @@ def let(name: str, value: str, body: str) -> str:
 def scan(items: str, initial: str, step: str) -> str:
     """All states of a left fold: ``initial``, then the state after each item.
 
-    ``step`` is an expression over ``state`` and ``item``. Appending to an array copies it, so the
-    states are built in short strides; the cost then stays close to linear for long arrays.
+    ``step`` is an expression over ``state`` and ``item``. Appending to an array copies it, so one fold
+    finds the state at the start of each short stride and further ones fill the strides in. That costs
+    n ** (4 / 3) copies instead of n ** 2.
     """
-    stride = f"slice(scanned, stride * {SCAN_STRIDE} + 1, {SCAN_STRIDE})"
+    stride = "slice(scanned, stride * stride_size + 1, stride_size)"
     stride_starts = f"""aggregate(
-        sequence(0, int(size(scanned) / {SCAN_STRIDE})), array({initial}),
-        (starts, stride) -> IF((stride + 1) * {SCAN_STRIDE} >= size(scanned), starts,
+        sequence(0, int(size(scanned) / stride_size)), array({initial}),
+        (starts, stride) -> IF((stride + 1) * stride_size >= size(scanned), starts,
             concat(starts, array(aggregate({stride}, element_at(starts, -1), (state, item) -> {step})))))"""
     stride_states = f"""slice(aggregate(
         {stride}, array(stride_start),
-        (states, item) -> concat(states, transform(slice(states, -1, 1), state -> {step}))), 2, {SCAN_STRIDE})"""
-    states = f"flatten(transform({stride_starts}, (stride_start, stride) -> {stride_states}))"
-    return let("scanned", items, f"concat(array({initial}), {states})")
+        (states, item) -> concat(states, transform(array(element_at(states, -1)), state -> {step}))), 2, stride_size)"""
+    states = f"concat(array({initial}), flatten(transform({stride_starts}, (stride_start, stride) -> {stride_states})))"
+    return let("scanned", items, let("stride_size", f"greatest(int(cbrt(size(scanned))), {SHORTEST_STRIDE})", states))
 
 
 def follow(links: str) -> str:
@@ -34,9 +35,6 @@ def follow(links: str) -> str:
     """
     jump = """IF(link.next IS NULL, link,
                  named_struct('next', chains[link.next].next, 'weight', link.weight + chains[link.next].weight))"""
-    passes = "sequence(0, int(log2(greatest(size(linked), 1))))"
-    return let(
-        "linked",
-        links,
-        f"aggregate({passes}, linked, (chains, pass) -> transform(chains, link -> {jump})).weight",
-    )
+    passes = "sequence(0, int(log2(greatest(size(array_compact(linked.next)), 1))))"
+    followed = f"aggregate({passes}, linked, (chains, pass) -> transform(chains, link -> {jump}))"
+    return let("linked", links, f"{followed}.weight")

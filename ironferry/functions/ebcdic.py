@@ -48,7 +48,8 @@ def signed_digits(nibbles: str, data_type: str) -> str:
         signed = f"concat(IF(contains({nibbles}, 'D'), '-', ''), replace(replace(replace({nibbles}, 'F'), 'C'), 'D'))"
         return f"IF({matches(nibbles, NIBBLE_PATTERNS[data_type])}, {signed}, NULL)"
     if data_type in PACKED_TYPES:
-        signed = f"concat(IF(substr({nibbles}, -1) IN ('B', 'D'), '-', ''), substr({nibbles}, 1, octet_length({nibbles}) - 1))"
+        sign = f"IF(substr({nibbles}, -1) IN ('B', 'D'), '-', '')"
+        signed = f"concat({sign}, substr({nibbles}, 1, octet_length({nibbles}) - 1))"
         return f"IF({matches(nibbles, NIBBLE_PATTERNS[data_type])}, {signed}, NULL)"
     if data_type == "sbinary":
         return f"conv(lpad({nibbles}, 16, IF({nibbles} >= '8', 'F', '0')), 16, -10)"

@@ -9,7 +9,17 @@ from ironferry.sources.settings import Settings
 from ironferry.sql import constant
 
 # The prefix of a table's name for each variant of the table.
-VARIANT_PREFIXES = {"current": "curr", "previous": "prev", "delta": "delta", "eod": "eod", "history": "hist"}
+VARIANT_PREFIXES = {
+    "current": "curr",
+    "previous": "prev",
+    "delta": "delta",
+    "eod": "eod",
+    "history": "hist",
+    "history/eod": "eod",
+    "history/eod-parquet": "peod",
+    "history/eom": "eom",
+    "history/eom-parquet": "peom",
+}
 
 
 def scope(folder: str) -> str:

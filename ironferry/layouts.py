@@ -34,6 +34,11 @@ class Element:
     def is_number(self) -> bool:
         return self.data_type in NUMBER_TYPES
 
+    @property
+    def is_hex(self) -> bool:
+        """Whether the bytes are shown in hex; that also makes the digits of packed dates readable."""
+        return self.data_type == "hex" or "Comp3_" in self.data_type
+
     @property
     def value_type(self) -> str:
         """The Spark type that holds every value of this element without loss."""

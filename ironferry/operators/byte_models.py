@@ -54,8 +54,8 @@ def guess_record_types(records: DataFrame, is_known: str) -> DataFrame:
     """Guess the type of the latest cycle's records and of all records whose type is not known.
 
     A naive Bayes model is counted from the known records of earlier cycles, blind to the bytes that
-    hold the type. Its size depends on the number of types alone. Weights are whole numbers, so equal
-    bodies get equal scores in whatever order the weights are added.
+    hold the type. It has fewer than 4,000 weights per record type, however many records there are.
+    They are whole numbers, so equal bodies get equal scores in whatever order they are added.
     """
     return sql(
         f"""
@@ -67,18 +67,18 @@ def guess_record_types(records: DataFrame, is_known: str) -> DataFrame:
             SELECT feed, rec_type AS candidate, feature, count(*) AS seen
             FROM {_features("marked WHERE teaches")} GROUP BY ALL),
         model AS (
-            SELECT feed, candidate, feature,
-                   bigint(1000 * IF(feature = -1, ln(seen),
-                                    ln(1 + seen / max(seen) OVER (PARTITION BY feed, candidate) / {NOISE_SHARE}D))) AS weight
+            SELECT feed, candidate, feature, seen / max(seen) OVER (PARTITION BY feed, candidate) AS share,
+                   bigint(1000 * ln(IF(feature = -1, seen, 1 + share / {NOISE_SHARE}))) AS weight
             FROM counts),
         scores AS (
-            SELECT record_id, candidate, sum(weight) AS score
+            SELECT /*+ BROADCAST(model) */ record_id, candidate, sum(weight) AS score
             FROM {_features("marked WHERE NOT teaches")} JOIN model USING (feed, feature) GROUP BY ALL),
         ranked AS (
             SELECT record_id, sort_array(collect_list(struct(score, candidate)), false) AS ranking
             FROM scores GROUP BY ALL)
         SELECT record_id, feed, rec_type, known_type, ranking[0].candidate AS guessed_type,
-               1 / aggregate(ranking, 0D, (odds, one) -> odds + exp((one.score - ranking[0].score) / 1000)) AS confidence
+               1 / aggregate(ranking, 0D, (odds, one) -> odds + exp((one.score - ranking[0].score) / 1000))
+                   AS confidence
         FROM marked LEFT JOIN ranked USING (record_id) WHERE NOT teaches""",
         records=records,
     )

@@ -16,6 +16,8 @@ from ironferry.sources.settings import Settings
 from ironferry.sql import once, quote, quote_all, sql
 
 DDL_VARIANTS = ("current", "previous", "delta", "eod")
+HISTORY_VARIANTS = ("history/eod", "history/eod-parquet", "history/eom", "history/eom-parquet")
+PARQUET_VARIANTS = ("eod", "history", "history/eod-parquet", "history/eom-parquet")
 MANIFEST_VARIANTS = ("current", "previous", "delta")
 MASKED_ENVIRONMENTS = ("DEV", "TEST")
 
@@ -104,29 +106,28 @@ def catalog_names(tables: DataFrame, settings: Settings) -> DataFrame:
 
 def name_collisions(names: DataFrame) -> DataFrame:
     """The ``catalog_names`` that more than one table claims."""
-    return sql(
-        """SELECT file_path, record_type, suffix, table_name, claimants
-           FROM names JOIN (SELECT table_name, int(count(*)) AS claimants FROM names GROUP BY ALL HAVING count(*) > 1)
-           USING (table_name)""",
-        names=names,
+    contested = sql(
+        "SELECT table_name, int(count(*)) AS claimants FROM names GROUP BY ALL HAVING count(*) > 1", names=names
     )
+    return names.join(lookup_side(contested), "table_name").selectExpr(*names.columns, "claimants")
 
 
 def table_definitions(tables: DataFrame, settings: Settings, variants: tuple[str, ...] = DDL_VARIANTS) -> DataFrame:
     """One row per table and variant with its name, location, storage and column definitions."""
+    is_parquet = f"variant IN ({quote_all(PARQUET_VARIANTS)})"
     is_cycle_date = "upper(column.name) = 'CYCLEDATE'"
-    listed = column_definitions(f"filter(columns, column -> variant != 'eod' OR NOT {is_cycle_date})")
+    listed = column_definitions(f"filter(columns, column -> NOT ({is_parquet} AND {is_cycle_date}))")
     delta_definitions = quote(", ".join(f"{name} string" for name in DELTA_COLUMNS))
     return sql(
         f"""
         SELECT *, {naming.table_name("database", "stem", "variant")} AS table_name,
                {naming.variant_folder("previous_folder", "variant")} AS location,
-               IF(variant = 'eod', 'parquet', 'tab') AS storage,
+               IF({is_parquet}, 'parquet', 'tab') AS storage,
                concat_ws(', ', nullif({listed}, ''), IF(variant = 'delta', {delta_definitions}, NULL)) AS column_defs,
-               IF(variant = 'eod', {column_definitions("slice(cycle_columns, -1, 1)")}, NULL) AS partition_def
+               IF({is_parquet}, {column_definitions("slice(cycle_columns, -1, 1)")}, NULL) AS partition_def
         FROM described {once(f"filter(columns, column -> {is_cycle_date})", "cycle_columns")}
         LATERAL VIEW explode(array({quote_all(variants)})) AS variant
-        WHERE variant != 'eod' OR size(cycle_columns) > 0""",
+        WHERE NOT {is_parquet} OR size(cycle_columns) > 0""",
         described=with_types(with_names(tables.where("well_named"), settings), settings),
     )
 
@@ -140,7 +141,8 @@ def ddl_scripts(definitions: DataFrame, settings: Settings, environment: str = "
     return sql(
         rf"""
         SELECT file_path,
-               concat_ws('_', environment, company, feed, IF(masked, 'MASKED', NULL), upper(variant)) || '.txt' AS path,
+               concat_ws('_', environment, company, feed, IF(masked, 'MASKED', NULL),
+                         upper(replace(variant, '/', '_')) || '.txt') AS path,
                concat_ws('\n', sort_array(collect_set(concat('CREATE DATABASE IF NOT EXISTS ', database, ';\n'))),
                          sort_array(collect_list(concat(
                              'CREATE EXTERNAL TABLE ', table_name, ' (\n  ', replace(column_defs, ', ', ',\n  '),

@@ -8,11 +8,13 @@ from ironferry.functions import ebcdic
 from ironferry.layouts import Feed
 from ironferry.sources.rdw import DESCRIPTOR_BYTES, KEY_BYTES, KEY_START, RecordFiles, chain_extent
 from ironferry.sql import constant, sql
-from ironferry.workspace import lookup_side, materialize, on_all_cores
+from ironferry.workspace import lookup_side, materialize
 
 DUMP_BYTES = 100_000
 STRETCH_BYTES = 2 * 1024 * 1024
 
+OWN_KEY = ebcdic.text(f"substr(body, {KEY_START}, {KEY_BYTES})")
+
 
 def with_lineage(files: RecordFiles, feeds: Sequence[Feed], stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """The records of ``files`` with their master's key ``mrid`` and number ``mr_rec_num``, and their ``seq_num``.
@@ -22,17 +24,16 @@ def with_lineage(files: RecordFiles, feeds: Sequence[Feed], stretch_bytes: int =
     and record type.
     """
     master_type = constant({feed.name: feed.master_type for feed in feeds}, "map<string, string>")
-    key = ebcdic.text(f"substr(body, {KEY_START}, {KEY_BYTES})")
     stretches = files.records().selectExpr("*", f"start_byte div {stretch_bytes} AS stretch")
     numbered = sql(
         f"""
         SELECT * EXCEPT (master), master.mrid, master.rec_num AS mr_rec_num,
                bigint(row_number() OVER (PARTITION BY master.rec_num, file_id, stretch, record_type ORDER BY rec_num))
                    AS seq_num
-        FROM (SELECT *, last(IF(record_type = {master_type}[feed], struct(rec_num, {key} AS mrid), NULL), true)
+        FROM (SELECT *, last(IF(record_type = {master_type}[feed], struct(rec_num, {OWN_KEY} AS mrid), NULL), true)
                             OVER (PARTITION BY file_id, stretch ORDER BY rec_num ROWS UNBOUNDED PRECEDING) AS master
               FROM stretches)""",
-        stretches=on_all_cores(stretches, "file_id", "stretch"),
+        stretches=stretches.repartition(files.tasks, "file_id", "stretch"),
     )
     if files.any_longer_than(stretch_bytes):
         numbered = _carry_across_stretches(materialize(numbered))
@@ -43,7 +44,8 @@ def _carry_across_stretches(records: DataFrame) -> DataFrame:
     carries = sql(
         """
         WITH tails AS (
-            SELECT file_id, stretch, record_type, max(struct(mr_rec_num, mrid, seq_num)) AS tail FROM records GROUP BY ALL),
+            SELECT file_id, stretch, record_type, max(struct(mr_rec_num, mrid, seq_num)) AS tail
+            FROM records GROUP BY ALL),
         inherited AS (
             SELECT *, max(tail) OVER (PARTITION BY file_id ORDER BY stretch
                                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open
@@ -69,6 +71,17 @@ def _carry_across_stretches(records: DataFrame) -> DataFrame:
     )
 
 
+def misattached_trailers(records: DataFrame) -> DataFrame:
+    """Per feed, cycle and type of records with lineage: how many lack a master or carry another key than theirs."""
+    return sql(
+        f"""
+        SELECT feed, cycle_date, record_type, count(*) AS records, count_if(mrid IS NULL) AS without_master,
+               count_if(mrid != {OWN_KEY}) AS other_key, min(IF(mrid <=> {OWN_KEY}, NULL, file_id)) AS first_file_id
+        FROM attached GROUP BY ALL""",
+        attached=records,
+    )
+
+
 def type_offsets(records: DataFrame) -> DataFrame:
     """Per file and record type: where the type first appears and how many records it and the file have."""
     types = materialize(
@@ -104,14 +117,17 @@ def file_integrity(files: DataFrame) -> DataFrame:
             "sha2(content, 256) AS digest",
         )
     )
+    repeated = sql(
+        """SELECT digest, feed, cycle_date, min(struct(arrived_at, file_id)) AS first
+           FROM checked WHERE file_bytes > 0 GROUP BY ALL HAVING count(*) > 1""",
+        checked=checked,
+    )
     return sql(
         """
         SELECT file_id, file_bytes, records, bytes_left, ending, nullif(first.file_id, file_id) AS resent_of
-        FROM checked
-        LEFT JOIN (SELECT feed, cycle_date, digest, min(struct(arrived_at, file_id)) AS first
-                   FROM checked WHERE file_bytes > 0 GROUP BY ALL)
-        USING (feed, cycle_date, digest)""",
+        FROM checked LEFT JOIN repeated USING (digest, feed, cycle_date)""",
         checked=checked,
+        repeated=lookup_side(repeated),
     )
 
 

@@ -12,6 +12,7 @@ from ironferry.sinks.table_sets import TabTable
 from ironferry.sql import constant_table, once, quote, sql
 
 QUARANTINE = "quarantine"
+STEM_COLUMNS = "stem string, table_feed string, table_id string, places array<int>"
 
 CYCLE = "replace(string(cycle_date), '-')"
 
@@ -56,7 +57,8 @@ def lake_lines(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
                        WHEN root_no IS NULL THEN 'unknown_type'
                        WHEN stop IS NULL THEN 'count'
                        WHEN stop > length(body) THEN 'short'
-                       WHEN NOT {decoder.by_record_type(lambda root: root.has_valid_numbers)} THEN 'invalid' END AS reason,
+                       WHEN NOT {decoder.by_record_type(lambda root: root.has_valid_numbers)} THEN 'invalid'
+                  END AS reason,
                IF(reason IS NULL, {tab_line(PREFACE.values())}, {tab_line(QUARANTINE_COLUMNS.values())}) AS lead_in
         FROM (SELECT *, {decoder.by_record_type(lambda root: root.stop)} AS stop FROM counted)""",
         counted=decoder.with_counts(records.withColumnRenamed("record_type", "rec_type")),
@@ -87,5 +89,5 @@ def load_totals(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
               LATERAL VIEW OUTER posexplode(places) AS nth, place
               GROUP BY ALL)""",
         lines=lines,
-        stems=constant_table(lines.sparkSession, stems, "stem string, table_feed string, table_id string, places array<int>"),
+        stems=constant_table(lines.sparkSession, stems, STEM_COLUMNS),
     )

@@ -102,7 +102,9 @@ def end_of_day_rows(lake: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def pipe_lines(lake: DataFrame) -> DataFrame:
     """Every non-empty line in pipe-delimited form."""
-    return lake.where("line != ''").selectExpr("file_path", "line_no", "table_name", f"{pipe_line('line')} AS pipe_line")
+    return lake.where("line != ''").selectExpr(
+        "file_path", "line_no", "table_name", f"{pipe_line('line')} AS pipe_line"
+    )
 
 
 def pipe_outputs(piped: DataFrame) -> DataFrame:

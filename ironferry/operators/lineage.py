@@ -189,7 +189,8 @@ def report_lines(explanations: DataFrame, names: DataFrame) -> DataFrame:
     """The lines of one report per program and output file, to be written by ``position`` and ``stmt_no``."""
     return sql(
         rf"""
-        SELECT concat_ws('-', regexp_replace(program_name, r'\.[^.]*\z', ''), program_id, output_file) || '.txt' AS path,
+        SELECT concat_ws('-', regexp_replace(program_name, r'\.[^.]*\z', ''), program_id, output_file || '.txt')
+                   AS path,
                position, stmt_no,
                concat_ws('\n', IF(row_number() OVER (PARTITION BY program_id, output_file, field ORDER BY stmt_no) = 1,
                                   concat_ws(' ', repeat('-', 20), field, repeat('-', 20)), NULL),

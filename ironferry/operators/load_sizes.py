@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ironferry.operators.loads import SERIES
 from ironferry.sql import sql
+from ironferry.workspace import lookup_side
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -32,11 +33,13 @@ def forecast_sizes(verdicts: DataFrame, horizon_days: int = 7, least_history: in
     which keeps a flat but noisy series flat. The fit needs only six sums per series; they are exact
     decimals, so the forecasts do not depend on the order in which rows are added up.
     """
-    return sql(
+    dated = sql(
+        f"SELECT *, datediff(run_date, (SELECT max(run_date) FROM verdicts)) + {horizon_days} AS x FROM verdicts",
+        verdicts=verdicts,
+    )
+    trends = sql(
         f"""
-        WITH dated AS (
-            SELECT *, datediff(run_date, (SELECT max(run_date) FROM verdicts)) + {horizon_days} AS x FROM verdicts),
-        training AS (
+        WITH training AS (
             SELECT {SERIES}, x, CAST(total_size AS decimal(19, 0)) AS y,
                    CAST(1 + {FULL_WEIGHT} * pow(2, x / {HALF_LIFE_DAYS}) AS decimal(6, 0)) AS w
             FROM dated WHERE x <= 0 AND NOT partial_load AND total_size != 0),
@@ -46,12 +49,17 @@ def forecast_sizes(verdicts: DataFrame, horizon_days: int = 7, least_history: in
                    sum(w * x * x) / weight - mean_x * mean_x AS var_x,
                    try_sum(try_multiply(w * y, y)) / weight - mean_y * mean_y AS var_y,
                    sum(w * x * y) / weight - mean_x * mean_y AS covariance
-            FROM training GROUP BY {SERIES}),
-        trends AS (
-            SELECT *, IF(var_x > 1e-6 AND var_y > 0,
-                         covariance / var_x * least(covariance * covariance / (var_x * var_y), 1), 0) AS slope
-            FROM moments WHERE train_loads >= {least_history})
-        SELECT folder, load_name, train_loads, total_size, greatest(mean_y + slope * (x - mean_x), 0D) AS expected_size
-        FROM dated JOIN trends USING ({SERIES}) WHERE x > 0""",
-        verdicts=verdicts,
+            FROM training GROUP BY {SERIES})
+        SELECT {SERIES}, train_loads, mean_x, mean_y,
+               IF(var_x > 1e-6 AND var_y > 0,
+                  covariance / var_x * least(covariance * covariance / (var_x * var_y), 1), 0) AS slope
+        FROM moments WHERE train_loads >= {least_history}""",
+        dated=dated,
+    )
+    return sql(
+        f"""SELECT folder, load_name, train_loads, total_size,
+                   greatest(mean_y + slope * (x - mean_x), 0D) AS expected_size
+            FROM dated JOIN trends USING ({SERIES}) WHERE x > 0""",
+        dated=dated,
+        trends=lookup_side(trends),
     )

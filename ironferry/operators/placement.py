@@ -51,7 +51,7 @@ class Field:
             if element.scale:
                 value = ebcdic.scaled(digits, str(element.scale), element.value_type)
         else:
-            value = f"hex({self.raw})" if element.data_type == "hex" else ebcdic.trimmed_text(self.raw)
+            value = f"hex({self.raw})" if element.is_hex else ebcdic.trimmed_text(self.raw)
         return f"IF({self.stop} <= length(body), {value}, NULL)"
 
     @property
@@ -134,11 +134,11 @@ def _place(
 
 
 def _skip(
-    group: Table, start: str, number: str, repeats: tuple[str, ...], counts: Mapping[str, str], limits: Mapping[str, int]
+    group: Table, start: str, times: str, repeats: tuple[str, ...], counts: Mapping[str, str], limits: Mapping[str, int]
 ) -> str:
-    """The offset after ``number`` occurrences. They must be walked only if they hold counts and so differ in size."""
+    """The offset after ``times`` occurrences. They must be walked only if they hold counts and so differ in size."""
     if any(element.name in limits for table in group.family() for element in table.elements):
         at = f"at_{len(repeats)}"
         step = _place(group, at, repeats, counts, limits).stop
-        return f"aggregate(array_repeat(0, {number}), {start}, ({at}, passed) -> {step})"
-    return f"{start} + {number} * ({_place(group, '0', repeats, counts, limits).stop})"
+        return f"aggregate(array_repeat(0, {times}), {start}, ({at}, passed) -> {step})"
+    return f"{start} + {times} * ({_place(group, '0', repeats, counts, limits).stop})"

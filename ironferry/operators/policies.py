@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ironferry.operators.snapshots import SnapshotColumns, cycle_calendar
 from ironferry.sql import sql
+from ironferry.workspace import lookup_side
 
 POLICY_COLUMNS = SnapshotColumns(
     keys=("mrid_company", "mrid_policy", "seq_num"),
@@ -19,25 +20,25 @@ def payments_on_file(payments: DataFrame, snapshots: DataFrame, cycles: Sequence
     """Look each payment's ``policy_no`` up in the snapshots, as of the payment's ``cycle_date``.
 
     A policy is first reduced to a single row that lists its cycles. A group policy with millions of
-    members and payments thus joins one to many, and adaptive execution can split its payments.
+    members and payments thus joins one to many, and its payments can be split among tasks.
     """
+    policies = sql(
+        """
+        SELECT policy_no, collect_list(struct(cycle_date, members, cycle_after)) AS history
+        FROM (SELECT mrid_policy AS policy_no, cycle_date, count(DISTINCT seq_num) AS members
+              FROM snapshots WHERE mrid_policy IS NOT NULL GROUP BY ALL)
+        JOIN calendar USING (cycle_date) GROUP BY ALL""",
+        snapshots=snapshots,
+        calendar=cycle_calendar(payments.sparkSession, cycles),
+    )
     return sql(
         """
-        WITH sightings AS (
-            SELECT mrid_policy AS policy_no, cycle_date, count(DISTINCT seq_num) AS members
-            FROM snapshots WHERE mrid_policy IS NOT NULL GROUP BY ALL),
-        policies AS (
-            SELECT policy_no, collect_list(struct(cycle_date, members, cycle_after)) AS history
-            FROM sightings JOIN calendar USING (cycle_date) GROUP BY ALL),
-        matched AS (
-            SELECT *, array_max(filter(history, seen -> seen.cycle_date <= cycle_date)) AS latest
-            FROM payments LEFT JOIN policies USING (policy_no))
         SELECT file_id, line_no, cycle_date, policy_no, latest.cycle_date AS snapshot_date,
                coalesce(latest.members, 0) AS members,
                CASE WHEN policy_no IS NULL THEN 'no_policy_no' WHEN latest IS NULL THEN 'unknown'
                     WHEN latest.cycle_after <= cycle_date THEN 'dropped' ELSE 'on_file' END AS finding
-        FROM matched""",
+        FROM (SELECT *, array_max(filter(history, seen -> seen.cycle_date <= cycle_date)) AS latest
+              FROM payments LEFT JOIN policies USING (policy_no))""",
         payments=payments,
-        snapshots=snapshots,
-        calendar=cycle_calendar(payments.sparkSession, cycles),
+        policies=lookup_side(policies),
     )

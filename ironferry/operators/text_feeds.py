@@ -21,7 +21,8 @@ def latest_deliveries(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     wanted = lines.where(" OR ".join(f"feed = {quote(feed.name)}" for feed in feeds) or "false")
     latest = sql(
         """SELECT feed, file_name, file_id
-           FROM (SELECT *, row_number() OVER (PARTITION BY feed, file_name ORDER BY arrived_at DESC, file_id DESC) AS age
+           FROM (SELECT *, row_number() OVER (PARTITION BY feed, file_name ORDER BY arrived_at DESC, file_id DESC)
+                               AS age
                  FROM (SELECT DISTINCT feed, file_name, arrived_at, file_id FROM wanted))
            WHERE age = 1""",
         wanted=wanted,
@@ -100,9 +101,9 @@ def fixed_lines(classified: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         cells = []
         for element, start in _starts(table):
             piece = f"substr(record, {start}, {element.length})"
-            number_text = f"string({ebcdic.scaled(f'ltrim({piece})', str(element.scale), f'decimal(38,{element.scale})')})"
+            value = ebcdic.scaled(f"ltrim({piece})", str(element.scale), f"decimal(38,{element.scale})")
             readable = _holds_number(piece, str(element.length))
-            cells.append(f"IF({readable}, {number_text}, '')" if element.is_number else cell_text(f"rtrim({piece})"))
+            cells.append(f"IF({readable}, {value}, NULL)" if element.is_number else cell_text(f"rtrim({piece})"))
         is_this_type = f"feed = {quote(table.feed)} AND record_type = {quote(table.record_type)}"
         branches.append(f"WHEN {is_this_type} THEN struct({number} AS table_no, {tab_line(cells)} AS line)")
     unknown = f"struct({len(branches)} AS table_no, {tab_line(['file_id', 'line_no', cell_text('line')])} AS line)"
@@ -146,7 +147,8 @@ def parse_delimited(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         SELECT file_id, line_no, feed, line, {casts.compact_date("cycle")} AS cycle_date,
                CASE WHEN cycle_date IS NULL THEN 'no_cycle_date' WHEN found IS NULL THEN 'bad_quotes'
                     ELSE 'loaded' END AS status,
-               IF(status = 'loaded', slice(concat(found, array_repeat('', {width} - size(found))), 1, {width}), NULL) AS fields,
+               IF(status = 'loaded', slice(concat(found, array_repeat('', {width} - size(found))), 1, {width}), NULL)
+                   AS fields,
                IF(status = 'loaded' AND size(found) > {width},
                   array_join(slice(found, {width} + 1, size(found)), {delimiter}), NULL) AS surplus
         FROM lines
@@ -178,7 +180,7 @@ def delimited_lines(parsed: DataFrame, feeds: Sequence[Feed], run_time: str) ->
 
 
 def typed_history(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's loaded lines with a column per field, cast by its ``TypeCast`` map; failed casts are null and counted."""
+    """A feed's loaded lines with a column per field, cast by ``TypeCast``; failed casts are null and counted."""
     columns, failures = [], ["0"]
     for place, name in enumerate(field_names(feed)):
         value = f"nullif(fields[{place}], '')"

@@ -54,20 +54,13 @@ def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout_documents.columns(catalog.with_types(described, read_settings(spark, data_dir)))
 
 
-def table_ddl_scripts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, environment: str = "PROD"
-) -> DataFrame:
-    """Generate the external table definitions of every table, for the current, previous, delta and eod variants.
-
-    Writes one script per document and variant to ``ddl``, and risky column types to ``type_warnings``.
-    """
-    out = output_folder(spark, out_dir, "table_ddl_scripts")
+def _write_ddl(spark: SparkSession, data_dir: str, out: str, environment: str, variants: tuple[str, ...]) -> DataFrame:
     layouts, settings = concurrently(
         spark,
         lambda: _parse_once(documents_as_files(spark, data_dir, "config_files", LAYOUT_NAMES)),
         lambda: read_settings(spark, data_dir),
     )
-    definitions = catalog.table_definitions(tables(layouts), settings)
+    definitions = catalog.table_definitions(tables(layouts), settings, variants)
     typed = layout_documents.columns(catalog.with_types(tables(layouts), settings))
     concurrently(
         spark,
@@ -80,6 +73,28 @@ def table_ddl_scripts(
     )
 
 
+def table_ddl_scripts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, environment: str = "PROD"
+) -> DataFrame:
+    """Generate the external table definitions of every table, for the current, previous, delta and eod variants.
+
+    Writes one script per document and variant to ``ddl``, and risky column types to ``type_warnings``.
+    """
+    out = output_folder(spark, out_dir, "table_ddl_scripts")
+    return _write_ddl(spark, data_dir, out, environment, catalog.DDL_VARIANTS)
+
+
+def history_ddl_scripts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, environment: str = "PROD"
+) -> DataFrame:
+    """Generate the definitions of every table's end-of-day and end-of-month history, as tab files and as Parquet.
+
+    Writes the same outputs as ``table_ddl_scripts``, below ``history``.
+    """
+    out = f"{output_folder(spark, out_dir, 'history_ddl_scripts')}/history"
+    return _write_ddl(spark, data_dir, out, environment, catalog.HISTORY_VARIANTS)
+
+
 def cdc_configs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Generate every table's change-capture configuration: keys, excluded columns, casts and target table.
 

@@ -9,7 +9,7 @@ from pyspark.sql.functions import expr
 
 from ironferry.operators import snapshots
 from ironferry.operators.policies import POLICY_COLUMNS
-from ironferry.operators.snapshots import SnapshotColumns
+from ironferry.operators.snapshots import MAX_CYCLES, SnapshotColumns
 from ironferry.sinks.publish import run_folder, swap
 from ironferry.sinks.tables import VersionedTable, read_parquet, write_table
 from ironferry.sources.tables import read_table
@@ -20,7 +20,7 @@ from ironferry.workspace import collect_bounded, concurrently, output_folder, ru
 RUN_LOG = """cycle_date date, rows_read bigint, keyless bigint, superseded bigint, current_rows bigint,
              inserted bigint, updated bigint, deleted bigint, unchanged bigint"""
 
-OPERATION_COUNTS = {"inserted": "'I'", "updated": "'U'", "deleted": "'D'", "unchanged": "NULL"}
+OPERATIONS = {"inserted": "'I'", "updated": "'U'", "deleted": "'D'", "unchanged": "NULL"}
 
 
 class Rotation:
@@ -63,15 +63,16 @@ class Rotation:
         """Prepare each cycle's current and history copy; returns its numbers of all and of keyless rows."""
 
         def write_copies() -> None:
-            snapshots.resolve_corrections(rows, self._columns).write.parquet(f"{work}/current", partitionBy="cycle_date")
-            resolved = read_parquet(self._spark, f"{work}/current", rows.schema)
-            resolved.write.parquet(f"{work}/eod", partitionBy="cycle_date", compression="snappy")
+            resolved = snapshots.resolve_corrections(rows, self._columns)
+            resolved.write.parquet(f"{work}/current", partitionBy="cycle_date")
+            written = read_parquet(self._spark, f"{work}/current", rows.schema)
+            written.write.parquet(f"{work}/eod", partitionBy="cycle_date", compression="snappy")
 
         totals = sql(
             f"SELECT cycle_date, count(*), count_if(NOT {self._columns.has_key}) FROM received GROUP BY cycle_date",
             received=rows,
         )
-        _, counts = concurrently(self._spark, write_copies, lambda: collect_bounded(totals, snapshots.MAX_CYCLES, "cycles"))
+        _, counts = concurrently(self._spark, write_copies, lambda: collect_bounded(totals, MAX_CYCLES, "cycles"))
         return {cycle: (read, keyless) for cycle, read, keyless in counts}
 
     def _run_cycle(self, cycle: date, rows: DataFrame, work: str, rows_read: int, keyless: int) -> None:
@@ -100,7 +101,7 @@ class Rotation:
             read_parquet(self._spark, f"{self._folder}/{name}", rows.schema) for name in ("current", "previous")
         )
         counts = Observation()
-        metrics = [expr(f"count_if(datalake_operation <=> {code}) AS {name}") for name, code in OPERATION_COUNTS.items()]
+        metrics = [expr(f"count_if(datalake_operation <=> {code}) AS {name}") for name, code in OPERATIONS.items()]
         compared = snapshots.compare_snapshots(current, previous, self._columns).observe(counts, *metrics)
         changes = compared.where("datalake_operation IS NOT NULL")
         changes.selectExpr("*", f"{quote(run_time())} AS datalake_timestamp").write.parquet(target)
@@ -141,7 +142,8 @@ def merge_deltas(deltas: DataFrame, cycles: Sequence[date], folder: str, columns
     for cycle in sorted(cycles):
         version = int(f"{cycle:%Y%m%d}")
         if version > merged:
-            table.commit(snapshots.apply_delta(table.read(), deltas.where(snapshots.in_cycles([cycle])), columns), version)
+            delta = deltas.where(snapshots.in_cycles([cycle]))
+            table.commit(snapshots.apply_delta(table.read(), delta, columns), version)
     return table.read()
 
 

@@ -69,6 +69,11 @@ def split_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def trailer_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find trailers that carry another key than their master's, as they do when a master record was lost."""
+    return extracts.misattached_trailers(extracts.with_lineage(*_extracts_and_feeds(spark, data_dir)))
+
+
 def load_extracts(files: RecordFiles, feeds: Sequence[Feed], lake_folder: str) -> DataFrame:
     """Make ``files`` the current tables of ``feeds`` below ``lake_folder``, and total what was written."""
     spark = files.listing.sparkSession

@@ -52,7 +52,8 @@ def decode_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         lambda: write_typed_tables(records, decoder, f"{out}/tables"),
         lambda: write_table(decode_reports.decode_errors(records, decoder), f"{out}/errors"),
     )
-    return decoder.values(records).selectExpr("record_id", "element", "sub_index", "text_value", "number_value", "error")
+    values = decoder.values(records)
+    return values.selectExpr("record_id", "element", "sub_index", "text_value", "number_value", "error")
 
 
 def _typed_table(spark: SparkSession, data_dir: str, feed: str, table_id: str) -> DataFrame:
@@ -68,7 +69,14 @@ def decode_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def occurs_child_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the riders of each coverage record, with the review code whose position depends on their count."""
     return _typed_table(spark, data_dir, "LIFEBOOK", "CV02_1").selectExpr(
-        "record_id", "subIndex_1 AS sub_index_1", "cycle_date", "mrid", "seq_num", "rider_code", "rider_amount", "review_code"
+        "record_id",
+        "subIndex_1 AS sub_index_1",
+        "cycle_date",
+        "mrid",
+        "seq_num",
+        "rider_code",
+        "rider_amount",
+        "review_code",
     )
 
 
@@ -88,7 +96,8 @@ def nested_occurs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields of which record types fail to decode, and how often."""
-    return decode_reports.error_counts(decode_reports.decode_errors(_records(spark, data_dir), _decoder(spark, data_dir)))
+    errors = decode_reports.decode_errors(_records(spark, data_dir), _decoder(spark, data_dir))
+    return decode_reports.error_counts(errors)
 
 
 def unmapped_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def delimited_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return parsed.drop("line")
 
 
-def history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: str = PAYMENTS_FEED) -> DataFrame:
+def history_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: str = PAYMENTS_FEED
+) -> DataFrame:
     """Cast every delimited feed by its type map and keep it as Parquet history partitioned by cycle date.
 
     Each feed goes to its history folder below ``out_dir``, where a reloaded cycle replaces just its
@@ -62,7 +64,8 @@ def history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     def load(one: Feed) -> tuple[str, DataFrame]:
         rows = text_feeds.typed_history(_parsed(spark, data_dir, [one]), one)
-        return one.name, write_partitions(rows, f"{out}/{safe_path(one.params['HistoryFolder'].strip('/'))}", ["cycle_date"])
+        folder = safe_path(one.params["HistoryFolder"].strip("/"))
+        return one.name, write_partitions(rows, f"{out}/{folder}", ["cycle_date"])
 
     return dict(concurrently(spark, *(partial(load, one) for one in read_feeds(spark, data_dir, "delimited"))))[feed]
 

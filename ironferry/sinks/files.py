@@ -1,7 +1,7 @@
 """Write files whose names come from the data, which Spark's own writers cannot do.
 
-Tasks stream their rows straight to the store. Each file is written under a temporary name and
-renamed when complete, so a lost or repeated task leaves no half-written file behind.
+Tasks stream their rows straight to the store. Each file is written under a hidden name and
+renamed when complete, so a lost or repeated task never shows a half-written file.
 """
 
 import hashlib
@@ -54,15 +54,14 @@ def _runs(batches: Batches) -> Iterator[tuple[Any, pa.RecordBatch]]:
 
 def _write_task(folder: str, path_of: Callable[[Any], str], write: FileWriter, batches: Batches) -> Batches:
     filesystem, root = arrow_filesystem(folder)
-    attempt, made = f"{root}.attempts/{uuid4().hex}", None
-    filesystem.create_dir(f"{root}.attempts")
+    hidden_name, made = f".{uuid4().hex}.tmp", None
     for key, runs in groupby(_runs(batches), key=itemgetter(0)):
-        with filesystem.open_output_stream(attempt, compression=None) as stream:
-            write(stream, key, map(itemgetter(1), runs))
-        target = f"{root}/{safe_path(path_of(key))}"
-        if (parent := target.rpartition("/")[0]) != made:
+        parent, _, name = f"{root}/{safe_path(path_of(key))}".rpartition("/")
+        if parent != made:
             filesystem.create_dir(made := parent)
-        filesystem.move(attempt, target)
+        with filesystem.open_output_stream(f"{parent}/{hidden_name}", compression=None) as stream:
+            write(stream, key, map(itemgetter(1), runs))
+        filesystem.move(f"{parent}/{hidden_name}", f"{parent}/{name}")
     yield from ()
 
 

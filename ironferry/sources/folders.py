@@ -36,6 +36,13 @@ def list_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     )
 
 
+def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing of the folder ``landed_files`` if the data folder has one, else the table of that name."""
+    if Storage(spark, data_dir).exists(f"{data_dir}/landed_files"):
+        return list_files(spark, f"{data_dir}/landed_files")
+    return read_table(spark, data_dir, "landed_files")
+
+
 def read_documents(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """``(file_path, body)`` of the UTF-8 files below ``folder``."""
     folder = qualify(spark, folder)

@@ -25,11 +25,12 @@ from pyspark.sql.functions import pandas_udf
 from ironferry.functions import ebcdic
 from ironferry.sql import identifiers, sql
 from ironferry.storage import arrow_filesystem
-from ironferry.workspace import materialize, task_count
+from ironferry.workspace import lookup_side, materialize, task_count
 
 DESCRIPTOR_BYTES = 4
 MAX_RECORD_BYTES = 0x7FFF
 BLOCK_BYTES = 32 * 1024 * 1024
+TASK_BYTES = 4 * BLOCK_BYTES
 RECORDS_PER_BATCH = 100_000
 
 # Where a body holds its master's key and its record type, counting from 1.
@@ -139,8 +140,13 @@ class RecordFiles:
     def any_longer_than(self, size: int) -> bool:
         return self.total_bytes > size and self.listing.where(f"length > {size}").count() > 0
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks the bytes of these files call for."""
+        return task_count(self.listing.sparkSession, self.total_bytes, TASK_BYTES)
+
     def _spread(self, blocks: DataFrame) -> DataFrame:
-        return blocks.repartition(task_count(blocks.sparkSession, self.total_bytes, BLOCK_BYTES), "path", "block")
+        return blocks.repartition(self.tasks, "path", "block")
 
     def _blocks(self, files: DataFrame) -> DataFrame:
         last_block = f"greatest(length - 1, 0) div {self.block_bytes}"
@@ -180,8 +186,8 @@ class RecordFiles:
             )
         )
 
-    def with_digests(self, files: DataFrame | None = None) -> DataFrame:
-        """The listing, or the given part of it, with a 128-bit ``digest`` that is built block by block."""
+    def with_digests(self) -> DataFrame:
+        """The listing with a 128-bit ``digest`` that is built block by block."""
         size = self.block_bytes
 
         @pandas_udf("array<bigint>")
@@ -190,12 +196,12 @@ class RecordFiles:
             digests = (hashlib.sha256(b"%d:" % block + data).digest() for block, data in zip(blocks, contents))
             return pd.Series([struct.unpack_from(">qq", digest) for digest in digests])
 
-        files = self.listing if files is None else files
+        columns = identifiers(self.listing.columns)
         return sql(
-            f"""SELECT {identifiers(files.columns)},
+            f"""SELECT {columns},
                        concat_ws('-', length, hex(bit_xor(halves[0])), hex(bit_xor(halves[1]))) AS digest
-                FROM blocks GROUP BY {identifiers(files.columns)}""",
-            blocks=self._blocks(files).withColumn("halves", block_digest("path", "block")),
+                FROM blocks GROUP BY {columns}""",
+            blocks=self._blocks(self.listing).withColumn("halves", block_digest("path", "block")),
         )
 
     def without_copies(self, *within: str) -> "RecordFiles":
@@ -203,24 +209,18 @@ class RecordFiles:
 
         Only files that share their length with another one are read for this.
         """
-        group = f"{identifiers(within)}, length"
-        counted = sql(
-            f"""SELECT * FROM listing JOIN (SELECT {group}, count(*) > 1 AS suspect FROM listing GROUP BY ALL)
-                USING ({group})""",
-            listing=self.listing,
-        )
+        group = [*within, "length"]
+        shared = lookup_side(self.listing.groupBy(*group).count().where("count > 1"))
         kept = sql(
             f"""SELECT first.* FROM (SELECT min_by(struct({identifiers(self.listing.columns)}), path) AS first
-                                     FROM digests GROUP BY {group}, digest)
-                UNION ALL SELECT {identifiers(self.listing.columns)} FROM counted WHERE NOT suspect""",
-            counted=counted,
-            digests=self.with_digests(counted.where("suspect")),
+                                     FROM digests GROUP BY digest, {identifiers(group)})""",
+            digests=replace(self, listing=self.listing.join(shared, group, "semi")).with_digests(),
         )
-        return replace(self, listing=materialize(kept))
+        return replace(self, listing=materialize(kept.unionByName(self.listing.join(shared, group, "anti"))))
 
 
 def chain_extent(content: str) -> Column:
-    """For file contents held in a column: the number of ``records``, and the offset where the last one would ``stop``."""
+    """For file contents held in a column: the number of ``records``, and where the last one would ``stop``."""
 
     @pandas_udf("records bigint, stop bigint")
     def extent(contents: pd.Series) -> pd.DataFrame:

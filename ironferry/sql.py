@@ -1,21 +1,27 @@
 """Spark SQL over DataFrames, and safe literals to put into it."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+STRING_OR_TABLE = re.compile(r"\br'[^']*'|'(?:[^'\\]++|\\.)*+'|\b(FROM|JOIN)\s+(\w+)", re.DOTALL)
+
 
 def sql(query: str, **frames: DataFrame) -> DataFrame:
-    """Run ``query`` with each keyword argument visible as a table of that name."""
+    """Run ``query``, in which each keyword argument can be named after ``FROM`` or ``JOIN``.
+
+    This is ``spark.sql(query, **frames)`` without its braces, which clash with those in JSON and in
+    regular expressions.
+    """
     spark = next(iter(frames.values())).sparkSession
     views = {name: f"{name}_{uuid4().hex}" for name in frames}
     for name, frame in frames.items():
         frame.createTempView(views[name])
     try:
-        inputs = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
-        return spark.sql(f"WITH {inputs} ({query})")
+        return spark.sql(STRING_OR_TABLE.sub(lambda m: f"{m[1]} {views[m[2]]}" if m[2] in views else m[0], query))
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)

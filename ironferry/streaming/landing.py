@@ -3,8 +3,9 @@
 There is no watermark: a file counts however late it lands, so the state keeps every path seen.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.operators import loads
@@ -13,17 +14,31 @@ from ironferry.sinks.tables import VersionedTable, write_table
 from ironferry.sources.tables import read_table, watch_table
 from ironferry.sql import sql
 from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_caught_up, with_arrival
-from ironferry.workspace import output_folder
+from ironferry.workspace import lookup_side, output_folder
 
 VERDICTS = """folder string, company string, feed string, trailer_id string, run_date date, load_name string,
               files int, total_size bigint, baseline_size bigint, partial_load boolean, duplicate_flag boolean"""
 WINDOWS = "company string, window_start timestamp, files bigint, total_bytes bigint, late_files bigint"
 
 
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def new_load_files(listing: DataFrame) -> DataFrame:
+    """The load files of a streaming listing, each once.
+
+    A stream's own deduplication sends every repeat to the task that holds the path's state, so
+    repeats are first dropped within each Arrow batch.
+    """
+    return loads.load_files(listing.mapInArrow(_thin_out, listing.schema))
+
+
 def revise_verdicts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Add newly arrived load totals to the stored ones, and judge again only the series they belong to."""
     series = SERIES.split(", ")
-    touched = arrived.selectExpr(*series).distinct()
+    touched = lookup_side(arrived.selectExpr(*series).distinct())
     totals = sql(
         f"""SELECT {SERIES}, run_date, load_name, int(sum(files)) AS files, sum(total_size) AS total_size
             FROM parts GROUP BY ALL""",
@@ -41,7 +56,7 @@ def keep_load_audit(listing: DataFrame, folder: str) -> None:
         arrived = hand_over(loads.total_loads(files), spark)
         table.commit(revise_verdicts(table.read(before=batch_id), arrived), batch_id)
 
-    run_until_caught_up(loads.load_files(listing).writeStream.foreachBatch(upsert), f"{folder}/progress")
+    run_until_caught_up(new_load_files(listing).writeStream.foreachBatch(upsert), f"{folder}/progress")
 
 
 def keep_landing_windows(listing: DataFrame, folder: str) -> None:
@@ -51,7 +66,7 @@ def keep_landing_windows(listing: DataFrame, folder: str) -> None:
         SELECT company, window.start AS window_start, count(*) AS files, sum(size_bytes) AS total_bytes,
                count_if(floor(unix_seconds(landed_at) / 86400) > unix_date(run_date)) AS late_files
         FROM landed GROUP BY company, window(landed_at, '1 hour')""",
-        landed=loads.load_files(listing),
+        landed=new_load_files(listing),
     )
 
     def publish(windows: DataFrame, batch_id: int) -> None:

@@ -64,7 +64,8 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     """Materialise the smaller side of a join, and mark it for broadcast only if its measured size allows.
 
     Left to itself, Spark would learn that size only after it had begun to shuffle the larger side.
-    Above the limit the join is an ordinary one, whose hot keys adaptive execution splits.
+    Above the limit both sides are shuffled. Adaptive execution then splits hot keys, which it does
+    only for a stored side, not for one that comes straight from an aggregation.
     """
     measured = Observation()
     stored = materialize(frame.observe(measured, expr("sum(octet_length(to_json(struct(*)))) AS bytes")))

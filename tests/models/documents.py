@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from tests.models.common import folder_of, grouped, lines_of, model, name_of
 
 PROCESSING, TEXT_LAYOUT = "processing_params_*.json", "cobol_parsing_params_*.json"
+DELTA_COLUMNS = "datalake_operation string, datalake_timestamp string"
 ZONED, PACKED = ("numeric", "stnumeric", "slnumeric"), ("scomp3", "ucomp3")
 
 
@@ -27,7 +28,9 @@ def unfold(document, prefaced=True):
     def family(record_type, layout, preface, members, suffix):
         depths = range(1, suffix.count("-") + 1)
         indexes = [{"Element": f"subIndex_{n}", "DataType": "ubinary", "ByteLength": 4, "Scale": None} for n in depths]
-        own = [one for member in members if isinstance(member, dict) for one in (*member.get("SourceFields", ()), member)]
+        elements = [member for member in members if isinstance(member, dict)]
+        own = [one for element in elements for one in (*element.get("SourceFields", ()), element)]
+        master_key = [one["Element"] for one in preface if "MRID" in one["Element"]]
         columns = preface[1:] + indexes + own
         yield SimpleNamespace(
             record_type=record_type,
@@ -38,16 +41,16 @@ def unfold(document, prefaced=True):
             own=own,
             columns=columns,
             names=[column["Element"] for column in columns],
-            keys=[e["Element"] for e in preface if "MRID" in e["Element"]] + ["SeqNum"] + [e["Element"] for e in indexes],
+            keys=[*master_key, "SeqNum", *(one["Element"] for one in indexes)],
         )
         for number, group in enumerate((member for member in members if isinstance(member, list)), 1):
             yield from family(record_type, layout, preface, group[:-1], f"{suffix}-{number}")
 
     for name, layout in document["RecordTypes"].items():
         special = name in document.get("SpecialTrailerIds", ())
-        preface = [] if not prefaced else document["SpecialTrailerPreface"][name] if special else document["RecordPreface"]
-        if preface is not None:
-            yield from family(name, layout, preface, layout["Elements"], "")
+        preface = document["SpecialTrailerPreface"][name] if special else document.get("RecordPreface")
+        if preface is not None or not prefaced:
+            yield from family(name, layout, preface if prefaced else [], layout["Elements"], "")
 
 
 def stored_tables(tables, well_named=False):
@@ -135,7 +138,7 @@ def table_ddl_scripts(tables):
         shapes = {
             ("current", "curr"): ("tab", ", ".join(columns), None),
             ("previous", "prev"): ("tab", ", ".join(columns), None),
-            ("delta", "delta"): ("tab", ", ".join([*columns, "datalake_operation string, datalake_timestamp string"]), None),
+            ("delta", "delta"): ("tab", ", ".join([*columns, DELTA_COLUMNS]), None),
         }
         if dates:
             shapes["eod", "eod"] = "parquet", ", ".join(column for column in columns if column not in dates), dates[-1]
@@ -143,6 +146,17 @@ def table_ddl_scripts(tables):
             yield *key, variant, catalog_name(tables, table, prefix), variant_folder(table, variant), *shape
 
 
+@model
+def history_ddl_scripts(tables):
+    like = {"current": ("curr", "", ""), "eod": ("eod", "p", "-parquet")}
+    for *key, variant, name, location, storage, columns, partition in table_ddl_scripts(tables):
+        for period in ("eod", "eom") if variant in like else ():
+            prefix, mark, ending = like[variant]
+            history = f"history/{period}{ending}"
+            renamed = name.replace(f".{prefix}_", f".{mark}{period}_"), location.replace(f"/{variant}/", f"/{history}/")
+            yield *key, history, *renamed, storage, columns, partition
+
+
 @model
 def cdc_configs(tables):
     rows = []
@@ -235,7 +249,8 @@ def splitting_documents(tables):
     checked = {}
     for row in named(tables, "splitting_params_*.json"):
         document = parsed(row.body, "Company", "FileName", "PrefaceInfo", "RecordTemplates")
-        one = checked[row.file_path] = SimpleNamespace(document=document, declared=None, most=None, problem="unreadable")
+        one = SimpleNamespace(document=document, declared=None, most=None, problem="unreadable")
+        checked[row.file_path] = one
         if not document:
             continue
         one.keyed = {name: body for name, body in document["RecordTemplates"].items() if body and body.get("MRID")}
@@ -269,7 +284,8 @@ def prefaces(checked):
         else:
             for field in body["MRID"]:
                 name = "MRID" if field["Field"] == "MRID" else "MRID_" + field["Field"].replace("-", "_")
-                columns.append((name, "text", field["Length"] * (2 if re.search("comp3|hex", field["Conversion"]) else 1)))
+                doubled = re.search("comp3|hex", field["Conversion"])
+                columns.append((name, "text", field["Length"] * (2 if doubled else 1)))
             if (spare := checked.declared - sum(map(key_width, body["MRID"]))) > 0:
                 columns.append(("MRID_FILLER", "text", spare))
         if checked.document.get("SeparateNonUniqueRecords") is False:

@@ -58,7 +58,8 @@ def snapshot_diff(tables):
 
 @model
 def cdc_delta_tables(tables):
-    by_table = grouped((file for file in files(tables) if file.header and file.path.endswith(".tab")), lambda f: f.table)
+    usable = (file for file in files(tables) if file.header and file.path.endswith(".tab"))
+    by_table = grouped(usable, lambda file: file.table)
     for current, previous in pairs(tables):
         names = {name for file in by_table[current] + by_table[previous] for name in file.header}
         new, old = {}, {}

@@ -17,9 +17,10 @@ def cut(content):
         at += length
 
 
-def with_lineage(content, master_type):
+def with_lineage(tables, file):
+    master_type = next((row.master_type for row in tables.live_feeds if row.feed == file.feed), None)
     key, master, counts = None, None, Counter()
-    for record in cut(content):
+    for record in cut(file.content):
         if record[3] == master_type:
             key, master = record[5][:9].decode("cp500"), record[0]
         counts[master, record[3]] += 1
@@ -30,10 +31,6 @@ def distinct_files(tables):
     return {(file.feed, file.cycle_date, file.content): file for file in tables.extract_files}.values()
 
 
-def master_types(tables):
-    return {row.feed: row.master_type for row in tables.live_feeds}
-
-
 @model
 def rdw_records(tables):
     return [(file.file_id, *record) for file in tables.extract_files for record in cut(file.content)]
@@ -76,10 +73,23 @@ def byte_dump(tables):
 @model
 def split_extracts(tables):
     for file in tables.extract_files:
-        for record, *lineage in with_lineage(file.content, master_types(tables).get(file.feed)):
+        for record, *lineage in with_lineage(tables, file):
             yield file.file_id, record[0], file.cycle_date, record[3], *lineage, record[1]
 
 
+@model
+def trailer_key_checks(tables):
+    records = [
+        (file, record[3], key, record[5][:9].decode("cp500"))
+        for file in tables.extract_files
+        for record, key, _, _ in with_lineage(tables, file)
+    ]
+    for group, members in grouped(records, lambda one: (one[0].feed, one[0].cycle_date, one[1])).items():
+        astray = [(file.file_id, key) for file, _, key, own_key in members if key != own_key]
+        orphans = sum(key is None for _, key in astray)
+        yield *group, len(members), orphans, len(astray) - orphans, min((one[0] for one in astray), default=None)
+
+
 @model
 def stream_extract_ingest(tables):
     records = [(file, record) for file in distinct_files(tables) for record in cut(file.content)]
@@ -245,7 +255,7 @@ def control_totals(tables):
 def extract_to_lake(tables):
     known, rows, numbers = layouts(tables), Counter(), []
     for file in distinct_files(tables):
-        for (*_, name, truncated, body), _, master, _ in with_lineage(file.content, master_types(tables).get(file.feed)):
+        for (*_, name, truncated, body), _, master, _ in with_lineage(tables, file):
             walk = Walk(known[file.feed, name], body) if (file.feed, name) in known else None
             if truncated or not master or not walk or any(one.error for one in walk.values):
                 rows[file.feed, file.cycle_date, "quarantine"] += 1

@@ -114,7 +114,8 @@ def odd_dir(spark, tmp_path_factory):
         (name, "fixed" if "extraction" in path else "binary", "AA", "aa-host", name.lower(), path, None, None)
         for name, path in paths.items()
     ]
-    registry += [(name, "delimited", "aa", "aa-desk", "csv", None, "dl_desk", None) for name in ("CSV_Layout", "CSVOCCURS")]
+    for name in ("CSV_Layout", "CSVOCCURS"):
+        registry.append((name, "delimited", "aa", "aa-desk", "csv", None, "dl_desk", None))
     return write_tables(
         tmp_path_factory.mktemp("copybooks"),
         copybooks=books,
@@ -190,11 +191,13 @@ def test_onboarding_leaves_one_complete_set_after_a_stop(spark, odd_dir, tmp_pat
     }
     assert sum(name.endswith(".manifest") for name in files) == 3 * 6
     document = json.loads(files["processing_params_RICH.json"])
-    assert [one["Element"] for one in document["RecordPreface"]][:4] == ["remLen", "CycleDate", "RecType", "MRID_KEY_NO"]
+    preface = [one["Element"] for one in document["RecordPreface"]]
+    assert preface[:4] == ["remLen", "CycleDate", "RecType", "MRID_KEY_NO"]
     assert document["RecordTypes"]["01"]["DependingOnList"] == ["ITEM_COUNT"]
     assert document["RecordTypes"]["$"]["PreviousFolder"] == "raw/aa-host/rich/previous/rich-$"
     rejected = set(lines_below(tmp_path / "rejected"))
-    assert {"new/aa/NULL.txt\tempty", "new/aa/SPACED.txt\tbad_name: MRID_KEY NO", "new/aa/RULE4.txt\tsyntax"} <= rejected
+    assert {"new/aa/NULL.txt\tempty", "new/aa/RULE4.txt\tsyntax"} <= rejected
+    assert "new/aa/SPACED.txt\tbad_name: MRID_KEY NO" in rejected
 
 
 def test_text_layout_extends_the_extraction_document(spark, odd_dir, tmp_path):
@@ -208,7 +211,8 @@ def test_text_layout_extends_the_extraction_document(spark, odd_dir, tmp_path):
 def test_delimited_feeds_get_parameters_scripts_and_a_manifest(spark, odd_dir, tmp_path):
     onboarding.delimited_onboarding(spark, odd_dir, str(tmp_path))
     files = files_below(tmp_path / "generated/new/aa/CSV_Layout.txt")
-    assert json.loads(files["aa_processing_params_CSV.json"])["Elements"] == ["CycleDate", "RunDate", *"ABCD", "UnKnown"]
+    names = json.loads(files["aa_processing_params_CSV.json"])["Elements"]
+    assert names == ["CycleDate", "RunDate", *"ABCD", "UnKnown"]
     casts = json.loads(files["aa_history_params_CSV.json"])["TypeCast"]
     assert casts == {"A": "decimal(6,2)", "B": "decimal(20)", "C": "long"}
     assert "PARTITIONED BY (CycleDate varchar(8))\nSTORED AS PARQUET" in files["PROD_AA_CSV_HISTORY.txt"]

@@ -24,9 +24,10 @@ from tests.support import (
 )
 
 HEAD = [element("KEY", length=9), element("TYPE", length=4)]
+UNITS = [element("UNITS", "sbinary"), {"times": 2, "dependingOn": "N"}]
 LAYOUTS = {
     "MAST": [*HEAD, element("NOTE", length=4), element("AMOUNT", "scomp3", 2, 2), CATCH_ALL],
-    "T   ": [*HEAD, element("N", "ubinary", 1), [element("UNITS", "sbinary"), {"times": 2, "dependingOn": "N"}], CATCH_ALL],
+    "T   ": [*HEAD, element("N", "ubinary", 1), UNITS, CATCH_ALL],
 }
 
 
@@ -80,6 +81,7 @@ def odd_dir(spark, tmp_path_factory):
         extracts.rdw_file_integrity,
         extracts.byte_dump,
         extracts.split_extracts,
+        extracts.trailer_key_checks,
         extracts.extract_to_lake,
         stream_extract_ingest,
     ],
@@ -120,7 +122,7 @@ def test_a_stopped_load_is_completed_by_a_rerun(spark, odd_dir, tmp_path, stop_a
     assert "20240112\tMAST\tK1\t2\t2\t1\t22\tK1\tMAST\ta␉b␊\t-0.05\t" in lines_below(current / "book-MAST")
     assert "20240112\tT\tK1\t2\t3\t1\t45\t1\t-1" in lines_below(current / "book-T-1")
     header = "CycleDate\tRecType\tMRID_NO\tMRRecNum\tRecNum\tSeqNum\tStartBytePos\tsubIndex_1\tUNITS\n"
-    assert all(text.startswith(header) and text.count(header) == 1 for text in files_below(current / "book-T-1").values())
+    assert all(text.rfind(header) == 0 for text in files_below(current / "book-T-1").values())
     reasons = {line.split("\t")[5] for line in lines_below(tmp_path / "quarantine")}
     assert reasons == {"Reason", "truncated", "no_master", "unknown_type", "count", "short", "invalid"}
 

@@ -24,7 +24,7 @@ def test_literals_survive_quotes_backslashes_and_substitution(spark):
 
 
 def test_scan_gives_every_state_at_all_lengths_around_its_stride(spark):
-    lists = [list(range(size)) for size in (0, 1, 63, 64, 65, 127, 128, 129, 1000)]
+    lists = [list(range(size)) for size in (0, 1, 7, 8, 9, 63, 64, 65, 127, 128, 129, 999, 1000, 1001)]
     expected = [list(accumulate(one, lambda state, item: (3 * state + item) % 1009, initial=7)) for one in lists]
     assert evaluate(spark, arrays.scan("x", "7", "(3 * state + item) % 1009"), lists, "array<int>") == expected
 

@@ -107,14 +107,15 @@ def test_an_inventory_is_read_by_header_name_with_flags_in_any_case(spark, tmp_p
         "tRuE\ta.tab\tTRUE\t01\tF\tC\nFALSE\tb.tab\ttrue\t01\tF\tC\n\tc.tab\tno\t01\tF\tC\n"
     )
     routed = landing.route_inventory(spark, str(tmp_path / "inventory"), Settings(), str(tmp_path))
-    assert dict(rows_of(routed.select("file_path", "route"))) == {"a.tab": "Duplicate", "b.tab": "Partial", "c.tab": "EOD"}
+    routes = dict(rows_of(routed.select("file_path", "route")))
+    assert routes == {"a.tab": "Duplicate", "b.tab": "Partial", "c.tab": "EOD"}
 
 
 def test_file_sets_nest_the_chunks_of_a_load(spark, odd_dir, tmp_path):
     landing.eod_file_sets(spark, odd_dir, str(tmp_path))
     documents = {name: json.loads(text) for name, text in files_below(tmp_path / "file_sets").items()}
-    stem = "AA_BOOK_01_1_20240107-010000"
-    assert documents["AA_BOOK_01_1_EODFiles.json"] == {"BOOK": [[f"{stem}{end}.tab" for end in ("-02", "-10", "-2", "")]]}
+    chunks = [f"AA_BOOK_01_1_20240107-010000{end}.tab" for end in ("-02", "-10", "-2", "")]
+    assert documents["AA_BOOK_01_1_EODFiles.json"] == {"BOOK": [chunks]}
     assert [name[15:22] for name in documents["AA_BOOK_01_EODFiles.json"]["BOOK"]] == [
         "0101-01",
         "0102-01",
@@ -133,7 +134,8 @@ def test_quantiles_lie_within_their_rank_error(spark, data_dir):
         assert (files, largest) == (len(sizes), sizes[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in sizes
-            assert bisect_left(sizes, estimate) / files - 0.005 <= share <= bisect_right(sizes, estimate) / files + 0.005
+            assert bisect_left(sizes, estimate) / files - 0.005 <= share
+            assert share <= bisect_right(sizes, estimate) / files + 0.005
 
 
 def test_forecast_beats_the_mean_on_held_out_loads_and_is_repeatable(spark, sample_dir):

@@ -87,7 +87,8 @@ def test_written_tables_are_typed_and_errors_include_unknown_types(spark, odd_di
 
     leaves = spark.read.parquet(str(tmp_path / "tables/ODD/NEST_1_1"))
     walks = model.walks(Tables(odd_dir), "ODD", "NEST")
-    expected = [(r.record_id, *v.indexes, v.number) for r, w in walks for v in w.values if v.name == "LEAF" and not v.error]
+    values = [(record.record_id, one) for record, walk in walks for one in walk.values if one.name == "LEAF"]
+    expected = [(record_id, *one.indexes, one.number) for record_id, one in values if not one.error]
     assert_same_rows(rows_of(leaves.select("record_id", "subIndex_1", "subIndex_2", "LEAF")), expected)
 
     errors = spark.read.parquet(str(tmp_path / "errors")).where("record_id < 4").select("record_id", "error")

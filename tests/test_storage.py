@@ -23,7 +23,8 @@ def test_awkward_paths_stay_inside_the_folder_and_read_back_unchanged(spark, tmp
 
 
 def test_a_file_that_spans_many_batches_is_in_order_with_one_header(spark, tmp_path):
-    lines = spark.range(50_000).selectExpr("concat(id % 2, '.txt') AS path", "'n' AS header", "string(id) AS line", "id")
+    numbers = spark.range(50_000)
+    lines = numbers.selectExpr("concat(id % 2, '.txt') AS path", "'n' AS header", "string(id) AS line", "id")
     write_ordered(lines, str(tmp_path / "out"), order=["id"])
     assert files_below(tmp_path / "out")["1.txt"].split() == ["n", *map(str, range(1, 50_000, 2))]
 
@@ -37,8 +38,9 @@ def test_replacing_an_output_keeps_what_was_there(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_old_output_in_place(spark, tmp_path):
     table = write_table(spark.range(3), str(tmp_path / "table"))
+    failing = spark.range(9).selectExpr("IF(id = 8, raise_error('on purpose'), id) AS id")
     with pytest.raises(Exception, match="on purpose"):
-        write_table(spark.range(9).selectExpr("IF(id = 8, raise_error('on purpose'), id) AS id"), str(tmp_path / "table"))
+        write_table(failing, str(tmp_path / "table"))
     assert table.count() == 3
 
 
