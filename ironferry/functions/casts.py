@@ -1,15 +1,16 @@
 """Strict conversions from text: what does not conform becomes null and never fails a job."""
 
 from ironferry.functions.text import matches
+from ironferry.sql import quote
 
 INTEGER = " *+[+-]?[0-9]++ *+"
 DECIMAL = r" *+[+-]?[0-9]++(?:\.[0-9]++)? *+"
+YYYYMMDD_OR_ANYTHING = r"(?s)\A(?:(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z|.*)"
 
 
 def compact_date(text: str) -> str:
     """A real calendar date written as yyyymmdd."""
-    parts = f"concat_ws('-', left({text}, 4), substring({text}, 5, 2), right({text}, 2))"
-    return f"IF({matches(text, '(?!0000)[0-9]{8}')}, try_cast({parts} AS date), NULL)"
+    return f"try_cast(regexp_replace({text}, {quote(YYYYMMDD_OR_ANYTHING)}, '$1-$2-$3') AS date)"
 
 
 def month_day_year(text: str) -> str:

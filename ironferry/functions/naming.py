@@ -5,7 +5,7 @@ A table's folder has the form ``zone/base/folder/variant/folder-type``. Its ``ba
 """
 
 from ironferry.functions.paths import file_name, segment
-from ironferry.sources.settings import Settings
+from ironferry.settings import Settings
 from ironferry.sql import constant
 
 # The prefix of a table's name for each variant of the table.

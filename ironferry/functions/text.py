@@ -49,7 +49,7 @@ def replace_first(text: str, old: str, new: str) -> str:
 
 def cells(line: str) -> str:
     """The cells of an unquoted tab-separated line, empty ones included."""
-    return rf"split({line}, r'\t')"
+    return rf"split({line}, '\t')"
 
 
 def cell_text(text: str) -> str:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from ironferry.functions import naming, sqltypes
 from ironferry.functions.arrays import let
-from ironferry.functions.documents import as_json
+from ironferry.functions.documents import as_json, manifest_json
 from ironferry.functions.paths import segment
 from ironferry.operators.lake_diff import DELTA_COLUMNS, NOT_COMPARED
-from ironferry.sources.manifests import manifest_json
-from ironferry.sources.settings import Settings
+from ironferry.settings import Settings
 from ironferry.sql import once, quote, quote_all, sql
+from ironferry.workspace import lookup_side
 
 DDL_VARIANTS = ("current", "previous", "delta", "eod")
 HISTORY_VARIANTS = ("history/eod", "history/eod-parquet", "history/eom", "history/eom-parquet")

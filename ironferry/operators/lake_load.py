@@ -9,18 +9,17 @@ from ironferry.functions.text import cell_text, cells, tab_line
 from ironferry.layouts import Table
 from ironferry.operators.decoding import NUMBER_TYPE, RecordDecoder
 from ironferry.sinks.table_sets import TabTable
-from ironferry.sql import constant_table, once, quote, sql
+from ironferry.sql import broadcast_table, sql
 
 QUARANTINE = "quarantine"
 STEM_COLUMNS = "stem string, table_feed string, table_id string, places array<int>"
 
 CYCLE = "replace(string(cycle_date), '-')"
 
-# The columns that lead every row and every quarantined record, with the values under them.
-PREFACE = {
+# The lineage columns of a preface and the columns of the quarantine, with the values under them.
+LINEAGE = {
     "CycleDate": CYCLE,
     "RecType": "rtrim(rec_type)",
-    "MRID": cell_text("rtrim(mrid)"),
     "MRRecNum": "mr_rec_num",
     "RecNum": "rec_num",
     "SeqNum": "seq_num",
@@ -37,14 +36,27 @@ QUARANTINE_COLUMNS = {
 }
 
 
+def _preface_line(table: Table) -> str:
+    """The preface that the table's layout asks for; several MRID columns share the master's key in order."""
+    values, key_start = [], 1
+    for element in table.preface:
+        if "MRID" in element.name:
+            values.append(cell_text(f"rtrim(substr(mrid, {key_start}, {element.length}))"))
+            key_start += element.length
+        else:
+            values.append(LINEAGE.get(element.name, "NULL"))
+    return tab_line(values)
+
+
+def _header(table: Table) -> list[str]:
+    return [*(one.name for one in table.preface), *table.index_names, *(one.name for one in table.elements)]
+
+
 def tab_tables(tables: Sequence[Table]) -> list[TabTable]:
     """The current folder of each table, followed by the quarantine."""
-    targets = []
-    for table in tables:
-        keys = [element.name for element in table.preface if "MRID" in element.name]
-        preface = [keys[0] if name == "MRID" and len(keys) == 1 else name for name in PREFACE]
-        header = [*preface, *table.index_names, *(element.name for element in table.elements)]
-        targets.append(TabTable(table.folder("current"), table.file_stem, header))
+    targets = [TabTable(table.folder("current"), table.file_stem, _header(table)) for table in tables]
+    if undated := [target.stem for target in targets if target.header[:1] != ["CycleDate"]]:
+        raise ValueError(f"the preface must start with CycleDate, but does not in {', '.join(undated)}")
     return [*targets, TabTable(QUARANTINE, QUARANTINE, list(QUARANTINE_COLUMNS))]
 
 
@@ -59,7 +71,8 @@ def lake_lines(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
                        WHEN stop > length(body) THEN 'short'
                        WHEN NOT {decoder.by_record_type(lambda root: root.has_valid_numbers)} THEN 'invalid'
                   END AS reason,
-               IF(reason IS NULL, {tab_line(PREFACE.values())}, {tab_line(QUARANTINE_COLUMNS.values())}) AS lead_in
+               IF(reason IS NULL, {decoder.by_record_type(lambda root: _preface_line(root.table))},
+                  {tab_line(QUARANTINE_COLUMNS.values())}) AS lead_in
         FROM (SELECT *, {decoder.by_record_type(lambda root: root.stop)} AS stop FROM counted)""",
         counted=decoder.with_counts(records.withColumnRenamed("record_type", "rec_type")),
     )
@@ -73,7 +86,7 @@ def load_totals(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Rows and the sum of all their numbers per table and cycle, from ``(file_name, line)`` of written files."""
     stems = [{"stem": QUARANTINE, "table_id": QUARANTINE, "places": []}]
     for table in tables:
-        first = len(PREFACE) + len(table.index_names)
+        first = len(table.preface) + len(table.index_names)
         places = [place for place, element in enumerate(table.elements, first) if element.is_number]
         stems.append({"stem": table.file_stem, "table_feed": table.feed, "table_id": table.table_id, "places": places})
     stem = "substr(file_name, 1, length(file_name) - length(substring_index(file_name, '_', -1)) - 1)"
@@ -89,5 +102,5 @@ def load_totals(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
               LATERAL VIEW OUTER posexplode(places) AS nth, place
               GROUP BY ALL)""",
         lines=lines,
-        stems=constant_table(lines.sparkSession, stems, STEM_COLUMNS),
+        stems=broadcast_table(lines.sparkSession, stems, STEM_COLUMNS),
     )

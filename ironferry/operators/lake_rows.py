@@ -8,12 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ironferry.functions import naming
 from ironferry.functions.casts import compact_date
 from ironferry.functions.paths import file_name, folder_of
 from ironferry.functions.sqltypes import sql_type
 from ironferry.functions.text import cells, pipe_line
 from ironferry.layouts import Table
-from ironferry.sql import constant_table, once, sql
+from ironferry.settings import Settings
+from ironferry.sql import broadcast_table, once, sql
 from ironferry.workspace import lookup_side
 
 LAKE_VARIANTS = ("current", "previous")
@@ -69,11 +71,18 @@ def table_folders(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     columns = """table_no int, record_type string, variant string, folder string,
                  elements array<struct<name string, data_type string, length int, scale int>>"""
     typed = f"named_struct('name', e.name, 'sql_type', {sql_type('e.data_type', 'e.length', 'e.scale')})"
-    return constant_table(spark, rows, columns).selectExpr(
+    return broadcast_table(spark, rows, columns).selectExpr(
         "* EXCEPT (elements)", f"transform(elements, e -> {typed}) AS columns"
     )
 
 
+def named_folders(spark: SparkSession, tables: Sequence[Table], settings: Settings) -> DataFrame:
+    """``table_folders`` with the ``table_name`` of each folder."""
+    stem = naming.table_stem("folder", "record_type", settings)
+    name = naming.table_name(naming.database("folder", settings), stem, "variant")
+    return table_folders(spark, tables).selectExpr("*", f"{name} AS table_name")
+
+
 def end_of_day_rows(lake: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The rows of each table's current and previous files, with ``cells`` in the layout's order.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ironferry.functions.arrays import let
 from ironferry.functions.paths import file_name, renamed
 from ironferry.functions.text import lines, words
-from ironferry.sources.settings import Settings
+from ironferry.settings import Settings
 from ironferry.sql import once, quote, sql
 
 ELEMENT_NAME = r'"Element"\s*:\s*"((?:[^"\\]++|\\.)*+)"'

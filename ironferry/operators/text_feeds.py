@@ -10,7 +10,7 @@ from ironferry.functions.text import cell_text, matches, tab_line
 from ironferry.layouts import CATCH_ALL, Element, Feed, Table, tables_of
 from ironferry.operators.decoding import NUMBER_TYPE
 from ironferry.sinks.table_sets import TabTable
-from ironferry.sql import constant_table, identifier, once, quote, sql
+from ironferry.sql import broadcast_table, identifier, once, quote, sql
 from ironferry.workspace import lookup_side
 
 PIECE_COLUMNS = "feed string, record_type string, element string, start int, width int, scale int, is_number boolean"
@@ -81,7 +81,7 @@ def fixed_values(classified: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
                      is_number AND {_holds_number("piece", "width")} AS readable
               FROM classified JOIN pieces USING (feed, record_type))""",
         classified=classified,
-        pieces=constant_table(classified.sparkSession, pieces, PIECE_COLUMNS),
+        pieces=broadcast_table(classified.sparkSession, pieces, PIECE_COLUMNS),
     )
 
 

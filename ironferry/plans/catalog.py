@@ -13,9 +13,8 @@ from ironferry.operators import catalog, layout_documents
 from ironferry.operators.layout_documents import LAYOUT_NAMES, read_layouts, tables
 from ironferry.sinks.files import indent_documents, write_generated
 from ironferry.sinks.tables import write_report
-from ironferry.sources.folders import documents_as_files
-from ironferry.sources.settings import read_settings
-from ironferry.sources.tables import read_table
+from ironferry.sources.config import read_settings
+from ironferry.sources.inputs import documents_as_files, read_input
 from ironferry.workspace import concurrently, materialize, output_folder, spread_if_small
 
 log = logging.getLogger(__name__)
@@ -24,7 +23,7 @@ TABLE_KEY = ("file_path", "record_type", "suffix")
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(read_table(spark, data_dir, "config_files"), "file_path")
+    return spread_if_small(read_input(spark, data_dir, "config_files"), "file_path")
 
 
 def _parse_once(files: DataFrame, names: tuple[str, ...] = LAYOUT_NAMES) -> DataFrame:
@@ -168,7 +167,7 @@ def table_pair_list(spark: SparkSession, data_dir: str, out_dir: str | None = No
     _, seen, processed = concurrently(
         spark,
         lambda: write_report(pairs.selectExpr("curr_table", "prev_table"), folder, header=False),
-        read_table(spark, data_dir, "config_files").count,
+        read_input(spark, data_dir, "config_files").count,
         pairs.selectExpr("file_path").distinct().count,
     )
     log.info("%d files seen, %d processed", seen, processed)

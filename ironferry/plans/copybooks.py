@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.operators import copybook_tree, copybooks
 from ironferry.sinks.files import write_documents
 from ironferry.sinks.tables import write_report
-from ironferry.sources.folders import documents_as_files
-from ironferry.sources.tables import read_table
+from ironferry.sources.inputs import documents_as_files, read_input
 from ironferry.workspace import materialize, output_folder, spread
 
 log = logging.getLogger(__name__)
 
 
 def _copybooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "copybooks"), "file_path")
+    return spread(read_input(spark, data_dir, "copybooks"), "file_path")
 
 
 def copybook_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def trailer_list(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes copybook name and trailer id as tab-separated lines to ``trailers``.
     """
-    trailers = materialize(copybooks.declared_trailers(read_table(spark, data_dir, "copybooks")))
+    trailers = materialize(copybooks.declared_trailers(read_input(spark, data_dir, "copybooks")))
     folder = f"{output_folder(spark, out_dir, 'trailer_list')}/trailers"
     write_report(trailers.selectExpr("copybook_name", "trailer_id"), folder, header=False)
     return trailers
@@ -71,7 +70,7 @@ def trailer_list(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the old and new release by file name; logs how many names only one of them has."""
-    names = materialize(copybooks.one_sided_names(read_table(spark, data_dir, "copybooks")))
+    names = materialize(copybooks.one_sided_names(read_input(spark, data_dir, "copybooks")))
     log.info("%d file names are in only one release", names.count())
     return names
 
@@ -81,7 +80,7 @@ def uppercase_copybooks(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes each copy under its own path to ``upper``.
     """
-    copies = read_table(spark, data_dir, "copybooks").selectExpr(
+    copies = read_input(spark, data_dir, "copybooks").selectExpr(
         "file_path", "upper(body) AS upper_body", "NOT upper_body <=> body AS changed"
     )
     folder = f"{output_folder(spark, out_dir, 'uppercase_copybooks')}/upper"

@@ -12,7 +12,7 @@ from ironferry.operators.policies import POLICY_COLUMNS
 from ironferry.operators.snapshots import MAX_CYCLES, SnapshotColumns
 from ironferry.sinks.publish import run_folder, swap
 from ironferry.sinks.tables import VersionedTable, read_parquet, write_table
-from ironferry.sources.tables import read_table
+from ironferry.sources.inputs import read_input
 from ironferry.sql import identifier, quote, sql
 from ironferry.storage import Storage, escape_glob
 from ironferry.workspace import collect_bounded, concurrently, output_folder, run_time
@@ -120,7 +120,7 @@ def snapshot_rotation(
 
     Runs the given ``cycle``, or all cycles that are not finished yet, and returns the run log.
     """
-    policies = read_table(spark, data_dir, "policy_snapshots")
+    policies = read_input(spark, data_dir, "policy_snapshots")
     rotation = Rotation(spark, output_folder(spark, out_dir, "snapshot_rotation"), POLICY_COLUMNS)
     rotation.run(policies, [cycle] if cycle else snapshots.cycles_of(policies))
     return rotation.log()
@@ -154,7 +154,7 @@ def cdc_merge_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
     like a scheduler that is unsure how far it got, is offered that middle cycle again.
     """
     out = output_folder(spark, out_dir, "cdc_merge_restart")
-    policies = read_table(spark, data_dir, "policy_snapshots")
+    policies = read_input(spark, data_dir, "policy_snapshots")
     cycles = snapshots.cycles_of(policies)
     deltas = write_table(snapshots.cycle_changes(policies, POLICY_COLUMNS, cycles), f"{out}/delta", ["cycle_date"])
     middle = len(cycles) // 2

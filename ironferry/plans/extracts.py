@@ -10,10 +10,10 @@ from ironferry.operators.decoding import RecordDecoder
 from ironferry.sinks.files import safe_path, write_documents
 from ironferry.sinks.table_sets import write_tab_tables
 from ironferry.sinks.tables import write_table
-from ironferry.sources.extracts import extract_folder, open_extracts
-from ironferry.sources.feeds import read_feeds
+from ironferry.sources.config import read_feeds
+from ironferry.sources.extracts import open_extracts
+from ironferry.sources.inputs import extract_folder, read_input
 from ironferry.sources.rdw import RecordFiles
-from ironferry.sources.tables import read_table
 from ironferry.storage import escape_glob
 from ironferry.workspace import concurrently, output_folder, spread_if_small
 
@@ -38,7 +38,7 @@ def rdw_type_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rdw_file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every extract whether its record chain is intact, what would be lost, and whether it was re-sent."""
-    return extracts.file_integrity(read_table(spark, data_dir, "extract_files"))
+    return extracts.file_integrity(read_input(spark, data_dir, "extract_files"))
 
 
 def byte_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def byte_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     Writes one text per extract to ``dumps``.
     """
-    files = spread_if_small(read_table(spark, data_dir, "extract_files"), "file_id")
+    files = spread_if_small(read_input(spark, data_dir, "extract_files"), "file_id")
     write_documents(extracts.dump_documents(files), f"{output_folder(spark, out_dir, 'byte_dump')}/dumps")
     return extracts.dump_bytes(files)
 

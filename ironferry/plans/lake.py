@@ -6,14 +6,13 @@ from ironferry.layouts import tables_of
 from ironferry.operators import lake_checks, lake_diff, lake_rows
 from ironferry.sinks.files import write_parts
 from ironferry.sinks.tables import write_report, write_table
-from ironferry.sources.feeds import read_feeds
-from ironferry.sources.settings import read_settings
-from ironferry.sources.tables import read_table
-from ironferry.workspace import concurrently, lookup_side, materialize, output_folder, run_time
+from ironferry.sources.config import read_feeds, read_settings
+from ironferry.sources.inputs import read_input
+from ironferry.workspace import concurrently, materialize, output_folder, run_time
 
 
 def _lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lake_lines")
+    return read_input(spark, data_dir, "lake_lines")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -43,17 +42,14 @@ def cdc_delta_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes a delta table per pair to ``delta`` and the rows without a complete key to ``quarantine``.
     """
     out = output_folder(spark, out_dir, "cdc_delta_tables")
-    lake = _lake(spark, data_dir)
-    files = lookup_side(lake_diff.paired_files(lake, _pairs(spark, data_dir)))
-    rows = lake_diff.keyed_rows(lake, files)
-    keyless = rows.where("row_key IS NULL").selectExpr("curr_table", "file_path", "line_no", "line")
-
-    def write_changes() -> DataFrame:
-        changes = materialize(lake_diff.capture_changes(rows, files, run_time()))
-        write_parts(lake_diff.delta_lines(changes), f"{out}/delta", ".tab")
-        return changes.drop("row_text", "names")
-
-    return concurrently(spark, write_changes, lambda: write_table(keyless, f"{out}/quarantine"))[0]
+    changes = materialize(lake_diff.capture_changes(_lake(spark, data_dir), _pairs(spark, data_dir), run_time()))
+    keyless = changes.where("row_key IS NULL").selectExpr("table_name", "keyless_at.*", "row_text")
+    concurrently(
+        spark,
+        lambda: write_parts(lake_diff.delta_lines(changes), f"{out}/delta", ".tab"),
+        lambda: write_table(keyless, f"{out}/quarantine"),
+    )
+    return changes.where("row_key IS NOT NULL").drop("row_text", "names", "keyless_at")
 
 
 def lake_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.functions.paths import file_name
 from ironferry.operators import load_sizes, loads, routing
 from ironferry.operators.numbering import number_rows
+from ironferry.settings import Settings
 from ironferry.sinks.files import write_ordered, write_parts
 from ironferry.sinks.tables import write_report
-from ironferry.sources.folders import read_listing
+from ironferry.sources.config import read_settings
+from ironferry.sources.inputs import read_input
 from ironferry.sources.inventory import read_inventory, write_inventory
-from ironferry.sources.settings import Settings, read_settings
 from ironferry.workspace import materialize, output_folder
 
 
 def _load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.load_files(read_listing(spark, data_dir).drop("landed_at"))
+    return loads.load_files(read_input(spark, data_dir, "landed_files").drop("landed_at"))
 
 
 def _verdicts(files: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def load_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_file_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every file of the landing store a running number in path order, with the total."""
-    paths = read_listing(spark, data_dir).select("file_path").distinct()
+    paths = read_input(spark, data_dir, "landed_files").select("file_path").distinct()
     return number_rows(paths, order="file_path", number="file_no", total="total_files").selectExpr(
         "file_path", "file_no", f"{file_name('file_path')} AS file_name", "total_files"
     )

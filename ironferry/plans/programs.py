@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.operators import lineage, programs
 from ironferry.sinks.files import write_ordered
-from ironferry.sources.folders import read_documents, unpack_documents
-from ironferry.sources.tables import read_table
+from ironferry.sources.folders import read_documents
+from ironferry.sources.inputs import read_input, unpack
 from ironferry.workspace import concurrently, materialize, output_folder, spread
 
 
 def _programs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "source_programs")
+    return read_input(spark, data_dir, "source_programs")
 
 
 def _program_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = _programs(spark, data_dir).selectExpr("concat(program_id, '.txt') AS file_path", "body")
-    files = read_documents(spark, unpack_documents(archive, "source_programs"))
+    files = read_documents(spark, unpack(_programs(spark, data_dir), "concat(program_id, '.txt')", "body"))
     return files.selectExpr("bigint(substring_index(file_path, '.', 1)) AS program_id", "body")
 
 

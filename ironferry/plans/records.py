@@ -7,8 +7,8 @@ from ironferry.operators import byte_models, decode_reports
 from ironferry.operators.decoding import RecordDecoder
 from ironferry.sinks.table_sets import ParquetTable, write_parquet_tables
 from ironferry.sinks.tables import write_table
-from ironferry.sources.feeds import read_feeds
-from ironferry.sources.tables import read_table
+from ironferry.sources.config import read_feeds
+from ironferry.sources.inputs import read_input
 from ironferry.sql import identifier
 from ironferry.workspace import concurrently, output_folder, spread_if_small
 
@@ -17,7 +17,7 @@ RECORD_COLUMNS = {"record_id": "bigint", "cycle_date": "date", "mrid": "string",
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(read_table(spark, data_dir, "split_records"), "record_id")
+    return spread_if_small(read_input(spark, data_dir, "split_records"), "record_id")
 
 
 def _decoder(spark: SparkSession, data_dir: str) -> RecordDecoder:
@@ -57,7 +57,7 @@ def decode_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _typed_table(spark: SparkSession, data_dir: str, feed: str, table_id: str) -> DataFrame:
-    return _decoder(spark, data_dir).typed_table(read_table(spark, data_dir, "split_records"), feed, table_id)
+    return _decoder(spark, data_dir).typed_table(read_input(spark, data_dir, "split_records"), feed, table_id)
 
 
 def decode_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def decode_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find outdated layouts by measuring what follows the last declared field."""
-    return decode_reports.tail_statistics(read_table(spark, data_dir, "split_records"), _decoder(spark, data_dir))
+    return decode_reports.tail_statistics(read_input(spark, data_dir, "split_records"), _decoder(spark, data_dir))
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.operators import snapshots
 from ironferry.operators.policies import POLICY_COLUMNS
 from ironferry.sinks.tables import write_partitions, write_table
-from ironferry.sources.tables import read_table
+from ironferry.sources.inputs import read_input
 from ironferry.sql import quote
 from ironferry.storage import Storage
 from ironferry.workspace import concurrently, output_folder, run_time
 
 
 def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "policy_snapshots")
+    return read_input(spark, data_dir, "policy_snapshots")
 
 
 def _stored_cycles(spark: SparkSession, folder: str, pattern: str) -> set[date]:

@@ -4,22 +4,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironferry.layouts import Feed, tables_of
+from ironferry.layouts import Feed
 from ironferry.operators import text_feeds
 from ironferry.operators.policies import payments_on_file
 from ironferry.operators.snapshots import cycles_of
 from ironferry.sinks.files import safe_path
 from ironferry.sinks.table_sets import write_tab_tables
 from ironferry.sinks.tables import write_partitions
-from ironferry.sources.feeds import read_feeds
-from ironferry.sources.tables import read_table
+from ironferry.sources.config import read_feeds
+from ironferry.sources.inputs import read_input
 from ironferry.workspace import concurrently, output_folder, run_time
 
 PAYMENTS_FEED = "PAYDESK"
 
 
 def _deliveries(spark: SparkSession, data_dir: str, feeds: list[Feed]) -> DataFrame:
-    return text_feeds.latest_deliveries(read_table(spark, data_dir, "text_lines"), feeds)
+    return text_feeds.latest_deliveries(read_input(spark, data_dir, "text_lines"), feeds)
 
 
 def _parsed(spark: SparkSession, data_dir: str, feeds: list[Feed]) -> DataFrame:
@@ -72,7 +72,7 @@ def history_load(
 
 def payments_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check payments against the snapshots: was each payment's policy on file as of the payment's cycle?"""
-    snapshots = read_table(spark, data_dir, "policy_snapshots")
+    snapshots = read_input(spark, data_dir, "policy_snapshots")
     feeds, cycles = concurrently(spark, lambda: read_feeds(spark, data_dir, "delimited"), lambda: cycles_of(snapshots))
     feed = {one.name: one for one in feeds}[PAYMENTS_FEED]
     place = text_feeds.field_names(feed).index("POLICY_NO")

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Rows of documents and listings compress well but are costly to work on, so keep small shuffles parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One table, file or policy can dominate a join; split it even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -3,13 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
-
-from ironferry.sources.tables import read_table
 from ironferry.sql import constant
-from ironferry.workspace import collect_bounded
-
-MAX_SETTINGS = 100_000
 
 
 class Settings:
@@ -33,8 +27,3 @@ class Settings:
     def has(self, setting: str, subject: str, entry: str | None = None) -> str:
         """An expression for whether the subject has this setting at all, or with the given entry."""
         return f"({self.lookup(setting, subject, entry)} IS NOT NULL)"
-
-
-def read_settings(spark: SparkSession, data_dir: str) -> Settings:
-    """Load ``lake_settings``."""
-    return Settings(collect_bounded(read_table(spark, data_dir, "lake_settings"), MAX_SETTINGS, "settings"))

@@ -73,7 +73,7 @@ class VersionedTable:
         """The newest version, or the newest one numbered below ``before``; empty if there is none."""
         versions = {number: path for number, path in self.versions().items() if before is None or number < before}
         if not versions:
-            return self._spark.read.schema(self._schema).parquet().limit(0)
+            return self._spark.createDataFrame([], self._schema).limit(0)
         return read_parquet(self._spark, versions[max(versions)], self._schema)
 
     def commit(self, rows: DataFrame, version: int) -> None:

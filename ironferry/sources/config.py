@@ -1,14 +1,16 @@
-"""The feeds in production."""
+"""The two configuration tables, which are small enough to steer how a job is built."""
 
 import json
 
 from pyspark.sql import SparkSession
 
 from ironferry.layouts import Feed
+from ironferry.settings import Settings
 from ironferry.sources.tables import read_table
 from ironferry.workspace import collect_bounded
 
 MAX_FEEDS = 5_000
+MAX_SETTINGS = 100_000
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
@@ -16,3 +18,8 @@ def read_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
     rows = collect_bounded(read_table(spark, data_dir, "live_feeds"), MAX_FEEDS, "live feeds")
     feeds = [Feed(row.feed, row.kind, row.master_type, json.loads(row.params)) for row in rows if row.kind in kinds]
     return sorted(feeds, key=lambda feed: feed.name)
+
+
+def read_settings(spark: SparkSession, data_dir: str) -> Settings:
+    """Load ``lake_settings``."""
+    return Settings(collect_bounded(read_table(spark, data_dir, "lake_settings"), MAX_SETTINGS, "settings"))

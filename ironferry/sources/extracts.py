@@ -2,39 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironferry.sinks.files import write_documents
 from ironferry.sources.folders import scan_folder, unescaped
 from ironferry.sources.rdw import BLOCK_BYTES, RecordFiles
-from ironferry.sources.tables import read_table
-from ironferry.storage import Storage
-from ironferry.workspace import new_folder, scan_bytes
+from ironferry.workspace import scan_bytes
 
+EXTRACT_NAMES = "*.bin"
 EXTRACT_PATH = "concat(feed, '/', cycle_date, '/', file_id, '.bin')"
+PATH_COLUMNS = (
+    "bigint(substring_index(substring_index(path, '/', -1), '.', 1)) AS file_id",
+    unescaped("element_at(split(path, '/'), -3)") + " AS feed",
+    "date(element_at(split(path, '/'), -2)) AS cycle_date",
+)
 
 
 def describe_extracts(files: DataFrame) -> DataFrame:
     """Reduce a batch or streaming ``binaryFile`` scan to a listing with file id, feed and cycle date."""
-    return files.selectExpr(
-        "path",
-        "length",
-        "bigint(substring_index(substring_index(path, '/', -1), '.', 1)) AS file_id",
-        f"{unescaped("element_at(split(path, '/'), -3)")} AS feed",
-        "date(element_at(split(path, '/'), -2)) AS cycle_date",
-    )
+    return files.selectExpr("path", "length", *PATH_COLUMNS)
 
 
 def open_extracts(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> RecordFiles:
     """The extracts below ``folder``."""
-    files = scan_folder(spark, folder, "*.bin")
+    files = scan_folder(spark, folder, EXTRACT_NAMES)
     listing = describe_extracts(files).coalesce(spark.sparkContext.defaultParallelism)
     return RecordFiles(listing, scan_bytes(files), block_bytes)
-
-
-def extract_folder(spark: SparkSession, data_dir: str) -> str:
-    """The folder ``extract_files`` if the data folder has one, else the table of that name unpacked into files."""
-    folder = f"{data_dir}/extract_files"
-    if not Storage(spark, data_dir).exists(folder):
-        folder = new_folder(spark, "extract_files")
-        archive = read_table(spark, data_dir, "extract_files")
-        write_documents(archive.selectExpr(f"{EXTRACT_PATH} AS path", "content"), folder)
-    return folder

@@ -1,72 +1,64 @@
-"""Folders of documents, such as copybooks, parameter files and programs."""
+"""Nested folders of files: as a listing, as whole documents, or as numbered lines.
 
-from collections.abc import Sequence
+Paths are relative to the folder. Spark lists neither empty files nor names that start with ``_`` or ``.``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironferry.functions.paths import name_matches
-from ironferry.sinks.files import write_documents
-from ironferry.sources.tables import read_table
-from ironferry.storage import Storage, escape_glob, qualify
-from ironferry.workspace import new_folder, scan_bytes, spread, task_count
-
-
-def relative_path(path: str, folder: str) -> str:
-    """The part of a listed ``path`` below the qualified ``folder``, as it is spelt in the store."""
-    return f"substring({path}, {len(folder) + 2})"
+from ironferry.sql import sql
+from ironferry.storage import escape_glob, qualify
+from ironferry.workspace import lookup_side, materialize, scan_bytes, task_count
 
 
 def unescaped(path: str) -> str:
-    """A stored path with the file sink's %XX escapes undone."""
+    """A path with its %XX escapes undone, be they those of a URI or those of the file sink."""
     return f"replace(coalesce(try_url_decode(replace({path}, '+', '%2B')), {path}), char(0))"
 
 
+def _relative(spark: SparkSession, path: str, folder: str) -> str:
+    return unescaped(f"substr({path}, {len(qualify(spark, folder)) + 2})")
+
+
 def scan_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """Spark's ``binaryFile`` scan of all non-empty files below ``folder`` whose name matches a glob."""
+    """Spark's ``binaryFile`` scan of the files whose name matches a glob."""
     return spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def list_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """``(file_path, size_bytes, landed_at)`` of the files below ``folder``; no file is opened."""
-    folder = qualify(spark, folder)
+    """``(file_path, size_bytes, landed_at)``; no file is opened."""
     return scan_folder(spark, folder, names).selectExpr(
-        f"{unescaped(relative_path('path', folder))} AS file_path",
-        "length AS size_bytes",
-        "modificationTime AS landed_at",
+        f"{_relative(spark, 'path', folder)} AS file_path", "length AS size_bytes", "modificationTime AS landed_at"
     )
 
 
-def read_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing of the folder ``landed_files`` if the data folder has one, else the table of that name."""
-    if Storage(spark, data_dir).exists(f"{data_dir}/landed_files"):
-        return list_files(spark, f"{data_dir}/landed_files")
-    return read_table(spark, data_dir, "landed_files")
-
-
 def read_documents(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """``(file_path, body)`` of the UTF-8 files below ``folder``."""
-    folder = qualify(spark, folder)
+    """``(file_path, body)`` of UTF-8 files."""
     files = scan_folder(spark, folder, names)
-    documents = files.selectExpr(f"{unescaped(relative_path('path', folder))} AS file_path", "string(content) AS body")
+    documents = files.selectExpr(f"{_relative(spark, 'path', folder)} AS file_path", "string(content) AS body")
     return documents.coalesce(task_count(spark, scan_bytes(files)))
 
 
-def unpack_documents(archive: DataFrame, purpose: str) -> str:
-    """Restore a table of ``(file_path, body)`` as files in a fresh shared folder, and name that folder."""
-    folder = new_folder(archive.sparkSession, purpose)
-    write_documents(archive.selectExpr("file_path AS path", "body AS content"), folder)
-    return folder
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, modified_at, line_no, line)`` of UTF-8 files of any size, with lines numbered from 1.
 
-
-def documents_as_files(spark: SparkSession, data_dir: str, name: str, names: Sequence[str] = ("*",)) -> DataFrame:
-    """The documents of the folder ``name`` whose file name matches one of the star patterns ``names``.
-
-    If the data folder holds them as a table instead, that is unpacked first. Spark does not list empty
-    files, so the table's documents without content are passed along as they are.
+    A large file is read in splits. Each numbers its own lines and is then offset by the splits before it.
     """
-    glob = "{" + ",".join(names) + "}"
-    if Storage(spark, data_dir).exists(f"{data_dir}/{name}"):
-        return spread(read_documents(spark, f"{data_dir}/{name}", glob), "file_path")
-    archive = read_table(spark, data_dir, name).where(name_matches("file_path", *names))
-    files = read_documents(spark, unpack_documents(archive, name), glob)
-    return spread(files.union(archive.where("body IS NULL OR body = ''")), "file_path")
+    lines = materialize(
+        spark.read.text(escape_glob(folder), recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split",
+            "_metadata.file_modification_time AS modified_at",
+            "monotonically_increasing_id() AS serial",
+            "value AS line",
+        )
+    )
+    splits = sql(
+        f"""
+        SELECT uri, split, {_relative(spark, unescaped("uri"), folder)} AS file_path,
+               sum(count(*)) OVER (PARTITION BY uri ORDER BY split) - max(serial) AS shift
+        FROM lines GROUP BY uri, split""",
+        lines=lines,
+    )
+    return lines.join(lookup_side(splits), ["uri", "split"]).selectExpr(
+        "file_path", "modified_at", "serial + shift AS line_no", "line"
+    )

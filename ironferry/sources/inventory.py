@@ -1,12 +1,12 @@
 """The audit inventory: the tab-separated hand-over from the load audit to end-of-day routing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ironferry.functions.paths import file_name, folder_of
-from ironferry.functions.text import cell_text, tab_line
+from ironferry.functions.text import cell_text, cells, tab_line
+from ironferry.operators.lake_rows import named_cells
 from ironferry.sinks.files import write_parts
-from ironferry.sql import quote
+from ironferry.sql import quote, quote_all
 from ironferry.storage import escape_glob
 
 
@@ -31,6 +31,8 @@ COLUMNS = {
     "Folder": cell_text(folder_of("file_path")),
 }
 
+IS_HEADER = "contains(value, 'TabFile') AND NOT contains(value, '.tab')"
+
 
 def write_inventory(audit: DataFrame, folder: str) -> None:
     """Write one inventory per company and feed, in listing order."""
@@ -42,16 +44,17 @@ def write_inventory(audit: DataFrame, folder: str) -> None:
 
 
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The files and verdicts of the inventories in ``folder``, by header name and with flags in any case."""
-    first_line = spark.read.text(escape_glob(folder)).first()
-    names = first_line.value.split("\t") if first_line else COLUMNS
-    schema = StructType([StructField(name, StringType()) for name in names])
-    inventory = spark.read.csv(escape_glob(folder), schema, sep="\t", header=True, quote="", enforceSchema=False)
-    return inventory.selectExpr(
-        "concat_ws('/', Folder, TabFile) AS file_path" if "Folder" in inventory.columns else "TabFile AS file_path",
-        "Company AS company",
-        "FileName AS feed",
-        "Trailer_ID AS trailer_id",
-        "upper(PartialLoad) <=> 'TRUE' AS partial_load",
-        "upper(DuplicateFlag) <=> 'TRUE' AS duplicate_flag",
+    """The files and verdicts of the inventories in ``folder``, each read by its own header, flags in any case."""
+    wanted = ("Folder", "TabFile", "Company", "FileName", "Trailer_ID", "PartialLoad", "DuplicateFlag")
+    lines = spark.read.text(escape_glob(folder)).selectExpr(
+        "_metadata.file_path", f"IF({IS_HEADER}, 1, 2) AS line_no", "value AS line"
+    )
+    headers = lines.where("line_no = 1").selectExpr("file_path", f"{cells('line')} AS header")
+    return named_cells(lines, headers, f"array({quote_all(wanted)})").selectExpr(
+        "concat_ws('/', nullif(cells[0], ''), cells[1]) AS file_path",
+        "cells[2] AS company",
+        "cells[3] AS feed",
+        "cells[4] AS trailer_id",
+        "upper(cells[5]) = 'TRUE' AS partial_load",
+        "upper(cells[6]) = 'TRUE' AS duplicate_flag",
     )

@@ -54,8 +54,13 @@ def constant(value: object, data_type: str) -> str:
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
-    """A lookup table built from configuration that is already in memory, marked for broadcast."""
-    return spark.sql(f"SELECT inline({constant(list(rows), f'array<struct<{columns}>>')})").hint("broadcast")
+    """A few rows as a table, without the Python workers that ``createDataFrame`` would start."""
+    return spark.sql(f"SELECT inline({constant(list(rows), f'array<struct<{columns}>>')})")
+
+
+def broadcast_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
+    """A lookup table built from configuration, which is bounded and already in memory, marked for broadcast."""
+    return constant_table(spark, rows, columns).hint("broadcast")
 
 
 def once(expression: str, name: str) -> str:

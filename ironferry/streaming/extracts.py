@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.sinks.files import write_documents
 from ironferry.sinks.tables import VersionedTable, read_parquet, write_partitions
-from ironferry.sources.extracts import EXTRACT_PATH, describe_extracts
+from ironferry.sources.extracts import EXTRACT_NAMES, EXTRACT_PATH, describe_extracts
+from ironferry.sources.inputs import read_input
 from ironferry.sources.rdw import RecordFiles
-from ironferry.sources.tables import read_table
 from ironferry.sql import sql
 from ironferry.storage import Storage
 from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_caught_up, with_arrival
@@ -51,7 +51,7 @@ def ingest_extracts(spark: SparkSession, watched: str, folder: str) -> None:
     # By default Spark starts a task for every single new file just to look up its size.
     watcher = spark.newSession()
     watcher.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-    reader = watcher.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.bin")
+    reader = watcher.readStream.options(recursiveFileLookup=True, pathGlobFilter=EXTRACT_NAMES)
     arriving = describe_extracts(reader.load(watched, "binaryFile", BINARY_FILES))
     run_until_caught_up(arriving.writeStream.foreachBatch(ingest), f"{folder}/progress")
 
@@ -61,7 +61,7 @@ def stream_extract_ingest(
 ) -> DataFrame:
     """Ingest extracts as they arrive, exactly once and without re-sent files; returns counts of the stored records."""
     out = output_folder(spark, out_dir, "stream_extract_ingest")
-    files = with_arrival(read_table(spark, data_dir, "extract_files"), "arrived_at", arrivals)
+    files = with_arrival(read_input(spark, data_dir, "extract_files"), "arrived_at", arrivals)
     files = files.selectExpr(f"concat('arrival=', arrival, '/', {EXTRACT_PATH}) AS path", "content")
     replay(
         spark,

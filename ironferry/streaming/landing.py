@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.operators import loads
 from ironferry.operators.loads import SERIES
 from ironferry.sinks.tables import VersionedTable, write_table
-from ironferry.sources.tables import read_table, watch_table
+from ironferry.sources.inputs import read_input
+from ironferry.sources.tables import watch_table
 from ironferry.sql import sql
 from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_caught_up, with_arrival
 from ironferry.workspace import lookup_side, output_folder
@@ -78,7 +79,7 @@ def keep_landing_windows(listing: DataFrame, folder: str) -> None:
 def _replay_listing(
     spark: SparkSession, data_dir: str, out: str, arrivals: int, keep: Callable[[DataFrame, str], None]
 ) -> None:
-    listing = with_arrival(read_table(spark, data_dir, "landed_files"), "landed_at", arrivals)
+    listing = with_arrival(read_input(spark, data_dir, "landed_files"), "landed_at", arrivals)
     replay(
         spark,
         out,

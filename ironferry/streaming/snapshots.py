@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.operators.policies import POLICY_COLUMNS
 from ironferry.operators.snapshots import SnapshotColumns, newest_rows
 from ironferry.sinks.tables import VersionedTable, write_table
-from ironferry.sources.tables import read_table, watch_table
+from ironferry.sources.inputs import read_input
+from ironferry.sources.tables import watch_table
 from ironferry.sql import identifier
 from ironferry.streaming.replay import ARRIVALS, replay, run_until_caught_up, with_arrival
 from ironferry.workspace import concurrently, output_folder
@@ -38,7 +39,7 @@ def stream_current_upsert(
 ) -> DataFrame:
     """Keep the latest known row of every key in a stored table while snapshot rows stream in out of order."""
     out = output_folder(spark, out_dir, "stream_current_upsert")
-    policies = read_table(spark, data_dir, "policy_snapshots")
+    policies = read_input(spark, data_dir, "policy_snapshots")
     replay(
         spark,
         out,

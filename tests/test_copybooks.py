@@ -9,7 +9,7 @@ from ironferry.plans import copybooks, onboarding
 from tests.builders import copybook, splitting_document, template
 from tests.models import Tables
 from tests.models import onboarding as model
-from tests.support import assert_matches_model, files_below, job_name, lines_below, rows_of, write_tables
+from tests.support import assert_matches_model, files_below, job_name, lines_below, write_tables
 
 OPENING = ("01 REC.", "02 TRLR01-MAIN.")
 

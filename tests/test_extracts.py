@@ -7,8 +7,9 @@ import pytest
 
 from ironferry.operators.extracts import with_lineage
 from ironferry.plans import extracts
-from ironferry.sources.extracts import extract_folder, open_extracts
-from ironferry.sources.feeds import read_feeds
+from ironferry.sources.config import read_feeds
+from ironferry.sources.extracts import open_extracts
+from ironferry.sources.inputs import extract_folder
 from ironferry.streaming.extracts import stream_extract_ingest
 from tests.builders import CATCH_ALL, binary_feed, ebcdic, element, framed
 from tests.models import Tables

@@ -9,7 +9,7 @@ from statistics import mean, median
 import pytest
 
 from ironferry.plans import landing
-from ironferry.sources.settings import Settings
+from ironferry.settings import Settings
 from ironferry.streaming.landing import stream_landing_windows, stream_load_audit
 from tests.models import Tables
 from tests.models import landing as model
@@ -106,9 +106,10 @@ def test_an_inventory_is_read_by_header_name_with_flags_in_any_case(spark, tmp_p
         "DuplicateFlag\tTabFile\tPartialLoad\tTrailer_ID\tFileName\tCompany\n"
         "tRuE\ta.tab\tTRUE\t01\tF\tC\nFALSE\tb.tab\ttrue\t01\tF\tC\n\tc.tab\tno\t01\tF\tC\n"
     )
+    (tmp_path / "inventory" / "other_order.txt").write_text("TabFile\tPartialLoad\tCompany\nd.tab\tTrue\tC\n")
     routed = landing.route_inventory(spark, str(tmp_path / "inventory"), Settings(), str(tmp_path))
     routes = dict(rows_of(routed.select("file_path", "route")))
-    assert routes == {"a.tab": "Duplicate", "b.tab": "Partial", "c.tab": "EOD"}
+    assert routes == {"a.tab": "Duplicate", "b.tab": "Partial", "c.tab": "EOD", "d.tab": "Partial"}
 
 
 def test_file_sets_nest_the_chunks_of_a_load(spark, odd_dir, tmp_path):
