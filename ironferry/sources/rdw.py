@@ -12,11 +12,11 @@ second pass cuts the blocks independently.
 
 import hashlib
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,6 @@ DESCRIPTOR_BYTES = 4
 MAX_RECORD_BYTES = 0x7FFF
 BLOCK_BYTES = 32 * 1024 * 1024
 TASK_BYTES = 4 * BLOCK_BYTES
-RECORDS_PER_BATCH = 100_000
 
 # Where a body holds its master's key and its record type, counting from 1.
 KEY_START, KEY_BYTES = 1, 9
@@ -73,37 +72,36 @@ def _passages(data: bytes, size: int) -> list[tuple[int, int, int]]:
     return passages
 
 
-def _read_ranges(ranges: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
-    """Up to ``size`` bytes from ``offset`` for each ``(path, offset, size)``."""
-    filesystems = {}
-    for path, offset, size in ranges:
-        folder, _, name = path.rpartition("/")
-        if folder not in filesystems:
-            filesystems[folder] = arrow_filesystem(folder)
-        filesystem, root = filesystems[folder]
-        with filesystem.open_input_file(f"{root}/{name}") as file:
-            yield file.read_at(min(size, file.size() - offset), offset)
+def _read_range(path: str, offset: int, size: int) -> bytes:
+    filesystem, inner_path = arrow_filesystem(path)
+    with filesystem.open_input_file(inner_path) as file:
+        return file.read_at(min(size, file.size() - offset), offset)
+
+
+def _bodies(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """View ``data`` as descriptors and bodies in turn, and take the bodies."""
+    edges = np.repeat(offsets, 2)[:-1]
+    edges[1::2] += DESCRIPTOR_BYTES
+    buffers = [None, pa.py_buffer(edges.clip(max=len(data)).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)[1::2]
 
 
 def _cut_blocks(carried: list[str], block_bytes: int, batches: Batches) -> Batches:
+    """One batch of records for each block that the chain enters."""
     for batch in batches:
         blocks = batch.select(["path", "block", "entry", "records_before"]).to_pylist()
-        spans = [(block["block"] + 1) * block_bytes - block["entry"] for block in blocks]
-        contents = _read_ranges((b["path"], b["entry"], span + MAX_RECORD_BYTES) for b, span in zip(blocks, spans))
-        owners, numbers, starts, lengths, bodies = [], [], [], [], []
-        for owner, (block, span, data) in enumerate(zip(blocks, spans, contents)):
-            offsets = _boundaries(data, span)
-            owners += [owner] * (len(offsets) - 1)
-            numbers += range(block["records_before"] + 1, block["records_before"] + len(offsets))
-            starts += map(block["entry"].__add__, offsets[:-1])
-            lengths += [stop - start for start, stop in pairwise(offsets)]
-            bodies += [data[start + DESCRIPTOR_BYTES : stop] for start, stop in pairwise(offsets)]
-            if len(owners) >= RECORDS_PER_BATCH or owner == len(blocks) - 1:
-                columns = batch.select(carried).take(pa.array(owners, pa.int32())).columns
-                columns += [pa.array(numbers, pa.int64()), pa.array(starts, pa.int64())]
-                columns += [pa.array(lengths, pa.int32()), pa.array(bodies, pa.binary())]
-                yield pa.record_batch(columns, [*carried, "rec_num", "start_byte", "rec_length", "body"])
-                owners, numbers, starts, lengths, bodies = [], [], [], [], []
+        for row, block in enumerate(blocks):
+            span = (block["block"] + 1) * block_bytes - block["entry"]
+            data = _read_range(block["path"], block["entry"], span + MAX_RECORD_BYTES)
+            offsets = np.array(_boundaries(data, span), np.int64)
+            records = {
+                "rec_num": block["records_before"] + np.arange(1, len(offsets)),
+                "start_byte": block["entry"] + offsets[:-1],
+                "rec_length": np.diff(offsets).astype(np.int32),
+                "body": _bodies(data, offsets),
+            }
+            owner = batch.select(carried).take(np.full(len(offsets) - 1, row))
+            yield pa.record_batch(dict(zip(carried, owner.columns)) | records)
 
 
 def _chain_blocks(block_bytes: int, batches: Batches) -> Batches:
@@ -120,7 +118,8 @@ def _chain_blocks(block_bytes: int, batches: Batches) -> Batches:
             if entered:
                 ways = {entry: rest for entry, *rest in passages.as_py()}
                 exit_at, count = ways.get(position - block * block_bytes, (None, 0))
-                position, records = None if exit_at is None else block * block_bytes + exit_at, records + count
+                position = None if exit_at is None else block * block_bytes + exit_at
+                records += count
         chained = batch.drop_columns(["passages"]).append_column("entry", pa.array(entries, pa.int64()))
         yield chained.append_column("records_before", pa.array(before, pa.int64()))
 
@@ -138,6 +137,7 @@ class RecordFiles:
     block_bytes: int = BLOCK_BYTES
 
     def any_longer_than(self, size: int) -> bool:
+        """Whether some file has more than ``size`` bytes."""
         return self.total_bytes > size and self.listing.where(f"length > {size}").count() > 0
 
     @property
@@ -158,7 +158,7 @@ class RecordFiles:
 
         @pandas_udf("array<array<bigint>>")
         def block_passages(paths: pd.Series, blocks: pd.Series) -> pd.Series:
-            contents = _read_ranges((path, block * size, size + DESCRIPTOR_BYTES) for path, block in zip(paths, blocks))
+            contents = (_read_range(path, block * size, size + DESCRIPTOR_BYTES) for path, block in zip(paths, blocks))
             return pd.Series([_passages(data, size) for data in contents])
 
         blocks = self._blocks(files)
@@ -192,7 +192,7 @@ class RecordFiles:
 
         @pandas_udf("array<bigint>")
         def block_digest(paths: pd.Series, blocks: pd.Series) -> pd.Series:
-            contents = _read_ranges((path, block * size, size) for path, block in zip(paths, blocks))
+            contents = (_read_range(path, block * size, size) for path, block in zip(paths, blocks))
             digests = (hashlib.sha256(b"%d:" % block + data).digest() for block, data in zip(blocks, contents))
             return pd.Series([struct.unpack_from(">qq", digest) for digest in digests])
 

@@ -54,11 +54,17 @@ def escape_glob(path: str, keep: str = "") -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" and char not in keep else char for char in path)
 
 
-def arrow_filesystem(folder: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a qualified folder, and the folder's path within it."""
-    scheme, _, rest = folder.partition(":")
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+def arrow_filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system for a qualified path, connected once per store, and the path within it."""
+    scheme, _, rest = path.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority = urlsplit(folder).netloc
-    filesystem, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    authority = urlsplit(path).netloc
+    store = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if store not in _connections:
+        _connections[store] = fs.FileSystem.from_uri(store)
+    filesystem, base = _connections[store]
     return filesystem, base.rstrip("/") + rest.removeprefix(f"//{authority}")
