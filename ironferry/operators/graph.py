@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ironferry.sql import sql
-from ironferry.workspace import materialize
+from ironferry.workspace import materialize_measuring
 
 # A graph with at most this many edges is searched within one task; larger ones are joined in passes.
 SMALL_GRAPH_EDGES = 1_000
@@ -43,21 +43,21 @@ def _search_graphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _double_paths(edges: DataFrame) -> DataFrame:
     """Every pass extends the shortest paths of exactly ``span`` steps by all known ones, which doubles ``span``."""
-    paths, span = edges.selectExpr("graph", "source", "target", "1 AS distance"), 1
-    while paths.where(f"distance = {span}").count():
-        paths = materialize(
-            sql(
-                f"""
-                SELECT graph, source, target, min(distance) AS distance
-                FROM (SELECT * FROM paths
-                      UNION ALL
-                      SELECT head.graph, head.source, tail.target, head.distance + tail.distance
-                      FROM paths head JOIN paths tail ON head.graph = tail.graph AND head.target = tail.source
-                      WHERE head.distance = {span})
-                GROUP BY ALL""",
-                paths=paths,
-            )
+    paths = edges.selectExpr("graph", "source", "target", "1 AS distance")
+    span = longest = 1
+    while longest == span:
+        extended = sql(
+            f"""
+            SELECT graph, source, target, min(distance) AS distance
+            FROM (SELECT * FROM paths
+                  UNION ALL
+                  SELECT /*+ MERGE(head) */ head.graph, head.source, tail.target, head.distance + tail.distance
+                  FROM paths head JOIN paths tail ON head.graph = tail.graph AND head.target = tail.source
+                  WHERE head.distance = {span})
+            GROUP BY ALL""",
+            paths=paths,
         )
+        paths, longest = materialize_measuring(extended, "max(distance)")
         span *= 2
     return paths
 
@@ -67,17 +67,18 @@ def shortest_paths(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES)
 
     Cycles and chains of any length are handled. Both ways of searching give the same rows.
     """
-    sized = materialize(
-        sql(
-            """SELECT *, count(*) OVER (PARTITION BY graph) AS graph_edges
-               FROM (SELECT DISTINCT graph, source, target FROM edges)""",
-            edges=edges,
-        )
+    counted = sql(
+        """SELECT *, count(*) OVER (PARTITION BY graph) AS graph_edges
+           FROM (SELECT DISTINCT graph, source, target FROM edges)""",
+        edges=edges,
     )
-    small = sql(
+    sized, largest = materialize_measuring(counted, "max(graph_edges)")
+    paths = sql(
         f"""SELECT graph, edges.source, edges.target
             FROM (SELECT graph, collect_list(struct(source, target)) AS edges
                   FROM sized WHERE graph_edges <= {small_graph_edges} GROUP BY graph)""",
         sized=sized,
     ).mapInPandas(_search_graphs, PATH_COLUMNS)
-    return small.union(_double_paths(sized.where(f"graph_edges > {small_graph_edges}")))
+    if largest > small_graph_edges:
+        paths = paths.union(_double_paths(sized.where(f"graph_edges > {small_graph_edges}")))
+    return paths

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ironferry.operators import programs
 from ironferry.operators.graph import shortest_paths
 from ironferry.sql import sql
+from ironferry.workspace import shuffled_side
 
 NO_LOGIC = "No logic found for this field"
 
@@ -46,7 +47,7 @@ def procedure_reach(outlined: DataFrame, calls: DataFrame) -> DataFrame:
                bool_or(is_recursive) AS is_recursive, min(depth) AS call_depth
         FROM facts GROUP BY program_id, name""",
         calls=calls,
-        paths=call_paths(calls),
+        paths=shuffled_side(call_paths(calls)),
         routines=programs.procedures(outlined),
     )
 
@@ -60,7 +61,7 @@ def _feeders(outputs: DataFrame, depends: DataFrame) -> DataFrame:
         SELECT program_id, owner, field, depends_on, distance
         FROM outputs JOIN depends USING (program_id, field) WHERE depends_on != field""",
         outputs=outputs,
-        depends=depends,
+        depends=shuffled_side(depends),
     )
 
 
@@ -102,7 +103,7 @@ def procedure_context(outlined: DataFrame, calls: DataFrame) -> DataFrame:
               FROM (SELECT *, caller AS name FROM paths) JOIN mentions USING (program_id, name))
         GROUP BY ALL""",
         calls=calls,
-        paths=call_paths(calls),
+        paths=shuffled_side(call_paths(calls)),
         routines=programs.procedures(outlined),
     )
 
@@ -139,9 +140,9 @@ def widen(seeds: DataFrame, outlined: DataFrame, by_procedure: DataFrame, by_blo
         SELECT program_id, owner, topic, stmt_no, array_join(words, ' ') AS statement
         FROM framed JOIN statements USING (program_id, stmt_no)""",
         seeds=seeds,
-        statements=outlined,
+        statements=shuffled_side(outlined),
         by_procedure=by_procedure,
-        by_block=by_block,
+        by_block=shuffled_side(by_block),
     )
 
 

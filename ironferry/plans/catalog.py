@@ -11,6 +11,7 @@ from pyspark.sql.functions import expr
 
 from ironferry.operators import catalog, layout_documents
 from ironferry.operators.layout_documents import LAYOUT_NAMES, read_layouts, tables
+from ironferry.settings import Settings
 from ironferry.sinks.files import indent_documents, write_generated
 from ironferry.sinks.tables import write_report
 from ironferry.sources.config import read_settings
@@ -30,7 +31,7 @@ def _parse_once(files: DataFrame, names: tuple[str, ...] = LAYOUT_NAMES) -> Data
     return materialize(read_layouts(files, names).drop("body"))
 
 
-def _layouts_and_settings(spark: SparkSession, data_dir: str) -> list:
+def _layouts_and_settings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Settings]:
     return concurrently(spark, lambda: _parse_once(_store(spark, data_dir)), lambda: read_settings(spark, data_dir))
 
 

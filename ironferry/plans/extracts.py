@@ -22,7 +22,7 @@ def _extracts(spark: SparkSession, data_dir: str) -> RecordFiles:
     return open_extracts(spark, extract_folder(spark, data_dir))
 
 
-def _extracts_and_feeds(spark: SparkSession, data_dir: str) -> list:
+def _extracts_and_feeds(spark: SparkSession, data_dir: str) -> tuple[RecordFiles, list[Feed]]:
     return concurrently(spark, lambda: _extracts(spark, data_dir), lambda: read_feeds(spark, data_dir, "binary"))
 
 

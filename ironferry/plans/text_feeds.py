@@ -26,6 +26,13 @@ def _parsed(spark: SparkSession, data_dir: str, feeds: list[Feed]) -> DataFrame:
     return text_feeds.parse_delimited(_deliveries(spark, data_dir, feeds), feeds)
 
 
+def _feed_named(feeds: list[Feed], name: str) -> Feed:
+    for feed in feeds:
+        if feed.name == name:
+            return feed
+    raise ValueError(f"there is no delimited feed {name}")
+
+
 def fixed_text_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load fixed-width feeds: tell each line's record type, cut it by the layout and type its fields.
 
@@ -61,20 +68,22 @@ def history_load(
     own partition. Returns the history of ``feed`` as read back.
     """
     out = output_folder(spark, out_dir, "history_load")
+    feeds = read_feeds(spark, data_dir, "delimited")
+    returned = feeds.index(_feed_named(feeds, feed))
 
-    def load(one: Feed) -> tuple[str, DataFrame]:
+    def load(one: Feed) -> DataFrame:
         rows = text_feeds.typed_history(_parsed(spark, data_dir, [one]), one)
         folder = safe_path(one.params["HistoryFolder"].strip("/"))
-        return one.name, write_partitions(rows, f"{out}/{folder}", ["cycle_date"])
+        return write_partitions(rows, f"{out}/{folder}", ["cycle_date"])
 
-    return dict(concurrently(spark, *(partial(load, one) for one in read_feeds(spark, data_dir, "delimited"))))[feed]
+    return concurrently(spark, *(partial(load, one) for one in feeds))[returned]
 
 
 def payments_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check payments against the snapshots: was each payment's policy on file as of the payment's cycle?"""
     snapshots = read_input(spark, data_dir, "policy_snapshots")
     feeds, cycles = concurrently(spark, lambda: read_feeds(spark, data_dir, "delimited"), lambda: cycles_of(snapshots))
-    feed = {one.name: one for one in feeds}[PAYMENTS_FEED]
+    feed = _feed_named(feeds, PAYMENTS_FEED)
     place = text_feeds.field_names(feed).index("POLICY_NO")
     payments = _parsed(spark, data_dir, [feed]).where("status = 'loaded'")
     payments = payments.selectExpr("file_id", "line_no", "cycle_date", f"nullif(fields[{place}], '') AS policy_no")

@@ -14,7 +14,7 @@ import hashlib
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -136,9 +136,13 @@ class RecordFiles:
     total_bytes: int
     block_bytes: int = BLOCK_BYTES
 
+    @cached_property
+    def _longest(self) -> int:
+        return self.listing.selectExpr("coalesce(max(length), 0)").first()[0]
+
     def any_longer_than(self, size: int) -> bool:
         """Whether some file has more than ``size`` bytes."""
-        return self.total_bytes > size and self.listing.where(f"length > {size}").count() > 0
+        return self.total_bytes > size and self._longest > size
 
     @property
     def tasks(self) -> int:

@@ -60,6 +60,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measuring(frame: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the value of an aggregate over the rows from that same pass; 0 without rows."""
+    measured = Observation()
+    stored = materialize(frame.observe(measured, expr(f"{aggregate} AS value")))
+    return stored, measured.get.get("value") or 0
+
+
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Materialise the smaller side of a join, and mark it for broadcast only if its measured size allows.
 
@@ -67,9 +74,13 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     Above the limit both sides are shuffled. Adaptive execution then splits hot keys, which it does
     only for a stored side, not for one that comes straight from an aggregation.
     """
-    measured = Observation()
-    stored = materialize(frame.observe(measured, expr("sum(octet_length(to_json(struct(*)))) AS bytes")))
-    return stored.hint("broadcast" if (measured.get.get("bytes") or 0) <= BROADCAST_BYTES else "merge")
+    stored, size = materialize_measuring(frame, "sum(octet_length(to_json(struct(*))))")
+    return stored.hint("broadcast") if size <= BROADCAST_BYTES else shuffled_side(stored)
+
+
+def shuffled_side(frame: DataFrame) -> DataFrame:
+    """Keep a join side from being broadcast on Spark's estimate, which is far too low for exploded documents."""
+    return frame.hint("merge")
 
 
 def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
@@ -112,11 +123,11 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+        return tuple(future.result() for future in running)
 
 
 def run_time() -> str:

@@ -1,5 +1,7 @@
 """Sinks, folder sources, the shared folder and the command line."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -71,3 +73,8 @@ def test_command_line_lists_every_job_with_its_purpose(capsys):
         cli.main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in cli.jobs())
+
+
+def test_the_job_list_in_the_documentation_is_complete():
+    listed = re.findall(r"^- \*\*`(\w+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == list(cli.jobs())
