@@ -34,7 +34,8 @@ def follow(links: str) -> str:
     each entry, the sum of the weights along its chain. Every pass doubles the distance covered.
     """
     jump = """IF(link.next IS NULL, link,
-                 named_struct('next', chains[link.next].next, 'weight', link.weight + chains[link.next].weight))"""
+                 named_struct('next', chains[link.next].next,
+                              'weight', try_add(link.weight, chains[link.next].weight)))"""
     passes = "sequence(0, int(log2(greatest(size(array_compact(linked.next)), 1))))"
     followed = f"aggregate({passes}, linked, (chains, pass) -> transform(chains, link -> {jump}))"
     return let("linked", links, f"{followed}.weight")

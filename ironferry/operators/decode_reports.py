@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame
 
 from ironferry.operators.decoding import RecordDecoder
 from ironferry.sql import once, sql
+from ironferry.workspace import materialize
 
 
 def decode_errors(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
-    """One row per element that fails to decode, and per record that has an unknown type or no body."""
+    """One row per element that fails to decode, and per record that has an unknown type or no body.
+
+    All records are validated as a whole, and only the faulty ones are decoded element by element.
+    """
+    checked = decoder.with_faults(records).where("fault IS NOT NULL")
+    faulty = materialize(checked.selectExpr("record_id", "feed", "rec_type", "body", "fault"))
     return sql(
-        f"""
+        """
         SELECT record_id, feed, rec_type, element, sub_index, error FROM decoded WHERE error IS NOT NULL
         UNION ALL
-        SELECT record_id, feed, rec_type, '', '', IF({decoder.is_known}, 'no_body', 'unknown_type')
-        FROM records WHERE body IS NULL OR NOT {decoder.is_known}""",
-        decoded=decoder.values(records),
-        records=records,
+        SELECT record_id, feed, rec_type, '', '', fault FROM faulty WHERE fault IN ('unknown_type', 'no_body')""",
+        decoded=decoder.values(faulty),
+        faulty=faulty,
     )
 
 

@@ -64,17 +64,12 @@ def lake_lines(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
     """``(table_no, line)`` for ``tab_tables``: all rows of a record, or its one line in quarantine."""
     judged = sql(
         f"""
-        SELECT *, CASE WHEN truncated THEN 'truncated'
-                       WHEN mr_rec_num IS NULL THEN 'no_master'
-                       WHEN root_no IS NULL THEN 'unknown_type'
-                       WHEN stop IS NULL THEN 'count'
-                       WHEN stop > length(body) THEN 'short'
-                       WHEN NOT {decoder.by_record_type(lambda root: root.has_valid_numbers)} THEN 'invalid'
-                  END AS reason,
+        SELECT *, CASE WHEN truncated THEN 'truncated' WHEN mr_rec_num IS NULL THEN 'no_master'
+                       ELSE fault END AS reason,
                IF(reason IS NULL, {decoder.by_record_type(lambda root: _preface_line(root.table))},
                   {tab_line(QUARANTINE_COLUMNS.values())}) AS lead_in
-        FROM (SELECT *, {decoder.by_record_type(lambda root: root.stop)} AS stop FROM counted)""",
-        counted=decoder.with_counts(records.withColumnRenamed("record_type", "rec_type")),
+        FROM checked""",
+        checked=decoder.with_faults(records.withColumnRenamed("record_type", "rec_type")),
     )
     return decoder.table_rows(judged, only_if="reason IS NULL").selectExpr(
         f"coalesce(table_no, {len(decoder.tables)}) AS table_no",

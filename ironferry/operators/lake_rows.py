@@ -37,7 +37,8 @@ def named_cells(lake: DataFrame, files: DataFrame, names: str, *passed_on: str)
     """The non-empty data lines of ``files``, with the ``cells`` of the wanted columns.
 
     ``files`` are header rows, and ``names`` is an expression over them for the wanted column names.
-    A cell that its line or header lacks is empty. ``passed_on`` are further expressions over ``files``.
+    A cell that its line or header lacks is empty, and of two columns with one name the first counts.
+    ``passed_on`` are further expressions over ``files``.
     """
     places = f"transform({names}, name -> int(array_position(header, name)) - 1) AS places"
     aligned = """IF(as_wanted AND size(found) = size(places), found,

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.layouts import Feed
-from ironferry.operators import text_feeds
+from ironferry.operators import delimited_text, deliveries, fixed_text
 from ironferry.operators.policies import payments_on_file
 from ironferry.operators.snapshots import cycles_of
 from ironferry.sinks.files import safe_path
@@ -19,11 +19,11 @@ PAYMENTS_FEED = "PAYDESK"
 
 
 def _deliveries(spark: SparkSession, data_dir: str, feeds: list[Feed]) -> DataFrame:
-    return text_feeds.latest_deliveries(read_input(spark, data_dir, "text_lines"), feeds)
+    return deliveries.latest_deliveries(read_input(spark, data_dir, "text_lines"), feeds)
 
 
 def _parsed(spark: SparkSession, data_dir: str, feeds: list[Feed]) -> DataFrame:
-    return text_feeds.parse_delimited(_deliveries(spark, data_dir, feeds), feeds)
+    return delimited_text.parse(_deliveries(spark, data_dir, feeds), feeds)
 
 
 def _feed_named(feeds: list[Feed], name: str) -> Feed:
@@ -40,10 +40,10 @@ def fixed_text_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     go to ``unknown_lines``.
     """
     feeds = read_feeds(spark, data_dir, "fixed")
-    classified = text_feeds.classify_fixed(_deliveries(spark, data_dir, feeds), feeds)
+    classified = fixed_text.classify(_deliveries(spark, data_dir, feeds), feeds)
     out = output_folder(spark, out_dir, "fixed_text_load")
-    write_tab_tables(text_feeds.fixed_lines(classified, feeds), out, text_feeds.fixed_tables(feeds))
-    return text_feeds.fixed_values(classified, feeds)
+    write_tab_tables(fixed_text.tab_lines(classified, feeds), out, fixed_text.tab_tables(feeds))
+    return fixed_text.values(classified, feeds)
 
 
 def delimited_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def delimited_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     feeds = read_feeds(spark, data_dir, "delimited")
     parsed = _parsed(spark, data_dir, feeds)
     out = output_folder(spark, out_dir, "delimited_load")
-    write_tab_tables(text_feeds.delimited_lines(parsed, feeds, run_time()), out, text_feeds.delimited_tables(feeds))
+    write_tab_tables(delimited_text.tab_lines(parsed, feeds, run_time()), out, delimited_text.tab_tables(feeds))
     return parsed.drop("line")
 
 
@@ -72,7 +72,7 @@ def history_load(
     returned = feeds.index(_feed_named(feeds, feed))
 
     def load(one: Feed) -> DataFrame:
-        rows = text_feeds.typed_history(_parsed(spark, data_dir, [one]), one)
+        rows = delimited_text.typed_history(_parsed(spark, data_dir, [one]), one)
         folder = safe_path(one.params["HistoryFolder"].strip("/"))
         return write_partitions(rows, f"{out}/{folder}", ["cycle_date"])
 
@@ -84,7 +84,7 @@ def payments_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_input(spark, data_dir, "policy_snapshots")
     feeds, cycles = concurrently(spark, lambda: read_feeds(spark, data_dir, "delimited"), lambda: cycles_of(snapshots))
     feed = _feed_named(feeds, PAYMENTS_FEED)
-    place = text_feeds.field_names(feed).index("POLICY_NO")
+    place = delimited_text.field_names(feed).index("POLICY_NO")
     payments = _parsed(spark, data_dir, [feed]).where("status = 'loaded'")
     payments = payments.selectExpr("file_id", "line_no", "cycle_date", f"nullif(fields[{place}], '') AS policy_no")
     return payments_on_file(payments, snapshots, cycles)

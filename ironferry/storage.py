@@ -11,10 +11,10 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
-        return self._fs.makeQualified(self._path(path)).toString()
+        return self._fs.makeQualified(self._path(str(path))).toString()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))

@@ -8,11 +8,15 @@ from tests.models.documents import catalog_name, sql_type, unfold, variant_folde
 NOT_COMPARED = {"CycleDate", "RecType", "MRRecNum", "RecNum", "StartBytePos"}
 
 
+def named_cells(header, line):
+    return dict(reversed(list(zip(header, line.split("\t")))))
+
+
 def files(tables):
     for path, lines in sorted(grouped(tables.lake_lines, lambda row: row.file_path).items()):
         header = next((row.line.split("\t") for row in lines if row.line_no == 1), None)
         data = sorted((row.line_no, row.line) for row in lines if row.line_no > 1)
-        rows = [(number, line, dict(zip(header or (), line.split("\t")))) for number, line in data if line]
+        rows = [(number, line, named_cells(header or [], line)) for number, line in data if line]
         yield SimpleNamespace(path=path, table=lines[0].table_name, header=header, data=data, rows=rows)
 
 

@@ -166,6 +166,13 @@ def test_positions_worked_out_by_hand(spark, odd_dir):
     assert positions["NOTE"] == (37, 3, 3, 3)
 
 
+def test_lengths_beyond_64_bits_do_not_stop_the_job(spark, tmp_path):
+    groups = [f"{level:02d} G{level} OCCURS 999999999 TIMES." for level in (3, 4, 5)]
+    body = copybook(*OPENING, *groups, "06 A PIC X(999999999).", "03 B PIC X.", "03 C PIC X(99999999999).")
+    items = copybooks.item_positions(spark, write_tables(tmp_path, copybooks=[("a.txt", body)]))
+    assert items.toArrow().num_rows == 8
+
+
 def test_processing_documents_nest_their_groups(spark, data_dir, tmp_path):
     onboarding.copybook_to_processing_params(spark, data_dir, str(tmp_path))
     written = {path.rpartition("/")[0]: json.loads(text) for path, text in files_below(tmp_path / "generated").items()}
