@@ -11,7 +11,8 @@ from ironferry.operators import snapshots
 from ironferry.operators.policies import POLICY_COLUMNS
 from ironferry.operators.snapshots import MAX_CYCLES, SnapshotColumns
 from ironferry.sinks.publish import run_folder, swap
-from ironferry.sinks.tables import VersionedTable, read_parquet, write_table
+from ironferry.sinks.stored import VersionedTable
+from ironferry.sinks.tables import read_parquet, write_table
 from ironferry.sources.inputs import read_input
 from ironferry.sql import identifier, quote, sql
 from ironferry.storage import Storage, escape_glob

@@ -5,7 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.sinks.files import write_documents
-from ironferry.sinks.tables import VersionedTable, read_parquet, write_partitions
+from ironferry.sinks.stored import UpsertTable
+from ironferry.sinks.tables import read_parquet, write_partitions
 from ironferry.sources.extracts import EXTRACT_NAMES, EXTRACT_PATH, describe_extracts
 from ironferry.sources.inputs import read_input
 from ironferry.sources.rdw import RecordFiles
@@ -15,7 +16,7 @@ from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_ca
 from ironferry.workspace import concurrently, materialize, output_folder
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-INGESTED = "feed string, cycle_date date, digest string"
+INGESTED = "feed string, cycle_date date, digest string, file_id bigint"
 STORED_RECORDS = "file_id bigint, record_type string, body binary, feed string, cycle_date date"
 
 
@@ -25,26 +26,25 @@ def ingest_extracts(spark: SparkSession, watched: str, folder: str) -> None:
     The table ``ingested`` remembers the digests. Each batch has partitions of its own below feed and
     cycle date, which it replaces if it is repeated after a failure, so no record is lost or doubled.
     """
-    ledger = VersionedTable(spark, f"{folder}/ingested", INGESTED)
+    ledger = UpsertTable(spark, f"{folder}/ingested", INGESTED, "digest, feed, cycle_date", "file_id")
     cores = spark.sparkContext.defaultParallelism
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         listing = hand_over(batch.coalesce(cores), spark)
-        known = ledger.read(before=batch_id)
         files = RecordFiles(listing, listing.selectExpr("coalesce(sum(length), 0)").first()[0])
         fresh = materialize(
             sql(
                 """SELECT feed, cycle_date, digest, length, min(path) AS path, min_by(file_id, path) AS file_id
                    FROM arrived ANTI JOIN known USING (feed, cycle_date, digest) GROUP BY ALL""",
                 arrived=files.with_digests(),
-                known=known,
+                known=ledger.read(before=batch_id),
             )
         )
         records = replace(files, listing=fresh.drop("digest")).records().selectExpr("*", f"{batch_id} AS batch")
         concurrently(
             spark,
             lambda: write_partitions(records, f"{folder}/records", ["feed", "cycle_date", "batch"]),
-            lambda: ledger.commit(known.union(fresh.selectExpr(*known.columns)), batch_id),
+            lambda: ledger.upsert(fresh.drop("path", "length"), batch_id),
         )
 
     Storage(spark, folder).make_folder(f"{folder}/records")

@@ -10,16 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.operators import loads
 from ironferry.operators.loads import SERIES
-from ironferry.sinks.tables import VersionedTable, write_table
+from ironferry.sinks.stored import UpsertTable
+from ironferry.sinks.tables import write_table
 from ironferry.sources.inputs import read_input
 from ironferry.sources.tables import watch_table
 from ironferry.sql import sql
 from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_caught_up, with_arrival
 from ironferry.workspace import lookup_side, output_folder
 
-VERDICTS = """folder string, company string, feed string, trailer_id string, run_date date, load_name string,
-              files int, total_size bigint, baseline_size bigint, partial_load boolean, duplicate_flag boolean"""
-WINDOWS = "company string, window_start timestamp, files bigint, total_bytes bigint, late_files bigint"
+VERDICTS = """folder string, company string, feed string, trailer_id string, run_date date, load_name string, files int,
+              total_size bigint, baseline_size bigint, partial_load boolean, duplicate_flag boolean, batch bigint"""
+WINDOWS = "company string, window_start timestamp, files bigint, total_bytes bigint, late_files bigint, batch bigint"
+
+
+def verdict_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The stored verdict on every load."""
+    return UpsertTable(spark, f"{folder}/verdicts", VERDICTS, "load_name, folder", "batch DESC")
+
+
+def window_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The stored counts for every company and hour."""
+    return UpsertTable(spark, f"{folder}/windows", WINDOWS, "company, window_start", "batch DESC")
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,32 +47,32 @@ def new_load_files(listing: DataFrame) -> DataFrame:
     return loads.load_files(listing.mapInArrow(_thin_out, listing.schema))
 
 
-def revise_verdicts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _revised_verdicts(table: UpsertTable, arrived: DataFrame, batch_id: int) -> DataFrame:
     """Add newly arrived load totals to the stored ones, and judge again only the series they belong to."""
     series = SERIES.split(", ")
     touched = lookup_side(arrived.selectExpr(*series).distinct())
+    stored = table.read(before=batch_id, narrow=lambda rows: rows.join(touched, series, "semi"))
     totals = sql(
         f"""SELECT {SERIES}, run_date, load_name, int(sum(files)) AS files, sum(total_size) AS total_size
             FROM parts GROUP BY ALL""",
-        parts=stored.join(touched, series, "semi").unionByName(arrived, allowMissingColumns=True),
+        parts=stored.unionByName(arrived, allowMissingColumns=True),
     )
-    return loads.judge_loads(totals).unionByName(stored.join(touched, series, "anti"))
+    return loads.judge_loads(totals).selectExpr("*", f"{batch_id}L AS batch")
 
 
 def keep_load_audit(listing: DataFrame, folder: str) -> None:
-    """Bring the table ``verdicts`` in ``folder`` up to date with a streaming listing."""
-    spark = listing.sparkSession
-    table = VersionedTable(spark, f"{folder}/verdicts", VERDICTS)
+    """Bring the ``verdict_table`` in ``folder`` up to date with a streaming listing."""
+    table = verdict_table(listing.sparkSession, folder)
 
     def upsert(files: DataFrame, batch_id: int) -> None:
-        arrived = hand_over(loads.total_loads(files), spark)
-        table.commit(revise_verdicts(table.read(before=batch_id), arrived), batch_id)
+        arrived = hand_over(loads.total_loads(files), table.spark)
+        table.upsert(_revised_verdicts(table, arrived, batch_id), batch_id)
 
     run_until_caught_up(new_load_files(listing).writeStream.foreachBatch(upsert), f"{folder}/progress")
 
 
 def keep_landing_windows(listing: DataFrame, folder: str) -> None:
-    """Bring the table ``windows`` in ``folder``, a row per company and hour, up to date with a streaming listing."""
+    """Bring the ``window_table`` in ``folder`` up to date with a streaming listing."""
     hours = sql(
         """
         SELECT company, window.start AS window_start, count(*) AS files, sum(size_bytes) AS total_bytes,
@@ -70,10 +81,10 @@ def keep_landing_windows(listing: DataFrame, folder: str) -> None:
         landed=new_load_files(listing),
     )
 
-    def publish(windows: DataFrame, batch_id: int) -> None:
-        VersionedTable(windows.sparkSession, f"{folder}/windows", WINDOWS).commit(windows, batch_id)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        window_table(changed.sparkSession, folder).upsert(changed.selectExpr("*", f"{batch_id}L AS batch"), batch_id)
 
-    run_until_caught_up(hours.writeStream.outputMode("complete").foreachBatch(publish), f"{folder}/progress")
+    run_until_caught_up(hours.writeStream.outputMode("update").foreachBatch(upsert), f"{folder}/progress")
 
 
 def _replay_listing(
@@ -94,7 +105,7 @@ def stream_load_audit(
     """Keep the load audit current as files land, revising verdicts when late chunks or loads arrive."""
     out = output_folder(spark, out_dir, "stream_load_audit")
     _replay_listing(spark, data_dir, out, arrivals, keep_load_audit)
-    verdicts = VersionedTable(spark, f"{out}/verdicts", VERDICTS).read()
+    verdicts = verdict_table(spark, out).read()
     return verdicts.selectExpr("folder", "load_name", "files", "total_size", "partial_load", "duplicate_flag")
 
 
@@ -104,4 +115,4 @@ def stream_landing_windows(
     """Monitor the landing store: files and bytes per company and UTC hour, and how many came late."""
     out = output_folder(spark, out_dir, "stream_landing_windows")
     _replay_listing(spark, data_dir, out, arrivals, keep_landing_windows)
-    return VersionedTable(spark, f"{out}/windows", WINDOWS).read()
+    return window_table(spark, out).read().drop("batch")

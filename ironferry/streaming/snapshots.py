@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.operators.policies import POLICY_COLUMNS
-from ironferry.operators.snapshots import SnapshotColumns, newest_rows
-from ironferry.sinks.tables import VersionedTable, write_table
+from ironferry.operators.snapshots import SnapshotColumns
+from ironferry.sinks.stored import UpsertTable
+from ironferry.sinks.tables import write_table
 from ironferry.sources.inputs import read_input
 from ironferry.sources.tables import watch_table
 from ironferry.sql import identifier
@@ -16,18 +17,22 @@ def _stored_columns(rows: DataFrame, columns: SnapshotColumns) -> DataFrame:
     return rows.selectExpr(*map(identifier, (*columns.keys, "cycle_date", "rec_num", *columns.business)))
 
 
+def _latest_table(rows: DataFrame, folder: str, columns: SnapshotColumns) -> UpsertTable:
+    schema = _stored_columns(rows, columns).schema
+    return UpsertTable(rows.sparkSession, f"{folder}/latest", schema, columns.key_list, "cycle_date DESC, rec_num DESC")
+
+
 def keep_latest_rows(stream: DataFrame, folder: str, columns: SnapshotColumns) -> None:
     """Upsert a stream into the table ``latest`` in ``folder``; rows without a complete key go to ``quarantine``.
 
-    A batch builds on the version before its own number, so repeating it after a failure changes nothing.
+    The greatest cycle date and then ``rec_num`` wins, so neither arrival order nor repeats matter.
     """
+    table = _latest_table(stream, folder, columns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed = _stored_columns(batch.where(columns.has_key), columns)
-        table = VersionedTable(batch.sparkSession, f"{folder}/latest", keyed.schema)
         concurrently(
             batch.sparkSession,
-            lambda: table.commit(newest_rows(keyed.unionByName(table.read(before=batch_id)), columns), batch_id),
+            lambda: table.upsert(_stored_columns(batch.where(columns.has_key), columns), batch_id),
             lambda: write_table(batch.where(f"NOT {columns.has_key}"), f"{folder}/quarantine/batch={batch_id}"),
         )
 
@@ -46,4 +51,4 @@ def stream_current_upsert(
         stage=lambda waiting: write_table(with_arrival(policies, "loaded_at", arrivals), waiting, ["arrival"]),
         catch_up=lambda watched: keep_latest_rows(watch_table(spark, watched, "policy_snapshots"), out, POLICY_COLUMNS),
     )
-    return VersionedTable(spark, f"{out}/latest", _stored_columns(policies, POLICY_COLUMNS).schema).read()
+    return _latest_table(policies, out, POLICY_COLUMNS).read()

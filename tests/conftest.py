@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from ironferry.session import get_session
-from ironferry.sinks.tables import VersionedTable
+from ironferry.sinks.stored import VersionedTable
 from ironferry.storage import Storage
 
 

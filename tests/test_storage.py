@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from ironferry import cli, workspace
+from ironferry.sinks import stored
 from ironferry.sinks.files import write_documents, write_ordered
 from ironferry.sinks.tables import write_table
 from ironferry.sources.folders import list_files, read_documents
@@ -46,6 +47,18 @@ def test_a_failed_write_leaves_the_old_output_in_place(spark, tmp_path):
     assert table.count() == 3
 
 
+def test_upserts_write_only_their_own_rows_between_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACTION_INTERVAL", 3)
+    table = stored.UpsertTable(spark, str(tmp_path), "key int, age int", "key", "age DESC")
+    batches = [[(1, 5), (2, 1), (2, 2)], [(1, 4)], [(3, 1)], [(2, 9)], [(4, 1)]]
+    for number in (0, 1, 2, 2, 3, 3, 4):
+        table.upsert(spark.createDataFrame(batches[number], table.schema), number)
+        newest = dict(sorted(row for batch in batches[: number + 1] for row in batch))
+        assert_same_rows(rows_of(table.read()), newest.items())
+    assert [spark.read.parquet(folder).count() for folder in table.versions().values()] == [2, 1, 1, 3, 1]
+    assert len({name.split("/")[-2] for name in table.read().inputFiles()}) == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
