@@ -40,7 +40,8 @@ def ingest_extracts(spark: SparkSession, watched: str, folder: str) -> None:
                 known=ledger.read(before=batch_id),
             )
         )
-        records = replace(files, listing=fresh.drop("digest")).records().selectExpr("*", f"{batch_id} AS batch")
+        records = replace(files, listing=fresh.drop("digest")).records()
+        records = records.hint("rebalance", "feed", "cycle_date").selectExpr("*", f"{batch_id} AS batch")
         concurrently(
             spark,
             lambda: write_partitions(records, f"{folder}/records", ["feed", "cycle_date", "batch"]),
