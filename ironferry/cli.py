@@ -5,8 +5,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -15,26 +16,37 @@ from ironferry import plans, streaming
 from ironferry.session import get_session
 from ironferry.sinks.tables import write_table
 
+ABOUT = "Carry mainframe feeds into a data lake."
 PREVIEW_ROWS = 20
-PARSERS = {str: str, int: int, date: date.fromisoformat}
+PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions of ``(spark, data_dir, ...)`` in the plans and streaming packages."""
+
+def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
+    """The public functions of ``(spark, data_dir, ...)`` that ``modules`` define, by name."""
     found = {}
-    for package in (plans, streaming):
-        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-                is_own = function.__module__ == info.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                found[name] = function
     return dict(sorted(found.items()))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ironferry", description="Carry mainframe feeds into a data lake.")
+def jobs() -> Jobs:
+    """All jobs of the plans and streaming packages."""
+    return jobs_of(
+        importlib.import_module(info.name)
+        for package in (plans, streaming)
+        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+
+
+def _parser(available: Jobs, about: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ironferry", description=about)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in available.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -47,9 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None, about: str = ABOUT) -> None:
+    """Run the job that the arguments name, out of those ``available`` or else all of ``jobs``."""
+    options = vars(_parser(available or jobs(), about).parse_args(arguments))
     job, result_folder, master = (options.pop(name) for name in ("job", "result", "master"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ironferry").setLevel(logging.INFO)
