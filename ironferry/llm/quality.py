@@ -16,19 +16,20 @@ from ironferry.llm.linear import SparseRows, fit_logistic, sigmoid
 
 FEATURE_BUCKETS = 1 << 17
 # Features are counts over the number of words plus this, so that a word or two cannot decide much.
-SMOOTHING_WORDS = 3
-PENALTY = 0.05
+SMOOTHING_WORDS = 12
+PENALTY = 0.02
 SLICE_BYTES = 4 << 20
 TEXT_KEY = "xxhash64(text) AS text_key"
 
 WORD_TRAITS = {
     "shouted": r"^\P{Ll}*\p{Lu}\p{Lu}\P{Ll}*$",
-    "letterless": r"^\PL+$",
+    "symbolic": r"^[^\pL\pN]+$",
     "decorated": r"[^\pL\pM\pN]{2}$",
     "marked": r"[#$%&*|^~<>{}=\\]",
     "closing": r"[.!?]$",
     "short": r"^\PL*\pL{1,4}\PL*$",
     "capitalised": r"^\p{Lu}",
+    "numeric": r"\pN",
     "plain": r"^[\"'(“‘«¿¡]?\pL[\p{Ll}\p{Lo}\pM'’-]*[\"')”’»]?[.,;:!?]?$",
 }
 
@@ -47,10 +48,10 @@ LABELLERS = {
     "repeated_pairs": Labeller(0.35, 0.55, 4),
     "narrow_vocabulary": Labeller(0.2, 0.3, 4),
     "shouted": Labeller(0.2, 0.5, 2),
-    "letterless": Labeller(0.15, 0.3, 2),
+    "symbolic": Labeller(0.1, 0.25, 2),
     "decorated": Labeller(0.15, 0.4, 2),
     "marked": Labeller(0.1, 0.3, 2),
-    "not_plain": Labeller(0.25, 0.4, 2),
+    "not_plain": Labeller(0.25, 0.4, 20),
     "chopped": Labeller(0.35, 0.6, 12),
     "no_function_words": Labeller(0.85, 0.93, 12),
 }

@@ -26,7 +26,7 @@ BLOCKS = 64
 COUNTING_TASKS = 6
 # The likelihood-ratio statistic from which an n-gram counts as evidence; chance gets 1 in 10,000 that far.
 LEAST_EVIDENCE = 15
-PENALTY = 3.0
+PENALTY = 10.0
 
 
 def _word_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
