@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf, make_valid_utf8
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -23,7 +24,14 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
 
 
 def of_text(function: Callable[[pa.Array], pa.Array], data_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """A column that ``function`` computes from the column ``text``, a slice at a time to bound its memory."""
+    """A column that ``function`` computes from the column ``text``, a slice at a time to bound its memory.
+
+    By default Spark sends 10,000 texts at once, and several copies of them lie outside its managed memory. Unless
+    the session has its own limit on the bytes of an Arrow batch, it is therefore given one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     @arrow_udf(data_type)
     def by_slice(texts: pa.Array) -> pa.Array:
