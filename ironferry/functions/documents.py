@@ -2,19 +2,20 @@
 
 import json
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
-
-from ironferry.functions.arrays import let
+from ironferry.functions.arrays import let, scan
+from ironferry.sql import constant, quote
 
 STRICT_OPTIONS = """map('columnNameOfCorruptRecord', 'corrupt',
                         'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
 
+# A string, an empty container, a structural character, or a number or keyword.
+TOKEN = r'"(?:[^"\\]++|\\.)*+"|\{\s*+\}|\[\s*+\]|[{}\[\],:]|[^\s"{}\[\],:]++'
+# Within a string: an escape, a run of printable ASCII, or any other character.
+STRING_PIECE = r"(?s)\\u.{4}|\\.|[ -\[\]-~]++|."
 
-def parse_strictly(body: str, data_type: str) -> str:
-    """``body`` as a value of ``data_type``; null unless it is exactly one JSON value of that shape.
+
+def _if_intact(body: str, data_type: str, result: str) -> str:
+    """``result``, an expression over the parsed ``envelope``, if ``body`` is exactly one JSON value of that shape.
 
     On its own ``from_json`` returns what it could read of a damaged document and ignores text after
     the first value. Inside an envelope, both make the envelope itself unreadable.
@@ -22,7 +23,17 @@ def parse_strictly(body: str, data_type: str) -> str:
     envelope = f"""concat('{{"values":[', {body}, '],"size":', length({body}), '}}')"""
     parsed = f"from_json({envelope}, 'values array<{data_type}>, size int, corrupt string', {STRICT_OPTIONS})"
     intact = f"envelope.corrupt IS NULL AND size(envelope.values) = 1 AND envelope.size = length({body})"
-    return let("envelope", parsed, f"IF({intact}, envelope.values[0], NULL)")
+    return let("envelope", parsed, f"IF({intact}, {result}, NULL)")
+
+
+def parse_strictly(body: str, data_type: str) -> str:
+    """``body`` as a value of ``data_type``; null unless it is exactly one JSON value of that shape."""
+    return _if_intact(body, data_type, "envelope.values[0]")
+
+
+def is_json(body: str) -> str:
+    """Whether ``body`` is exactly one JSON value."""
+    return f"({_if_intact(body, 'string', 'true')} IS TRUE)"
 
 
 def as_json(value: str) -> str:
@@ -44,25 +55,29 @@ def manifest_json(wildcard: str, prefix: str) -> str:
         'settings', map('stopOnFail', 'true')), map('pretty', 'true'))"""
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _indent(text: str | None) -> str | None:
-    try:
-        return json.dumps(json.loads(text, parse_constant=_refuse_constant), indent=2)
-    except (TypeError, ValueError, RecursionError):
-        return None
-
-
-def indented(column: str) -> Column:
-    """The JSON in ``column`` with one member per line, in its original key order; null if invalid.
-
-    Spark's own JSON writer needs a schema or sorts the keys, so this runs in Python, in Arrow batches.
-    """
-
-    @pandas_udf(StringType())
-    def indent_json(texts: pd.Series) -> pd.Series:
-        return texts.map(_indent)
-
-    return indent_json(column)
+def _ascii_string(token: str) -> str:
+    """A JSON string in its one canonical spelling, in which all but printable ASCII is escaped."""
+    spellings = constant([json.dumps(chr(code))[1:-1] for code in range(128)], "array<string>")
+    piece = rf"""CASE
+        WHEN startswith(piece, r'\u') THEN coalesce(get({spellings}, int(conv(substr(piece, 3), 16, 10))), lower(piece))
+        WHEN piece = r'\/' THEN '/'
+        WHEN ascii(piece) > 126 THEN regexp_replace(lower(hex(encode(piece, 'UTF-16BE'))), '....', r'\\u$0')
+        ELSE piece END"""
+    pieces = f"transform(regexp_extract_all({token}, {quote(STRING_PIECE)}, 0), piece -> {piece})"
+    return rf"IF(rlike({token}, r'[^ -\[\]-~]'), array_join({pieces}, ''), {token})"
+
+
+def indented(document: str) -> str:
+    """Valid JSON text with one member per line. Only tokens are rearranged, so keys and numbers stay as written."""
+    line_break = r"concat('\n', repeat('  ', depths[place + 1]))"
+    laid_out = f"""CASE
+        WHEN startswith(token, '"') THEN {_ascii_string("token")}
+        WHEN token = ':' THEN ': '
+        WHEN token IN ('{{', '[', ',') THEN concat(token, {line_break})
+        WHEN token IN ('}}', ']') THEN concat({line_break}, token)
+        WHEN left(token, 1) IN ('{{', '[') THEN concat(left(token, 1), right(token, 1))
+        ELSE token END"""
+    steps = "transform(tokens, token -> int(token IN ('{', '[')) - int(token IN ('}', ']')))"
+    joined = f"array_join(transform(tokens, (token, place) -> {laid_out}), '')"
+    tokens = f"regexp_extract_all({document}, {quote(TOKEN)}, 0)"
+    return let("tokens", tokens, let("depths", scan(steps, "0", "state + item"), joined))

@@ -16,17 +16,20 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import xxhash64
+from pyspark.sql.functions import expr, xxhash64
 
 from ironferry.functions.documents import indented
 from ironferry.sinks.publish import replacing
+from ironferry.sql import quote
 from ironferry.storage import arrow_filesystem
 from ironferry.workspace import on_all_cores
 
 # Characters that Hadoop paths cannot hold, and first characters that would hide a file from Spark
 # or climb out of the folder. They are written as %XX, and an empty segment as %00.
 UNSAFE = re.compile(r"[\x00-\x1f%:\\*?\[\]{}]|^[._]")
+# No file system takes much longer names. One that is longer keeps its start and its end, around a digest of all of it.
 MAX_SEGMENT_BYTES = 240
+KEPT_START_BYTES, KEPT_END_BYTES = 150, 50
 
 LINE = r"line || '\n'"
 
@@ -39,12 +42,19 @@ def safe_path(path: str) -> str:
     segments = []
     for name in path.split("/"):
         escaped = UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name or "\x00")
-        if len(escaped.encode()) > MAX_SEGMENT_BYTES:
-            escaped = f"{escaped[:40]}-{hashlib.sha256(name.encode()).hexdigest()}"
+        if len(encoded := escaped.encode()) > MAX_SEGMENT_BYTES:
+            digest = hashlib.blake2b(encoded, digest_size=16).hexdigest().encode()
+            escaped = b"~".join([encoded[:KEPT_START_BYTES], digest, encoded[-KEPT_END_BYTES:]]).decode(errors="ignore")
         segments.append(escaped)
     return "/".join(segments)
 
 
+def is_shortened(path: str) -> str:
+    """An expression for whether ``safe_path`` has to shorten a name, so that the file no longer tells its path."""
+    escaped_bytes = f"octet_length(name) + 2 * regexp_count(name, {quote(UNSAFE.pattern)})"
+    return f"exists(split({path}, '/'), name -> {escaped_bytes} > {MAX_SEGMENT_BYTES})"
+
+
 def _runs(batches: Batches) -> Iterator[tuple[Any, pa.RecordBatch]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["file_key"])
@@ -65,10 +75,14 @@ def _write_task(folder: str, path_of: Callable[[Any], str], write: FileWriter, b
     yield from ()
 
 
+def run_tasks(rows: DataFrame, task: Callable[[Batches], Batches]) -> None:
+    """Hand every partition of ``rows`` to ``task``, for its effect on the store."""
+    rows.mapInArrow(task, rows.schema).write.format("noop").mode("append").save()
+
+
 def write_runs(rows: DataFrame, folder: str, path_of: Callable[[Any], str], write: FileWriter) -> None:
     """In every task, hand each run of rows with the same ``file_key`` to ``write``, with the file for that key."""
-    task = partial(_write_task, folder, path_of, write)
-    rows.mapInArrow(task, rows.schema).write.format("noop").mode("append").save()
+    run_tasks(rows, partial(_write_task, folder, path_of, write))
 
 
 def end_to_end(values: pa.Array) -> pa.Buffer:
@@ -101,9 +115,7 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
 def indent_documents(documents: DataFrame) -> DataFrame:
     """Lay out the JSON text in ``content`` for people to read."""
-    # Spark cannot plan some lambda expressions as the argument of a Python function, so it gets a plain column.
-    settled = documents.selectExpr("* EXCEPT (content)", "explode(array(content)) AS content")
-    return settled.withColumn("content", indented("content"))
+    return documents.withColumn("content", expr(indented("content")))
 
 
 def write_generated(documents: DataFrame, folder: str) -> None:
