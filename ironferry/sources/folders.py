@@ -1,13 +1,26 @@
-"""Nested folders of files: as a listing, as whole documents, or as numbered lines.
+"""Nested folders of files: as a listing, as whole documents, or as numbered lines. Paths are relative to the folder.
 
-Paths are relative to the folder. Spark lists neither empty files nor names that start with ``_`` or ``.``.
+Spark's own scans list files in one process and pass over empty ones and names that start with ``_`` or ``.``.
+Where that would change a result, folders are walked by tasks instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator, Sequence
 
-from ironferry.sql import sql
-from ironferry.storage import escape_glob, qualify
-from ironferry.workspace import lookup_side, materialize, scan_bytes, task_count
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.functions import arrow_udf
+
+from ironferry.functions.paths import name_matches
+from ironferry.sql import constant_table, sql
+from ironferry.storage import arrow_filesystem, escape_glob, qualify, read_range
+from ironferry.workspace import lookup_side, materialize, materialize_measuring, on_all_cores, scan_bytes, task_count
+
+ENTRIES = "path string, length bigint, modified_at timestamp, is_folder boolean"
+
+# What Hadoop and this library keep beside the data.
+BOOKKEEPING = re.compile(r"_runs|_SUCCESS|_temporary|\..*\.crc|\.[0-9a-f]{32}\.tmp")
 
 
 def unescaped(path: str) -> str:
@@ -19,32 +32,79 @@ def _relative(spark: SparkSession, path: str, folder: str) -> str:
     return unescaped(f"substr({path}, {len(qualify(spark, folder)) + 2})")
 
 
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            filesystem, inner_path = arrow_filesystem(folder)
+            found = filesystem.get_file_info(fs.FileSelector(inner_path))
+            if entries := [entry for entry in found if not BOOKKEEPING.fullmatch(entry.base_name)]:
+                yield pa.record_batch(
+                    {
+                        "path": [f"{folder}/{entry.base_name}" for entry in entries],
+                        "length": pa.array([entry.size for entry in entries], pa.int64()),
+                        "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
+                        "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
+                    }
+                )
+
+
+def walk(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, length, modified_at)`` of every file below ``folder``, with qualified paths. Tasks share each level."""
+    folders, waiting, files = constant_table(spark, [{"path": qualify(spark, folder)}], "path string"), 1, None
+    while waiting:
+        entries, waiting = materialize_measuring(folders.mapInArrow(_list_folders, ENTRIES), "count_if(is_folder)")
+        folders = on_all_cores(entries.where("is_folder").select("path"), "path")
+        files = entries if files is None else files.union(entries)
+    return files.where("NOT is_folder").drop("is_folder")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, size_bytes, landed_at)`` of every file; none is opened."""
+    return walk(spark, folder).selectExpr(
+        f"{_relative(spark, 'path', folder)} AS file_path", "length AS size_bytes", "modified_at AS landed_at"
+    )
+
+
+def file_content(most_bytes: int | None = None) -> Column:
+    """The bytes of the file at ``path``, or only its first ones."""
+
+    @arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        return pa.array([read_range(path, 0, most_bytes) for path in paths.to_pylist()], pa.binary())
+
+    return content("path")
+
+
+def read_documents(spark: SparkSession, folder: str, names: Sequence[str] = ("*",)) -> DataFrame:
+    """``(file_path, body)`` of all UTF-8 files whose name matches one of the star patterns."""
+    files = walk(spark, folder).selectExpr("path", f"{_relative(spark, 'path', folder)} AS file_path")
+    wanted = on_all_cores(files.where(name_matches("file_path", *names)), "file_path")
+    return wanted.select("file_path", file_content().cast("string").alias("body"))
+
+
 def scan_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """Spark's ``binaryFile`` scan of the files whose name matches a glob."""
     return spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
 
 
-def list_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """``(file_path, size_bytes, landed_at)``; no file is opened."""
-    return scan_folder(spark, folder, names).selectExpr(
-        f"{_relative(spark, 'path', folder)} AS file_path", "length AS size_bytes", "modificationTime AS landed_at"
-    )
-
-
-def read_documents(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """``(file_path, body)`` of UTF-8 files."""
+def scan_documents(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """A quicker ``read_documents`` for the non-empty files of a folder that the file sink wrote."""
     files = scan_folder(spark, folder, names)
     documents = files.selectExpr(f"{_relative(spark, 'path', folder)} AS file_path", "string(content) AS body")
     return documents.coalesce(task_count(spark, scan_bytes(files)))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None, line_end: str | None = None
+) -> DataFrame:
     """``(file_path, modified_at, line_no, line)`` of UTF-8 files of any size, with lines numbered from 1.
 
-    A large file is read in splits. Each numbers its own lines and is then offset by the splits before it.
+    With ``only``, nothing but those files or subfolders is listed or opened. A large file is read in splits. Each
+    numbers its own lines and is then offset by the splits before it.
     """
+    paths = [folder] if only is None else [f"{folder}/{name}" for name in only]
     lines = materialize(
-        spark.read.text(escape_glob(folder), recursiveFileLookup=True).selectExpr(
+        spark.read.text(list(map(escape_glob, paths)), lineSep=line_end, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split",
             "_metadata.file_modification_time AS modified_at",

@@ -3,31 +3,58 @@
 If the data folder has a subfolder named like a table, its files stand in for that table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
+from ironferry.functions.documents import parse_strictly
 from ironferry.functions.paths import file_name, folder_of, name_matches, segment
 from ironferry.layouts import tables_of
-from ironferry.operators.lake_rows import named_folders
-from ironferry.sinks.files import write_documents
+from ironferry.operators.lake_rows import LAKE_VARIANTS, named_folders
+from ironferry.sinks.files import is_shortened, safe_path, write_documents
 from ironferry.sources.config import read_feeds, read_settings
 from ironferry.sources.extracts import EXTRACT_NAMES, EXTRACT_PATH, PATH_COLUMNS
-from ironferry.sources.folders import list_files, read_documents, read_lines, scan_folder
+from ironferry.sources.folders import file_content, list_files, read_documents, read_lines, scan_documents, walk
 from ironferry.sources.tables import read_table
+from ironferry.sql import sql
 from ironferry.storage import Storage
-from ironferry.workspace import new_folder, spread
+from ironferry.workspace import new_folder, on_all_cores, spread
 
+# Beside programs in a folder, this document maps each program's name to the list of its output files to trace.
+PROGRAM_OUTPUTS = "outputs.json"
 
-def _extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = scan_folder(spark, f"{data_dir}/extract_files", EXTRACT_NAMES)
-    return files.selectExpr(*PATH_COLUMNS, "modificationTime AS arrived_at", "content")
+
+def input_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The qualified folder of original files that stands in for the table ``name``, if there is one."""
+    storage, folder = Storage(spark, data_dir), f"{data_dir}/{name}"
+    return storage.qualify(folder) if name in FOLDER_READERS and storage.exists(folder) else None
+
+
+def extract_contents(spark: SparkSession, data_dir: str, most_bytes: int | None = None) -> DataFrame:
+    """The input ``extract_files``; with ``most_bytes``, no more than that is read of any original file."""
+    if not (folder := input_folder(spark, data_dir, "extract_files")):
+        return read_table(spark, data_dir, "extract_files")
+    files = on_all_cores(walk(spark, folder).where(name_matches("path", EXTRACT_NAMES)), "path")
+    described = map(expr, (*PATH_COLUMNS, "modified_at AS arrived_at"))
+    return files.select(*described, file_content(most_bytes).alias("content"))
+
+
+def lake_folder_lines(spark: SparkSession, data_dir: str, folders: Iterable[str]) -> DataFrame:
+    """``(file_path, line_no, line)`` of at least the given folders of the lake; of a real lake, of no others."""
+    if root := input_folder(spark, data_dir, "lake_lines"):
+        storage = Storage(spark, root)
+        present = sorted(name for name in set(map(safe_path, folders)) if storage.exists(f"{root}/{name}"))
+        return read_lines(spark, root, only=present).drop("modified_at")
+    return read_table(spark, data_dir, "lake_lines").drop("table_name")
 
 
 def _lake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the current and previous folders of the binary feeds' tables."""
-    folders = named_folders(spark, tables_of(read_feeds(spark, data_dir, "binary")), read_settings(spark, data_dir))
-    lines = read_lines(spark, f"{data_dir}/lake_lines").selectExpr("*", f"{folder_of('file_path')} AS folder")
+    tables = tables_of(read_feeds(spark, data_dir, "binary"))
+    lines = lake_folder_lines(spark, data_dir, (table.folder(side) for table in tables for side in LAKE_VARIANTS))
+    lines = lines.selectExpr("*", f"{folder_of('file_path')} AS folder")
+    folders = named_folders(spark, tables, read_settings(spark, data_dir))
     return lines.join(folders, "folder").selectExpr("file_path", "line_no", "table_name", "line")
 
 
@@ -43,23 +70,37 @@ def _text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _source_programs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file is a program, apart from the ``PROGRAM_OUTPUTS`` of its folder."""
+    return sql(
+        f"""
+        WITH named AS (
+            SELECT *, {folder_of("file_path")} AS folder, {file_name("file_path")} AS program_name FROM files),
+        requests AS (
+            SELECT folder, program_name, flatten(collect_list(outputs)) AS output_files
+            FROM (SELECT folder, body FROM named WHERE program_name = '{PROGRAM_OUTPUTS}')
+            LATERAL VIEW explode({parse_strictly("body", "map<string, array<string>>")}) AS program_name, outputs
+            GROUP BY ALL)
+        SELECT shiftrightunsigned(xxhash64(file_path), 1) AS program_id, program_name, output_files, body
+        FROM named LEFT JOIN requests USING (folder, program_name) WHERE program_name != '{PROGRAM_OUTPUTS}'""",
+        files=read_documents(spark, f"{data_dir}/source_programs"),
+    )
+
+
 FOLDER_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "config_files": lambda spark, data_dir: read_documents(spark, f"{data_dir}/config_files"),
     "copybooks": lambda spark, data_dir: read_documents(spark, f"{data_dir}/copybooks"),
-    "extract_files": _extract_files,
+    "extract_files": extract_contents,
     "lake_lines": _lake_lines,
     "landed_files": lambda spark, data_dir: list_files(spark, f"{data_dir}/landed_files"),
+    "source_programs": _source_programs,
     "text_lines": _text_lines,
 }
 
 
-def _has_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return name in FOLDER_READERS and Storage(spark, data_dir).exists(f"{data_dir}/{name}")
-
-
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input ``name`` with the columns of its table, from whichever form the data folder has."""
-    if _has_folder(spark, data_dir, name):
+    if input_folder(spark, data_dir, name):
         return FOLDER_READERS[name](spark, data_dir)
     return read_table(spark, data_dir, name)
 
@@ -73,19 +114,18 @@ def unpack(archive: DataFrame, path: str, content: str) -> str:
 
 def extract_folder(spark: SparkSession, data_dir: str) -> str:
     """The folder with the binary extracts; if they come as a table, that is unpacked."""
-    if _has_folder(spark, data_dir, "extract_files"):
-        return f"{data_dir}/extract_files"
-    return unpack(read_table(spark, data_dir, "extract_files"), EXTRACT_PATH, "content")
+    folder = input_folder(spark, data_dir, "extract_files")
+    return folder or unpack(read_table(spark, data_dir, "extract_files"), EXTRACT_PATH, "content")
 
 
 def documents_as_files(spark: SparkSession, data_dir: str, name: str, names: Sequence[str] = ("*",)) -> DataFrame:
     """The documents whose file name matches one of the star patterns; a table of them is unpacked first.
 
-    Spark does not list empty files, so a table's documents without content are passed along as they are.
+    A table's documents without content, or with a name that no file can have, are passed along as they are.
     """
-    glob = "{" + ",".join(names) + "}"
-    if _has_folder(spark, data_dir, name):
-        return spread(read_documents(spark, f"{data_dir}/{name}", glob), "file_path")
+    if folder := input_folder(spark, data_dir, name):
+        return read_documents(spark, folder, names)
     archive = read_table(spark, data_dir, name).where(name_matches("file_path", *names))
-    files = read_documents(spark, unpack(archive, "file_path", "body"), glob)
-    return spread(files.union(archive.where("body IS NULL OR body = ''")), "file_path")
+    stays_packed = f"body IS NULL OR body = '' OR {is_shortened('file_path')}"
+    files = scan_documents(spark, unpack(archive.where(f"NOT ({stays_packed})"), "file_path", "body"))
+    return spread(files.union(archive.where(stays_packed)), "file_path")

@@ -19,6 +19,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def modified_at(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -68,3 +71,11 @@ def arrow_filesystem(path: str) -> tuple[fs.FileSystem, str]:
         _connections[store] = fs.FileSystem.from_uri(store)
     filesystem, base = _connections[store]
     return filesystem, base.rstrip("/") + rest.removeprefix(f"//{authority}")
+
+
+def read_range(path: str, offset: int, size: int | None) -> bytes:
+    """Up to ``size`` bytes of the file at a qualified path, or all from ``offset`` on."""
+    filesystem, inner_path = arrow_filesystem(path)
+    with filesystem.open_input_file(inner_path) as file:
+        left = file.size() - offset
+        return file.read_at(left if size is None else min(size, left), offset)

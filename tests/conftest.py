@@ -28,14 +28,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -44,6 +50,15 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def own_catalog(spark):
+    """No other test's tables stand under the names of the made-up feed, and this test leaves none there."""
+    forget = partial(spark.sql, "DROP DATABASE IF EXISTS dl_aa_host_book CASCADE")
+    forget()
+    yield
+    forget()
+
+
 @pytest.fixture
 def stop_after(monkeypatch):
     """A context in which the job is expected to die right after the n-th call of a method."""

@@ -22,6 +22,11 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def put(path: Path, content: str | bytes) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def rows_of(frame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

@@ -225,3 +225,8 @@ def test_delimited_feeds_get_parameters_scripts_and_a_manifest(spark, odd_dir, t
     assert "PARTITIONED BY (CycleDate varchar(8))\nSTORED AS PARQUET" in files["PROD_AA_CSV_HISTORY.txt"]
     assert "raw/aa-desk/csv/current/AA_CSV_*.tab" in files["csv/AA_CSV_GLBL.manifest"]
     assert "new/aa/CSVOCCURS.txt\toccurs" in lines_below(tmp_path / "rejected")
+
+
+def test_a_name_too_long_for_a_file_keeps_its_rows_and_its_path(spark, tmp_path):
+    books = [(f"new/{'N' * length}.txt", copybook("01 REC.")) for length in (236, 241, 400)]
+    assert_matches_model(spark, copybooks.copybook_statements, write_tables(tmp_path, copybooks=books))

@@ -5,7 +5,7 @@ from decimal import Decimal
 from ironferry.plans import extracts, lake, lake_tables, onboarding, text_feeds
 from ironferry.sources.folders import read_lines
 from tests.builders import copybook, ebcdic, framed, splitting_document, template
-from tests.support import assert_same_rows, files_below, rows_of, write_tables
+from tests.support import assert_same_rows, files_below, put, rows_of, write_tables
 
 LAYOUT = copybook(
     "01 ACCOUNT.",
@@ -19,11 +19,6 @@ LAYOUT = copybook(
 )
 
 
-def put(path, content):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content.encode() if isinstance(content, str) else content)
-
-
 def account(key, fees, balance):
     return ebcdic(f"{key}ACCT{len(fees)}") + bytes.fromhex("".join(fees)) + balance.to_bytes(2, signed=True)
 
