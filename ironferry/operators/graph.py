@@ -2,26 +2,29 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from ironferry.sql import sql
-from ironferry.workspace import materialize_measuring
+from ironferry.workspace import materialize_measuring, shuffled_side
 
 # A graph with at most this many edges is searched within one task; larger ones are joined in passes.
 SMALL_GRAPH_EDGES = 1_000
+# The same for a search from given nodes, which takes only linear time for each of them.
+SEARCHED_GRAPH_EDGES = 100_000
 PATHS_PER_BATCH = 100_000
 
 PATH_COLUMNS = "graph bigint, source string, target string, distance int"
 
 
-def _breadth_first(edges: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str, int]]:
+def _breadth_first(edges: Iterable[tuple[str, str]], starts: Iterable[str]) -> Iterator[tuple[str, str, int]]:
     neighbours = defaultdict(set)
     for source, target in edges:
         neighbours[source].add(target)
-    for source, frontier in neighbours.items():
-        seen, distance = set(), 1
+    for source in starts:
+        frontier, seen, distance = neighbours[source], set(), 1
         while frontier:
             yield from ((source, target, distance) for target in frontier)
             seen |= frontier
@@ -30,15 +33,13 @@ def _breadth_first(edges: Iterable[tuple[str, str]]) -> Iterator[tuple[str, str,
 
 
 def _search_graphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    paths = []
-    for batch in batches:
-        for graph, sources, targets in batch.itertuples(index=False):
-            paths += [(graph, *path) for path in _breadth_first(zip(sources, targets))]
-            if len(paths) >= PATHS_PER_BATCH:
-                yield pd.DataFrame(paths)
-                paths = []
-    if paths:
-        yield pd.DataFrame(paths)
+    paths = (
+        (graph, *path)
+        for batch in batches
+        for graph, sources, targets, starts in batch.itertuples(index=False)
+        for path in _breadth_first(zip(sources, targets), starts)
+    )
+    return map(pd.DataFrame, batched(paths, PATHS_PER_BATCH))
 
 
 def _double_paths(edges: DataFrame) -> DataFrame:
@@ -62,23 +63,42 @@ def _double_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def shortest_paths(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """From ``(graph, source, target)`` edges: every pair joined by one or more steps, with the least ``distance``.
-
-    Cycles and chains of any length are handled. Both ways of searching give the same rows.
-    """
+def _paths(edges: DataFrame, small_graph_edges: int) -> DataFrame:
+    """The shortest paths that begin with an edge that ``is_start``."""
     counted = sql(
         """SELECT *, count(*) OVER (PARTITION BY graph) AS graph_edges
-           FROM (SELECT DISTINCT graph, source, target FROM edges)""",
+           FROM (SELECT DISTINCT graph, source, target, is_start FROM edges)""",
         edges=edges,
     )
     sized, largest = materialize_measuring(counted, "max(graph_edges)")
     paths = sql(
-        f"""SELECT graph, edges.source, edges.target
-            FROM (SELECT graph, collect_list(struct(source, target)) AS edges
+        f"""SELECT graph, edges.source, edges.target, starts
+            FROM (SELECT graph, collect_list(struct(source, target)) AS edges,
+                         collect_set(IF(is_start, source, NULL)) AS starts
                   FROM sized WHERE graph_edges <= {small_graph_edges} GROUP BY graph)""",
         sized=sized,
     ).mapInPandas(_search_graphs, PATH_COLUMNS)
     if largest > small_graph_edges:
-        paths = paths.union(_double_paths(sized.where(f"graph_edges > {small_graph_edges}")))
+        large = sized.where(f"graph_edges > {small_graph_edges}")
+        paths = paths.union(_double_paths(large).join(large.where("is_start"), ["graph", "source"], "semi"))
     return paths
+
+
+def shortest_paths(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+    """From ``(graph, source, target)`` edges: every pair joined by one or more steps, with the least ``distance``.
+
+    Cycles and chains of any length are handled. Both ways of searching give the same rows.
+    """
+    return _paths(edges.selectExpr("*", "true AS is_start"), small_graph_edges)
+
+
+def paths_from(starts: DataFrame, edges: DataFrame, small_graph_edges: int = SEARCHED_GRAPH_EDGES) -> DataFrame:
+    """The ``shortest_paths`` that begin at a ``(graph, source)`` of ``starts``; other graphs are not searched."""
+    marked = sql(
+        """SELECT graph, source, target, is_start IS TRUE AS is_start
+           FROM edges SEMI JOIN starts USING (graph)
+           LEFT JOIN (SELECT DISTINCT graph, source, true AS is_start FROM starts) USING (graph, source)""",
+        edges=edges,
+        starts=shuffled_side(starts),
+    )
+    return _paths(marked, small_graph_edges)

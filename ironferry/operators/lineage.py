@@ -7,17 +7,21 @@ distinct ``(program_id, owner)`` rows.
 from pyspark.sql import DataFrame
 
 from ironferry.operators import programs
-from ironferry.operators.graph import shortest_paths
+from ironferry.operators.graph import paths_from, shortest_paths
 from ironferry.sql import sql
 from ironferry.workspace import shuffled_side
 
 NO_LOGIC = "No logic found for this field"
 
 
-def dependencies(parsed: DataFrame) -> DataFrame:
-    """Each ``field`` with every field it ``depends_on`` through assignments, and the least ``distance``."""
+def dependencies(parsed: DataFrame, of_fields: DataFrame | None = None) -> DataFrame:
+    """Each ``field``, or each of those given, with every field it ``depends_on`` and the least ``distance``."""
     edges = programs.setters(parsed).where("source_field IS NOT NULL")
-    paths = shortest_paths(edges.selectExpr("program_id AS graph", "field AS source", "source_field AS target"))
+    edges = edges.selectExpr("program_id AS graph", "field AS source", "source_field AS target")
+    if of_fields is None:
+        paths = shortest_paths(edges)
+    else:
+        paths = paths_from(of_fields.selectExpr("program_id AS graph", "field AS source"), edges)
     return paths.toDF("program_id", "field", "depends_on", "distance")
 
 

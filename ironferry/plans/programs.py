@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.operators import lineage, programs
 from ironferry.sinks.files import write_ordered
-from ironferry.sources.folders import read_documents
-from ironferry.sources.inputs import read_input, unpack
+from ironferry.sources.folders import scan_documents
+from ironferry.sources.inputs import input_folder, read_input, unpack
 from ironferry.workspace import concurrently, materialize, output_folder, spread
 
 
@@ -17,7 +17,11 @@ def _programs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _program_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_documents(spark, unpack(_programs(spark, data_dir), "concat(program_id, '.txt')", "body"))
+    """The files of the programs that have outputs to trace; a table of programs is unpacked first."""
+    traced = _programs(spark, data_dir).where("array_size(output_files) > 0")
+    if input_folder(spark, data_dir, "source_programs"):
+        return traced
+    files = scan_documents(spark, unpack(traced, "concat(program_id, '.txt')", "body"))
     return files.selectExpr("bigint(substring_index(file_path, '.', 1)) AS program_id", "body")
 
 
@@ -77,10 +81,9 @@ def procedure_call_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_field_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each input field which requested outputs it feeds, so that unused fields stand out."""
     statements = materialize(_statements(_programs(spark, data_dir)))
-    fields, depends = concurrently(
-        spark, lambda: materialize(programs.fields(statements)), lambda: lineage.dependencies(statements)
-    )
-    return lineage.input_impact(fields, _requests(spark, data_dir), depends)
+    fields, requests = materialize(programs.fields(statements)), _requests(spark, data_dir)
+    depends = lineage.dependencies(statements, lineage.requested_fields(fields, requests))
+    return lineage.input_impact(fields, requests, depends)
 
 
 def source_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,10 +92,14 @@ def source_lineage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes one text per program and output file, with a section per field, to ``lineage``.
     """
     outlined = _outline(_program_files(spark, data_dir))
-    outputs, depends, by_procedure, by_block = concurrently(
+
+    def trace() -> tuple[DataFrame, DataFrame]:
+        fields = _outputs(spark, data_dir, outlined)
+        return fields, lineage.dependencies(outlined, fields)
+
+    (outputs, depends), by_procedure, by_block = concurrently(
         spark,
-        lambda: _outputs(spark, data_dir, outlined),
-        lambda: lineage.dependencies(outlined),
+        trace,
         lambda: lineage.procedure_context(outlined, materialize(programs.calls(outlined))),
         lambda: materialize(lineage.block_context(outlined)),
     )

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ironferry.operators.graph import shortest_paths
+from ironferry.operators.graph import paths_from, shortest_paths
 from ironferry.plans import programs
 from tests.models.programs import distances
 from tests.support import assert_matches_model, assert_same_rows, files_below, job_name, rows_of, write_tables
@@ -124,3 +124,6 @@ def test_joined_and_in_task_searches_find_the_same_paths(spark, small_graph_edge
     frame = spark.createDataFrame(edges * 2, "graph bigint, source string, target string")
     expected = [(graph, a, *path) for graph, one in graphs.items() for a in one for path in distances(one, a).items()]
     assert_same_rows(rows_of(shortest_paths(frame, small_graph_edges)), expected)
+    starts = [(1, "60"), (3, "0"), (3, "0"), (3, "nowhere")]
+    searched = paths_from(spark.createDataFrame(starts, "graph bigint, source string"), frame, small_graph_edges)
+    assert_same_rows(rows_of(searched), [path for path in expected if path[:2] in starts])
