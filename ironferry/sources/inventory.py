@@ -3,12 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.functions.paths import file_name, folder_of
-from ironferry.functions.text import cell_text, cells, tab_line
+from ironferry.functions.text import cells, tab_line
 from ironferry.operators.lake_rows import named_cells
 from ironferry.sinks.files import write_parts
 from ironferry.sql import quote, quote_all
 from ironferry.storage import escape_glob
 
+# What would break a row is written as in a URL, so that the reader can restore every path.
+ESCAPES = {"%": "%25", "\t": "%09", "\n": "%0A", "\r": "%0D"}
+
+
+def _escaped(text: str) -> str:
+    for character, escape in ESCAPES.items():
+        text = f"replace({text}, {quote(character)}, '{escape}')"
+    return text
+
+
+def _restored(text: str) -> str:
+    for character, escape in reversed(ESCAPES.items()):
+        text = f"replace({text}, '{escape}', {quote(character)})"
+    return text
+
 
 def _flag(column: str) -> str:
     return f"CASE {column} WHEN true THEN 'True' WHEN false THEN 'False' END"
@@ -16,10 +31,10 @@ def _flag(column: str) -> str:
 
 # The inventory's header names and the audit values under them.
 COLUMNS = {
-    "Company": cell_text("company"),
-    "FileName": cell_text("feed"),
-    "TabFile": cell_text(file_name("file_path")),
-    "Trailer_ID": cell_text("trailer_id"),
+    "Company": _escaped("company"),
+    "FileName": _escaped("feed"),
+    "TabFile": _escaped(file_name("file_path")),
+    "Trailer_ID": _escaped("trailer_id"),
     "ChunkFlag": "IF(chunked, 'Y', 'N')",
     "ChunkIndex": "chunk_index",
     "FileSize": "file_size",
@@ -28,7 +43,7 @@ COLUMNS = {
     "PartialLoad": _flag("partial_load"),
     "IncludeFlag": _flag("include_flag"),
     "DuplicateFlag": _flag("duplicate_flag"),
-    "Folder": cell_text(folder_of("file_path")),
+    "Folder": _escaped(folder_of("file_path")),
 }
 
 IS_HEADER = "contains(value, 'TabFile') AND NOT contains(value, '.tab')"
@@ -51,10 +66,10 @@ def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
     )
     headers = lines.where("line_no = 1").selectExpr("file_path", f"{cells('line')} AS header")
     return named_cells(lines, headers, f"array({quote_all(wanted)})").selectExpr(
-        "concat_ws('/', nullif(cells[0], ''), cells[1]) AS file_path",
-        "cells[2] AS company",
-        "cells[3] AS feed",
-        "cells[4] AS trailer_id",
+        _restored("concat_ws('/', nullif(cells[0], ''), cells[1])") + " AS file_path",
+        f"{_restored('cells[2]')} AS company",
+        f"{_restored('cells[3]')} AS feed",
+        f"{_restored('cells[4]')} AS trailer_id",
         "upper(cells[5]) = 'TRUE' AS partial_load",
         "upper(cells[6]) = 'TRUE' AS duplicate_flag",
     )

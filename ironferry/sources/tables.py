@@ -20,14 +20,11 @@ SCHEMAS = {
     "split_records": """record_id bigint, feed string, cycle_date date, rec_type string, mrid string,
         seq_num bigint, body binary""",
     "text_lines": "file_id bigint, line_no bigint, feed string, file_name string, arrived_at timestamp, line string",
+    "workbook_cells": """workbook_id bigint, release string, sheet string, row_no bigint, col_no bigint,
+        cell_value string""",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stream of the Parquet files that appear below ``folder``, with the schema of the input table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.sinks.files import write_documents
 from ironferry.sinks.stored import UpsertTable
 from ironferry.sinks.tables import read_parquet, write_partitions
-from ironferry.sources.extracts import EXTRACT_NAMES, EXTRACT_PATH, describe_extracts
+from ironferry.sources.extracts import EXTRACT_NAMES, EXTRACT_PATH, describe_extracts, open_extracts
 from ironferry.sources.inputs import read_input
 from ironferry.sources.rdw import RecordFiles
 from ironferry.sql import sql
 from ironferry.storage import Storage
 from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_caught_up, with_arrival
-from ironferry.workspace import concurrently, materialize, output_folder
+from ironferry.workspace import concurrently, lookup_side, materialize, output_folder
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 INGESTED = "feed string, cycle_date date, digest string, file_id bigint"
@@ -62,14 +62,14 @@ def stream_extract_ingest(
 ) -> DataFrame:
     """Ingest extracts as they arrive, exactly once and without re-sent files; returns counts of the stored records."""
     out = output_folder(spark, out_dir, "stream_extract_ingest")
-    files = with_arrival(read_input(spark, data_dir, "extract_files"), "arrived_at", arrivals)
-    files = files.selectExpr(f"concat('arrival=', arrival, '/', {EXTRACT_PATH}) AS path", "content")
-    replay(
-        spark,
-        out,
-        stage=lambda waiting: write_documents(files, waiting),
-        catch_up=lambda watched: ingest_extracts(spark, watched, out),
-    )
+
+    def stage(waiting: str, watched: str) -> None:
+        delivered = lookup_side(open_extracts(spark, watched).listing.drop("path", "length"))
+        new = read_input(spark, data_dir, "extract_files").join(delivered, delivered.columns, "anti")
+        path = f"concat('arrival=', arrival, '/', {EXTRACT_PATH}) AS path"
+        write_documents(with_arrival(new, "arrived_at", arrivals).selectExpr(path, "content"), waiting)
+
+    replay(spark, out, stage, catch_up=lambda watched: ingest_extracts(spark, watched, out))
     return sql(
         """SELECT feed, cycle_date, record_type, count(DISTINCT file_id) AS files, count(*) AS records,
                   sum(length(body)) AS body_bytes

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.operators import loads
 from ironferry.operators.loads import SERIES
 from ironferry.sinks.stored import UpsertTable
-from ironferry.sinks.tables import write_table
 from ironferry.sources.inputs import read_input
-from ironferry.sources.tables import watch_table
 from ironferry.sql import sql
-from ironferry.streaming.replay import ARRIVALS, hand_over, replay, run_until_caught_up, with_arrival
+from ironferry.streaming.replay import ARRIVALS, hand_over, replay_table, run_until_caught_up
 from ironferry.workspace import lookup_side, output_folder
 
 VERDICTS = """folder string, company string, feed string, trailer_id string, run_date date, load_name string, files int,
@@ -90,13 +88,8 @@ def keep_landing_windows(listing: DataFrame, folder: str) -> None:
 def _replay_listing(
     spark: SparkSession, data_dir: str, out: str, arrivals: int, keep: Callable[[DataFrame, str], None]
 ) -> None:
-    listing = with_arrival(read_input(spark, data_dir, "landed_files"), "landed_at", arrivals)
-    replay(
-        spark,
-        out,
-        stage=lambda waiting: write_table(listing, waiting, ["arrival"]),
-        catch_up=lambda watched: keep(watch_table(spark, watched, "landed_files"), out),
-    )
+    listing = read_input(spark, data_dir, "landed_files")
+    replay_table(listing, "landed_at", arrivals, out, lambda stream: keep(stream, out))
 
 
 def stream_load_audit(

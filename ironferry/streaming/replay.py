@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ironferry.sinks.tables import read_parquet
-from ironferry.storage import Storage
+from ironferry.sinks.tables import read_parquet, write_table
+from ironferry.storage import Storage, escape_glob
 from ironferry.workspace import new_folder
 
 ARRIVALS = 3
@@ -19,26 +19,44 @@ def with_arrival(rows: DataFrame, time_column: str, arrivals: int) -> DataFrame:
     return rows.selectExpr("*", f"int(({seconds} - {first}) * {arrivals} div {last - first + 1}) AS arrival")
 
 
-def replay(spark: SparkSession, folder: str, stage: Callable[[str], object], catch_up: Callable[[str], None]) -> None:
+def replay(
+    spark: SparkSession, folder: str, stage: Callable[[str, str], None], catch_up: Callable[[str], None]
+) -> None:
     """Deliver staged arrivals one by one, and let a stream catch up and stop after each.
 
-    ``stage`` writes a subfolder per arrival, and ``catch_up`` is given the watched folder. Every
-    arrival is thus processed by a query that resumes from saved progress. A replay that was stopped
-    goes on with the arrivals that are still waiting.
+    ``stage`` is given a folder to replace and the watched one, and writes a subfolder per arrival with what has not
+    been delivered yet. ``catch_up`` is given the watched folder. Every arrival is thus processed by a query that
+    resumes from saved progress, and a rerun goes on with whatever is left or has been added.
     """
     storage = Storage(spark, folder)
     waiting, watched = f"{folder}/waiting", f"{folder}/arrived"
-    if not storage.exists(waiting):
-        stage(waiting)
     storage.make_folder(watched)
+    stage(waiting, watched)
     arrivals = sorted(storage.find(waiting, "arrival=*"), key=lambda name: int(name.partition("=")[2]))
-    for name in arrivals:
-        storage.move(f"{waiting}/{name}", f"{watched}/{name.replace('=', '-')}")
+    for number, name in enumerate(arrivals, len(storage.find(watched, "arrival-*"))):
+        storage.move(f"{waiting}/{name}", f"{watched}/arrival-{number}")
         catch_up(watched)
     if not arrivals:
         catch_up(watched)
 
 
+def replay_table(
+    rows: DataFrame, time_column: str, arrivals: int, folder: str, keep: Callable[[DataFrame], None]
+) -> None:
+    """``replay`` the rows of a table; ``keep`` is given the stream and must catch up with it."""
+    spark = rows.sparkSession
+
+    def stage(waiting: str, watched: str) -> None:
+        delivered = spark.read.schema(rows.schema).parquet(escape_glob(watched), recursiveFileLookup=True)
+        new = rows.exceptAll(delivered) if delivered.inputFiles() else rows
+        write_table(with_arrival(new, time_column, arrivals), waiting, ["arrival"])
+
+    def catch_up(watched: str) -> None:
+        keep(spark.readStream.schema(rows.schema).parquet(watched, recursiveFileLookup=True))
+
+    replay(spark, folder, stage, catch_up)
+
+
 def hand_over(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """Store a micro-batch and read it in ``spark``; a stream's own session plans without adaptive skew handling."""
     folder = new_folder(spark, "batch")

@@ -7,9 +7,8 @@ from ironferry.operators.snapshots import SnapshotColumns
 from ironferry.sinks.stored import UpsertTable
 from ironferry.sinks.tables import write_table
 from ironferry.sources.inputs import read_input
-from ironferry.sources.tables import watch_table
 from ironferry.sql import identifier
-from ironferry.streaming.replay import ARRIVALS, replay, run_until_caught_up, with_arrival
+from ironferry.streaming.replay import ARRIVALS, replay_table, run_until_caught_up
 from ironferry.workspace import concurrently, output_folder
 
 
@@ -45,10 +44,5 @@ def stream_current_upsert(
     """Keep the latest known row of every key in a stored table while snapshot rows stream in out of order."""
     out = output_folder(spark, out_dir, "stream_current_upsert")
     policies = read_input(spark, data_dir, "policy_snapshots")
-    replay(
-        spark,
-        out,
-        stage=lambda waiting: write_table(with_arrival(policies, "loaded_at", arrivals), waiting, ["arrival"]),
-        catch_up=lambda watched: keep_latest_rows(watch_table(spark, watched, "policy_snapshots"), out, POLICY_COLUMNS),
-    )
+    replay_table(policies, "loaded_at", arrivals, out, lambda stream: keep_latest_rows(stream, out, POLICY_COLUMNS))
     return _latest_table(policies, out, POLICY_COLUMNS).read()

@@ -39,6 +39,7 @@ NAMED_SIZES = {
     "AA_BOOK_01_20240101-010000-1234567.tab": 7,
     "AA_BOOK_01_20240101-010000.TAB": 7,
     "AA_BOOK_01_20240101-010000.tab\n": 7,
+    "a\tb%09\n/processed/A\tA_BOOK_01_20240101-010000.tab": 7,
     "held/AA_BOOK_01_20240101-010000.tab": 7,
 }
 
@@ -163,3 +164,10 @@ def test_a_batch_whose_progress_was_lost_is_not_counted_twice(spark, odd_dir, tm
     with stop_after_commit(2):
         job(spark, odd_dir, str(tmp_path), arrivals=4)
     assert_matches_model(spark, job, odd_dir, out_dir=str(tmp_path), arrivals=4)
+
+
+def test_a_resumed_stream_takes_the_rows_that_were_added(spark, tmp_path):
+    files = [(f"{FOLDER}/AA_BOOK_01_2024010{day}-010000.tab", 5, LANDED + timedelta(day)) for day in (1, 2)]
+    stream_landing_windows(spark, write_tables(tmp_path / "first", landed_files=files[:1]), str(tmp_path / "out"))
+    later = write_tables(tmp_path / "later", landed_files=files)
+    assert_matches_model(spark, stream_landing_windows, later, out_dir=str(tmp_path / "out"))
