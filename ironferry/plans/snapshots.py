@@ -32,7 +32,7 @@ def cdc_cycle_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     def write_delta() -> DataFrame:
         changes = snapshots.cycle_changes(policies, POLICY_COLUMNS, snapshots.cycles_of(policies))
         stamped = changes.selectExpr("*", f"{quote(run_time())} AS datalake_timestamp")
-        return write_table(stamped, f"{out}/delta", ["cycle_date"])
+        return write_table(stamped.hint("rebalance", "cycle_date"), f"{out}/delta", ["cycle_date"])
 
     keyless = policies.where(f"NOT {POLICY_COLUMNS.has_key}")
     return concurrently(spark, write_delta, lambda: write_table(keyless, f"{out}/quarantine"))[0]

@@ -84,10 +84,15 @@ def shuffled_side(frame: DataFrame) -> DataFrame:
 
 
 def collect_bounded(frame: DataFrame, most: int, what: str) -> list[Row]:
-    """Fetch a control table, refusing to go on if it is larger than such a table should be."""
+    """Fetch a control table, refusing to go on if it is larger than such a table should be.
+
+    The session setting ``spark.ironferry.max.<what>``, with underscores for spaces, overrides ``most``.
+    """
+    setting = f"spark.ironferry.max.{what.replace(' ', '_')}"
+    most = int(frame.sparkSession.conf.get(setting, str(most)))
     rows = frame.coalesce(1).limit(most + 1).collect()
     if len(rows) > most:
-        raise ValueError(f"more than {most} {what}: too many to treat as configuration")
+        raise ValueError(f"more than {most} {what}: raise {setting} if so many fit in memory")
     return rows
 
 

@@ -69,9 +69,11 @@ def test_intermediate_data_goes_below_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "anything")
 
 
-def test_an_oversized_control_table_is_refused(spark):
-    with pytest.raises(ValueError, match="more than 5 feeds"):
-        workspace.collect_bounded(spark.range(6), 5, "feeds")
+def test_an_oversized_control_table_is_refused_until_its_limit_is_raised(spark):
+    with pytest.raises(ValueError, match="more than 5 test rows: raise spark.ironferry.max.test_rows"):
+        workspace.collect_bounded(spark.range(6), 5, "test rows")
+    spark.conf.set("spark.ironferry.max.test_rows", 6)
+    assert len(workspace.collect_bounded(spark.range(6), 5, "test rows")) == 6
 
 
 def test_command_line_runs_a_job_with_its_options(spark, tiny_dir, tmp_path):
