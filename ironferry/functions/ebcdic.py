@@ -42,8 +42,15 @@ def trimmed_text(raw: str) -> str:
     return _from_latin_1(f"trim(TRAILING '@' FROM decode({raw}, 'ISO-8859-1'))")
 
 
-def signed_digits(nibbles: str, data_type: str) -> str:
-    """The integer held by a field given in hex, as decimal text; null for a bad digit or sign."""
+def signed_digits(nibbles: str, data_type: str, wide: bool = False) -> str:
+    """The integer held by a field given in hex, as decimal text; null for a bad digit or sign.
+
+    A binary field that may be ``wide``, over 64 bits, is added up in decimals, and is null beyond 38 digits.
+    """
+    if wide and data_type in BINARY_TYPES:
+        start = f"IF({nibbles} >= '8', -1, 0)" if data_type == "sbinary" else "0"
+        step = "try_add(try_multiply(number, 16), int(conv(nibble, 16, 10)))"
+        return f"string(aggregate(split({nibbles}, ''), CAST({start} AS decimal(38)), (number, nibble) -> {step}))"
     if data_type in ZONED_TYPES:
         signed = f"concat(IF(contains({nibbles}, 'D'), '-', ''), replace(replace(replace({nibbles}, 'F'), 'C'), 'D'))"
         return f"IF({matches(nibbles, NIBBLE_PATTERNS[data_type])}, {signed}, NULL)"
@@ -58,9 +65,9 @@ def signed_digits(nibbles: str, data_type: str) -> str:
     raise ValueError(f"{data_type} is not a number type")
 
 
-def signed_digits_by_type(nibbles: str, type_column: str) -> str:
+def signed_digits_by_type(nibbles: str, type_column: str, wide: bool = False) -> str:
     """``signed_digits`` where the data type differs from row to row; null for other types."""
-    branches = " ".join(f"WHEN {quote(name)} THEN {signed_digits(nibbles, name)}" for name in NUMBER_TYPES)
+    branches = " ".join(f"WHEN {quote(name)} THEN {signed_digits(nibbles, name, wide)}" for name in NUMBER_TYPES)
     return f"CASE {type_column} {branches} END"
 
 

@@ -12,6 +12,7 @@ from ironferry.functions.sqltypes import MAX_PRECISION
 
 CATCH_ALL = "UnKnown"
 BIGINT_DIGITS = 18
+BIGINT_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,10 @@ class Element:
     def is_number(self) -> bool:
         return self.data_type in NUMBER_TYPES
 
+    @property
+    def is_wide_binary(self) -> bool:
+        return self.data_type in BINARY_TYPES and self.length > BIGINT_BYTES
+
     @property
     def is_hex(self) -> bool:
         """Whether the bytes are shown in hex; that also makes the digits of packed dates readable."""
@@ -89,6 +94,10 @@ class Table:
         indexes = [Element(name, "ubinary", 4) for name in self.index_names]
         return [column for one in (*self.preface, *indexes, *self.elements) for column in (*one.sources, one)]
 
+    @property
+    def column_names(self) -> list[str]:
+        return [column.name for column in self.columns]
+
     def folder(self, variant: str) -> str:
         return f"/{variant}/".join(self.previous_folder.rsplit("/previous/", 1)) + self.suffix
 

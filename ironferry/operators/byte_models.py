@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ironferry.functions import ebcdic
 from ironferry.sources.rdw import TYPE_BYTES, TYPE_START
 from ironferry.sql import constant, sql
+from ironferry.workspace import lookup_side
 
 # What a byte could be part of. A byte can have several of these traits.
 TRAITS: dict[str, Callable[[int], bool]] = {
@@ -22,9 +23,6 @@ TRAITS: dict[str, Callable[[int], bool]] = {
     "printable": lambda byte: " " <= ebcdic.CODE_PAGE_500[byte] <= "~",
 }
 
-# Offsets and lengths up to this are features of their own; greater ones are pooled by magnitude.
-EXACT_POSITIONS = 256
-
 # A feature counts for a type once more than about this share of the type's records have it.
 NOISE_SHARE = 0.01
 
@@ -34,19 +32,18 @@ CLEAR_SHARE = 0.85
 # Below this share for its commonest byte, a position is as evenly spread as the last digit of a number.
 EVEN_SHARE = 0.3
 
+# Confidence is the agreeing share less so many standard errors (Wilson's bound), so few records give little of it.
+DOUBT = 2
+
 
 def _features(records: str) -> str:
     """Rows of a record's distinct features: a constant, its length, and each byte's place and first trait."""
     tests = list(TRAITS.values())
     classes = [next((number for number, test in enumerate(tests) if test(byte)), len(tests)) for byte in range(256)]
-
-    def pooled(number: str) -> str:
-        return f"IF({number} < {EXACT_POSITIONS}, {number}, {EXACT_POSITIONS} + int(log2({number})))"
-
     of_byte = f"""IF(offset >= {TYPE_START - 1} AND offset < {TYPE_START - 1 + TYPE_BYTES}, -1,
-                     {pooled("offset")} * {len(tests) + 1} + {constant(classes, "array<int>")}[ascii(byte)])"""
+                     offset * {len(tests) + 1} + {constant(classes, "array<int>")}[ascii(byte)])"""
     of_bytes = f"transform({ebcdic.byte_characters('body')}, (byte, offset) -> {of_byte})"
-    features = f"array_distinct(concat(array(-1, -2 - {pooled('length(body)')}), {of_bytes}))"
+    features = f"array_distinct(concat(array(-1, -2 - length(body)), {of_bytes}))"
     return f"(SELECT * EXCEPT (body), explode({features}) AS feature FROM {records})"
 
 
@@ -54,24 +51,27 @@ def guess_record_types(records: DataFrame, is_known: str) -> DataFrame:
     """Guess the type of the latest cycle's records and of all records whose type is not known.
 
     A naive Bayes model is counted from the known records of earlier cycles, blind to the bytes that
-    hold the type. It has fewer than 4,000 weights per record type, however many records there are.
-    They are whole numbers, so equal bodies get equal scores in whatever order they are added.
+    hold the type. It has a weight per record type, offset and trait, however many records there are.
+    These are whole numbers, so equal bodies get equal scores in whatever order they are added.
     """
+    marked = sql(
+        f"""SELECT record_id, feed, rec_type, body, {is_known} AS known_type,
+                   known_type AND cycle_date < (SELECT max(cycle_date) FROM records) AS teaches
+            FROM records WHERE body IS NOT NULL""",
+        records=records,
+    )
+    model = sql(
+        f"""
+        SELECT feed, candidate, feature, seen / max(seen) OVER (PARTITION BY feed, candidate) AS share,
+               bigint(1000 * ln(IF(feature = -1, seen, 1 + share / {NOISE_SHARE}))) AS weight
+        FROM (SELECT feed, rec_type AS candidate, feature, count(*) AS seen
+              FROM {_features("marked WHERE teaches")} GROUP BY ALL)""",
+        marked=marked,
+    )
     return sql(
         f"""
-        WITH marked AS (
-            SELECT record_id, feed, rec_type, body, {is_known} AS known_type,
-                   known_type AND cycle_date < (SELECT max(cycle_date) FROM records) AS teaches
-            FROM records WHERE body IS NOT NULL),
-        counts AS (
-            SELECT feed, rec_type AS candidate, feature, count(*) AS seen
-            FROM {_features("marked WHERE teaches")} GROUP BY ALL),
-        model AS (
-            SELECT feed, candidate, feature, seen / max(seen) OVER (PARTITION BY feed, candidate) AS share,
-                   bigint(1000 * ln(IF(feature = -1, seen, 1 + share / {NOISE_SHARE}))) AS weight
-            FROM counts),
-        scores AS (
-            SELECT /*+ BROADCAST(model) */ record_id, candidate, sum(weight) AS score
+        WITH scores AS (
+            SELECT record_id, candidate, sum(weight) AS score
             FROM {_features("marked WHERE NOT teaches")} JOIN model USING (feed, feature) GROUP BY ALL),
         ranked AS (
             SELECT record_id, sort_array(collect_list(struct(score, candidate)), false) AS ranking
@@ -80,7 +80,8 @@ def guess_record_types(records: DataFrame, is_known: str) -> DataFrame:
                1 / aggregate(ranking, 0D, (odds, one) -> odds + exp((one.score - ranking[0].score) / 1000))
                    AS confidence
         FROM marked LEFT JOIN ranked USING (record_id) WHERE NOT teaches""",
-        records=records,
+        marked=marked,
+        model=lookup_side(model.drop("share")),
     )
 
 
@@ -136,12 +137,15 @@ def infer_layouts(records: DataFrame) -> DataFrame:
                        OR IF(encoding = 'text',
                              space < prior.space - 0.5 OR prior.in_code AND commonest < {CLEAR_SHARE},
                              prior.commonest < {EVEN_SHARE} AND commonest > 0.5)
-                   ) OVER (PARTITION BY feed, rec_type ORDER BY place)) AS field_no
+                   ) OVER (PARTITION BY feed, rec_type ORDER BY place)) AS field_no,
+                   least(CASE encoding WHEN 'zoned' THEN digit + overpunch WHEN 'packed' THEN greatest(pair, sign)
+                                       WHEN 'text' THEN printable ELSE 1 - printable END, 1) AS agreeing
             FROM paired)
         SELECT feed, rec_type, field_no, min(place) AS start_pos, int(count(*)) AS byte_length, encoding,
                min(reach) AS records,
-               min(CASE encoding WHEN 'zoned' THEN digit + overpunch WHEN 'packed' THEN greatest(pair, sign)
-                                 WHEN 'text' THEN printable ELSE 1 - printable END) AS confidence
+               min((agreeing * reach + {DOUBT**2 / 2}
+                    - {DOUBT} * sqrt(agreeing * (1 - agreeing) * reach + {DOUBT**2 / 4}))
+                   / (reach + {DOUBT**2})) AS confidence
         FROM numbered GROUP BY ALL""",
         records=records,
     )

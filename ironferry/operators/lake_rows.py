@@ -19,6 +19,7 @@ from ironferry.sql import broadcast_table, once, sql
 from ironferry.workspace import lookup_side
 
 LAKE_VARIANTS = ("current", "previous")
+TAB = r"'\t'"
 
 
 def tab_files(lake: DataFrame) -> DataFrame:
@@ -33,23 +34,26 @@ def headers(lake: DataFrame) -> DataFrame:
     )
 
 
-def named_cells(lake: DataFrame, files: DataFrame, names: str, *passed_on: str) -> DataFrame:
+def named_cells(lake: DataFrame, files: DataFrame, names: str, *passed_on: str, separator: str = TAB) -> DataFrame:
     """The non-empty data lines of ``files``, with the ``cells`` of the wanted columns.
 
     ``files`` are header rows, and ``names`` is an expression over them for the wanted column names.
     A cell that its line or header lacks is empty, and of two columns with one name the first counts.
-    ``passed_on`` are further expressions over ``files``.
+    ``passed_on`` are further expressions over ``files``, and so is the pattern ``separator``.
     """
     places = f"transform({names}, name -> int(array_position(header, name)) - 1) AS places"
     aligned = """IF(as_wanted AND size(found) = size(places), found,
                     transform(places, place -> coalesce(get(found, place), '')))"""
+    described = files.selectExpr(
+        "file_path", f"header = {names} AS as_wanted", places, f"{separator} AS pattern", *passed_on
+    )
     return sql(
         f"""
-        SELECT * EXCEPT (found, places, as_wanted), {aligned} AS cells
+        SELECT * EXCEPT (found, places, as_wanted, pattern), {aligned} AS cells
         FROM (SELECT file_path, line_no, line FROM lake WHERE line_no > 1 AND line != '') JOIN files USING (file_path)
-        {once(cells("line"), "found")}""",
+        {once("split(line, pattern)", "found")}""",
         lake=lake,
-        files=lookup_side(files.selectExpr("file_path", f"header = {names} AS as_wanted", places, *passed_on)),
+        files=lookup_side(described),
     )
 
 
@@ -84,8 +88,20 @@ def named_folders(spark: SparkSession, tables: Sequence[Table], settings: Settin
     return table_folders(spark, tables).selectExpr("*", f"{name} AS table_name")
 
 
+def dated_rows(lake: DataFrame, files: DataFrame, source: str) -> DataFrame:
+    """The ``named_cells`` of files with ``table_no`` and ``names``, with source and ``CycleDate`` if it is real."""
+    date_place = "int(array_position(names, 'CycleDate')) - 1 AS date_place"
+    return named_cells(lake, files, "names", "table_no", f"{source} AS source_file", date_place).selectExpr(
+        "table_no",
+        "cells",
+        "source_file",
+        "line_no AS source_line",
+        f"IF({compact_date('get(cells, date_place)')} IS NULL, NULL, cells[date_place]) AS CycleDate",
+    )
+
+
 def end_of_day_rows(lake: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The rows of each table's current and previous files, with ``cells`` in the layout's order.
+    """The ``dated_rows`` of each table's current and previous files, with ``cells`` in the layout's order.
 
     A file that lies in both folders under one name is taken from the current one.
     """
@@ -93,7 +109,6 @@ def end_of_day_rows(lake: DataFrame, tables: Sequence[Table]) -> DataFrame:
         f"""
         SELECT * FROM (
             SELECT file_path, header, table_no, columns.name AS names, {file_name("file_path")} AS file_name,
-                   int(array_position(columns.name, 'CycleDate')) - 1 AS date_place,
                    row_number() OVER (PARTITION BY table_no, {file_name("file_path")}
                                       ORDER BY variant != 'current') AS preference
             FROM files JOIN folders USING (folder))
@@ -101,13 +116,7 @@ def end_of_day_rows(lake: DataFrame, tables: Sequence[Table]) -> DataFrame:
         files=headers(tab_files(lake)),
         folders=table_folders(lake.sparkSession, tables),
     )
-    return named_cells(lake, files, "names", "table_no", "file_name", "date_place").selectExpr(
-        "table_no",
-        "file_name",
-        "line_no",
-        "cells",
-        f"IF({compact_date('get(cells, date_place)')} IS NULL, NULL, cells[date_place]) AS cycle",
-    )
+    return dated_rows(lake, files, source="file_name")
 
 
 def pipe_lines(lake: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from ironferry.functions.arrays import let
 from ironferry.functions.text import matches
 from ironferry.layouts import CATCH_ALL, Element, Table
 
-MAX_BINARY_BYTES = 8
-
 
 @dataclass(frozen=True)
 class Field:
@@ -46,7 +44,7 @@ class Field:
         """The typed value; null if it has a bad digit or sign or is not wholly inside the body."""
         element = self.element
         if element.is_number:
-            digits = ebcdic.signed_digits(f"hex({self.raw})", element.data_type)
+            digits = ebcdic.signed_digits(f"hex({self.raw})", element.data_type, element.is_wide_binary)
             value = f"try_cast({digits} AS {element.value_type})"
             if element.scale:
                 value = ebcdic.scaled(digits, str(element.scale), element.value_type)
@@ -57,7 +55,7 @@ class Field:
     @property
     def usable_count(self) -> str:
         """The element as a number of occurrences; null unless it is between 0 and ``most``."""
-        stated = f"try_cast({ebcdic.signed_digits('nibbles', self.digits_type)} AS int)"
+        stated = f"try_cast({ebcdic.signed_digits('nibbles', self.digits_type, self.element.is_wide_binary)} AS int)"
         usable = let("nibbles", f"hex({self.raw})", f"get(sequence(0, {self.most}), {stated})")
         return f"IF({self.stop} <= length(body), {usable}, NULL)"
 
@@ -82,12 +80,13 @@ class Placement:
 
     @property
     def has_valid_numbers(self) -> str:
-        """Whether no number in this occurrence or its groups has a bad digit or sign."""
+        """Whether no number in this occurrence or its groups has a bad digit or sign, or is too large for any type."""
         tests = [
             matches(f"hex({one.raw})", ebcdic.NIBBLE_PATTERNS[one.element.data_type])
             for one in self.fields
             if one.element.data_type in ebcdic.NIBBLE_PATTERNS
         ]
+        tests += [f"{one.value} IS NOT NULL" for one in self.fields if one.element.is_wide_binary]
         for group in self.groups:
             indexes = f"slice(sequence(0, {group.repeats[-1]}), 1, {group.repeats[-1]})"
             tests.append(f"forall({indexes}, index_{len(group.repeats)} -> {group.has_valid_numbers})")
@@ -120,8 +119,6 @@ def _place(
             placed.stop = anchor = _skip(member, placed.stop, inner[-1], inner, counts, limits)
             distance = 0
             continue
-        if member.data_type in ebcdic.BINARY_TYPES and member.length > MAX_BINARY_BYTES:
-            raise ValueError(f"{table.file_stem}: binary element {member.name} is longer than {MAX_BINARY_BYTES} bytes")
         catch_all = member.name == CATCH_ALL and member is table.members[-1] and not repeats
         one = Field(member, anchor, distance, limits.get(member.name), catch_all)
         placed.fields.append(one)

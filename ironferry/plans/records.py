@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironferry.layouts import Table
 from ironferry.operators import byte_models, decode_reports
 from ironferry.operators.decoding import RecordDecoder
-from ironferry.sinks.table_sets import ParquetTable, write_parquet_tables
+from ironferry.sinks.table_sets import staged_by, unique_names, write_parquet_tables
 from ironferry.sinks.tables import write_table
 from ironferry.sources.config import read_feeds
 from ironferry.sources.inputs import read_input
-from ironferry.sql import identifier
 from ironferry.workspace import concurrently, output_folder, spread_if_small
 
 # The columns of a record that lead each of its rows in the typed tables.
-RECORD_COLUMNS = {"record_id": "bigint", "cycle_date": "date", "mrid": "string", "seq_num": "bigint"}
+RECORD_COLUMNS = ("record_id", "cycle_date", "mrid", "seq_num")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,20 +22,19 @@ def _decoder(spark: SparkSession, data_dir: str) -> RecordDecoder:
     return RecordDecoder(read_feeds(spark, data_dir, "binary"))
 
 
-def _typed_target(table: Table) -> ParquetTable:
-    leading = {**RECORD_COLUMNS, **dict.fromkeys(table.index_names, "int")}
-    typed = [*leading.items(), *((element.name, element.value_type) for element in table.elements)]
-    columns = ", ".join(f"{identifier(name)} {data_type}" for name, data_type in typed)
-    return ParquetTable(f"{table.feed}/{table.table_id}", columns)
-
-
 def write_typed_tables(records: DataFrame, decoder: RecordDecoder, folder: str) -> None:
-    """Write ``<feed>/<table id>`` as Parquet for every record type and repeating group, in one pass."""
-    leading = ", ".join(f"string({name})" for name in RECORD_COLUMNS)
-    counted = decoder.with_counts(records).selectExpr("*", f"array({leading}) AS lead_in")
-    rows = decoder.table_rows(counted).where(decoder.is_inside)
-    rows = rows.selectExpr("table_no", f"concat(lead_in, {decoder.cells()}) AS cells")
-    write_parquet_tables(rows, folder, [_typed_target(table) for table in decoder.tables])
+    """Write ``<feed>/<table id>`` as Parquet for every record type and repeating group.
+
+    The records are first stored by type, so that each table reads only its own.
+    """
+    by_type = staged_by(records.where("body IS NOT NULL").selectExpr("*", f"{decoder.root_no} AS root_no"), "root_no")
+    tables = {}
+    for number, table in enumerate(decoder.tables):
+        if not table.suffix:
+            own = by_type.where(f"root_no = {number}").select("feed", "rec_type", *RECORD_COLUMNS, "body")
+        typed = decoder.typed_table(own, table.feed, table.table_id, inherit=False)
+        tables[f"{table.feed}/{table.table_id}"] = typed.toDF(*unique_names(typed.columns)).drop("feed", "rec_type")
+    write_parquet_tables(records.sparkSession, tables, folder)
 
 
 def decode_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

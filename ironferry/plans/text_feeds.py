@@ -9,7 +9,7 @@ from ironferry.operators import delimited_text, deliveries, fixed_text
 from ironferry.operators.policies import payments_on_file
 from ironferry.operators.snapshots import cycles_of
 from ironferry.sinks.files import safe_path
-from ironferry.sinks.table_sets import write_tab_tables
+from ironferry.sinks.table_sets import staged_by, write_tab_tables
 from ironferry.sinks.tables import write_partitions
 from ironferry.sources.config import read_feeds
 from ironferry.sources.inputs import read_input
@@ -70,9 +70,10 @@ def history_load(
     out = output_folder(spark, out_dir, "history_load")
     feeds = read_feeds(spark, data_dir, "delimited")
     returned = feeds.index(_feed_named(feeds, feed))
+    lines = staged_by(_deliveries(spark, data_dir, feeds), "feed")
 
     def load(one: Feed) -> DataFrame:
-        rows = delimited_text.typed_history(_parsed(spark, data_dir, [one]), one)
+        rows = delimited_text.typed_history(delimited_text.parse(lines.where(lines.feed == one.name), [one]), one)
         folder = safe_path(one.params["HistoryFolder"].strip("/"))
         return write_partitions(rows, f"{out}/{folder}", ["cycle_date"])
 

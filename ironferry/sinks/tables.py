@@ -30,7 +30,8 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(escape_glob(folder))
 
 
-def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+def read_back(rows: DataFrame, folder: str) -> DataFrame:
+    """The table in ``folder``, with the columns of the ``rows`` that were written to it."""
     return read_parquet(rows.sparkSession, folder, rows.schema).selectExpr(*map(identifier, rows.columns))
 
 
@@ -38,7 +39,7 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     """Replace a whole Snappy Parquet table and return it as read back."""
     with replacing(rows.sparkSession, folder) as staged:
         rows.write.parquet(staged, partitionBy=list(partition_by), compression="snappy")
-    return _read_back(rows, folder)
+    return read_back(rows, folder)
 
 
 def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], depth: int | None = None) -> DataFrame:
@@ -50,4 +51,4 @@ def write_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str],
     pattern = "/".join(f"{column}=*" for column in partition_by[:depth])
     with replacing_parts(rows.sparkSession, folder, partitions=pattern) as staged:
         rows.write.parquet(staged, partitionBy=list(partition_by), compression="snappy")
-    return _read_back(rows, folder)
+    return read_back(rows, folder)

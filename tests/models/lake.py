@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 from tests.models.common import convert, folder_of, grouped, model, name_of, real_date
 from tests.models.documents import catalog_name, sql_type, unfold, variant_folder
+from tests.models.landing import NAME
 
 NOT_COMPARED = {"CycleDate", "RecType", "MRRecNum", "RecNum", "StartBytePos"}
 
@@ -145,6 +146,38 @@ def eod_assemble(tables):
                     yield *key, number, real_date(cells.get("CycleDate", "")), text
 
 
+def delivered_files(tables):
+    """The files of the live tables that are named like load files."""
+    sizes = Counter()
+    for row in tables.lake_lines:
+        sizes[row.file_path] += len(row.line.encode()) + 1
+    for document, table, variant, members in live_folders(tables):
+        for file in members:
+            if (named := NAME.fullmatch(name_of(file.path))) and real_date(named[5]):
+                filled = [sum(bool(cells.get(name)) for name in table.names) for _, _, cells in file.rows]
+                about = {"series": (document["FileName"], table.table_id), "origin": variant, "load": named[1]}
+                yield SimpleNamespace(**about, size=sizes[file.path], filled=filled if file.header else [])
+
+
+def routed_loads(delivered, origins):
+    for series, members in grouped(delivered, lambda file: file.series).items():
+        baseline, baseline_day = 0, None
+        loads = grouped(members, lambda file: (file.load[-15:], origins.index(file.origin), file.load))
+        for (stamp, turn, name), own in sorted(loads.items()):
+            total, filled = sum(file.size for file in own), [count for file in own for count in file.filled]
+            partial = 100 * baseline > 110 * total
+            route = "Duplicate" if stamp[:8] == baseline_day else "Partial" if partial else "EOD"
+            assembled = filled if route == "EOD" else []
+            yield *series, origins[turn], name, total, route, len(assembled), sum(assembled)
+            if not partial:
+                baseline, baseline_day = total, stamp[:8]
+
+
+@model
+def eod_routed_build(tables):
+    return routed_loads(delivered_files(tables), ["previous", "current"])
+
+
 @model
 def manifest_read(tables):
     for document, table, variant, members in live_folders(tables):

@@ -42,7 +42,7 @@ def test_job_runs_without_rows_and_has_no_cross_join_or_row_wise_python(spark, e
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
     expected = MODELS[name](Tables(empty_dir)) if name in MODELS else []
     if name == "catalog_diff":
-        expected = [(*pair, 0, 0, "Matching") for pair in pairs(Tables(empty_dir))]
+        expected = [(*pair, None, None, "Failed", f"{pair[0]} has no files") for pair in pairs(Tables(empty_dir))]
     assert_same_rows(rows_of(result), expected)
 
 

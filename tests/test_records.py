@@ -1,6 +1,5 @@
 """Decoding records by their layouts, and what is learnt from their bytes."""
 
-import json
 import random
 from collections import Counter
 from datetime import date
@@ -9,10 +8,8 @@ from itertools import accumulate
 
 import pytest
 
-from ironferry.layouts import Feed
-from ironferry.operators.decoding import RecordDecoder
 from ironferry.plans import records
-from tests.builders import CATCH_ALL, binary_feed, element
+from tests.builders import CATCH_ALL, binary_feed, ebcdic, element
 from tests.models import Tables
 from tests.models import records as model
 from tests.models.common import grouped
@@ -95,18 +92,44 @@ def test_written_tables_are_typed_and_errors_include_unknown_types(spark, odd_di
     assert_same_rows(rows_of(errors), [(1, "no_body"), (2, "unknown_type"), (3, "unknown_type")])
 
 
-@pytest.mark.parametrize(
-    ("elements", "complaint"),
-    [
-        ([element("WIDE", "ubinary", 9)], "longer than 8 bytes"),
-        ([[element("A"), {"times": 2, "dependingOn": "LATER"}], element("LATER", "ubinary")], "does not precede"),
-    ],
-)
-def test_layouts_that_cannot_be_decoded_are_refused(spark, elements, complaint):
-    name, kind, master_type, params = binary_feed("ODD", {"BAD": elements})
-    with pytest.raises(ValueError, match=complaint):
-        decoder = RecordDecoder([Feed(name, kind, master_type, json.loads(params))])
-        decoder.locate(spark.sql("SELECT '' AS feed, '' AS rec_type, X'' AS body"))
+def test_wide_binaries_decode_and_a_broken_layout_costs_only_its_own_type(spark, tmp_path):
+    wide = [element("UNSIGNED", "ubinary", 9), element("SIGNED", "sbinary", 12, 2), element("HUGE", "ubinary", 20)]
+    broken = [[element("A"), {"times": 2, "dependingOn": "LATER"}], element("LATER", "ubinary")]
+    body = b"\xff" * 9 + (-(2**90)).to_bytes(12, signed=True) + b"\xff" * 20
+    rows = [(n, "ODD", date(2024, 1, 5), name, None, None, body) for n, name in enumerate(["WIDE", "BAD"])]
+    data = write_tables(tmp_path, split_records=rows, live_feeds=[binary_feed("ODD", {"BAD": broken, "WIDE": wide})])
+    decoded = records.decode_records(spark, data, f"{tmp_path}/out").select("element", "number_value", "error")
+    signed = Decimal(f"-{2**90}E-2")
+    expected = [("UNSIGNED", 2**72 - 1, None), ("SIGNED", signed, None), ("HUGE", None, "invalid")]
+    assert_same_rows(rows_of(decoded), expected)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/tables/ODD/WIDE"))[0][4:] == (2**72 - 1, signed, None)
+    errors = spark.read.parquet(f"{tmp_path}/out/errors").select("record_id", "error")
+    assert_same_rows(rows_of(errors), [(0, "invalid"), (1, "unknown_type")])
+
+
+def test_a_cut_fund_keeps_the_quarters_that_are_whole(spark, sample_dir, tmp_path):
+    head = ebcdic("100000001FV03") + (1).to_bytes(2) + ebcdic("FUND")
+    row = (1, "LIFEBOOK", date(2024, 1, 5), "FV03", None, None, head + bytes.fromhex("0001250C 0000500D 0000"))
+    feeds = [tuple(vars(feed).values()) for feed in Tables(sample_dir).live_feeds]
+    quarters = records.nested_occurs_table(spark, write_tables(tmp_path, split_records=[row], live_feeds=feeds))
+    expected = [(1, Decimal("1.25")), (2, Decimal("-0.5"))]
+    assert_same_rows(rows_of(quarters.select("sub_index_2", "quarter_units")), expected)
+
+
+def test_types_that_differ_only_far_into_the_body_are_told_apart(spark, tmp_path):
+    bodies = {"A": bytes(300) + ebcdic("1234WXYZ"), "B": bytes(300) + ebcdic("WXYZ1234")}
+    cases = [(date(2024, 1, day), name) for day in (5, 12) for name in bodies]
+    rows = [(n, "ODD", day, name, None, None, bodies[name]) for n, (day, name) in enumerate(cases)]
+    feeds = [binary_feed("ODD", dict.fromkeys(bodies, [CATCH_ALL]))]
+    guesses = records.record_type_recovery(spark, write_tables(tmp_path, split_records=rows, live_feeds=feeds))
+    assert_same_rows(rows_of(guesses.select("rec_type", "guessed_type")), [("A", "A"), ("B", "B")])
+
+
+def test_confidence_in_an_inferred_field_grows_with_its_records(spark, tmp_path):
+    rows = [(n, "ODD", date(2024, 1, 5), "MANY" if n > 1 else "FEW", None, None, ebcdic("TEXT")) for n in range(502)]
+    fields = records.layout_inference(spark, write_tables(tmp_path, split_records=rows))
+    confidence = dict(rows_of(fields.select("rec_type", "confidence")))
+    assert confidence["FEW"] < 0.5 and confidence["MANY"] > 0.99
 
 
 def test_types_are_recovered_on_the_held_out_cycle(spark, sample_dir):
