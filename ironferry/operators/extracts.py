@@ -1,74 +1,16 @@
-"""Work on cut but undecoded records: lineage, type scans, integrity and byte dumps."""
-
-from collections.abc import Sequence
+"""Work on cut but undecoded records: key checks, type scans, integrity and byte dumps."""
 
 from pyspark.sql import DataFrame
 
 from ironferry.functions import ebcdic
-from ironferry.layouts import Feed
-from ironferry.sources.rdw import DESCRIPTOR_BYTES, KEY_BYTES, KEY_START, RecordFiles, chain_extent
+from ironferry.operators.masters import key_of
+from ironferry.sources.rdw import DESCRIPTOR_BYTES, RecordFiles
 from ironferry.sql import constant, sql
 from ironferry.workspace import lookup_side, materialize
 
 DUMP_BYTES = 100_000
-STRETCH_BYTES = 2 * 1024 * 1024
-
-OWN_KEY = ebcdic.text(f"substr(body, {KEY_START}, {KEY_BYTES})")
-
-
-def with_lineage(files: RecordFiles, feeds: Sequence[Feed], stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
-    """The records of ``files`` with their master's key ``mrid`` and number ``mr_rec_num``, and their ``seq_num``.
-
-    A window covers one stretch of a file, however large the file or a master's group is. Records
-    ahead of their stretch's first master are then completed from a summary with one row per stretch
-    and record type.
-    """
-    master_type = constant({feed.name: feed.master_type for feed in feeds}, "map<string, string>")
-    stretches = files.records().selectExpr("*", f"start_byte div {stretch_bytes} AS stretch")
-    numbered = sql(
-        f"""
-        SELECT * EXCEPT (master), master.mrid, master.rec_num AS mr_rec_num,
-               bigint(row_number() OVER (PARTITION BY master.rec_num, file_id, stretch, record_type ORDER BY rec_num))
-                   AS seq_num
-        FROM (SELECT *, last(IF(record_type = {master_type}[feed], struct(rec_num, {OWN_KEY} AS mrid), NULL), true)
-                            OVER (PARTITION BY file_id, stretch ORDER BY rec_num ROWS UNBOUNDED PRECEDING) AS master
-              FROM stretches)""",
-        stretches=stretches.repartition(files.tasks, "file_id", "stretch"),
-    )
-    if files.any_longer_than(stretch_bytes):
-        numbered = _carry_across_stretches(materialize(numbered))
-    return numbered.drop("stretch")
-
 
-def _carry_across_stretches(records: DataFrame) -> DataFrame:
-    carries = sql(
-        """
-        WITH tails AS (
-            SELECT file_id, stretch, record_type, max(struct(mr_rec_num, mrid, seq_num)) AS tail
-            FROM records GROUP BY ALL),
-        inherited AS (
-            SELECT *, max(tail) OVER (PARTITION BY file_id ORDER BY stretch
-                                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open
-            FROM tails),
-        counted AS (
-            SELECT *, sum(tail.seq_num) OVER (PARTITION BY file_id, record_type, master ORDER BY stretch) AS so_far
-            FROM (SELECT *, coalesce(tail.mr_rec_num, open.mr_rec_num) AS master FROM inherited)),
-        chained AS (
-            SELECT *, lag(struct(master, so_far)) OVER (PARTITION BY file_id, record_type ORDER BY stretch) AS earlier
-            FROM counted)
-        SELECT file_id, stretch, record_type, open, IF(earlier.master <=> open.mr_rec_num, earlier.so_far, 0) AS so_far
-        FROM chained WHERE stretch > 0""",
-        records=records,
-    )
-    return sql(
-        """
-        SELECT * EXCEPT (mrid, mr_rec_num, seq_num, open, so_far),
-               coalesce(mrid, open.mrid) AS mrid, coalesce(mr_rec_num, open.mr_rec_num) AS mr_rec_num,
-               seq_num + IF(mr_rec_num IS NULL, coalesce(so_far, 0), 0) AS seq_num
-        FROM records LEFT JOIN carries USING (file_id, stretch, record_type)""",
-        records=records,
-        carries=lookup_side(carries),
-    )
+OWN_KEY = key_of("body")
 
 
 def misattached_trailers(records: DataFrame) -> DataFrame:
@@ -97,26 +39,27 @@ def type_offsets(records: DataFrame) -> DataFrame:
     )
 
 
-def file_integrity(files: DataFrame) -> DataFrame:
-    """How the record chain of each file's ``content`` ends, and which earlier delivery the file repeats."""
-    checked = materialize(
-        files.withColumn("chain", chain_extent("content")).selectExpr(
-            "file_id",
-            "feed",
-            "cycle_date",
-            "arrived_at",
-            "bigint(coalesce(length(content), 0)) AS file_bytes",
-            "chain.records",
-            "greatest(file_bytes - chain.stop, 0) AS bytes_left",
-            f"""CASE WHEN file_bytes = 0 THEN 'empty'
-                     WHEN chain.stop > file_bytes THEN 'truncated'
-                     WHEN bytes_left = 0 THEN 'clean'
-                     WHEN substring(content, int(chain.stop) + 1) = rpad(X'00', int(bytes_left), X'00') THEN 'padding'
-                     WHEN bytes_left < {DESCRIPTOR_BYTES} THEN 'stray_bytes'
-                     ELSE 'bad_length' END AS ending""",
-            "sha2(content, 256) AS digest",
-        )
-    )
+def file_integrity(deliveries: DataFrame, files: RecordFiles) -> DataFrame:
+    """How the record chain of each delivery ends, and which earlier one it repeats; ``files`` are read in blocks."""
+    checked = sql(
+        f"""
+        WITH ends AS (
+            SELECT file_id, feed, cycle_date, max(rec_num) AS records, max(start_byte + rec_length) AS stop
+            FROM last_records GROUP BY ALL),
+        measured AS (
+            SELECT file_id, feed, cycle_date, arrived_at, digest, filled, coalesce(length, 0) AS file_bytes,
+                   coalesce(records, 0) AS records, coalesce(stop, 0) AS stop
+            FROM deliveries LEFT JOIN digests USING (file_id, feed, cycle_date)
+            LEFT JOIN ends USING (file_id, feed, cycle_date))
+        SELECT *, greatest(file_bytes - stop, 0) AS bytes_left,
+               CASE WHEN file_bytes = 0 THEN 'empty' WHEN stop > file_bytes THEN 'truncated'
+                    WHEN bytes_left = 0 THEN 'clean' WHEN filled <= stop THEN 'padding'
+                    WHEN bytes_left < {DESCRIPTOR_BYTES} THEN 'stray_bytes' ELSE 'bad_length' END AS ending
+        FROM measured""",
+        deliveries=deliveries,
+        digests=files.with_digests(),
+        last_records=files.last_records(),
+    ).transform(materialize)
     repeated = sql(
         """SELECT digest, feed, cycle_date, min(struct(arrived_at, file_id)) AS first
            FROM checked WHERE file_bytes > 0 GROUP BY ALL HAVING count(*) > 1""",

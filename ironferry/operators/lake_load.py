@@ -36,42 +36,41 @@ QUARANTINE_COLUMNS = {
 }
 
 
-def _preface_line(table: Table) -> str:
-    """The preface that the table's layout asks for; several MRID columns share the master's key in order."""
-    values, key_start = [], 1
+def _preface_line(table: Table, is_keyed: bool) -> str:
+    """The preface that the table's layout asks for. Without declared keys, MRID columns share the master's key."""
+    lineage = LINEAGE | ({"MRUniqueSequence": "unique_seq"} if is_keyed else {})
+    values, key_lengths = [], []
     for element in table.preface:
+        values += ["NULL"] * len(element.sources)
         if "MRID" in element.name:
-            values.append(cell_text(f"rtrim(substr(mrid, {key_start}, {element.length}))"))
-            key_start += element.length
+            shared = f"rtrim(substr(mrid, {sum(key_lengths) + 1}, {element.length}))"
+            values.append(cell_text(f"key_values[{len(key_lengths)}]" if is_keyed else shared))
+            key_lengths.append(element.length)
         else:
-            values.append(LINEAGE.get(element.name, "NULL"))
+            values.append(lineage.get(element.name, "NULL"))
     return tab_line(values)
 
 
-def _header(table: Table) -> list[str]:
-    return [*(one.name for one in table.preface), *table.index_names, *(one.name for one in table.elements)]
-
-
 def tab_tables(tables: Sequence[Table]) -> list[TabTable]:
     """The current folder of each table, followed by the quarantine."""
-    targets = [TabTable(table.folder("current"), table.file_stem, _header(table)) for table in tables]
+    targets = [TabTable(one.folder("current"), one.file_stem, one.column_names) for one in tables]
     if undated := [target.stem for target in targets if target.header[:1] != ["CycleDate"]]:
         raise ValueError(f"the preface must start with CycleDate, but does not in {', '.join(undated)}")
     return [*targets, TabTable(QUARANTINE, QUARANTINE, list(QUARANTINE_COLUMNS))]
 
 
-def lake_lines(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
-    """``(table_no, line)`` for ``tab_tables``: all rows of a record, or its one line in quarantine."""
-    judged = sql(
-        f"""
-        SELECT *, CASE WHEN truncated THEN 'truncated' WHEN mr_rec_num IS NULL THEN 'no_master'
-                       ELSE fault END AS reason,
-               IF(reason IS NULL, {decoder.by_record_type(lambda root: _preface_line(root.table))},
-                  {tab_line(QUARANTINE_COLUMNS.values())}) AS lead_in
-        FROM checked""",
-        checked=decoder.with_faults(records.withColumnRenamed("record_type", "rec_type")),
+def judge_records(records: DataFrame, decoder: RecordDecoder) -> DataFrame:
+    """Records with lineage, with ``record_type`` as ``rec_type`` and the ``reason`` to quarantine them, if any."""
+    return decoder.with_faults(records.withColumnRenamed("record_type", "rec_type")).selectExpr(
+        "*", "CASE WHEN truncated THEN 'truncated' WHEN mr_rec_num IS NULL THEN 'no_master' ELSE fault END AS reason"
     )
-    return decoder.table_rows(judged, only_if="reason IS NULL").selectExpr(
+
+
+def lake_lines(judged: DataFrame, decoder: RecordDecoder) -> DataFrame:
+    """``(table_no, line)`` for ``tab_tables``: all rows of a judged record, or its one line in quarantine."""
+    preface = decoder.by_record_type(lambda root: _preface_line(root.table, "key_values" in judged.columns))
+    led = judged.selectExpr("*", f"IF(reason IS NULL, {preface}, {tab_line(QUARANTINE_COLUMNS.values())}) AS lead_in")
+    return decoder.table_rows(led, only_if="reason IS NULL").selectExpr(
         f"coalesce(table_no, {len(decoder.tables)}) AS table_no",
         rf"concat_ws('\t', lead_in, {decoder.cells(escape=cell_text)}) AS line",
     )
@@ -81,15 +80,15 @@ def load_totals(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Rows and the sum of all their numbers per table and cycle, from ``(file_name, line)`` of written files."""
     stems = [{"stem": QUARANTINE, "table_id": QUARANTINE, "places": []}]
     for table in tables:
-        first = len(table.preface) + len(table.index_names)
-        places = [place for place, element in enumerate(table.elements, first) if element.is_number]
+        numbers = {id(element) for element in table.elements if element.is_number}
+        places = [place for place, column in enumerate(table.columns) if id(column) in numbers]
         stems.append({"stem": table.file_stem, "table_feed": table.feed, "table_id": table.table_id, "places": places})
     stem = "substr(file_name, 1, length(file_name) - length(substring_index(file_name, '_', -1)) - 1)"
     return sql(
         f"""
         SELECT feed, {compact_date("cycle")} AS cycle_date, table_id, row_count, number_total
         FROM (SELECT feed, cycle, table_id, count_if(coalesce(nth, 0) = 0) AS row_count,
-                     coalesce(sum(CAST(found[place] AS {NUMBER_TYPE})), 0) AS number_total
+                     coalesce(try_sum(try_cast(found[place] AS {NUMBER_TYPE})), 0) AS number_total
               FROM (SELECT table_id, places, {cells("line")} AS found, found[0] AS cycle,
                            coalesce(table_feed, found[1]) AS feed
                     FROM lines JOIN stems ON stem = {stem}

@@ -1,19 +1,26 @@
 """Jobs over binary extracts as the mainframe sends them."""
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.layouts import Feed
 from ironferry.operators import extracts, lake_load
 from ironferry.operators.decoding import RecordDecoder
-from ironferry.sinks.files import safe_path, write_documents
+from ironferry.operators.masters import with_lineage
+from ironferry.operators.record_keys import key_feeds, keyed_records
+from ironferry.operators.splitting import SPLITTING_NAMES
+from ironferry.sinks.files import indent_documents, safe_path, write_documents
 from ironferry.sinks.table_sets import write_tab_tables
 from ironferry.sinks.tables import write_table
 from ironferry.sources.config import read_feeds
 from ironferry.sources.extracts import open_extracts
-from ironferry.sources.inputs import extract_folder, read_input
+from ironferry.sources.folders import read_documents
+from ironferry.sources.inputs import extract_contents, extract_folder, read_input
 from ironferry.sources.rdw import RecordFiles
+from ironferry.sql import constant_table
 from ironferry.storage import escape_glob
 from ironferry.workspace import concurrently, output_folder, spread_if_small
 
@@ -38,7 +45,8 @@ def rdw_type_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rdw_file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every extract whether its record chain is intact, what would be lost, and whether it was re-sent."""
-    return extracts.file_integrity(read_input(spark, data_dir, "extract_files"))
+    deliveries = read_input(spark, data_dir, "extract_files").drop("content")
+    return extracts.file_integrity(deliveries, _extracts(spark, data_dir))
 
 
 def byte_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,7 +54,7 @@ def byte_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
     Writes one text per extract to ``dumps``.
     """
-    files = spread_if_small(read_input(spark, data_dir, "extract_files"), "file_id")
+    files = spread_if_small(extract_contents(spark, data_dir, extracts.DUMP_BYTES), "file_id")
     write_documents(extracts.dump_documents(files), f"{output_folder(spark, out_dir, 'byte_dump')}/dumps")
     return extracts.dump_bytes(files)
 
@@ -59,8 +67,8 @@ def split_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = output_folder(spark, out_dir, "split_extracts")
     files, feeds = _extracts_and_feeds(spark, data_dir)
-    records = extracts.with_lineage(files, feeds).selectExpr(
-        "* EXCEPT (record_type)",
+    records = with_lineage(files, feeds).selectExpr(
+        "* EXCEPT (record_type, master_head)",
         "record_type AS rec_type",
         f"IF({RecordDecoder(feeds).is_known}, trim(rec_type), '_unknown') AS output",
     )
@@ -71,25 +79,61 @@ def split_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def trailer_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trailers that carry another key than their master's, as they do when a master record was lost."""
-    return extracts.misattached_trailers(extracts.with_lineage(*_extracts_and_feeds(spark, data_dir)))
+    return extracts.misattached_trailers(with_lineage(*_extracts_and_feeds(spark, data_dir)))
 
 
-def load_extracts(files: RecordFiles, feeds: Sequence[Feed], lake_folder: str) -> DataFrame:
-    """Make ``files`` the current tables of ``feeds`` below ``lake_folder``, and total what was written."""
-    spark = files.listing.sparkSession
+class Loaded(NamedTuple):
+    """What a load wrote: the ``records`` that it accepted, and the ``totals`` of the files as read back."""
+
+    records: DataFrame
+    totals: DataFrame
+
+
+def _first_deliveries(files: RecordFiles) -> RecordFiles:
+    return files.without_copies("feed", "cycle_date", first_by="file_id")
+
+
+def _load(records: DataFrame, feeds: Sequence[Feed], lake_folder: str) -> Loaded:
     decoder = RecordDecoder(feeds)
-    files = files.without_copies("feed", "cycle_date")
-    records = extracts.with_lineage(files, feeds)
-    targets = lake_load.tab_tables(decoder.tables)
-    write_tab_tables(lake_load.lake_lines(records, decoder), lake_folder, targets)
-    written = spark.read.text([escape_glob(f"{lake_folder}/{safe_path(one.folder)}") for one in targets], lineSep="\n")
-    return lake_load.load_totals(written.selectExpr("_metadata.file_name", "value AS line"), decoder.tables)
+    judged, targets = lake_load.judge_records(records, decoder), lake_load.tab_tables(decoder.tables)
+    write_tab_tables(lake_load.lake_lines(judged, decoder), lake_folder, targets)
+    folders = [escape_glob(f"{lake_folder}/{safe_path(target.folder)}") for target in targets]
+    written = records.sparkSession.read.text(folders, lineSep="\n").selectExpr("_metadata.file_name", "value AS line")
+    accepted = judged.where("reason IS NULL").withColumnRenamed("rec_type", "record_type")
+    return Loaded(accepted, lake_load.load_totals(written, decoder.tables))
 
 
-def extract_to_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_extracts(files: RecordFiles, feeds: Sequence[Feed], lake_folder: str) -> Loaded:
+    """Make ``files`` the current tables of ``feeds`` below ``lake_folder``, keyed by the start of each master."""
+    return _load(with_lineage(_first_deliveries(files), feeds), feeds, lake_folder)
+
+
+def load_keyed_extracts(files: RecordFiles, feeds: Sequence[Feed], splitting: DataFrame, lake_folder: str) -> Loaded:
+    """``load_extracts`` with the keys and prefaces of the splitting documents among ``(file_path, body)``.
+
+    The feeds' processing documents with those prefaces are written to ``layouts``, for the catalog to follow.
+    """
+    keyed = key_feeds(feeds, splitting)
+    feeds = [one.feed for one in keyed]
+    layouts = ({"path": f"processing_params_{feed.name}.json", "content": json.dumps(feed.params)} for feed in feeds)
+    documents = constant_table(splitting.sparkSession, layouts, "path string, content string")
+    write_documents(indent_documents(documents), f"{lake_folder}/layouts")
+    records, totals = _load(keyed_records(_first_deliveries(files), keyed), feeds, lake_folder)
+    shown = "file_id", "rec_num", "feed", "record_type", "key_columns", "key_values", "unique_seq", "seq_num"
+    return Loaded(records.select(*shown), totals)
+
+
+def extract_to_lake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, splitting_dir: str | None = None
+) -> DataFrame:
     """Load extracts end to end: skip re-sent files, cut, add lineage, decode, and write parent and child tables.
 
     Each table's tab files replace its current folder below ``out_dir``; a record with any fault goes
-    whole to ``quarantine``. Returns row counts and number totals read from those files.
+    whole to ``quarantine``. Keys and prefaces follow the splitting documents in ``splitting_dir``, if that is
+    given. Returns row counts and number totals read from the written files.
     """
-    return load_extracts(*_extracts_and_feeds(spark, data_dir), output_folder(spark, out_dir, "extract_to_lake"))
+    out = output_folder(spark, out_dir, "extract_to_lake")
+    files, feeds = _extracts_and_feeds(spark, data_dir)
+    if splitting_dir:
+        return load_keyed_extracts(files, feeds, read_documents(spark, splitting_dir, [SPLITTING_NAMES]), out).totals
+    return load_extracts(files, feeds, out).totals

@@ -12,19 +12,20 @@ second pass cuts the blocks independently.
 
 import hashlib
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
 
 from ironferry.functions import ebcdic
 from ironferry.sql import identifiers, sql
-from ironferry.storage import arrow_filesystem
+from ironferry.storage import read_range
 from ironferry.workspace import lookup_side, materialize, task_count
 
 DESCRIPTOR_BYTES = 4
@@ -39,6 +40,7 @@ TYPE_START, TYPE_BYTES = 10, 4
 RECORD_COLUMNS = "rec_num bigint, start_byte bigint, rec_length int, body binary"
 
 Batches = Iterator[pa.RecordBatch]
+BlockStep = Callable[[Mapping[str, Any], pa.RecordBatch], pa.RecordBatch]
 
 
 def _boundaries(data: bytes, stop: int) -> list[int]:
@@ -72,12 +74,6 @@ def _passages(data: bytes, size: int) -> list[tuple[int, int, int]]:
     return passages
 
 
-def _read_range(path: str, offset: int, size: int) -> bytes:
-    filesystem, inner_path = arrow_filesystem(path)
-    with filesystem.open_input_file(inner_path) as file:
-        return file.read_at(min(size, file.size() - offset), offset)
-
-
 def _bodies(data: bytes, offsets: np.ndarray) -> pa.Array:
     """View ``data`` as descriptors and bodies in turn, and take the bodies."""
     edges = np.repeat(offsets, 2)[:-1]
@@ -86,22 +82,24 @@ def _bodies(data: bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)[1::2]
 
 
-def _cut_blocks(carried: list[str], block_bytes: int, batches: Batches) -> Batches:
+def _cut_blocks(carried: list[str], block_bytes: int, step: BlockStep | None, batches: Batches) -> Batches:
     """One batch of records for each block that the chain enters."""
     for batch in batches:
-        blocks = batch.select(["path", "block", "entry", "records_before"]).to_pylist()
-        for row, block in enumerate(blocks):
+        for row, block in enumerate(batch.to_pylist()):
             span = (block["block"] + 1) * block_bytes - block["entry"]
-            data = _read_range(block["path"], block["entry"], span + MAX_RECORD_BYTES)
+            data = read_range(block["path"], block["entry"], span + MAX_RECORD_BYTES)
             offsets = np.array(_boundaries(data, span), np.int64)
-            records = {
-                "rec_num": block["records_before"] + np.arange(1, len(offsets)),
-                "start_byte": block["entry"] + offsets[:-1],
-                "rec_length": np.diff(offsets).astype(np.int32),
-                "body": _bodies(data, offsets),
-            }
-            owner = batch.select(carried).take(np.full(len(offsets) - 1, row))
-            yield pa.record_batch(dict(zip(carried, owner.columns)) | records)
+            records = pa.record_batch(
+                {
+                    "rec_num": block["records_before"] + np.arange(1, len(offsets)),
+                    "start_byte": block["entry"] + offsets[:-1],
+                    "rec_length": np.diff(offsets).astype(np.int32),
+                    "body": _bodies(data, offsets),
+                }
+            )
+            records = step(block, records) if step else records
+            owner = batch.select(carried).take(np.full(len(records), row))
+            yield pa.record_batch([*owner.columns, *records.columns], [*carried, *records.column_names])
 
 
 def _chain_blocks(block_bytes: int, batches: Batches) -> Batches:
@@ -162,7 +160,7 @@ class RecordFiles:
 
         @pandas_udf("array<array<bigint>>")
         def block_passages(paths: pd.Series, blocks: pd.Series) -> pd.Series:
-            contents = (_read_range(path, block * size, size + DESCRIPTOR_BYTES) for path, block in zip(paths, blocks))
+            contents = (read_range(path, block * size, size + DESCRIPTOR_BYTES) for path, block in zip(paths, blocks))
             return pd.Series([_passages(data, size) for data in contents])
 
         blocks = self._blocks(files)
@@ -171,17 +169,27 @@ class RecordFiles:
         schema = f"{blocks.schema.toDDL()}, entry bigint, records_before bigint"
         return chained.mapInArrow(partial(_chain_blocks, size), schema).where("entry IS NOT NULL")
 
-    def records(self) -> DataFrame:
-        """One row per record; a last record that is cut short counts as ``truncated``."""
+    def blocks(self) -> DataFrame:
+        """The listing with a row per ``block`` to cut, its ``entry`` and the number of ``records_before``."""
         blocks = self.listing.selectExpr("*", "0L AS block", "0L AS entry", "0L AS records_before")
         if self.any_longer_than(self.block_bytes):
             large = f"length > {self.block_bytes}"
             blocks = blocks.where(f"NOT {large}").unionByName(self._entered_blocks(self.listing.where(large)))
-        carried = blocks.drop("path", "length", "block", "entry", "records_before").schema
-        cut = partial(_cut_blocks, carried.names, self.block_bytes)
+        return blocks
+
+    def cut(
+        self, blocks: DataFrame, step: BlockStep | None = None, added: str = "", consumed: Sequence[str] = ()
+    ) -> DataFrame:
+        """The records of ``blocks``; a last record that is cut short counts as ``truncated``.
+
+        ``step`` is given each block's row and its records in order, and returns them with the ``added`` columns.
+        The columns that are ``consumed`` by it are not passed on to the records.
+        """
+        carried = blocks.drop("path", "length", "block", "entry", "records_before", *consumed).schema
+        cut = partial(_cut_blocks, carried.names, self.block_bytes, step)
         return (
             self._spread(blocks)
-            .mapInArrow(cut, f"{carried.toDDL()}, {RECORD_COLUMNS}")
+            .mapInArrow(cut, ", ".join(filter(None, (carried.toDDL(), RECORD_COLUMNS, added))))
             .selectExpr(
                 "* EXCEPT (body)",
                 f"{ebcdic.text(f'substring(body, {TYPE_START}, {TYPE_BYTES})')} AS record_type",
@@ -190,45 +198,45 @@ class RecordFiles:
             )
         )
 
+    def records(self) -> DataFrame:
+        """One row per record."""
+        return self.cut(self.blocks())
+
+    def last_records(self) -> DataFrame:
+        """Only the last record of each block."""
+        return self.cut(self.blocks(), lambda _, records: records[-1:])
+
     def with_digests(self) -> DataFrame:
-        """The listing with a 128-bit ``digest`` that is built block by block."""
+        """The listing with a 128-bit ``digest``, and the ``filled`` length without zero bytes at the end."""
         size = self.block_bytes
 
+        def summary(path: str, block: int) -> tuple[int, int, int]:
+            data = read_range(path, block * size, size)
+            digest, filled = hashlib.sha256(b"%d:" % block + data).digest(), len(data.rstrip(b"\0"))
+            return *struct.unpack_from(">qq", digest), filled and block * size + filled
+
         @pandas_udf("array<bigint>")
-        def block_digest(paths: pd.Series, blocks: pd.Series) -> pd.Series:
-            contents = (_read_range(path, block * size, size) for path, block in zip(paths, blocks))
-            digests = (hashlib.sha256(b"%d:" % block + data).digest() for block, data in zip(blocks, contents))
-            return pd.Series([struct.unpack_from(">qq", digest) for digest in digests])
+        def block_summary(paths: pd.Series, blocks: pd.Series) -> pd.Series:
+            return pd.Series(list(map(summary, paths, blocks)))
 
         columns = identifiers(self.listing.columns)
         return sql(
-            f"""SELECT {columns},
-                       concat_ws('-', length, hex(bit_xor(halves[0])), hex(bit_xor(halves[1]))) AS digest
+            f"""SELECT {columns}, max(summary[2]) AS filled,
+                       concat_ws('-', length, hex(bit_xor(summary[0])), hex(bit_xor(summary[1]))) AS digest
                 FROM blocks GROUP BY {columns}""",
-            blocks=self._blocks(self.listing).withColumn("halves", block_digest("path", "block")),
+            blocks=self._blocks(self.listing).withColumn("summary", block_summary("path", "block")),
         )
 
-    def without_copies(self, *within: str) -> "RecordFiles":
-        """One file of each set that is equal in content and in the columns ``within``.
+    def without_copies(self, *within: str, first_by: str = "path") -> "RecordFiles":
+        """The first file of each set that is equal in content and in the columns ``within``.
 
         Only files that share their length with another one are read for this.
         """
         group = [*within, "length"]
         shared = lookup_side(self.listing.groupBy(*group).count().where("count > 1"))
         kept = sql(
-            f"""SELECT first.* FROM (SELECT min_by(struct({identifiers(self.listing.columns)}), path) AS first
+            f"""SELECT first.* FROM (SELECT min_by(struct({identifiers(self.listing.columns)}), {first_by}) AS first
                                      FROM digests GROUP BY digest, {identifiers(group)})""",
             digests=replace(self, listing=self.listing.join(shared, group, "semi")).with_digests(),
         )
         return replace(self, listing=materialize(kept.unionByName(self.listing.join(shared, group, "anti"))))
-
-
-def chain_extent(content: str) -> Column:
-    """For file contents held in a column: the number of ``records``, and where the last one would ``stop``."""
-
-    @pandas_udf("records bigint, stop bigint")
-    def extent(contents: pd.Series) -> pd.DataFrame:
-        chains = (_boundaries(data or b"", len(data or b"")) for data in contents)
-        return pd.DataFrame([(len(offsets) - 1, offsets[-1]) for offsets in chains], columns=["records", "stop"])
-
-    return extent(content)

@@ -5,11 +5,12 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from ironferry.operators.extracts import with_lineage
+from ironferry.operators.extracts import file_integrity
+from ironferry.operators.masters import with_lineage
 from ironferry.plans import extracts
 from ironferry.sources.config import read_feeds
 from ironferry.sources.extracts import open_extracts
-from ironferry.sources.inputs import extract_folder
+from ironferry.sources.inputs import extract_folder, read_input
 from ironferry.streaming.extracts import stream_extract_ingest
 from tests.builders import CATCH_ALL, binary_feed, ebcdic, element, framed
 from tests.models import Tables
@@ -96,7 +97,7 @@ def test_job_matches_model(spark, data_dir, job):
 def test_files_read_in_blocks_give_the_same_records_and_lineage(spark, odd_dir, block_bytes):
     files = open_extracts(spark, extract_folder(spark, odd_dir), block_bytes)
     assert_same_rows(rows_of(files.records().drop("feed", "cycle_date")), model.rdw_records(Tables(odd_dir)))
-    records = with_lineage(files, read_feeds(spark, odd_dir, "binary"), stretch_bytes=block_bytes // 2).select(
+    records = with_lineage(files, read_feeds(spark, odd_dir, "binary")).select(
         "file_id", "rec_num", "cycle_date", "record_type", "mrid", "mr_rec_num", "seq_num", "start_byte"
     )
     assert_same_rows(rows_of(records), model.split_extracts(Tables(odd_dir)))
@@ -104,8 +105,17 @@ def test_files_read_in_blocks_give_the_same_records_and_lineage(spark, odd_dir,
 
 def test_copies_of_large_files_are_found_block_by_block(spark, odd_dir, tmp_path):
     files = open_extracts(spark, extract_folder(spark, odd_dir), block_bytes=10_000)
-    totals = extracts.load_extracts(files, read_feeds(spark, odd_dir, "binary"), str(tmp_path))
+    totals = extracts.load_extracts(files, read_feeds(spark, odd_dir, "binary"), str(tmp_path)).totals
     assert_same_rows(rows_of(totals), model.extract_to_lake(Tables(odd_dir)))
+    checked = file_integrity(read_input(spark, odd_dir, "extract_files").drop("content"), files)
+    assert_same_rows(rows_of(checked), model.rdw_file_integrity(Tables(odd_dir)))
+
+
+def test_lineage_neither_shuffles_nor_stores_record_bodies(spark, odd_dir):
+    files = open_extracts(spark, extract_folder(spark, odd_dir), block_bytes=4096)
+    plan = with_lineage(files, read_feeds(spark, odd_dir, "binary"))._jdf.queryExecution().executedPlan().toString()
+    after_cutting = plan[: plan.index("MapInArrow")]
+    assert "Exchange" not in after_cutting and "Scan" not in after_cutting
 
 
 def test_a_real_folder_is_read_in_place_of_the_table(spark, tmp_path):
@@ -146,3 +156,10 @@ def test_ingest_survives_a_repeated_batch(spark, odd_dir, tmp_path, stop_after_c
     with stop_after_commit(2):
         stream_extract_ingest(spark, odd_dir, str(tmp_path), arrivals=4)
     assert_matches_model(spark, stream_extract_ingest, odd_dir, out_dir=str(tmp_path), arrivals=4)
+
+
+def test_a_resumed_ingest_takes_the_extracts_that_were_added(spark, tmp_path):
+    files = [(n, "BOOK", date(2024, 1, 5), datetime(2024, 1, 6, tzinfo=UTC), framed(master(f"K{n}"))) for n in (1, 2)]
+    stream_extract_ingest(spark, write_tables(tmp_path / "first", extract_files=files[:1]), str(tmp_path / "out"))
+    later = write_tables(tmp_path / "later", extract_files=files)
+    assert_matches_model(spark, stream_extract_ingest, later, out_dir=str(tmp_path / "out"))
