@@ -48,9 +48,10 @@ def table_id(record_type: str, suffix: str) -> str:
     return f"concat(trim({record_type}), replace({suffix}, '-', '_'))"
 
 
-def database(folder: str, settings: Settings) -> str:
-    """The database of the table in ``folder``: the scope's setting, else derived from the scope."""
-    return f"coalesce({settings.lookup('database', scope(folder))}, 'dl_' || translate({scope(folder)}, '/-', '__'))"
+def database(folder: str, settings: Settings, set_for: str | None = None) -> str:
+    """The database of the table in ``folder``: as set for its scope or that of ``set_for``, else named after it."""
+    chosen = settings.lookup("database", scope(set_for or folder))
+    return f"coalesce({chosen}, 'dl_' || translate({scope(folder)}, '/-', '__'))"
 
 
 def table_stem(folder: str, record_type: str, settings: Settings) -> str:

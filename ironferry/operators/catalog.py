@@ -4,6 +4,8 @@ The input is one row per table, as ``layout_documents.tables`` gives it. Generat
 ``(file_path, path, content)``: their source document, their own name and their text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ironferry.functions import naming, sqltypes
@@ -132,33 +134,67 @@ def table_definitions(tables: DataFrame, settings: Settings, variants: tuple[str
     )
 
 
-def ddl_scripts(definitions: DataFrame, settings: Settings, environment: str = "PROD") -> DataFrame:
-    """One script per document and variant; a masked feed also gets development and test scripts over its copy."""
+def _for_environments(definitions: DataFrame, settings: Settings, targets: Sequence[tuple[str, bool]]) -> DataFrame:
+    """The definitions for each ``(environment, masked)``, with their ``script_name``; masked ones lie over the copy."""
     masked_folder = settings.lookup("masked_folder", "feed")
-    folder = f"IF(masked, {naming.masked_path('location', masked_folder)}, location)"
+    listed = ", ".join(f"struct({quote(environment)}, {masked})" for environment, masked in targets)
+    return sql(
+        f"""
+        SELECT * EXCEPT (location), IF(masked, {naming.masked_path("location", masked_folder)}, location) AS location,
+               concat_ws('_', upper(environment), company, feed, IF(masked, 'MASKED', NULL),
+                         upper(replace(variant, '/', '_')) || '.txt') AS script_name
+        FROM definitions LATERAL VIEW inline(array({listed})) AS environment, masked
+        WHERE NOT masked OR {masked_folder} IS NOT NULL""",
+        definitions=definitions,
+    )
+
+
+def script_documents(definitions: DataFrame) -> DataFrame:
+    """The text of each document's scripts, from definitions with a ``script_name``."""
     storage = f"IF(partition_def IS NULL, {quote(TAB_STORAGE)}, {quote(PARQUET_STORAGE)})"
-    targets = [f"struct({quote(environment)}, false)", *(f"struct('{name}', true)" for name in MASKED_ENVIRONMENTS)]
     return sql(
         rf"""
-        SELECT file_path,
-               concat_ws('_', environment, company, feed, IF(masked, 'MASKED', NULL),
-                         upper(replace(variant, '/', '_')) || '.txt') AS path,
+        SELECT file_path, script_name AS path,
                concat_ws('\n', sort_array(collect_set(concat('CREATE DATABASE IF NOT EXISTS ', database, ';\n'))),
                          sort_array(collect_list(concat(
                              'CREATE EXTERNAL TABLE ', table_name, ' (\n  ', replace(column_defs, ', ', ',\n  '),
-                             '\n)\n', format_string({storage}, partition_def, {BUCKET_URI} || {folder}))))) AS content
-        FROM definitions LATERAL VIEW inline(array({", ".join(targets)})) AS environment, masked
-        WHERE NOT masked OR {masked_folder} IS NOT NULL
-        GROUP BY file_path, company, feed, variant, environment, masked""",
+                             '\n)\n', format_string({storage}, partition_def, {BUCKET_URI} || location))))) AS content
+        FROM definitions GROUP BY ALL""",
         definitions=definitions,
     )
 
 
+def ddl_scripts(definitions: DataFrame, settings: Settings, environment: str = "PROD") -> DataFrame:
+    """One script per document and variant; a masked feed also gets development and test scripts over its copy."""
+    targets = [(environment, False), *((name, True) for name in MASKED_ENVIRONMENTS)]
+    return script_documents(_for_environments(definitions, settings, targets))
+
+
+def release_definitions(tables: DataFrame, settings: Settings, environment: str, with_masked: bool) -> DataFrame:
+    """One environment's definitions. A masked table gets a database of its own, unless its scope has one set."""
+    targets = [(environment, False), *([(environment, True)] if with_masked else [])]
+    database = f"IF(masked, {naming.database('location', settings, set_for='previous_folder')}, database)"
+    return _for_environments(table_definitions(tables, settings), settings, targets).selectExpr(
+        "* EXCEPT (database, table_name)",
+        f"{database} AS database",
+        f"{naming.table_name(database, 'stem', 'variant')} AS table_name",
+    )
+
+
+def release_manifests(tables: DataFrame, settings: Settings, with_masked: bool) -> DataFrame:
+    """One environment's manifests, each marked as ``masked`` or not."""
+    plain = manifests(tables, settings).drop("feed", "table_id").selectExpr("*", "false AS masked")
+    if not with_masked:
+        return plain
+    masked = masked_manifests(tables, settings).selectExpr("*", "'current' AS variant", "true AS masked")
+    return plain.unionByName(masked)
+
+
 def cdc_entries(tables: DataFrame, settings: Settings) -> DataFrame:
     """The change-capture settings of every table of a processing document."""
     return sql(
         f"""
-        SELECT file_path, feed, keys, casts, record_type, suffix,
+        SELECT file_path, feed, keys, casts, columns.name AS names, record_type, suffix,
                {CURRENT_FOLDER} AS trigger_folder, {CURRENT_NAME} AS table_name,
                array_join(keys, ',') AS key_columns, {quote(",".join(NOT_COMPARED))} AS exclude_columns,
                {cast_list("casts")} AS type_casts, size(casts) AS cast_count,
@@ -178,7 +214,7 @@ def cdc_documents(entries: DataFrame) -> DataFrame:
     entry = rf"""concat({as_json("trigger_folder")}, ':', to_json(named_struct(
         'RecordType', record_type, 'FieldDelimiter', '\t', 'CompoundKeyList', keys,
         'ExcludeColList', array({quote_all(NOT_COMPARED)}), 'TypeCast', map_from_arrays(casts.name, casts.cast_target),
-        'Table', table_name)))"""
+        'Columns', names, 'Table', table_name)))"""
     return sql(
         f"""
         SELECT file_path,

@@ -5,9 +5,10 @@ A document that cannot be used never stops a job; it is listed in ``rejected`` w
 
 import logging
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import expr, lit
 
 from ironferry.operators import catalog, layout_documents
 from ironferry.operators.layout_documents import LAYOUT_NAMES, read_layouts, tables
@@ -22,6 +23,10 @@ log = logging.getLogger(__name__)
 
 TABLE_KEY = ("file_path", "record_type", "suffix")
 
+PRODUCTION = "prod"
+# Placeholders, until each environment is released with its real bucket.
+BUCKETS = {environment: f"lake-{environment}.invalid" for environment in ("dev", "test", PRODUCTION)}
+
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_input(spark, data_dir, "config_files"), "file_path")
@@ -108,7 +113,7 @@ def cdc_configs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         lambda: write_generated(indent_documents(catalog.cdc_documents(entries)), f"{out}/cdc"),
         _rejection_report(layouts, out, for_bad_names=True),
     )
-    return entries.drop("feed", "keys", "casts")
+    return entries.drop("feed", "keys", "casts", "names")
 
 
 def eod_schema_lists(
@@ -157,6 +162,46 @@ def masked_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return manifests.selectExpr(*TABLE_KEY, "manifest_name", "wildcard")
 
 
+def _release(described: DataFrame, settings: Settings, environment: str, bucket: str, folder: str) -> DataFrame:
+    own, with_masked = described.withColumn("bucket", lit(bucket)), environment.lower() != PRODUCTION
+    definitions = catalog.release_definitions(own, settings, environment, with_masked)
+    manifests = catalog.release_manifests(own, settings, with_masked)
+    write_generated(catalog.script_documents(definitions), f"{folder}/ddl")
+    write_generated(catalog.manifest_documents(manifests), f"{folder}/manifests")
+    key = [*TABLE_KEY, "variant", "masked"]
+    return definitions.join(manifests.select(*key, "wildcard").hint("merge"), key, "left").selectExpr(
+        "environment",
+        *key,
+        "script_name",
+        "table_name",
+        f"concat({catalog.BUCKET_URI}, location, '/') AS location",
+        f"concat({catalog.BUCKET_URI}, wildcard) AS manifest_uri",
+    )
+
+
+def environment_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    environment: str | None = None,
+    bucket: str | None = None,
+) -> DataFrame:
+    """Release the table definitions and manifests of each environment over its own bucket, masked outside prod.
+
+    Releases the given ``environment`` and ``bucket``, or else dev, test and prod over placeholder buckets. Each
+    gets a folder of its name with ``ddl`` and ``manifests``.
+    """
+    if (environment is None) != (bucket is None):
+        raise ValueError("give an environment together with its bucket, or neither")
+    out = output_folder(spark, out_dir, "environment_release")
+    layouts, settings = _layouts_and_settings(spark, data_dir)
+    described = materialize(tables(layouts).where("well_named"))
+    buckets = BUCKETS if environment is None else {environment: bucket}
+    releases = (partial(_release, described, settings, name, own, f"{out}/{name}") for name, own in buckets.items())
+    _, *released = concurrently(spark, _rejection_report(layouts, out, for_bad_names=True), *releases)
+    return reduce(DataFrame.union, released)
+
+
 def table_pair_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Name the current and previous table of every record type and child table, as input for the diff check.
 

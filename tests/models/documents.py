@@ -201,6 +201,27 @@ def masked_manifests(tables):
             yield *key, manifest_name(tables, document, table, "current"), "/".join(segments)
 
 
+@model
+def environment_release(tables):
+    described = {key: (document, table) for key, document, table in stored_tables(tables)}
+    wildcards = {(*row[:4], False): row[-1] for row in manifest_files(tables)}
+    wildcards |= {(*row[:3], "current", True): row[-1] for row in masked_manifests(tables)}
+    for *key, variant, name, folder, _, _, _ in table_ddl_scripts(tables):
+        document, table = described[tuple(key)]
+        copies, segments = {False: (name, folder)}, folder.split("/")
+        segments[2] = tables.setting("masked_folder", document["FileName"])
+        if segments[2]:
+            database = tables.setting("database", scope(table)) or "dl_" + "_".join(segments[1:3]).replace("-", "_")
+            copies[True] = f"{database}.{name.split('.', 1)[1]}", "/".join(segments)
+        for environment in ("dev", "test", "prod"):
+            for masked in [False] if environment == "prod" else copies:
+                bucket, pattern = f"s3://lake-{environment}.invalid/", wildcards.get((*key, variant, masked))
+                feed = f"{document['Company']}_{document['FileName']}{'_MASKED' * masked}"
+                script = f"{environment.upper()}_{feed}_{variant.upper()}.txt"
+                places = f"{bucket}{copies[masked][1]}/", pattern and bucket + pattern
+                yield environment, *key, variant, masked, script, copies[masked][0], *places
+
+
 @model
 def table_pair_list(tables):
     for key, document, table in stored_tables(tables):
