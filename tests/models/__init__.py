@@ -1,11 +1,24 @@
 """Slow, sequential, obviously correct versions of the jobs, in plain Python. They share no code with the library."""
 
-from tests.models import copybooks, documents, lake, landing, onboarding, programs, records, snapshots, text_feeds
+from tests.models import (
+    capture,
+    copybooks,
+    documents,
+    lake,
+    landing,
+    onboarding,
+    programs,
+    records,
+    snapshots,
+    text_feeds,
+    workbooks,
+)
 from tests.models.common import MODELS, Tables
 
 __all__ = [
     "MODELS",
     "Tables",
+    "capture",
     "copybooks",
     "documents",
     "lake",
@@ -15,4 +28,5 @@ __all__ = [
     "records",
     "snapshots",
     "text_feeds",
+    "workbooks",
 ]
