@@ -17,6 +17,8 @@ from ironferry.llm.linear import SparseRows, fit_logistic, sigmoid
 FEATURE_BUCKETS = 1 << 17
 # Features are counts over the number of words plus this, so that a word or two cannot decide much.
 SMOOTHING_WORDS = 12
+# So many examples without features or votes make a text with hardly any words score like an average one.
+BLANK_EXAMPLES = 30
 PENALTY = 0.02
 SLICE_BYTES = 4 << 20
 TEXT_KEY = "xxhash64(text) AS text_key"
@@ -149,8 +151,9 @@ def fit_quality_model(documents: DataFrame, max_examples: int = 4_500) -> Qualit
     table = examples.select("text_key", "votes", features).toArrow().sort_by("text_key")
     lists = table["features"].combine_chunks()
     buckets, values = (field.to_numpy() for field in lists.flatten().flatten())
-    matrix = SparseRows(pc.list_parent_indices(lists).to_numpy(), buckets, values, len(table))
-    weights, bias = fit_logistic(matrix, labellers.posterior(table["votes"].to_pylist()), FEATURE_BUCKETS, PENALTY)
+    matrix = SparseRows(pc.list_parent_indices(lists).to_numpy(), buckets, values, len(table) + BLANK_EXAMPLES)
+    targets = np.append(labellers.posterior(table["votes"].to_pylist()), [labellers.positive_share] * BLANK_EXAMPLES)
+    weights, bias = fit_logistic(matrix, targets, FEATURE_BUCKETS, PENALTY)
     return QualityModel(labellers, weights.astype(np.float32), bias)
 
 
