@@ -4,9 +4,8 @@ The tree is small and travels with the tasks. The vectors stay in Spark, keyed b
 the leaves that they visit. How many those are is calibrated against exact answers to a sample of the queries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +59,17 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _tour(leaves: Iterator[int], sizes: Mapping[int, int], visits: int, least_rows: int) -> list[int]:
+    """The first ``visits`` of the ``leaves``, and as many more as it takes to see ``least_rows``."""
+    tour, seen = [], 0
+    for leaf in leaves:
+        if len(tour) >= visits and seen >= least_rows:
+            break
+        tour.append(leaf)
+        seen += sizes.get(leaf, 0)
+    return tour
+
+
 @dataclass(frozen=True)
 class TreeIndex:
     """A tree, and all vectors as ``rows`` ``(leaf, vec_id, embedding)``."""
@@ -92,12 +102,12 @@ class TreeIndex:
         return int(np.quantile(found_at or [1], min(recall + margin, 1), method="inverted_cdf"))
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """Each query's ``k`` nearest among the vectors of its first ``visits`` leaves."""
-        tree = self.tree
+        """Each query's ``k`` nearest among the vectors of its first ``visits`` leaves, or more if those are few."""
+        tree, sizes = self.tree, dict(self.rows.groupBy("leaf").count().collect())
 
         @arrow_udf("array<int>")
         def visited(embeddings: pa.Array) -> pa.Array:
-            tours = [list(islice(tree.best_bins(vector), visits)) for vector in _matrix(embeddings)]
+            tours = [_tour(tree.best_bins(vector), sizes, visits, k + 1) for vector in _matrix(embeddings)]
             return pa.array(tours, pa.list_(pa.int32()))
 
         def search_tile(visitors: pa.Table, rows: pa.Table) -> pa.Table:
