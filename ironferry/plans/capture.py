@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +12,10 @@ from ironferry.operators.lake_rows import LAKE_VARIANTS
 from ironferry.sinks.files import indent_documents, write_generated, write_ordered
 from ironferry.sinks.table_sets import staged_by, write_parquet_tables
 from ironferry.sinks.tables import write_report, write_table
-from ironferry.sources.config import MAX_FEEDS, read_feeds, read_settings
+from ironferry.sources.config import read_control_files, read_feeds, read_pairs, read_settings
 from ironferry.sources.inputs import lake_folder_lines
 from ironferry.sources.tables import read_table
-from ironferry.storage import escape_glob
-from ironferry.workspace import collect_bounded, concurrently, materialize, output_folder, run_time
+from ironferry.workspace import concurrently, materialize, output_folder, run_time
 
 
 def _live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,18 +23,12 @@ def _live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout_documents.tables(layout_documents.unfold(feeds.selectExpr("feed AS file_path", "params AS body")))
 
 
-def _texts(spark: SparkSession, path: str) -> list[str]:
-    """The text of a control file, or of each one in a folder."""
-    documents = spark.read.text(escape_glob(path), wholetext=True)
-    return sorted(row.value for row in collect_bounded(documents, MAX_FEEDS, "live feeds"))
-
-
 def _configured_tables(spark: SparkSession, data_dir: str, out: str, config: str | None = None) -> list[CapturedTable]:
     """The tables of the given config or folder of configs; without one, configs are first written to ``configs``."""
     if config is None:
         entries = catalog.cdc_entries(_live_tables(spark, data_dir), read_settings(spark, data_dir))
         write_generated(indent_documents(catalog.cdc_documents(entries)), config := f"{out}/configs")
-    if not (tables := capture.parse_configs(_texts(spark, config))):
+    if not (tables := capture.parse_configs(read_control_files(spark, config))):
         raise ValueError(f"{config} names no table")
     return tables
 
@@ -87,13 +79,12 @@ def cdc_from_config(
 
 
 def _listed_pairs(spark: SparkSession, data_dir: str, out: str, pair_file: str | None) -> list[tuple[str, str]]:
-    """The pairs of each file up to its first empty line; without one, ``pairs/pairs.txt`` is written first."""
+    """The pairs of the given file; without one, ``pairs/pairs.txt`` is written first."""
     if pair_file is None:
         pairs = catalog.table_pairs(_live_tables(spark, data_dir), read_settings(spark, data_dir))
         lines = pairs.selectExpr("'pairs.txt' AS path", r"concat(curr_table, '\t', prev_table) AS line")
         write_ordered(lines, pair_file := f"{out}/pairs", order=["line"])
-    lines = (line for text in _texts(spark, pair_file) for line in takewhile(str.strip, text.splitlines()))
-    return list(dict.fromkeys(line.partition("\t")[::2] for line in lines))
+    return read_pairs(spark, pair_file)
 
 
 def lake_roll_forward(

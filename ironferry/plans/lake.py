@@ -6,7 +6,7 @@ from ironferry.layouts import tables_of
 from ironferry.operators import lake_checks, lake_diff, lake_rows
 from ironferry.sinks.files import write_parts
 from ironferry.sinks.tables import write_report, write_table
-from ironferry.sources.config import read_feeds, read_settings
+from ironferry.sources.config import read_feeds, read_pairs, read_settings
 from ironferry.sources.inputs import read_input
 from ironferry.workspace import concurrently, materialize, output_folder, run_time
 
@@ -19,14 +19,17 @@ def _pairs(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return read_settings(spark, data_dir).values("diff_pair")
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def snapshot_diff(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pair_file: str | None = None
+) -> DataFrame:
     """Check every current table against its previous copy, in both directions, and give a verdict.
 
-    A pair that cannot be compared is reported as failed and does not hold up the others. Writes the
-    verdicts to ``diff_report``.
+    The pairs are those of the settings, or of a ``pair_file`` such as ``table_pair_list`` writes. One that cannot
+    be compared is reported as failed and does not hold up the others. Writes the verdicts to ``diff_report``.
     """
     out = output_folder(spark, out_dir, "snapshot_diff")
-    verdicts = materialize(lake_diff.diff_verdicts(_lake(spark, data_dir), _pairs(spark, data_dir)))
+    pairs = dict(read_pairs(spark, pair_file)) if pair_file else _pairs(spark, data_dir)
+    verdicts = materialize(lake_diff.diff_verdicts(_lake(spark, data_dir), pairs))
     write_report(verdicts.sortWithinPartitions("curr_table"), f"{out}/diff_report", null="NA")
     return verdicts
 

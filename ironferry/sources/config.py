@@ -1,16 +1,19 @@
-"""The two configuration tables, which are small enough to steer how a job is built."""
+"""Configuration tables and files, which are small enough to steer how a job is built."""
 
 import json
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
 from ironferry.layouts import Feed
 from ironferry.settings import Settings
 from ironferry.sources.tables import read_table
+from ironferry.storage import escape_glob
 from ironferry.workspace import collect_bounded
 
 MAX_FEEDS = 5_000
 MAX_SETTINGS = 100_000
+MAX_CONTROL_FILES = 10_000
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
@@ -23,3 +26,15 @@ def read_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
 def read_settings(spark: SparkSession, data_dir: str) -> Settings:
     """Load ``lake_settings``."""
     return Settings(collect_bounded(read_table(spark, data_dir, "lake_settings"), MAX_SETTINGS, "settings"))
+
+
+def read_control_files(spark: SparkSession, path: str) -> list[str]:
+    """The text of a file, or of each one in a folder."""
+    documents = spark.read.text(escape_glob(path), wholetext=True)
+    return sorted(row.value for row in collect_bounded(documents, MAX_CONTROL_FILES, "control files"))
+
+
+def read_pairs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """The distinct current and previous table names of tab-separated pair files, each up to its first empty line."""
+    lines = (line for text in read_control_files(spark, path) for line in takewhile(str.strip, text.splitlines()))
+    return list(dict.fromkeys(line.partition("\t")[::2] for line in lines))

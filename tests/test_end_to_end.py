@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from ironferry.plans import extracts, lake, lake_tables, onboarding, text_feeds
+from ironferry.plans import catalog, extracts, lake, lake_tables, onboarding, text_feeds
 from ironferry.sources.folders import read_lines
 from tests.builders import copybook, ebcdic, framed, splitting_document, template
 from tests.support import assert_same_rows, files_below, put, rows_of, write_tables
@@ -58,6 +58,13 @@ def test_a_binary_feed_from_its_copybook_to_captured_changes(spark, tmp_path):
     lake_tables.register_lake_tables(spark, data)
     assert rows_of(spark.table(names[1]).select("MRID_NUMBER", "FEE")) == [("000001", Decimal("1.75"))]
 
+    put(tmp_path / "config_files/processing_params_BANK.json", document)
+    catalog.table_pair_list(spark, data, f"{data}/listed")
+    write_tables(tmp_path, lake_settings=[])
+    for diff in (lake.snapshot_diff, lake_tables.catalog_diff):
+        counts = diff(spark, data, pair_file=f"{data}/listed/pairs").select("curr_table", "prev_vs_curr")
+        assert_same_rows(rows_of(counts), [(name, 2) for name in names])
+
 
 def test_a_delimited_feed_from_its_copybook_to_typed_history(spark, tmp_path):
     put(tmp_path / "copybooks/DESK.txt", copybook("05 WHO PIC X(9).", "05 PAID PIC 9(3)V99."))
