@@ -1,4 +1,5 @@
 import os
+import threading
 from contextlib import contextmanager
 from functools import partial
 from itertools import count
@@ -10,6 +11,9 @@ from ironferry.session import get_session
 from ironferry.sinks.stored import VersionedTable
 from ironferry.storage import Storage
 
+SECONDS_BETWEEN_LOSSES = 0.6
+MOST_LOSSES = 25
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -87,3 +91,19 @@ def stop_after_commit(stop_after):
 @pytest.fixture
 def stop_after_move(stop_after):
     return partial(stop_after, Storage, "move")
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_repeatedly():
+        for _ in range(MOST_LOSSES):
+            if not done.wait(SECONDS_BETWEEN_LOSSES):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()

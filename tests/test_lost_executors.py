@@ -1,31 +1,10 @@
 """Jobs give the same result when shuffle output disappears under them, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from ironferry.cli import jobs
 from tests.support import assert_matches_model
 
-SECONDS_BETWEEN_LOSSES = 0.6
-MOST_LOSSES = 25
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose_repeatedly():
-        for _ in range(MOST_LOSSES):
-            if not done.wait(SECONDS_BETWEEN_LOSSES):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_repeatedly)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
-
 
 @pytest.mark.parametrize("name", ["extract_to_lake", "eod_routing", "snapshot_rotation", "numbered_file_list"])
 def test_job_survives(spark, sample_dir, losing_shuffle_output, name):
