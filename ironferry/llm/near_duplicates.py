@@ -3,9 +3,10 @@
 A bucket can hold a third of the corpus, so its pairs are never listed. Only links that join two groups matter:
 
 1. Documents with equal sets become one node.
-2. Each node is compared with two pivots per bucket, which gathers almost every group in linear work.
-3. Where a bucket still holds many outsiders, an exact bound dismisses those that cannot reach another group.
-4. The remaining outsiders meet the other groups of their buckets, so no link that matters is left untried.
+2. Each node is compared with the most central member of its buckets, which gathers most groups in linear work.
+3. In a small bucket, the members outside its largest group then meet all others.
+4. In a crowded one, they meet only the holders of their rarest shingles. That filter is exact (Xiao et al., 2008),
+   so no link that matters is left untried.
 """
 
 from dataclasses import dataclass
@@ -22,9 +23,10 @@ from ironferry.sql import sql
 
 # A pair is given up if its estimate lies so many standard errors below the threshold.
 SKETCH_MARGIN = 5
-# A bucket is crowded if it has more members than this outside its largest group.
-CROWD = 8
+# A bucket is crowded if those outside its largest group would have more than so many meetings with its members.
+CROWD = 100
 MEMBERS_PER_PART = 256
+NODE_COLUMNS = ("node", "n_shingles", "component")
 TEXT_KEY = "xxhash64(text) AS text_key"
 
 
@@ -36,9 +38,10 @@ class _Judge:
     minhash: MinHash
     threshold: float
 
-    def reached(self, intersection: str, union: str) -> str:
+    def reached(self, overlap: str, size: str, other_size: str) -> str:
+        """Whether two sets of those sizes are similar enough if they have ``overlap`` shingles in common."""
         ratio = Fraction(self.threshold).limit_denominator(10_000)
-        return f"{ratio.denominator}L * ({intersection}) >= {ratio.numerator}L * ({union})"
+        return f"{ratio.denominator}L * ({overlap}) >= {ratio.numerator}L * ({size} + {other_size} - ({overlap}))"
 
     def plausible(self, estimate: str) -> str:
         return f"{estimate} >= {self.threshold - SKETCH_MARGIN * self.minhash.standard_error(self.threshold)}"
@@ -50,7 +53,7 @@ class _Judge:
             self.sets.join(narrow_side(pairs.selectExpr(f"{end} AS node").distinct()), "node", "semi") for end in "ab"
         )
         common = "size(array_intersect(x.shingles, y.shingles))"
-        reached = self.reached("common", "size(x.shingles) + size(y.shingles) - common")
+        reached = self.reached("common", "size(x.shingles)", "size(y.shingles)")
         query = f"""SELECT /*+ MERGE(x, y) */ a, b
                     FROM pairs JOIN firsts x ON x.node = a JOIN seconds y ON y.node = b
                     WHERE exists(array({common}), common -> {reached})"""
@@ -74,11 +77,11 @@ def _merge_equal_sets(signatures: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(signatures: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, n_shingles)`` for the buckets that more than one node falls into."""
+    """``(bucket, size, node, n_shingles)`` for the buckets that more than one node falls into."""
     own = signatures.join(narrow_side(nodes), ["doc_id", "text_key"], "semi")
     members = own.selectExpr("explode(buckets) AS bucket", "doc_id AS node", "n_shingles")
-    shared = sql("SELECT bucket FROM members GROUP BY bucket HAVING count(*) > 1", members=members)
-    return stored(members.join(narrow_side(shared), "bucket", "semi").distinct())
+    shared = sql("SELECT bucket, count(*) AS size FROM members GROUP BY bucket HAVING size > 1", members=members)
+    return stored(members.join(narrow_side(shared), "bucket").distinct())
 
 
 def _full_sets(documents: DataFrame, signatures: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -91,106 +94,123 @@ def _full_sets(documents: DataFrame, signatures: DataFrame, nodes: DataFrame, mi
 
 
 def _pivot_pairs(members: DataFrame, judge: _Judge) -> DataFrame:
-    """Each node with the most promising of its buckets' random pivots, and of their smallest members.
+    """Each node with two of its buckets' plausible pivots: the one that seems closest, and the most central.
 
-    A random pivot belongs to the group that dominates its bucket. The smallest member is the closest one
-    where documents share a passage and differ in what they add to it.
+    The pivot is the member with the most company in all its buckets: the original among edited copies, or the
+    barest of the documents that share a passage.
     """
     pivots = sql(
-        """SELECT bucket, array(min_by(node, xxhash64(node)), min_by(node, struct(n_shingles, node))) AS pivots
-           FROM members GROUP BY bucket""",
+        """SELECT bucket, max(company) AS company, max(struct(company, -n_shingles, node)).node AS b
+           FROM (SELECT *, sum(size) OVER (PARTITION BY node) AS company FROM members) GROUP BY bucket""",
         members=members,
     )
     return sql(
         f"""
-        WITH proposed AS (
-            SELECT DISTINCT node AS a, role, b
-            FROM members JOIN pivots USING (bucket) LATERAL VIEW posexplode(pivots) AS role, b WHERE node != b),
-        best AS (
-            SELECT a, max(struct({judge.minhash.similarity("x.sketch", "y.sketch")} AS estimate, b)) AS choice
-            FROM proposed JOIN sets x ON x.node = a JOIN sets y ON y.node = b GROUP BY a, role)
-        SELECT DISTINCT a, choice.b FROM best WHERE {judge.plausible("choice.estimate")}""",
+        WITH estimated AS (
+            SELECT a, b, company, {judge.minhash.similarity("x.sketch", "y.sketch")} AS estimate
+            FROM (SELECT DISTINCT node AS a, b, company FROM members JOIN pivots USING (bucket) WHERE node != b)
+            JOIN sets x ON x.node = a JOIN sets y ON y.node = b)
+        SELECT a, explode(array_distinct(array(max(struct(estimate, b)).b, max(struct(company, b)).b))) AS b
+        FROM estimated WHERE {judge.plausible("estimate")} GROUP BY a""",
         members=members,
         pivots=narrow_side(pivots),
         sets=judge.sets,
     )
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the bucket's ``size``, ``main`` one and ``outsiders``."""
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(narrow_side(components), "node", "left").withColumn("component", expr("coalesce(component, node)"))
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with the bucket's ``size``, ``main`` one and ``meetings``.
+
+    The main component is the one that is largest overall, so a large group is searched but does not search. A small
+    bucket counts as ``crowded`` too if all its members are in crowds anyway, since that costs nothing more.
+    """
+    members = _with_component(members, components)
     buckets = sql(
-        """SELECT bucket, sum(size) AS size, max_by(component, struct(size, component)) AS main,
-                  sum(size) - max(size) AS outsiders, min(smallest) AS smallest
-           FROM (SELECT bucket, component, count(*) AS size, min(n_shingles) AS smallest FROM members GROUP BY ALL)
+        """SELECT bucket, sum(size) AS size, max(rank).component AS main, min(smallest) AS smallest,
+                  (sum(size) - max(rank).size) * double(sum(size)) AS meetings
+           FROM (SELECT bucket, count(*) AS size, min(n_shingles) AS smallest,
+                        struct(overall, count(*) AS size, component) AS rank
+                 FROM members LEFT JOIN sizes USING (component) GROUP BY bucket, component, overall)
            GROUP BY bucket HAVING count(*) > 1""",
         members=members,
+        sizes=narrow_side(components.groupBy("component").agg(expr("count(*) AS overall"))),
+    )
+    return sql(
+        f"""SELECT *, bool_and(in_crowd) OVER (PARTITION BY bucket, IF(meetings > {CROWD}, node, NULL)) AS crowded
+            FROM (SELECT *, max(meetings) OVER (PARTITION BY node) > {CROWD} AS in_crowd FROM members)""",
+        members=members.select("bucket", *NODE_COLUMNS).join(narrow_side(buckets), "bucket"),
     )
-    return members.select("bucket", "node", "n_shingles", "component").join(narrow_side(buckets), "bucket")
 
 
-def _thin_crowds(members: DataFrame, judge: _Judge) -> DataFrame:
-    """Remove from crowded buckets the nodes that provably have no link to another component there.
+def _by_rare_shingles(crowded: DataFrame, judge: _Judge) -> tuple[DataFrame, DataFrame]:
+    """Smaller buckets in place of the crowded ones: the outsiders and the members for ``_meetings``.
 
-    A node can share with another component neither the shingles that it alone has, nor more than its whole
-    component does. Both numbers come from aggregations, so a shingle that everybody has makes no hot key.
+    If the rarest shingle that an outsider shares with another component is its ``reach``-th commonest one, they
+    overlap by ``reach`` at most. So each shingle whose reach could suffice becomes a bucket of its holders. Most
+    outsiders have too many shingles of their own for that, which aggregations show before any hot key is joined.
     """
-    crowd = narrow_side(members.where(f"outsiders > {CROWD}").select("node", "n_shingles", "component").distinct())
-    holders = sql(
-        """SELECT shingle, component, IF(count(*) = 1, min(node), NULL) AS node
-           FROM sets JOIN crowd USING (node) LATERAL VIEW explode(shingles) AS shingle GROUP BY 1, 2""",
-        sets=judge.sets,
-        crowd=crowd,
-    ).transform(stored)
-    private = sql(
-        """SELECT component, node, count(*) AS n
-           FROM (SELECT min(component) AS component, min(node) AS node
-                 FROM holders GROUP BY shingle HAVING count(*) = 1)
-           GROUP BY ALL""",
+
+    def could_suffice(overlap: str) -> str:
+        return judge.reached(overlap, "n_shingles", f"greatest(smallest, {overlap})")
+
+    def shingles_of(nodes: DataFrame) -> DataFrame:
+        return judge.sets.join(narrow_side(nodes), "node").selectExpr(*nodes.columns, "explode(shingles) AS bucket")
+
+    holders = shingles_of(crowded.select(*NODE_COLUMNS).distinct())
+    shingles = sql(
+        """SELECT bucket, count(*) AS size, IF(min(component) = max(component), min(node), NULL) AS owner
+           FROM holders GROUP BY bucket""",
         holders=holders,
     ).transform(stored)
-    bounds = sql(
-        """
-        WITH exposed AS (
-            SELECT component, sum(n) AS n
-            FROM (SELECT component, 1 AS n FROM holders UNION ALL SELECT component, -n FROM private) GROUP BY 1)
-        SELECT c.node, least(c.n_shingles - coalesce(p.n, 0), e.n) AS shared
-        FROM (SELECT * FROM private WHERE node IS NOT NULL) p RIGHT JOIN crowd c ON p.node = c.node
-        JOIN exposed e ON e.component = c.component""",
-        holders=holders,
-        private=private,
-        crowd=crowd,
+    hopeful = sql(
+        f"""SELECT * EXCEPT (owned)
+            FROM (SELECT node, n_shingles, component, min(smallest) AS smallest
+                  FROM crowded WHERE component != main GROUP BY ALL)
+            LEFT JOIN (SELECT owner AS node, count(*) AS owned FROM shingles GROUP BY owner) USING (node)
+            WHERE {could_suffice("n_shingles - coalesce(owned, 0)")}""",
+        crowded=crowded,
+        shingles=shingles,
     )
-    within_reach = judge.reached("shared", "n_shingles + greatest(smallest, shared) - shared")
-    return stored(members.join(narrow_side(bounds), "node", "left").where(f"outsiders <= {CROWD} OR {within_reach}"))
+    outsiders = sql(
+        f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node ORDER BY size DESC, bucket) AS reach
+                           FROM own JOIN shingles USING (bucket) WHERE owner IS NULL)
+            WHERE {could_suffice("reach")}""",
+        own=shingles_of(hopeful),
+        shingles=shingles.hint("merge"),
+    ).transform(stored)
+    return outsiders, holders.join(narrow_side(outsiders.select("bucket", "size").distinct()), "bucket")
 
 
-def _outsider_pairs(members: DataFrame, judge: _Judge) -> DataFrame:
-    """The plausible pairs between different components of a bucket. Large buckets are worked on in parts."""
-    parts = f"ceil(size / {MEMBERS_PER_PART})"
+def _meetings(outsiders: DataFrame, members: DataFrame, judge: _Judge) -> DataFrame:
+    """The plausible pairs of an outsider and another component's member. Large buckets are worked on in parts."""
+    parts, sketches = f"ceil(size / {MEMBERS_PER_PART})", judge.sets.select("node", "sketch")
     return sql(
         f"""
-        SELECT /*+ MERGE(y) */ DISTINCT greatest(x.node, y.node) AS a, least(x.node, y.node) AS b
-        FROM (SELECT *, explode(sequence(0, {parts} - 1)) AS part FROM sketched WHERE component != main) x
-        JOIN (SELECT *, pmod(xxhash64(node), {parts}) AS part FROM sketched) y USING (bucket, part)
-        WHERE (y.component = y.main OR x.component < y.component)
-          AND {judge.reached("least(x.n_shingles, y.n_shingles)", "greatest(x.n_shingles, y.n_shingles)")}
+        SELECT /*+ MERGE(y) */ greatest(x.node, y.node) AS a, least(x.node, y.node) AS b
+        FROM (SELECT *, explode(sequence(0, {parts} - 1)) AS part FROM outsiders) x
+        JOIN (SELECT *, pmod(xxhash64(node), {parts}) AS part FROM members) y USING (bucket, part)
+        WHERE x.component != y.component
+          AND {judge.reached("least(x.reach, y.n_shingles)", "x.n_shingles", "y.n_shingles")}
           AND {judge.plausible(judge.minhash.similarity("x.sketch", "y.sketch"))}""",
-        sketched=stored(members.join(judge.sets.select("node", "sketch"), "node")),
+        outsiders=outsiders.join(sketches, "node"),
+        members=members.join(sketches, "node"),
     )
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(narrow_side(components), "node", "left").withColumn("component", expr("coalesce(component, node)"))
-
-
 def _components(members: DataFrame, judge: _Judge) -> DataFrame:
     gathered = connected_components(judge.confirmed(_pivot_pairs(members, judge)))
-    members, most_outsiders = stored_measuring(_unsettled(_with_component(members, gathered)), "max(outsiders)")
-    if not most_outsiders:
+    members, most_meetings = stored_measuring(_unsettled(members, gathered), "max(meetings)")
+    if not most_meetings:
         return gathered
-    if most_outsiders > CROWD:
-        members = _unsettled(_thin_crowds(members, judge))
-    links = judge.confirmed(_outsider_pairs(members, judge))
+    sparse = members.where("NOT crowded")
+    pairs = _meetings(sparse.where("component != main").selectExpr("*", "n_shingles AS reach"), sparse, judge)
+    if most_meetings > CROWD:
+        pairs = pairs.union(_meetings(*_by_rare_shingles(members.where("crowded"), judge), judge))
+    links = judge.confirmed(pairs.distinct())
     return gathered if links.isEmpty() else connected_components(links.union(gathered))
 
 
