@@ -92,7 +92,9 @@ def infer_layouts(records: DataFrame) -> DataFrame:
     as packed only if a sign ends them, and constant digits after constant letters are part of a code.
     A field starts where the encoding changes, after a sign, where a constant code or trailing spaces
     end, and where an evenly spread last digit is followed by a lopsided first one. Behind a variable
-    repeating group the records disagree, which shows as binary fields of low confidence.
+    repeating group the records disagree, which shows as binary fields of low confidence. A type
+    whose records differ in length is therefore also profiled with the ``anchor`` at their end, as
+    far back as nearly all of them reach; those fields have negative positions.
     """
     shares = ", ".join(
         f"sum(seen * {constant([int(test(byte)) for byte in range(256)], 'array<int>')}[code]) / sum(seen) AS {name}"
@@ -102,11 +104,18 @@ def infer_layouts(records: DataFrame) -> DataFrame:
         f"""
         WITH histogram AS (
             SELECT feed, rec_type, place, ascii(byte) AS code, count(*) AS seen
-            FROM records LATERAL VIEW posexplode({ebcdic.byte_characters("body")}) AS place, byte
-            WHERE length(body) > 0 GROUP BY ALL),
-        places AS (
-            SELECT feed, rec_type, place, sum(seen) AS reach, max(seen) / sum(seen) AS commonest, {shares}
+            FROM (SELECT *, length(body) AS size FROM records)
+            LATERAL VIEW posexplode({ebcdic.byte_characters("body")}) AS from_start, byte
+            LATERAL VIEW explode(array(from_start, from_start - size)) AS place
+            WHERE size > 0 GROUP BY ALL),
+        profiles AS (
+            SELECT feed, rec_type, IF(place < 0, 'end', 'start') AS anchor, place, sum(seen) AS reach,
+                   max(seen) / sum(seen) AS commonest, {shares}
             FROM histogram GROUP BY ALL),
+        places AS (
+            SELECT * FROM (SELECT *, min(reach) OVER own AS fewest, max(reach) OVER own AS most
+                           FROM profiles WINDOW own AS (PARTITION BY feed, rec_type, anchor))
+            WHERE anchor = 'start' OR fewest < most AND reach >= {CLEAR_SHARE} * most),
         classified AS (
             SELECT *, commonest >= {CLEAR_SHARE} AND capital + digit >= {CLEAR_SHARE} AS is_constant,
                    CASE WHEN digit + overpunch >= {CLEAR_SHARE} AND signed_zero > {NOISE_SHARE} THEN 'overpunch'
@@ -125,11 +134,11 @@ def infer_layouts(records: DataFrame) -> DataFrame:
                         ELSE 'binary' END AS encoding,
                    kind = 'sign' OR kind = 'overpunch' AND commonest < {EVEN_SHARE} AS closes
             FROM classified
-            WINDOW forwards AS (PARTITION BY feed, rec_type ORDER BY place),
-                   backwards AS (PARTITION BY feed, rec_type ORDER BY place DESC)),
+            WINDOW forwards AS (PARTITION BY feed, rec_type, anchor ORDER BY place),
+                   backwards AS (PARTITION BY feed, rec_type, anchor ORDER BY place DESC)),
         paired AS (
             SELECT *, lag(struct(encoding, closes, in_code, space, commonest))
-                          OVER (PARTITION BY feed, rec_type ORDER BY place) AS prior
+                          OVER (PARTITION BY feed, rec_type, anchor ORDER BY place) AS prior
             FROM encoded),
         numbered AS (
             SELECT *, int(count_if(
@@ -137,11 +146,11 @@ def infer_layouts(records: DataFrame) -> DataFrame:
                        OR IF(encoding = 'text',
                              space < prior.space - 0.5 OR prior.in_code AND commonest < {CLEAR_SHARE},
                              prior.commonest < {EVEN_SHARE} AND commonest > 0.5)
-                   ) OVER (PARTITION BY feed, rec_type ORDER BY place)) AS field_no,
+                   ) OVER (PARTITION BY feed, rec_type, anchor ORDER BY place)) AS field_no,
                    least(CASE encoding WHEN 'zoned' THEN digit + overpunch WHEN 'packed' THEN greatest(pair, sign)
                                        WHEN 'text' THEN printable ELSE 1 - printable END, 1) AS agreeing
             FROM paired)
-        SELECT feed, rec_type, field_no, min(place) AS start_pos, int(count(*)) AS byte_length, encoding,
+        SELECT feed, rec_type, anchor, field_no, min(place) AS start_pos, int(count(*)) AS byte_length, encoding,
                min(reach) AS records,
                min((agreeing * reach + {DOUBT**2 / 2}
                     - {DOUBT} * sqrt(agreeing * (1 - agreeing) * reach + {DOUBT**2 / 4}))

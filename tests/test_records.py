@@ -132,6 +132,18 @@ def test_confidence_in_an_inferred_field_grows_with_its_records(spark, tmp_path)
     assert confidence["FEW"] < 0.5 and confidence["MANY"] > 0.99
 
 
+def test_fields_behind_a_variable_group_are_found_from_the_end(spark, tmp_path):
+    chance = random.Random(6)
+    bodies = [
+        ebcdic("HEAD") + chance.randbytes(3 * (n % 5)) + bytes.fromhex(f"{chance.randrange(900):05d}C") + ebcdic("END")
+        for n in range(300)
+    ]
+    rows = [(n, "ODD", date(2024, 1, 5), "T", None, None, body) for n, body in enumerate(bodies)]
+    fields = records.layout_inference(spark, write_tables(tmp_path, split_records=rows))
+    tail = fields.where("anchor = 'end' AND confidence > 0.9").select("start_pos", "byte_length", "encoding")
+    assert_same_rows(rows_of(tail), [(-6, 3, "packed"), (-3, 3, "text")])
+
+
 def test_types_are_recovered_on_the_held_out_cycle(spark, sample_dir):
     tables = Tables(sample_dir)
     known, latest = model.layouts(tables), max(row.cycle_date for row in tables.split_records)
@@ -170,7 +182,8 @@ def test_recovery_is_blind_to_the_type_bytes_and_silent_without_training(spark,
 
 
 def test_inferred_layouts_agree_with_the_real_ones_that_they_never_saw(spark, sample_dir):
-    proposals = grouped(records.layout_inference(spark, sample_dir).collect(), lambda row: (row.feed, row.rec_type))
+    from_the_start = records.layout_inference(spark, sample_dir).where("anchor = 'start'")
+    proposals = grouped(from_the_start.collect(), lambda row: (row.feed, row.rec_type))
     families = {"comp3": {"packed"}, "binary": {"binary"}, "numeric": {"zoned"}, "text": {"text", "zoned"}}
     true_starts, proposed_starts, encodings = set(), set(), []
     for key, elements in model.layouts(Tables(sample_dir)).items():
