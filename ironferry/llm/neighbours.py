@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by cosine, in the leaves of a k-means tree that a query visits.
 
-The tree is small and travels with the tasks. The vectors stay in Spark, keyed by leaf, and queries are sent to
-the leaves that they visit. How many those are is calibrated against exact answers to a sample of the queries.
+The tree is small and travels with the tasks. The vectors stay in Spark, in cells of neighbouring leaves, and a
+query is sent once to each cell in which it visits a leaf. How many leaves it visits is calibrated against exact
+answers to a sample of the queries.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -11,15 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import arrow_udf, desc, explode, expr
+from pyspark.sql.functions import arrow_udf, desc, expr
 
 from ironferry.llm.frames import bounded_sample, narrow_side, stored
 from ironferry.llm.kmeans_tree import KMeansTree
-from ironferry.sql import constant_table, sql
+from ironferry.sql import constant, constant_table, sql
 
 FOUND = "query_id bigint, vec_id bigint, score double"
-# A leaf with more vectors or visitors than this is searched in several tiles of about this edge length.
-TILE = 1_024
+# Cells hold about so many vectors. One with more vectors or visitors is searched in tiles of this edge length.
+TILE = 2_048
 # The recall on the sample must exceed the target by so many standard errors.
 RECALL_MARGIN = 2
 
@@ -35,7 +37,7 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1)
 
 
-def _nearest_in_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest ``rows``. Unlike BLAS, einsum rounds equal vectors alike, so they truly tie."""
     rows = rows.sort_by("vec_id")
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
@@ -49,6 +51,17 @@ def _nearest_in_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.table(found).filter(best_scores > -np.inf)
 
 
+def _search_tile(visitors: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """Each visitor's ``k`` nearest ``rows`` in those ``leaves`` that it visits."""
+    guests, leaves = pc.list_parent_indices(visitors["leaves"]), pc.list_flatten(visitors["leaves"])
+    found = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
+    for leaf in np.intersect1d(leaves, rows["leaf"]):
+        own_visitors = visitors.drop(["leaves"]).take(guests.filter(pc.equal(leaves, leaf)))
+        found.append(_nearest(own_visitors, rows.filter(pc.equal(rows["leaf"], leaf)), k))
+    ordered = pa.concat_tables(found).sort_by([("score", "descending"), ("vec_id", "ascending")])
+    return ordered.take(ordered.to_pandas().groupby("query_id").head(k).index.to_numpy())
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     return sql(
         f"""SELECT query_id, int(row_number() OVER (PARTITION BY query_id ORDER BY min(place))) AS rank,
@@ -89,7 +102,7 @@ class TreeIndex:
         def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), TILE):
-                    yield from _nearest_in_tile(sample, pa.table(batch.slice(start, TILE)), k).to_batches()
+                    yield from _nearest(sample, pa.table(batch.slice(start, TILE)), k).to_batches()
 
         truth = _ranked(self.rows.mapInArrow(exact, FOUND), k)
         located = self.rows.join(truth.hint("broadcast"), "vec_id").select("query_id", "vec_id", "leaf").distinct()
@@ -104,34 +117,36 @@ class TreeIndex:
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """Each query's ``k`` nearest among the vectors of its first ``visits`` leaves, or more if those are few."""
         tree, sizes = self.tree, dict(self.rows.groupBy("leaf").count().collect())
+        cells = (np.cumsum([sizes.get(node, 0) for node in range(len(tree.children))]) // TILE).tolist()
 
-        @arrow_udf("array<int>")
-        def visited(embeddings: pa.Array) -> pa.Array:
-            tours = [_tour(tree.best_bins(vector), sizes, visits, k + 1) for vector in _matrix(embeddings)]
-            return pa.array(tours, pa.list_(pa.int32()))
+        def stops(vector: np.ndarray) -> list[tuple[int, list[int]]]:
+            by_cell = defaultdict(list)
+            for leaf in _tour(tree.best_bins(vector), sizes, visits, k + 1):
+                by_cell[cells[leaf]].append(leaf)
+            return list(by_cell.items())
 
-        def search_tile(visitors: pa.Table, rows: pa.Table) -> pa.Table:
-            if len(visitors) and len(rows):
-                return _nearest_in_tile(visitors, rows, k)
-            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+        @arrow_udf("map<bigint, array<int>>")
+        def all_stops(embeddings: pa.Array) -> pa.Array:
+            return pa.array(map(stops, _matrix(embeddings)), pa.map_(pa.int64(), pa.list_(pa.int32())))
 
-        tours = stored(self._fitting(queries).withColumn("leaves", visited("embedding")))
-        visitors = tours.select(explode("leaves").alias("leaf"), "vec_id", "embedding")
+        tours = stored(self._fitting(queries).withColumn("stops", all_stops("embedding")))
+        visitors = tours.selectExpr("explode(stops) AS (cell, leaves)", "vec_id", "embedding")
+        rows = self.rows.selectExpr(f"{constant(cells, 'array<bigint>')}[leaf] AS cell", "*")
         grid = sql(
-            f"""SELECT leaf, ceil(count_if(visits) / {TILE}) AS across, ceil(count_if(NOT visits) / {TILE}) AS down
-                FROM (SELECT leaf, true AS visits FROM visitors UNION ALL SELECT leaf, false FROM rows)
-                GROUP BY leaf HAVING across > 0 AND down > 0""",
+            f"""SELECT cell, ceil(count_if(visits) / {TILE}) AS across, ceil(count_if(NOT visits) / {TILE}) AS down
+                FROM (SELECT cell, true AS visits FROM visitors UNION ALL SELECT cell, false FROM rows)
+                GROUP BY cell HAVING across > 0 AND down > 0""",
             visitors=visitors,
-            rows=self.rows,
+            rows=rows,
         ).transform(narrow_side)
-        visitors = visitors.join(grid, "leaf").selectExpr(
-            "leaf", "vec_id", "embedding", "pmod(xxhash64(vec_id), across) AS x", "explode(sequence(0, down - 1)) AS y"
+        visitors = visitors.join(grid, "cell").selectExpr(
+            *visitors.columns, "pmod(xxhash64(vec_id), across) AS x", "explode(sequence(0, down - 1)) AS y"
         )
-        rows = self.rows.join(grid, "leaf").selectExpr(
-            "leaf", "vec_id", "embedding", "explode(sequence(0, across - 1)) AS x", "pmod(xxhash64(vec_id), down) AS y"
+        rows = rows.join(grid, "cell").selectExpr(
+            *rows.columns, "explode(sequence(0, across - 1)) AS x", "pmod(xxhash64(vec_id), down) AS y"
         )
-        tiles = visitors.groupBy("leaf", "x", "y").cogroup(rows.groupBy("leaf", "x", "y"))
-        return _ranked(tiles.applyInArrow(search_tile, FOUND), k)
+        tiles = visitors.groupBy("cell", "x", "y").cogroup(rows.groupBy("cell", "x", "y"))
+        return _ranked(tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), FOUND), k)
 
 
 def build_index(
