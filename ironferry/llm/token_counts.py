@@ -23,7 +23,7 @@ from ironferry.sql import sql
 SPACE_MARK = "▁"
 FREQUENCIES = "array<struct<pre_token string, frequency int>>"
 LONGEST_COMMON_BYTES = 32
-SURVEYED_DOCUMENTS = 50_000
+SAMPLED_DOCUMENTS = 50_000
 SLICE_BYTES = 4 << 20
 PROBE = "Two  words,\nthen 3 more "
 
@@ -85,9 +85,9 @@ def _tallied(common: pa.Table) -> Column:
 
 def _common_pre_tokens(texts: DataFrame, model: bytes, most: int) -> pa.Table:
     """The short pre-tokens that most of a sample of the texts have, with their ``pieces``."""
-    surveyed = texts.where(f"{uniform('doc_id')} < {SURVEYED_DOCUMENTS / max(texts.count(), 1)}")
+    sampled = texts.where(f"{uniform('doc_id')} < {SAMPLED_DOCUMENTS / max(texts.count(), 1)}")
     none_yet = pa.schema({"pre_token": pa.string(), "pieces": pa.int64()}).empty_table()
-    seen = surveyed.select(inline(_tallied(none_yet)["rare"]))
+    seen = sampled.select(inline(_tallied(none_yet)["rare"]))
     counted = seen.where(f"octet_length(pre_token) <= {LONGEST_COMMON_BYTES}").groupBy("pre_token").count()
     common = counted.where("count > 1").orderBy(desc("count"), "pre_token").limit(most)
     return stored(common).select("pre_token", _pieces(model)).toArrow().cast(none_yet.schema).combine_chunks()

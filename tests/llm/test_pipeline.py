@@ -34,6 +34,7 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     item, twin, long = prose(30, 1), prose(50, 2), prose(100_000, 3)
     rows = [(n, prose(60, n)) for n in range(10, 40)]
     rows += [(1, None), (2, ""), (3, twin), (3, twin), (4, twin), (5, f"{prose(90, 4)} {item}"), (None, prose(40, 5))]
+    # The address and the shouting are made up for the test.
     rows += [(6, f"{long} Mail jo@example.com."), (7, "!! ".join(words(60, 6)).upper())]
     documents = corpus(spark, rows).replace({"en": None, "web": None})
     documents.write.parquet(f"{tmp_path}/documents.parquet")
