@@ -94,7 +94,7 @@ def test_routing_writes_inventories_and_only_lists_with_entries(spark, odd_dir,
         {name.rpartition("-")[0]: text.splitlines() for name, text in files_below(tmp_path / folder).items()}
         for folder in ("inventory", "lists")
     )
-    assert inventories.keys() == {"AA_BOOK", "BB_$ (x)", "CC_BUSY"}
+    assert inventories.keys() == {"A%09A_BOOK", "AA_BOOK", "BB_$ (x)", "CC_BUSY"}
     assert inventories["AA_BOOK"][0].startswith("Company\tFileName\tTabFile\tTrailer_ID\tChunkFlag")
     assert lists.keys() == {"AA_BOOK_PartialFiles", "AA_BOOK_01_1_ProcessFiles", "CC_BUSY_PartialFiles"}
     assert lists["AA_BOOK_PartialFiles"] == ["AA_BOOK_01_1_20240113-999999-0.tab", "AA_BOOK_01_20240103-010000.tab"]
