@@ -20,7 +20,6 @@ SMOOTHING_WORDS = 12
 # So many examples without features or votes make a text with hardly any words score like an average one.
 BLANK_EXAMPLES = 30
 PENALTY = 0.02
-SLICE_BYTES = 4 << 20
 TEXT_KEY = "xxhash64(text) AS text_key"
 
 WORD_TRAITS = {
@@ -132,7 +131,7 @@ class QualityModel:
 
     def score(self) -> Column:
         """The probability that the whole ``text`` is good prose; 0 if it is null or has no words."""
-        return of_text(self._scores, "double", SLICE_BYTES)
+        return of_text(self._scores, "double")
 
 
 def fit_quality_model(documents: DataFrame, max_examples: int = 4_500) -> QualityModel:
@@ -142,7 +141,7 @@ def fit_quality_model(documents: DataFrame, max_examples: int = 4_500) -> Qualit
     those that some approve of, and those that none dares to judge.
     """
     texts = documents.selectExpr(TEXT_KEY, "text")
-    voted = stored(texts.select("text_key", of_text(cast_votes, "array<tinyint>", SLICE_BYTES).alias("votes")))
+    voted = stored(texts.select("text_key", of_text(cast_votes, "array<tinyint>").alias("votes")))
     labellers = fit_label_model(voted, dict.fromkeys(LABELLERS, EXPECTED_ACCURACY))
     leaning = "IF(array_min(votes) < 0, -1, array_max(votes))"
     sample = bounded_sample(voted.distinct(), "text_key", max_examples // 3, leaning)

@@ -18,7 +18,6 @@ from ironferry.workspace import lookup_side
 DIMENSIONS = 32
 LEAST_WORD_CHARS = 5
 LLOYD_ITERATIONS = 4
-SLICE_BYTES = 4 << 20
 
 
 def _profiles(texts: pa.Array) -> pa.StructArray:
@@ -52,7 +51,7 @@ def document_topics(documents: DataFrame, topics: int = 8) -> DataFrame:
     Documents are clustered by how they deviate from the mean of their language. Otherwise the topics would be the
     languages once more.
     """
-    profiled = of_text(_profiles, "struct<n_words bigint, profile array<float>>", SLICE_BYTES).alias("profiled")
+    profiled = of_text(_profiles, "struct<n_words bigint, profile array<float>>").alias("profiled")
     profiles = stored(documents.select("doc_id", "source", "lang", profiled).select("*", "profiled.*").drop("profiled"))
     means = ", ".join(f"round(avg(profile[{part}]), 6)" for part in range(DIMENSIONS))
     rows = sql(
