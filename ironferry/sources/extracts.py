@@ -6,6 +6,9 @@ from ironferry.sources.folders import scan_folder, unescaped
 from ironferry.sources.rdw import BLOCK_BYTES, RecordFiles
 from ironferry.workspace import scan_bytes
 
+BLOCKS_PER_CORE = 16
+SMALLEST_BLOCK_BYTES = 1024 * 1024
+
 EXTRACT_NAMES = "*.bin"
 EXTRACT_PATH = "concat(feed, '/', cycle_date, '/', file_id, '.bin')"
 PATH_COLUMNS = (
@@ -20,8 +23,9 @@ def describe_extracts(files: DataFrame) -> DataFrame:
     return files.selectExpr("path", "length", *PATH_COLUMNS)
 
 
-def open_extracts(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> RecordFiles:
-    """The extracts below ``folder``."""
+def open_extracts(spark: SparkSession, folder: str, block_bytes: int | None = None) -> RecordFiles:
+    """The extracts below ``folder``, by default in blocks that are small enough to give every core several."""
     files = scan_folder(spark, folder, EXTRACT_NAMES)
-    listing = describe_extracts(files).coalesce(spark.sparkContext.defaultParallelism)
-    return RecordFiles(listing, scan_bytes(files), block_bytes)
+    total_bytes, cores = scan_bytes(files), spark.sparkContext.defaultParallelism
+    fitting = min(max(total_bytes // (BLOCKS_PER_CORE * cores), SMALLEST_BLOCK_BYTES), BLOCK_BYTES)
+    return RecordFiles(describe_extracts(files).coalesce(cores), total_bytes, block_bytes or fitting)
