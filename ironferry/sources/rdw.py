@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import expr, pandas_udf
 
 from ironferry.functions import ebcdic
 from ironferry.sql import identifiers, sql
@@ -148,7 +148,12 @@ class RecordFiles:
         return task_count(self.listing.sparkSession, self.total_bytes, TASK_BYTES)
 
     def _spread(self, blocks: DataFrame) -> DataFrame:
-        return blocks.repartition(self.tasks, "path", "block")
+        """Deal each file's blocks to the tasks in turn.
+
+        After a join on path and block, Spark would drop a shuffle by those same keys and then merge the tiny
+        partitions, leaving all records to one task.
+        """
+        return blocks.repartitionById(self.tasks, expr(f"int(pmod(hash(path) + block, {self.tasks}))"))
 
     def _blocks(self, files: DataFrame) -> DataFrame:
         last_block = f"greatest(length - 1, 0) div {self.block_bytes}"

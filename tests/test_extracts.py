@@ -11,7 +11,9 @@ from ironferry.plans import extracts
 from ironferry.sources.config import read_feeds
 from ironferry.sources.extracts import open_extracts
 from ironferry.sources.inputs import extract_folder, read_input
+from ironferry.sources.rdw import TASK_BYTES, RecordFiles
 from ironferry.streaming.extracts import stream_extract_ingest
+from ironferry.workspace import task_count
 from tests.builders import CATCH_ALL, binary_feed, ebcdic, element, framed
 from tests.models import Tables
 from tests.models import records as model
@@ -118,6 +120,16 @@ def test_lineage_neither_shuffles_nor_stores_record_bodies(spark, odd_dir):
     assert "Exchange" not in after_cutting and "Scan" not in after_cutting
 
 
+def test_the_blocks_of_one_large_file_are_shared_evenly_by_all_tasks(spark, odd_dir, tmp_path):
+    total_bytes = int(spark.conf.get("spark.sql.shuffle.partitions")) * TASK_BYTES
+    tasks, block = task_count(spark, total_bytes, TASK_BYTES), framed(master("K"), trailer()) * 10
+    (tmp_path / "BOOK" / "2024-01-05").mkdir(parents=True)
+    (tmp_path / "BOOK" / "2024-01-05" / "7.bin").write_bytes(block * 3 * tasks)
+    files = RecordFiles(open_extracts(spark, str(tmp_path)).listing, total_bytes, len(block)).without_copies()
+    shares = with_lineage(files, read_feeds(spark, odd_dir, "binary")).selectExpr("spark_partition_id() AS task")
+    assert_same_rows(rows_of(shares.groupBy("task").count()), [(task, 60) for task in range(tasks)])
+
+
 def test_a_real_folder_is_read_in_place_of_the_table(spark, tmp_path):
     (tmp_path / "extract_files" / "A B" / "2024-01-05").mkdir(parents=True)
     (tmp_path / "extract_files" / "A B" / "2024-01-05" / "7.bin").write_bytes(framed(master("K")))
