@@ -61,7 +61,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str, threshold: float =
 def count_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
     """Count every document's bytes and tokens, and mark those over the context limit.
 
-    The SentencePiece model defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    The tokenizer is a ``.json`` file or a SentencePiece model. It defaults to ``piece_bpe_32k.model`` in the folder
+    that ``TOKENIZER_DIR`` names.
     """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counts = token_counts(read_documents(spark, data_dir), model_path)

@@ -1,76 +1,40 @@
-"""Exact token counts under a SentencePiece model, without encoding any document.
+"""Exact token counts, without encoding any document.
 
-No piece reaches across the start of a word, so a text has as many tokens as its pre-tokens have together. A
-pre-token is a run of spaces with the word that follows. Each distinct one is encoded once, and its number of
-pieces is joined to the documents' pre-token frequencies.
+No piece reaches beyond its pre-token, so a text has as many tokens as its pre-tokens have together. Each distinct
+one is encoded once, and its number of pieces is joined to the documents' pre-token frequencies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, desc, expr, inline
-from sentencepiece import SentencePieceProcessor
 
 from ironferry.llm.batches import Words, nest, of_text, record
 from ironferry.llm.frames import stored, uniform
+from ironferry.llm.pre_tokens import TwoStepTokenizer, load_tokenizer
 from ironferry.sql import sql
 
-SPACE_MARK = "▁"
 FREQUENCIES = "array<struct<pre_token string, frequency int>>"
 LONGEST_COMMON_BYTES = 32
 SAMPLED_DOCUMENTS = 50_000
 SLICE_BYTES = 4 << 20
-PROBE = "Two  words,\nthen 3 more "
 
 
-def _pre_tokens(texts: pa.Array) -> Words:
-    """Cut before each run of spaces. As in the model, a text starts with a space and the space mark is a space."""
-    spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " "), "")
-    spaced = pc.if_else(pc.equal(texts, ""), "", spaced).cast(pa.binary())
-    data, ends = b"".join(spaced.to_pylist()), np.cumsum(pc.binary_length(spaced).to_numpy())
-    is_space = np.frombuffer(data + b" ", np.uint8) == ord(" ")
-    is_cut = is_space & ~np.roll(is_space, 1)
-    is_cut[0] = is_cut[ends] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    encoded = pc.dictionary_encode(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
-    rows = np.arange(len(texts)).repeat(np.diff(np.searchsorted(cuts, ends), prepend=0))
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), rows, len(texts))
-
-
-def _count_pieces(processor: SentencePieceProcessor, pre_tokens: pa.Array) -> np.ndarray:
-    """Each pre-token is encoded behind a letter, as in mid-text, where the model adds no space of its own."""
-    encoded = processor.encode(["a" + pre_token for pre_token in pre_tokens.to_pylist()], num_threads=1)
-    return np.fromiter(map(len, encoded), np.int64) - len(processor.encode("a"))
-
-
-def _load_model(path: str) -> bytes:
-    model = Path(path).read_bytes()
-    processor, probe = SentencePieceProcessor(model_proto=model), _pre_tokens(pa.array([PROBE]))
-    pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
-    adds_up = _count_pieces(processor, probe.vocabulary)[probe.ids].sum() == len(processor.encode(PROBE))
-    if not adds_up or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
-        raise ValueError(f"{path} does not encode words independently of each other")
-    return model
-
-
-def _pieces(model: bytes) -> Column:
+def _pieces(tokenizer: TwoStepTokenizer) -> Column:
     @arrow_udf("bigint")
-    def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        for pre_tokens in batches:
-            yield pa.array(_count_pieces(processor, pre_tokens))
+    def count_pieces(pre_tokens: pa.Array) -> pa.Array:
+        return pa.array(tokenizer.count_pieces(pre_tokens))
 
     return count_pieces("pre_token").alias("pieces")
 
 
-def _tally(common: pa.Table, texts: pa.Array) -> pa.StructArray:
+def _tally(pre_tokens: Callable[[pa.Array], Words], common: pa.Table, texts: pa.Array) -> pa.StructArray:
     """Join each text's frequencies to the ``common`` pre-tokens: the tokens of those, and the frequencies left."""
-    words = _pre_tokens(texts)
+    words = pre_tokens(texts)
     pieces = common["pieces"].take(pc.index_in(words.vocabulary, common["pre_token"])).fill_null(-1).to_numpy()
     rows, ids, frequencies = words.frequencies()
     rare = pieces[ids] < 0
@@ -79,18 +43,19 @@ def _tally(common: pa.Table, texts: pa.Array) -> pa.StructArray:
     return record(common_tokens=tokens.astype(np.int64), rare=nest(rows[rare], left, len(texts)))
 
 
-def _tallied(common: pa.Table) -> Column:
-    return of_text(partial(_tally, common), f"struct<common_tokens bigint, rare {FREQUENCIES}>", SLICE_BYTES)
+def _tallied(tokenizer: TwoStepTokenizer, common: pa.Table) -> Column:
+    tally = partial(_tally, tokenizer.pre_tokens, common)
+    return of_text(tally, f"struct<common_tokens bigint, rare {FREQUENCIES}>", SLICE_BYTES)
 
 
-def _common_pre_tokens(texts: DataFrame, model: bytes, most: int) -> pa.Table:
+def _common_pre_tokens(texts: DataFrame, tokenizer: TwoStepTokenizer, most: int) -> pa.Table:
     """The short pre-tokens that most of a sample of the texts have, with their ``pieces``."""
     sampled = texts.where(f"{uniform('doc_id')} < {SAMPLED_DOCUMENTS / max(texts.count(), 1)}")
     none_yet = pa.schema({"pre_token": pa.string(), "pieces": pa.int64()}).empty_table()
-    seen = sampled.select(inline(_tallied(none_yet)["rare"]))
+    seen = sampled.select(inline(_tallied(tokenizer, none_yet)["rare"]))
     counted = seen.where(f"octet_length(pre_token) <= {LONGEST_COMMON_BYTES}").groupBy("pre_token").count()
     common = counted.where("count > 1").orderBy(desc("count"), "pre_token").limit(most)
-    return stored(common).select("pre_token", _pieces(model)).toArrow().cast(none_yet.schema).combine_chunks()
+    return stored(common).select("pre_token", _pieces(tokenizer)).toArrow().cast(none_yet.schema).combine_chunks()
 
 
 def token_counts(documents: DataFrame, model_path: str, common_pre_tokens: int = 400_000) -> DataFrame:
@@ -100,13 +65,14 @@ def token_counts(documents: DataFrame, model_path: str, common_pre_tokens: int =
     where the texts lie, and only the others are shuffled. That choice of route never changes a count.
 
     A null text counts as empty. Repeated rows and rows without ``doc_id`` each get their own result, and other
-    columns are ignored. ``model_path`` need only be readable where the job is submitted.
+    columns are ignored. ``model_path`` is a file for ``load_tokenizer``, and need only be readable where the job is
+    submitted.
     """
-    model, texts = _load_model(model_path), documents.select("doc_id", "text")
+    tokenizer, texts = load_tokenizer(model_path), documents.select("doc_id", "text")
     tallied = texts.select(
         "doc_id",
         expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
-        _tallied(_common_pre_tokens(texts, model, common_pre_tokens)).alias("tally"),
+        _tallied(tokenizer, _common_pre_tokens(texts, tokenizer, common_pre_tokens)).alias("tally"),
     )
     tallies = stored(tallied.selectExpr("monotonically_increasing_id() AS row_id", "doc_id", "n_bytes", "tally.*"))
     frequencies = tallies.selectExpr("row_id", "inline(rare)")
@@ -119,6 +85,6 @@ def token_counts(documents: DataFrame, model_path: str, common_pre_tokens: int =
         SELECT doc_id, n_bytes, common_tokens + coalesce(rare_tokens, 0) AS n_tokens
         FROM tallies LEFT JOIN sums USING (row_id)""",
         frequencies=frequencies,
-        vocabulary=stored(vocabulary.select("pre_token", _pieces(model))),
+        vocabulary=stored(vocabulary.select("pre_token", _pieces(tokenizer))),
         tallies=tallies,
     )

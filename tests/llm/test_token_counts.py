@@ -1,24 +1,34 @@
 import os
+from functools import partial
 from pathlib import Path
 from random import Random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer
 
 from ironferry.llm import jobs
+from ironferry.llm.pre_tokens import load_tokenizer
 from ironferry.llm.token_counts import token_counts
 from tests.llm.support import corpus, prose, sample_texts
 from tests.support import assert_same_rows, rows_of
 
 
+def tokenizer_path(name: str) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"]) / name)
+
+
 @pytest.fixture(scope="module")
 def model_path() -> str:
-    return str(Path(os.environ["TOKENIZER_DIR"]) / jobs.TOKENIZER_FILE)
+    return tokenizer_path(jobs.TOKENIZER_FILE)
 
 
 def encoded_whole(model_path: str, texts) -> list[tuple]:
-    processor = SentencePieceProcessor(model_file=model_path)
-    return [(doc_id, len((text or "").encode()), len(processor.encode(text or ""))) for doc_id, text in texts]
+    if model_path.endswith(".json"):
+        encode = partial(Tokenizer.from_file(model_path).encode, add_special_tokens=False)
+    else:
+        encode = SentencePieceProcessor(model_file=model_path).encode
+    return [(doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in texts]
 
 
 def test_counts_of_the_sample_are_those_of_whole_texts(spark, sample_dir, model_path):
@@ -38,6 +48,36 @@ def test_odd_texts_count_alike_on_either_route(spark, model_path, common_pre_tok
     assert_same_rows(rows_of(counts), encoded_whole(model_path, rows))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_json_tokenizers_count_as_on_whole_texts_and_never_truncate_or_pad(spark, tmp_path, name):
+    chance, cutting = Random(2), Tokenizer.from_file(tokenizer_path(name))
+    cutting.enable_truncation(4)
+    cutting.enable_padding(length=50)
+    cutting.save(str(tmp_path / name))
+    parts = [" ", "  ", "\n", "\0", "The", "'s", "<|endoftext|>", "<|startoftext|>", "<|", "語", "😀", "e\u0301", "İ", "7"]
+    texts = [None, "", " ", "<|endoftext|>", "x" * 30_000, prose(20_000, 1)]
+    texts += ["".join(chance.choices(parts, k=n % 30)) for n in range(600)]
+    rows = [*enumerate(texts), (None, "no id"), (-1, "a twin row"), (-1, "a twin row")]
+    counts = token_counts(corpus(spark, rows), str(tmp_path / name), common_pre_tokens=20)
+    assert_same_rows(rows_of(counts), encoded_whole(tokenizer_path(name), rows))
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("<mask>", lstrip=True)]),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", None),
+        lambda tokenizer: setattr(tokenizer.model, "dropout", 0.1),
+    ],
+)
+def test_a_tokenizer_whose_counts_would_not_add_up_is_refused(tmp_path, spoil):
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    spoil(tokenizer)
+    tokenizer.save(str(tmp_path / "spoilt.json"))
+    with pytest.raises(ValueError, match="independently"):
+        load_tokenizer(str(tmp_path / "spoilt.json"))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_corpora_without_text(spark, model_path, rows):
     assert rows_of(token_counts(corpus(spark, rows), model_path)) == encoded_whole(model_path, rows)
