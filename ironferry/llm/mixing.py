@@ -4,6 +4,7 @@ Spark sums the tokens of each cell, a combination of those three. Raking then fi
 language and topic so that sampling with their product, at most 1, meets all the marginals at once.
 """
 
+from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,6 +19,7 @@ MOST_SWEEPS = 500
 TOLERANCE = 1e-9
 # Keeps the factors of a target that cannot be met from overflowing.
 LARGEST_FACTOR = 1e30
+REPORT = "dimension string, value string, available double, wanted double, expected double, sampled double"
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,32 @@ def draw_mixture(rows: DataFrame, mixture: Mixture = Mixture(), tokens: str = "n
     )
 
 
+def mixture_report(drawn: DataFrame, mixture: Mixture = Mixture(), tokens: str = "n_tokens") -> DataFrame:
+    """How well ``draw_mixture`` met its targets: per ``dimension`` and ``value`` as text, four numbers of tokens.
+
+    They are those ``available``, ``wanted``, ``expected`` from the probabilities, and ``sampled``. A target that
+    cannot be met shows as fewer expected than wanted. Values without tokens are left out.
+    """
+    summed = sql(
+        f"""SELECT struct({identifiers(mixture.dimensions)}) AS cell,
+                   array(sum(amount), sum(amount * probability), sum(amount * int(sampled))) AS sums
+            FROM (SELECT {identifiers(mixture.dimensions)}, probability, sampled, {identifier(tokens)} AS amount
+                  FROM drawn)
+            WHERE amount > 0 GROUP BY 1""",
+        drawn=drawn,
+    )
+    cells, lines = collect_bounded(summed, mixture.max_cells, "cells"), []
+    for dimension in mixture.dimensions:
+        sums = defaultdict(lambda: np.zeros(3))
+        for cell, own in cells:
+            sums[cell[dimension]] += own
+        available, expected, sampled = np.reshape(list(sums.values()), (-1, 3)).T
+        figures = np.column_stack([available, mixture.marginal(dimension, list(sums), available), expected, sampled])
+        names = (None if value is None else str(value) for value in sums)
+        lines += [(dimension, name, *own) for name, own in zip(names, figures.tolist())]
+    return drawn.sparkSession.createDataFrame(lines, REPORT)
+
+
 def keep_sampled(documents: DataFrame, drawn: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, whose ``doc_id`` was sampled by ``draw_mixture``."""
     sampled = narrow_side(drawn.where("sampled").select("doc_id"))

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from ironferry.llm import jobs
-from ironferry.llm.mixing import Mixture, draw_mixture, keep_sampled
+from ironferry.llm.mixing import Mixture, draw_mixture, keep_sampled, mixture_report
 from ironferry.llm.tables import SCHEMAS
 from ironferry.llm.topics import document_topics
 from tests.llm.support import corpus, table, words
@@ -56,6 +56,16 @@ def test_a_scarce_source_gives_all_it_has_and_odd_rows_have_their_stated_results
     assert_same_rows(rows_of(kept), [(*row, 7, 7, 7) for row in rows[:3]])
 
 
+def test_the_report_shows_a_target_that_cannot_be_met(spark):
+    rows = [(1, None, "en", 0, 20), (2, "void", "en", 0, None), *((n, "web", "en", 0, 10) for n in range(3, 101))]
+    mixture = Mixture(["source"], {"source": {None: 1, "web": 1}})
+    drawn = draw_mixture(table(spark, rows, COLUMNS), mixture)
+    report = {row.value: row[2:] for row in mixture_report(drawn, mixture).collect()}
+    from_web = 10 * drawn.where("sampled AND source = 'web'").count()
+    assert report == {None: (20, 250, 20, 20), "web": pytest.approx((980, 250, 250, from_web))}
+    assert mixture_report(drawn.where("false"), mixture).count() == 0
+
+
 def test_topics_follow_vocabulary_and_not_language(spark):
     chance, themes, tongues = Random(2), [words(15, 1), words(15, 2)], {"en": words(30, 3), None: words(30, 4)}
     rows = [
