@@ -54,7 +54,8 @@ def test_json_tokenizers_count_as_on_whole_texts_and_never_truncate_or_pad(spark
     cutting.enable_truncation(4)
     cutting.enable_padding(length=50)
     cutting.save(str(tmp_path / name))
-    parts = [" ", "  ", "\n", "\0", "The", "'s", "<|endoftext|>", "<|startoftext|>", "<|", "語", "😀", "e\u0301", "İ", "7"]
+    parts = [" ", "  ", "\n", "\0", "The", "'s", "<|endoftext|>", "<|startoftext|>", "<|"]
+    parts += ["語", "😀", "e\u0301", "İ", "7"]
     texts = [None, "", " ", "<|endoftext|>", "x" * 30_000, prose(20_000, 1)]
     texts += ["".join(chance.choices(parts, k=n % 30)) for n in range(600)]
     rows = [*enumerate(texts), (None, "no id"), (-1, "a twin row"), (-1, "a twin row")]
