@@ -15,42 +15,47 @@ from ironferry.sql import sql
 
 LEAKS = "array<struct<item_id bigint, start int, end int, edits int>>"
 LEAK_FIELDS = {"item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()}
+# Items longer than this many passages are indexed in pieces, so that no single item outgrows an index.
+PASSAGES_PER_PIECE = 12
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a quotation. Case and the kind and amount of ASCII white space never matter.
 
-    Items are cut into passages of ``passage_chars`` that overlap by half or more, so a long part of an item is
-    found as well as the whole. A shorter item is one passage, and one under ``least_chars`` proves nothing and is
-    ignored. A passage may differ by ``edit_rate`` of its length, but by fewer edits than its length over ``q``.
-    Tasks hold about ``passages_per_index`` passages; a larger benchmark takes several passes over the corpus.
+    Any passage of an item counts that has ``passage_chars`` or more, wherever it starts. It may differ by
+    ``edit_rate`` of its length, but by fewer edits than its length over ``q``. A shorter passage counts if it is
+    verbatim and runs over ``passage_words`` words, of which the outer two may be cut. A shorter item is one passage,
+    and one under ``least_chars`` proves nothing and is ignored. Tasks hold as much text as ``passages_per_index``
+    passages end to end; a larger benchmark takes several passes over the corpus.
     """
 
     edit_rate: float = 0.1
     q: int = 8
-    passage_chars: int = 120
+    passage_chars: int = 80
     least_chars: int = 24
     passages_per_index: int = 40_000
+    passage_words: int = 13
 
 
 @dataclass(frozen=True)
 class _Searcher:
-    """Travels to the tasks as plain passages, and builds its index there."""
+    """Travels to the tasks as plain pieces of items, and builds its index there."""
 
     items: list[int | None]
-    passages: list[str]
+    pieces: list[str]
     matching: Matching
 
     @cached_property
     def _index(self) -> PassageIndex:
-        return PassageIndex(self.passages, self.matching.q, self.matching.edit_rate)
+        rules = self.matching
+        return PassageIndex(self.pieces, rules.q, rules.edit_rate, rules.passage_chars, rules.passage_words)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the stretches that overlapping passages of one item cover."""
         leaks, latest = [[] for _ in range(len(texts))], {}
-        for passage, row, start, end, edits in sorted(self._index.search(texts), key=lambda found: found[2:]):
-            item = self.items[passage]
+        for piece, row, start, end, edits in sorted(self._index.search(texts), key=lambda found: found[2:]):
+            item = self.items[piece]
             if (leak := latest.get((row, item))) and start <= leak["end"]:
                 leak.update(end=max(end, leak["end"]), edits=min(edits, leak["edits"]))
             else:
@@ -59,16 +64,20 @@ class _Searcher:
         return pa.array(leaks, pa.list_(pa.struct(LEAK_FIELDS)))
 
 
-def benchmark_passages(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The distinct ``(item_id, passage)`` that are searched for."""
-    width = matching.passage_chars
+def benchmark_pieces(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The distinct ``(item_id, piece)`` that are indexed.
+
+    Pieces overlap by two passages. That loses nothing, as one half of a longer quotation is a quotation too.
+    """
+    width = PASSAGES_PER_PIECE * matching.passage_chars
+    stride = width - 2 * matching.passage_chars
     return sql(
         rf"""
         WITH items AS (
             SELECT item_id, trim(regexp_replace(make_valid_utf8(text), r'\s+', ' ')) AS words,
-                   greatest(length(words) - {width}, 0) AS slack, ceil(2 * slack / {width}) AS steps
+                   greatest(length(words) - {width}, 0) AS slack, ceil(slack / {stride}) AS steps
             FROM benchmark)
-        SELECT DISTINCT item_id, substring(words, 1 + int(step * slack / greatest(steps, 1)), {width}) AS passage
+        SELECT DISTINCT item_id, substring(words, 1 + int(step * slack / greatest(steps, 1)), {width}) AS piece
         FROM items LATERAL VIEW explode(sequence(0, steps)) AS step
         WHERE length(words) >= {max(matching.least_chars, matching.q)}""",
         benchmark=benchmark.select("item_id", "text"),
@@ -77,10 +86,10 @@ def benchmark_passages(benchmark: DataFrame, matching: Matching = Matching()) ->
 
 def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
     """For each block of the benchmark, a column with the ``LEAKS`` of ``text``."""
-    passages, count = stored_measuring(benchmark_passages(benchmark, matching))
-    blocks = -(-count // matching.passages_per_index)
+    pieces, chars = stored_measuring(benchmark_pieces(benchmark, matching), "sum(length(piece))")
+    blocks = -(-chars // (matching.passages_per_index * matching.passage_chars))
     for block in range(blocks):
-        own = passages.where(f"pmod(xxhash64(item_id, passage), {blocks}) = {block}").orderBy("item_id", "passage")
+        own = pieces.where(f"pmod(xxhash64(item_id, piece), {blocks}) = {block}").orderBy("item_id", "piece")
         if rows := own.collect():
             yield of_text(_Searcher(*map(list, zip(*rows)), matching).leaks, LEAKS)
 

@@ -1,8 +1,9 @@
-"""Find passages in texts within an edit budget, by q-gram counting and banded alignment.
+"""Find passages, or stretches of them at any offset, within an edit budget, by q-gram counting and banded alignment.
 
-An occurrence of a passage of m characters with at most k edits keeps m + 1 - (k + 1) q of its q-grams (Jokinen
-and Ukkonen, 1991), on at most k + 1 neighbouring diagonals. So it suffices to count shared q-grams in bands of
-diagonals that overlap by that much, and to align the few bands that reach the bound. No occurrence is missed.
+An occurrence of a stretch of m characters with at most k edits keeps m + 1 - (k + 1) q of its q-grams (Jokinen
+and Ukkonen, 1991), on at most k + 1 neighbouring diagonals. So it suffices to slide a count of shared q-grams along
+bands of diagonals that overlap by that much, and to align outwards from the few q-grams at which the count reaches
+the bound. No occurrence is missed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,14 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ironferry.llm.batches import code_points, count_pairs, ranges
+from ironferry.llm.batches import code_points, ranges
 
 # No character, so no alignment within the budget can bridge a run of them.
 SEPARATOR = 0x110000
+# Lies between passages, and equals nothing in a text.
+BORDER = SEPARATOR + 1
 HITS_AT_ONCE = 1 << 21
-BANDS_AT_ONCE = 2_048
-# An alignment's cost is its edits times this, plus the place in the band where it began.
-EDIT = 1 << 16
+SEEDS_AT_ONCE = 2_048
+CODES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -48,29 +50,64 @@ class _Folded:
         return row, int(inside[0] - self.starts[row]), int(inside[-1] - self.starts[row]) + 1
 
 
+def _equal_runs(first: np.ndarray, here: np.ndarray, second: np.ndarray, there: np.ndarray, step: int) -> np.ndarray:
+    """For how many steps ``first`` from ``here`` on equals ``second`` from ``there`` on."""
+    lengths, going = np.zeros(len(here), int), np.flatnonzero(first[here] == second[there])
+    while len(going):
+        ahead = step * (lengths[going] + np.arange(CODES_AT_ONCE)[:, None])
+        equal = first.take(here[going] + ahead, mode="clip") == second.take(there[going] + ahead, mode="clip")
+        unbroken = np.logical_and.accumulate(equal)
+        lengths[going] += unbroken.sum(axis=0)
+        going = going[unbroken[-1]]
+    return lengths
+
+
 class PassageIndex:
     """The q-grams of passages that have single spaces and at least ``q`` characters.
 
-    A passage's budget is ``edit_rate`` of its length, but never so much that no q-gram need survive.
+    Every stretch of ``stretch_chars`` up to twice as many is sought; a shorter passage, or by default each, is sought
+    whole. A stretch's budget is ``edit_rate`` of its length, but never so much that no q-gram need survive. Without
+    any edit, a stretch also counts if it has a q-gram and runs over ``stretch_words`` words.
     """
 
-    def __init__(self, passages: Sequence[str], q: int, edit_rate: float):
+    def __init__(
+        self,
+        passages: Sequence[str],
+        q: int,
+        edit_rate: float,
+        stretch_chars: int | None = None,
+        stretch_words: int | None = None,
+    ):
         lowered = pc.utf8_lower(pa.array(passages, pa.string())).to_pylist()
-        self._q = q
+        self._q, self._edit_rate = q, edit_rate
         self._lengths = np.array([len(passage) for passage in lowered])
-        self._budgets = np.minimum((self._lengths * edit_rate + 1e-9).astype(int), self._lengths // q - 1)
-        self._bounds = self._lengths + 1 - (self._budgets + 1) * q
-        self._longest, self._stride = int(self._lengths.max()), int(self._budgets.max()) + 1
-        self._codes = code_points("".join(text.ljust(self._longest) for text in lowered)).reshape(len(lowered), -1)
-
-        # Q-grams that share a slot by chance only add hits, which the alignment then refutes.
-        places = ranges(np.arange(len(lowered)) * self._longest, self._lengths - q + 1)
+        self._starts = np.cumsum(self._lengths + 1) - self._lengths
+        self._codes = code_points(" ".join(["", *lowered, ""])).copy()
+        self._codes[np.append(0, self._starts + self._lengths)] = BORDER
+        self._spaces = np.cumsum(self._codes == ord(" "), dtype=np.int32)
+
+        whole = int(self._lengths.max())
+        self._least_chars = np.minimum(self._lengths, max(stretch_chars or whole, q))
+        self._least_words = stretch_words or whole + 1
+        self._longest = min(2 * int(self._least_chars.max()) - 1, whole)
+        self._stride = int(self._budget(self._longest)) + 1
+        lengths = np.arange(self._longest + 1)
+        surviving = lengths + 1 - (self._budget(lengths) + 1) * q
+        bounds = np.minimum.accumulate(surviving[::-1])[::-1][self._least_chars]
+        self._bounds = np.minimum(bounds, max(2 * self._least_words - q, 1))
+        self._owners = np.append(np.int32(0), np.arange(len(lowered), dtype=np.int32).repeat(self._lengths + 1))
+
+        # Q-grams that share a slot by chance only add hits, which never become seeds of an alignment.
+        places = ranges(self._starts, self._lengths - q + 1)
         self._slot_bits = min(len(places).bit_length() + 4, 23)
-        slots = self._slots(self._codes.ravel())[places]
-        self._passages, self._offsets = np.divmod(places[np.argsort(slots)].astype(np.int32), self._longest)
+        slots = self._slots(self._codes)[places]
+        self._places = places[np.argsort(slots)].astype(np.int32)
         self._sizes = np.bincount(slots, minlength=1 << self._slot_bits).astype(np.int32)
         self._firsts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
 
+    def _budget(self, lengths: np.ndarray | int) -> np.ndarray:
+        return np.minimum(np.int64(lengths * self._edit_rate + 1e-9), lengths // self._q - 1)
+
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(codes) - self._q + 1, 0), np.uint32)
         for place in range(self._q):
@@ -78,43 +115,82 @@ class PassageIndex:
             hashes *= 0x9E3779B1
         return hashes >> (32 - self._slot_bits)
 
-    def _full_bands(self, slots: np.ndarray, origin: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passage and first diagonal of the bands that reach their bound; too many hits are counted in halves."""
+    def _dense_hits(self, places: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Diagonal and place, in that order, of the hits from which a band reaches the bound within one stretch."""
+        width, size, dense = 2 * self._stride, len(self._codes) + self._longest, []
+        for shift in (0, self._stride):
+            bands = (diagonals + shift) // width
+            keys = np.sort((bands * (size - 1) + places) * width + diagonals + shift)
+            along = keys // width
+            bands = along // size
+            ordered = along - bands * size
+            lasts = np.arange(len(keys)) + self._bounds[self._owners[ordered]] - 1
+            full = np.flatnonzero((lasts < len(keys)) & (along.take(lasts, mode="clip") - along < self._longest))
+            dense.append((bands[full] * width + keys[full] % width - shift) * size + ordered[full])
+        return np.divmod(np.union1d(*dense), size)
+
+    def _seeds(self, codes: np.ndarray, slots: np.ndarray, origin: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Place in the passages and spot in ``codes`` of each run of dense hits; too many are counted in halves."""
         sizes, reach = self._sizes.take(slots), self._longest + self._stride
         if sizes.sum() > HITS_AT_ONCE and len(slots) > 4 * reach:
             middle = len(slots) // 2
-            yield from self._full_bands(slots[: middle + reach], origin)
-            yield from self._full_bands(slots[middle:], origin + middle)
+            yield from self._seeds(codes, slots[: middle + reach], origin)
+            yield from self._seeds(codes, slots[middle:], origin + middle)
             return
-        places = np.flatnonzero(sizes)
-        hits = ranges(self._firsts[slots[places]], sizes[places])
-        diagonals = places.repeat(sizes[places]) - self._offsets[hits] + self._longest
-        passages, strips, counts = count_pairs(self._passages[hits], diagonals // self._stride)
-        next_adjoins = (np.roll(passages, -1) == passages) & (np.roll(strips, -1) == strips + 1)
-        full = np.flatnonzero(counts + next_adjoins * np.roll(counts, -1) >= self._bounds[passages])
-        for first in range(0, len(full), BANDS_AT_ONCE):
-            some = full[first : first + BANDS_AT_ONCE]
-            yield passages[some], origin + strips[some] * self._stride - self._longest
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Passage, start, end and edits of the best alignment in each band, widened by the budget, if it is within."""
-        width, lefts, lengths = 4 * self._stride, diagonals - self._stride, self._lengths[passages]
-        window = codes.take(lefts[:, None] + np.arange(self._longest + width), mode="clip")
-        wanted, insertions = self._codes[passages], np.arange(width) * EDIT
-        costs = np.tile(np.arange(width), (len(passages), 1))
-        final = costs.copy()
-        for done in range(lengths.max()):
-            stepped = costs + EDIT * (window[:, done : done + width] != wanted[:, done, None])
-            stepped[:, :-1] = np.minimum(stepped[:, :-1], costs[:, 1:] + EDIT)
-            costs = np.minimum.accumulate(stepped - insertions, axis=1) + insertions
-            final[lengths == done + 1] = costs[lengths == done + 1]
-        edits, began = np.divmod(final.min(axis=1), EDIT)
-        found = np.column_stack([passages, lefts + began, lefts + lengths + final.argmin(axis=1), edits])
-        return map(tuple, found[edits <= self._budgets[passages]].tolist())
+        spots = np.flatnonzero(sizes)
+        places = self._places[ranges(self._firsts[slots[spots]], sizes[spots])]
+        diagonals, places = self._dense_hits(places, (origin + spots).repeat(sizes[spots]) - places)
+        spots = places + diagonals
+        follows = (np.roll(diagonals, 1) == diagonals) & (np.roll(places, 1) == places - 1)
+        seeds = np.flatnonzero(~(follows & (self._codes[places - 1] == codes[spots - 1])))
+        seeds = seeds[_equal_runs(self._codes, places[seeds], codes, spots[seeds], 1) >= self._q]
+        for first in range(0, len(seeds), SEEDS_AT_ONCE):
+            some = seeds[first : first + SEEDS_AT_ONCE]
+            yield places[some], spots[some]
+
+    def _extend(
+        self, codes: np.ndarray, places: np.ndarray, spots: np.ndarray, rooms: np.ndarray, step: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By seed and number of edits, the most characters of the passage that align in one direction, and with how
+        many of the text. Only the furthest point on each diagonal of the band is kept (Ukkonen, 1985)."""
+        front, of_passage, of_text = np.zeros((len(places), 1), int), [], []
+        for edits in range(self._stride):
+            here = places[:, None] + step * front
+            there = (spots[:, None] + step * (front + np.arange(-edits, edits + 1))).clip(0, len(codes) - 1)
+            front += _equal_runs(self._codes, here.ravel(), codes, there.ravel(), step).reshape(front.shape)
+            of_passage.append(front.max(axis=1))
+            of_text.append(of_passage[-1] + front.argmax(axis=1) - edits)
+            wider = np.pad(front, ((0, 0), (2, 2)), constant_values=-1)
+            front = np.minimum(np.maximum(wider[:, :-2], np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1), rooms[:, None])
+        return np.column_stack(of_passage), np.column_stack(of_text)
+
+    def _align(self, codes: np.ndarray, places: np.ndarray, spots: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Passage, start and end of the best stretch that counts through each seed, and the fewest edits of any."""
+        passages = self._owners[places]
+        offsets = places - self._starts[passages]
+        left, before = self._extend(codes, places - 1, spots - 1, offsets, -1)
+        right, after = self._extend(codes, places, spots, self._lengths[passages] - offsets, 1)
+        edits, on_left = np.tril_indices(self._stride)
+        lengths = left[:, on_left] + right[:, edits - on_left]
+        counts = (lengths >= self._least_chars[passages, None]) & (edits <= self._budget(lengths))
+        inner_spaces = self._spaces[places + right[:, 0] - 2] - self._spaces[places - left[:, 0]]
+        counts[:, 0] |= (lengths[:, 0] >= self._q) & (inner_spaces + 1 >= self._least_words)
+        seeds = np.flatnonzero(counts.any(axis=1))
+        # An edit that is not needed must gain a whole q-gram, or spare budget would take in unrelated text.
+        best = np.where(counts[seeds], lengths[seeds] - self._q * edits, -np.inf).argmax(axis=1)
+        # Within a longer passage, edits that merely pad a stretch to the least length are no part of it.
+        whole = (self._lengths == self._least_chars)[passages[seeds]]
+        back, on = (
+            spent * (whole | (covered[seeds, spent] - covered[seeds, 0] - spent >= self._q))
+            for covered, spent in ((left, on_left[best]), (right, (edits - on_left)[best]))
+        )
+        starts, ends = spots[seeds] - before[seeds, back], spots[seeds] + after[seeds, on]
+        found = np.column_stack([passages[seeds], starts, ends, edits[counts[seeds].argmax(axis=1)]])
+        return map(tuple, found.tolist())
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
-        """Passage, row, start, end and edits of occurrences; neighbouring bands may report one more than once."""
+        """Passage, row, start, end and edits of occurrences; several seeds may report one, or overlapping parts."""
         folded = _Folded.of(texts, gap=self._stride)
-        for passages, diagonals in self._full_bands(self._slots(folded.codes)):
-            for passage, start, end, edits in self._align(folded.codes, passages, diagonals):
+        for places, spots in self._seeds(folded.codes, self._slots(folded.codes)):
+            for passage, start, end, edits in self._align(folded.codes, places, spots):
                 yield passage, *folded.locate(start, end), edits

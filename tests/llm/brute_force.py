@@ -78,6 +78,20 @@ def fewest_edits(passage: str, text: str) -> int:
     return min(row)
 
 
+def fewest_edits_of_a_stretch(passage: str, text: str, least_chars: int, percent: int) -> int | None:
+    """The least ``fewest_edits`` of all stretches of ``passage`` that are long enough and within ``percent``."""
+    within = []
+    for start in range(max(len(passage) - least_chars, 0) + 1):
+        row = [0] * (len(text) + 1)
+        for done, wanted in enumerate(passage[start:], 1):
+            above, row = row, [done]
+            for place, found in enumerate(text):
+                row.append(min(above[place] + (wanted != found), above[place + 1] + 1, row[-1] + 1))
+            if done >= min(least_chars, len(passage)) and min(row) <= done * percent // 100:
+                within.append(min(row))
+    return min(within, default=None)
+
+
 def cosine(first, second) -> float:
     first, second = np.array(first, float), np.array(second, float)
     return float(np.sum(first * second) / (np.linalg.norm(first) * np.linalg.norm(second)))
