@@ -44,7 +44,7 @@ def log_probabilities(logits: np.ndarray) -> np.ndarray:
     return complete - np.logaddexp.reduce(complete, axis=1, keepdims=True)
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a strictly convex function that returns value and gradient."""
     value, gradient = objective(point)
     history = deque(maxlen=REMEMBERED_STEPS)
@@ -84,7 +84,7 @@ def fit_multinomial(
         gradient = np.vstack([transposed.times(errors), errors.sum(axis=0)]) + penalty * parameters
         return penalty / 2 * np.sum(parameters**2) - np.sum(targets * logs), gradient
 
-    parameters = _minimise(loss_and_gradient, np.zeros((len(used) + 1, targets.shape[1] - 1)))
+    parameters = minimise(loss_and_gradient, np.zeros((len(used) + 1, targets.shape[1] - 1)))
     weights = np.zeros((width, parameters.shape[1]))
     weights[used] = parameters[:-1]
     return weights, parameters[-1]

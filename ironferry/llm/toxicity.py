@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import desc, expr
+from pyspark.sql.functions import expr
 
 from ironferry.llm.batches import code_points, count_pairs, nest, of_text, ranges, scramble, slices, split_words
 from ironferry.llm.frames import bounded_sample, stored
-from ironferry.llm.linear import SparseRows, fit_logistic, sigmoid
+from ironferry.llm.linear import SparseRows, fit_logistic, minimise, sigmoid
 from ironferry.sql import sql
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 12
@@ -65,8 +65,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"block": np.arange(BLOCKS), "counts": [part.tobytes() for part in np.split(counts, BLOCKS)]})
 
 
-def _telling_grams(examples: DataFrame, max_features: int, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets with the strongest evidence, and their log-count ratios."""
+def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """All buckets with significant evidence in order, their log-count ratios, and their occurrences in all."""
     sizes = dict(examples.groupBy("toxic").count().collect())
     totals = np.array([sizes.get(0, 0), sizes.get(1, 0)])
     shares = (totals + 1) / (totals.sum() + 2)
@@ -84,15 +84,13 @@ def _telling_grams(examples: DataFrame, max_features: int, max_entries: int) ->
                 "bucket": telling + parts["block"][0].as_py() * len(counts),
                 "texts": counts[telling].sum(axis=1),
                 "ratio": np.log(rates[:, 1] / rates[:, 0]),
-                "evidence": evidence[telling],
             }
         )
 
     blocks = examples.coalesce(COUNTING_TASKS).mapInArrow(_count_grams, "block bigint, counts binary").groupBy("block")
-    grams = blocks.applyInArrow(weigh_block, "bucket bigint, texts bigint, ratio double, evidence double")
-    best = grams.orderBy(desc("evidence"), "bucket").limit(max_features).toArrow()
-    best = best.filter(np.cumsum(best["texts"].to_numpy()) <= max_entries).sort_by("bucket")
-    return best["bucket"].to_numpy(), best["ratio"].to_numpy()
+    grams = blocks.applyInArrow(weigh_block, "bucket bigint, texts bigint, ratio double")
+    telling = grams.toArrow().sort_by("bucket")
+    return telling["bucket"].to_numpy(), telling["ratio"].to_numpy(), int(telling["texts"].to_numpy().sum())
 
 
 @dataclass(frozen=True)
@@ -133,18 +131,47 @@ class ToxicityModel:
         return of_text(self._scores, "double")
 
 
+def _fit_in_memory(table: DataFrame, features: GramFeatures) -> tuple[np.ndarray, float]:
+    """Weights and bias from ``(key, toxic, has)``, where ``has`` lists an example's features."""
+    rows = table.toArrow().sort_by("key")
+    matrix = features.matrix(rows["has"].combine_chunks())
+    return fit_logistic(matrix, rows["toxic"].to_numpy(), len(features.buckets), PENALTY)
+
+
+def _fit_in_tasks(table: DataFrame, features: GramFeatures) -> tuple[np.ndarray, float]:
+    """The same fit for a matrix of any size: at each step, tasks sum the loss and gradient of their own rows."""
+    table = stored(table).coalesce(table.sparkSession.sparkContext.defaultParallelism)
+    width = len(features.buckets)
+
+    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loss, gradient = 0.0, np.zeros(width + 1)
+            for batch in batches:
+                matrix, toxic = features.matrix(batch["has"]), batch["toxic"].to_numpy()
+                logits = matrix.times(parameters[:, None])[:, 0] + parameters[-1]
+                errors = sigmoid(logits) - toxic
+                loss += np.sum(np.logaddexp(0, logits) - toxic * logits)
+                gradient[:-1] += np.bincount(matrix.columns, matrix.values * errors[matrix.rows], width)
+                gradient[-1] += errors.sum()
+            yield pa.record_batch({"loss": [loss], "gradient": [gradient.tobytes()]})
+
+        parts = table.select("toxic", "has").mapInArrow(of_task, "loss double, gradient binary").collect()
+        loss = PENALTY / 2 * np.sum(parameters**2) + sum(part.loss for part in parts)
+        return loss, PENALTY * parameters + sum(np.frombuffer(part.gradient) for part in parts)
+
+    parameters = minimise(loss_and_gradient, np.zeros(width + 1))
+    return parameters[:-1], float(parameters[-1])
+
+
 def fit_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_features: int = 50_000,
-    max_entries: int = 2_000_000,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, *, max_entries: int = 2_000_000
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` of the ``labels`` ``(doc_id, toxic)``.
 
-    The strongest ``max_features`` n-grams are used, as long as they occur no more than ``max_entries`` times in
-    all. Labels other than 0 and 1 and labels without a text are ignored. Copies of a text count once, as toxic
-    if any label says so. With no examples, every text scores 0.5.
+    Every significant n-gram is used. If they occur more than ``max_entries`` times in all, the training matrix is
+    not collected but stays with the tasks, which is slower and solves the same problem. Labels other than 0 and 1
+    and labels without a text are ignored. Copies of a text count once, as toxic if any label says so. With no
+    examples, every text scores 0.5.
     """
     known = sql("SELECT doc_id, int(max(toxic)) AS toxic FROM labels WHERE toxic IN (0, 1) GROUP BY 1", labels=labels)
     examples = sql(
@@ -153,11 +180,11 @@ def fit_toxicity_model(
         texts=documents.selectExpr("doc_id", "make_valid_utf8(text) AS text"),
         sample=bounded_sample(known, "doc_id", max_examples),
     ).transform(stored)
-    features = GramFeatures(*_telling_grams(examples, max_features, max_entries))
+    buckets, ratios, entries = _telling_grams(examples)
+    features = GramFeatures(buckets, ratios)
     table = examples.select(expr("xxhash64(text) AS key"), "toxic", of_text(features.lists, "array<int>").alias("has"))
-    table = table.toArrow().sort_by("key")
-    matrix = features.matrix(table["has"].combine_chunks())
-    return ToxicityModel(features, *fit_logistic(matrix, table["toxic"].to_numpy(), len(features.buckets), PENALTY))
+    fit = _fit_in_memory if entries <= max_entries else _fit_in_tasks
+    return ToxicityModel(features, *fit(table, features))
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

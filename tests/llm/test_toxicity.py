@@ -49,6 +49,17 @@ def test_an_insult_is_found_in_any_case_and_at_the_end_of_a_long_text(spark):
     assert_same_rows(rows_of(flags), [(doc_id, 0) for doc_id, _ in clean] + [(doc_id, 1) for doc_id, _ in toxic])
 
 
+def test_a_matrix_too_large_to_collect_gives_the_same_model_and_keeps_a_rare_insult(spark):
+    insults = [INSULTS[0]] * 40 + [INSULTS[1]] * 8 + [""] * 152
+    documents = corpus(spark, {n: f"{prose(20, n)} {insult}" for n, insult in enumerate(insults)})
+    labels = table(spark, [(n, int(bool(insult))) for n, insult in enumerate(insults)], LABELS)
+    collected, spread = fit_toxicity_model(documents, labels), fit_toxicity_model(documents, labels, max_entries=2_000)
+    flags = toxicity_scores(corpus(spark, {1: f"You {INSULTS[1]}.", 2: prose(20, 1000)}), spread)
+    assert_same_rows(rows_of(flags.select("doc_id", "predicted")), [(1, 1), (2, 0)])
+    assert spread.features.buckets.tolist() == collected.features.buckets.tolist()
+    assert [*spread.weights, spread.bias] == pytest.approx([*collected.weights, collected.bias], abs=1e-6)
+
+
 def test_without_labels_nothing_is_known(spark):
     model = fit_toxicity_model(corpus(spark, {}), table(spark, [], LABELS))
     assert toxicity_scores(corpus(spark, {}), model).count() == 0
