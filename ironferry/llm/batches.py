@@ -23,21 +23,25 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
         yield texts[start:end]
 
 
-def of_text(function: Callable[[pa.Array], pa.Array], data_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """A column that ``function`` computes from the column ``text``, a slice at a time to bound its memory.
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session a limit on the bytes of an Arrow batch, unless it has its own. Jobs do this as they start.
 
-    By default Spark sends 10,000 texts at once, and several copies of them lie outside its managed memory. Unless
-    the session has its own limit on the bytes of an Arrow batch, it is therefore given one.
+    By default Spark sends 10,000 texts at once, and several copies of them lie outside its managed memory.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def of_text(
+    function: Callable[[pa.Array], pa.Array], data_type: str, slice_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Column:
+    """A column that ``function`` computes from a column of texts, a slice at a time to bound its memory."""
 
     @arrow_udf(data_type)
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
 
-    return by_slice(make_valid_utf8("text"))
+    return by_slice(make_valid_utf8(column))
 
 
 @dataclass(frozen=True)

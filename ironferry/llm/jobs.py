@@ -5,8 +5,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
+from ironferry.llm.clustering import cluster_vectors
 from ironferry.llm.decontamination import find_leaks
 from ironferry.llm.frames import stored
+from ironferry.llm.html_content import extract_main_text
+from ironferry.llm.lexical_search import ranked_search
 from ironferry.llm.license_texts import UNKNOWN
 from ironferry.llm.licenses import license_findings
 from ironferry.llm.mixing import Mixture, draw_mixture
@@ -15,7 +18,7 @@ from ironferry.llm.neighbours import nearest_neighbours
 from ironferry.llm.pii import personal_spans
 from ironferry.llm.pii_kinds import BASE_KINDS
 from ironferry.llm.quality import quality_scores
-from ironferry.llm.tables import read_documents, read_table
+from ironferry.llm.tables import on_every_core, read_documents, read_table
 from ironferry.llm.token_counts import token_counts
 from ironferry.llm.topics import document_topics
 from ironferry.llm.toxicity import fit_toxicity_model, toxicity_scores
@@ -115,3 +118,18 @@ def search_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_ever
     """Find the nearest embeddings by cosine for the queries, which are the rows whose id is divisible by a number."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(f"vec_id % {query_every} = 0"), k)
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page as plain text, without menus, adverts, comments and other surroundings."""
+    return extract_main_text(on_every_core(read_table(spark, data_dir, "pages"), "page_id"))
+
+
+def search_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Rank all documents for each benchmark item by the terms that they share, and return the best of each."""
+    return ranked_search(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), k)
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str, k: int = 8, rounds: int = 10) -> DataFrame:
+    """Group the embeddings by k-means, and give each its cluster, its squared distance and the clusters' inertia."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"), k, rounds).described()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ironferry.llm.batches import limit_arrow_batches
 from ironferry.workspace import spread_if_small
 
 SCHEMAS = {
@@ -9,21 +10,22 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>",
     "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string",
+    "pages": "page_id bigint, url string, html string",
     "url_labels": "url string, blocked boolean",
     "url_rules": "host string, path string, verdict string",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table as it is stored. ``SCHEMAS`` shows the columns that the jobs use; wider types do as well."""
+    """Start a job on a table as it is stored. ``SCHEMAS`` shows the columns that are used; wider types do as well."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def on_every_core(documents: DataFrame) -> DataFrame:
+def on_every_core(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """Spread a small corpus that lies in fewer files than there are cores; leave any other unshuffled."""
     few_files = len(documents.inputFiles()) < documents.sparkSession.sparkContext.defaultParallelism
-    return spread_if_small(documents, "doc_id") if few_files else documents
+    return spread_if_small(documents, key) if few_files else documents
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Plain, slow versions of the exact results."""
 
+import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from string import ascii_lowercase, ascii_uppercase
@@ -103,3 +105,56 @@ def true_neighbours(vectors: dict[int, list[float]], query_ids, k: int = 5) -> d
         return sorted(others, key=lambda other: (-cosine(vectors[query], vectors[other]), other))[:k]
 
     return {query: nearest(query) for query in query_ids}
+
+
+def best_documents(documents, items, k: int) -> list[tuple]:
+    """Score every document for every item."""
+
+    def terms(text: str | None) -> list[bytes]:
+        return re.findall(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+    vectors = [(doc_id, Counter(found)) for doc_id, text in documents if (found := terms(text))]
+    total, holders = sum(tf.total() for _, tf in vectors), Counter(term for _, tf in vectors for term in tf)
+
+    def score(wanted: set[bytes], tf: Counter) -> int:
+        count = len(vectors)
+        m = 10 + 90 * tf.total() * count // total
+        weights = {term: math.floor(1000 * math.log((2 * count + 2) / (2 * holders[term] + 1))) for term in wanted}
+        return sum(w * (10**9 * tf[term] // (1000 * tf[term] + 8 * m)) for term, w in weights.items())
+
+    rows = []
+    for item_id in {item_id for item_id, _ in items}:
+        wanted = {term for other, text in items if other == item_id for term in terms(text)}
+        ranked = sorted((-score(wanted, tf), doc_id) for doc_id, tf in vectors if doc_id is not None)
+        rows += [(item_id, rank, doc_id, -loss) for rank, (loss, doc_id) in enumerate(ranked[:k], 1) if loss]
+    return rows
+
+
+def k_means(rows, k: int, rounds: int, dimensions: int) -> list[tuple]:
+    """Compare every vector with every centroid in every round."""
+    points = [
+        (vec_id, [math.floor(1024 * part) for part in vector])
+        for vec_id, vector in rows
+        if vec_id is not None and len(vector or ()) == dimensions
+        if all(part is not None and math.isfinite(part) for part in vector)
+    ]
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    def nearest(point: list[int]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(point, one)), number) for number, one in enumerate(centroids))
+
+    centroids = [point for _, point in sorted((digest(f"3:{vec_id}"), point) for vec_id, point in points)[:k]]
+    for _ in range(rounds):
+        clusters = [nearest(point)[1] for _, point in points]
+        for number in set(clusters):
+            members = [point for (_, point), cluster in zip(points, clusters) if cluster == number]
+            centroids[number] = [sum(parts) // len(members) for parts in zip(*members)]
+    found, inertia = [(vec_id, *nearest(point)) for vec_id, point in points], Counter()
+    for _, distance, cluster in found:
+        inertia[cluster] += distance
+    return [
+        (vec_id, cluster, distance, inertia[cluster], inertia.total(), digest(",".join(map(str, centroids[cluster]))))
+        for vec_id, distance, cluster in found
+    ]

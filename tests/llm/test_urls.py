@@ -38,7 +38,7 @@ def model(spark):
 
 
 def judged(spark, model, pages, rules=RULES):
-    pages = table(spark, pages, SCHEMAS["pages"]).selectExpr("*", "1 AS host", "1 AS rule", "1 AS score")
+    pages = table(spark, pages, "page_id bigint, url string").selectExpr("*", "1 AS host", "1 AS rule", "1 AS score")
     return judge_urls(pages, table(spark, rules, SCHEMAS["url_rules"]), model)
 
 
