@@ -7,6 +7,7 @@ very long texts, repeated rows and further columns are handled as each operator'
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
+from ironferry.llm.batches import limit_arrow_batches
 from ironferry.llm.decontamination import drop_contaminated
 from ironferry.llm.frames import stored
 from ironferry.llm.mixing import draw_mixture, keep_sampled
@@ -19,29 +20,35 @@ from ironferry.sinks.tables import write_table
 from ironferry.workspace import output_folder
 
 
+def _started(docs: DataFrame) -> DataFrame:
+    """Any stage may be the first job of its session."""
+    limit_arrow_batches(docs.sparkSession)
+    return on_every_core(docs)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and empty texts."""
-    return drop_low_quality(on_every_core(docs))
+    return drop_low_quality(_started(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once."""
-    return drop_near_duplicates(on_every_core(docs))
+    return drop_near_duplicates(_started(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the table ``benchmark``."""
-    return drop_contaminated(on_every_core(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_started(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``. Every row stays, with ``n_chars`` brought up to date."""
-    return redact(on_every_core(docs)).withColumn("n_chars", expr("coalesce(bigint(length(text)), n_chars)"))
+    return redact(_started(docs)).withColumn("n_chars", expr("coalesce(bigint(length(text)), n_chars)"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample of half the words, in which rare sources, languages and topics have their smoothed shares."""
-    return keep_sampled(docs, draw_mixture(stored(document_topics(on_every_core(docs))), tokens="n_words"))
+    return keep_sampled(docs, draw_mixture(stored(document_topics(_started(docs))), tokens="n_words"))
 
 
 STAGES = [
