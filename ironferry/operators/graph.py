@@ -1,14 +1,14 @@
 """Shortest paths within many separate graphs."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from ironferry.sql import sql
-from ironferry.workspace import materialize_measuring, shuffled_side
+from ironferry.workspace import lookup_side, materialize, materialize_measuring, shuffled_side
 
 # A graph with at most this many edges is searched within one task; larger ones are joined in passes.
 SMALL_GRAPH_EDGES = 1_000
@@ -42,6 +42,16 @@ def _search_graphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return map(pd.DataFrame, batched(paths, PATHS_PER_BATCH))
 
 
+def _search_in_tasks(edges: DataFrame) -> DataFrame:
+    return sql(
+        """SELECT graph, edges.source, edges.target, starts
+           FROM (SELECT graph, collect_list(struct(source, target)) AS edges,
+                        collect_set(IF(is_start, source, NULL)) AS starts
+                 FROM small GROUP BY graph)""",
+        small=edges,
+    ).mapInPandas(_search_graphs, PATH_COLUMNS)
+
+
 def _double_paths(edges: DataFrame) -> DataFrame:
     """Every pass extends the shortest paths of exactly ``span`` steps by all known ones, which doubles ``span``."""
     paths = edges.selectExpr("graph", "source", "target", "1 AS distance")
@@ -63,25 +73,65 @@ def _double_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def _paths(edges: DataFrame, small_graph_edges: int) -> DataFrame:
-    """The shortest paths that begin with an edge that ``is_start``."""
-    counted = sql(
-        """SELECT *, count(*) OVER (PARTITION BY graph) AS graph_edges
-           FROM (SELECT DISTINCT graph, source, target, is_start FROM edges)""",
+def _first_jumps(edges: DataFrame) -> DataFrame:
+    """For each node, one of its edges that leads on to another."""
+    return sql(
+        """SELECT /*+ MERGE(later) */ graph, source, min(target) AS target, 1 AS distance
+           FROM edges first SEMI JOIN edges later ON first.graph = later.graph AND first.target = later.source
+           WHERE source != target GROUP BY graph, source""",
         edges=edges,
     )
-    sized, largest = materialize_measuring(counted, "max(graph_edges)")
-    paths = sql(
-        f"""SELECT graph, edges.source, edges.target, starts
-            FROM (SELECT graph, collect_list(struct(source, target)) AS edges,
-                         collect_set(IF(is_start, source, NULL)) AS starts
-                  FROM sized WHERE graph_edges <= {small_graph_edges} GROUP BY graph)""",
-        sized=sized,
-    ).mapInPandas(_search_graphs, PATH_COLUMNS)
-    if largest > small_graph_edges:
-        large = sized.where(f"graph_edges > {small_graph_edges}")
-        paths = paths.union(_double_paths(large).join(large.where("is_start"), ["graph", "source"], "semi"))
-    return paths
+
+
+def _followed(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Every path extended by every step that starts where it ends."""
+    return sql(
+        """SELECT /*+ MERGE(path) */ path.graph, path.source, step.target, path.distance + step.distance AS distance
+           FROM paths path JOIN steps step ON path.graph = step.graph AND path.target = step.source""",
+        paths=paths,
+        steps=steps,
+    )
+
+
+def _spread_frontier(edges: DataFrame, most_edges: int) -> DataFrame:
+    """Search from the starts alone: in every pass, the paths that are new or have become shorter take a step.
+
+    Step by step, a long chain would take as many passes. So every pass also adds one jump per node, twice as long as
+    its last, along one chosen chain. That is a logarithmic number of further edges per node, not all pairs.
+    """
+    steps = edges.selectExpr("graph", "source", "target", "1 AS distance")
+    paths = edges.where("is_start").selectExpr("graph", "source", "target", "1 AS distance", "true AS is_new")
+    jumps, span, frontier = _first_jumps(steps), 1, True
+    while frontier:
+        if jumps is not None:
+            doubled = _followed(jumps, jumps).where("source != target").drop("distance")
+            (stored, count), span = materialize_measuring(doubled, "count(*)"), 2 * span
+            steps = steps.union(jumps := stored.selectExpr("*", f"{span} AS distance"))
+            jumps = jumps if count and span < most_edges else None
+        stepped = sql(
+            """SELECT graph, source, target, min(distance) AS distance,
+                      NOT min(distance) <=> min(IF(is_known, distance, NULL)) AS is_new
+               FROM (SELECT * EXCEPT (is_new), true AS is_known FROM paths UNION ALL SELECT *, false FROM found)
+               GROUP BY graph, source, target""",
+            paths=paths,
+            found=_followed(paths.where("is_new"), steps),
+        )
+        paths, frontier = materialize_measuring(stepped, "count_if(is_new)")
+    return paths.drop("is_new")
+
+
+def _paths(edges: DataFrame, small_graph_edges: int, search_large: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """The shortest paths that begin with an edge that ``is_start``."""
+    edges, total = materialize_measuring(edges.select("graph", "source", "target", "is_start").distinct(), "count(*)")
+    if total <= small_graph_edges:
+        return _search_in_tasks(edges)
+    sizes = edges.groupBy("graph").count().where(f"count > {small_graph_edges}")
+    large, largest = materialize_measuring(sizes, "max(count)")
+    if not largest:
+        return _search_in_tasks(edges)
+    large = lookup_side(large)
+    small_paths = _search_in_tasks(edges.join(large, "graph", "anti"))
+    return small_paths.union(search_large(materialize(edges.join(large, "graph", "semi")), largest))
 
 
 def shortest_paths(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
@@ -89,7 +139,7 @@ def shortest_paths(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES)
 
     Cycles and chains of any length are handled. Both ways of searching give the same rows.
     """
-    return _paths(edges.selectExpr("*", "true AS is_start"), small_graph_edges)
+    return _paths(edges.selectExpr("*", "true AS is_start"), small_graph_edges, lambda large, _: _double_paths(large))
 
 
 def paths_from(starts: DataFrame, edges: DataFrame, small_graph_edges: int = SEARCHED_GRAPH_EDGES) -> DataFrame:
@@ -101,4 +151,4 @@ def paths_from(starts: DataFrame, edges: DataFrame, small_graph_edges: int = SEA
         edges=edges,
         starts=shuffled_side(starts),
     )
-    return _paths(marked, small_graph_edges)
+    return _paths(marked, small_graph_edges, _spread_frontier)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from ironferry.operators import graph as graph_search
 from ironferry.operators.graph import paths_from, shortest_paths
 from ironferry.plans import programs
 from tests.models.programs import distances
@@ -127,3 +128,21 @@ def test_joined_and_in_task_searches_find_the_same_paths(spark, small_graph_edge
     starts = [(1, "60"), (3, "0"), (3, "0"), (3, "nowhere")]
     searched = paths_from(spark.createDataFrame(starts, "graph bigint, source string"), frame, small_graph_edges)
     assert_same_rows(rows_of(searched), [path for path in expected if path[:2] in starts])
+
+
+def test_a_large_graph_is_searched_from_its_starts_in_few_passes_without_all_pairs(spark, monkeypatch):
+    sizes, measure = [], graph_search.materialize_measuring
+
+    def measure_and_note(frame, aggregate):
+        stored, value = measure(frame, aggregate)
+        sizes.append(stored.count())
+        return stored, value
+
+    monkeypatch.setattr(graph_search, "materialize_measuring", measure_and_note)
+    targets = {str(node): {str(node + 1), f"-{node}"} for node in range(2_000)}
+    targets["10"].add("500")
+    edges = [(1, source, target) for source in targets for target in targets[source]]
+    frame = spark.createDataFrame(edges, "graph bigint, source string, target string")
+    found = paths_from(spark.sql("SELECT 1L AS graph, '3' AS source"), frame, small_graph_edges=100)
+    assert_same_rows(rows_of(found), [(1, "3", *path) for path in distances(targets, "3").items()])
+    assert max(sizes) <= len(edges) and len(sizes) < 40
