@@ -24,12 +24,13 @@ Jobs = dict[str, Callable[..., DataFrame]]
 
 
 def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
-    """The public functions of ``(spark, data_dir, ...)`` that ``modules`` define, by name."""
+    """The public functions that ``modules`` define and that need nothing but ``(spark, data_dir)``, by name."""
     found = {}
     for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            parameters = inspect.signature(function).parameters.values()
+            if is_own and [one.name for one in parameters if one.default is one.empty] == ["spark", "data_dir"]:
                 found[name] = function
     return dict(sorted(found.items()))
 

@@ -12,11 +12,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from ironferry.definitions import unique_names
 from ironferry.functions.casts import number
 from ironferry.functions.paths import folder_of
 from ironferry.operators.lake_diff import DELTA_COLUMNS, VERDICT
 from ironferry.operators.lake_rows import named_cells, tab_files
-from ironferry.sinks.table_sets import unique_names
 from ironferry.sql import broadcast_table, constant, constant_table, identifier, quote, sql
 from ironferry.workspace import materialize
 
@@ -56,6 +56,10 @@ class CapturedTable:
     def stored_names(self) -> list[str]:
         return unique_names([*DELTA_COLUMNS, *self.columns])[len(DELTA_COLUMNS) :]
 
+    @property
+    def stored_keys(self) -> list[str]:
+        return [self.stored_names[place] for place in self.key_places if place >= 0]
+
     def value(self, cells: str, place: int) -> str:
         """The typed value of one of ``cells``."""
         return f"CAST({cells}[{place}] AS {self.casts.get(self.columns[place], 'string')})"
@@ -157,6 +161,30 @@ def changes(last: DataFrame, tables: Sequence[CapturedTable], run_time: str) ->
     )
 
 
+def delta_lines(changed: DataFrame) -> DataFrame:
+    """``(table_no, line)`` of ``changes`` for unquoted tab files, in which null is the empty cell."""
+    line = rf"concat_ws('\t', replace(array_join(cells, '\t', ''), '\n', '␊'), {', '.join(DELTA_COLUMNS)})"
+    return changed.selectExpr("table_no", f"{line} AS line")
+
+
+def state_digests(last: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
+    """Per table among ``last_rows``: its ``rows`` once the delta is applied, and digests ``before`` and ``after``.
+
+    A digest covers the keys and the compared columns, which are all that a delta keeps up to date.
+    """
+    compared = constant([table.compared_places for table in tables], "array<array<int>>")
+
+    def digest(side: str) -> str:
+        text = f"to_json(array(key, transform({compared}[table_no], at -> {side}[at])))"
+        return f"concat_ws(':', nullif(count({side}), 0), bit_xor(IF({side} IS NULL, NULL, xxhash64({text}))))"
+
+    return sql(
+        f"""SELECT table_no, count(new) AS rows, {digest("old")} AS before, {digest("new")} AS after
+            FROM paired WHERE keyless_at IS NULL GROUP BY table_no""",
+        paired=last,
+    )
+
+
 def described(rows: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
     """Rows for people to read: with a ``table_name`` and a tab-separated ``row_text``."""
     return rows.selectExpr(
@@ -185,6 +213,11 @@ def apply_delta(rows: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def with_delta(table: CapturedTable, delta: DataFrame, stored: DataFrame) -> DataFrame:
+    """``apply_delta`` for the ``typed`` rows of one table."""
+    return table.typed(apply_delta(as_cells([stored], [table]), as_cells([delta], [table], *DELTA_COLUMNS)))
+
+
 def compare_pairs(
     rows: DataFrame, tables: Sequence[CapturedTable], pairs: Sequence[tuple[str, str]], present: set[tuple[int, bool]]
 ) -> DataFrame:

@@ -149,8 +149,8 @@ def _for_environments(definitions: DataFrame, settings: Settings, targets: Seque
     )
 
 
-def script_documents(definitions: DataFrame) -> DataFrame:
-    """The text of each document's scripts, from definitions with a ``script_name``."""
+def script_documents(definitions: DataFrame, root: str = BUCKET_URI) -> DataFrame:
+    """The text of each document's scripts, from definitions with a ``script_name``; ``root`` leads the locations."""
     storage = f"IF(partition_def IS NULL, {quote(TAB_STORAGE)}, {quote(PARQUET_STORAGE)})"
     return sql(
         rf"""
@@ -158,7 +158,7 @@ def script_documents(definitions: DataFrame) -> DataFrame:
                concat_ws('\n', sort_array(collect_set(concat('CREATE DATABASE IF NOT EXISTS ', database, ';\n'))),
                          sort_array(collect_list(concat(
                              'CREATE EXTERNAL TABLE ', table_name, ' (\n  ', replace(column_defs, ', ', ',\n  '),
-                             '\n)\n', format_string({storage}, partition_def, {BUCKET_URI} || location))))) AS content
+                             '\n)\n', format_string({storage}, partition_def, {root} || location))))) AS content
         FROM definitions GROUP BY ALL""",
         definitions=definitions,
     )
@@ -170,6 +170,11 @@ def ddl_scripts(definitions: DataFrame, settings: Settings, environment: str = "
     return script_documents(_for_environments(definitions, settings, targets))
 
 
+def local_scripts(definitions: DataFrame, folder: str, environment: str = "PROD") -> DataFrame:
+    """One script per document and variant, for tables that lie below ``folder`` instead of in their bucket."""
+    return script_documents(_for_environments(definitions, Settings(), [(environment, False)]), quote(f"{folder}/"))
+
+
 def release_definitions(tables: DataFrame, settings: Settings, environment: str, with_masked: bool) -> DataFrame:
     """One environment's definitions. A masked table gets a database of its own, unless its scope has one set."""
     targets = [(environment, False), *([(environment, True)] if with_masked else [])]
@@ -287,10 +292,10 @@ def masked_manifests(tables: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def manifest_documents(rows: DataFrame) -> DataFrame:
-    """The JSON text of each manifest."""
+def manifest_documents(rows: DataFrame, root: str = BUCKET_URI) -> DataFrame:
+    """The JSON text of each manifest, with the expression ``root`` as its prefix."""
     return rows.selectExpr(
         "file_path",
         "concat_ws('/', target_folder, manifest_name) AS path",
-        f"{manifest_json('wildcard', BUCKET_URI)} AS content",
+        f"{manifest_json('wildcard', root)} AS content",
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from ironferry.functions import ebcdic
 from ironferry.operators.masters import key_of
-from ironferry.sources.rdw import DESCRIPTOR_BYTES, RecordFiles
+from ironferry.sources.rdw import RecordFiles
+from ironferry.sources.record_chains import DESCRIPTOR_BYTES
 from ironferry.sql import constant, sql
 from ironferry.workspace import lookup_side, materialize
 
@@ -43,10 +44,7 @@ def file_integrity(deliveries: DataFrame, files: RecordFiles) -> DataFrame:
     """How the record chain of each delivery ends, and which earlier one it repeats; ``files`` are read in blocks."""
     checked = sql(
         f"""
-        WITH ends AS (
-            SELECT file_id, feed, cycle_date, max(rec_num) AS records, max(start_byte + rec_length) AS stop
-            FROM last_records GROUP BY ALL),
-        measured AS (
+        WITH measured AS (
             SELECT file_id, feed, cycle_date, arrived_at, digest, filled, coalesce(length, 0) AS file_bytes,
                    coalesce(records, 0) AS records, coalesce(stop, 0) AS stop
             FROM deliveries LEFT JOIN digests USING (file_id, feed, cycle_date)
@@ -58,7 +56,7 @@ def file_integrity(deliveries: DataFrame, files: RecordFiles) -> DataFrame:
         FROM measured""",
         deliveries=deliveries,
         digests=files.with_digests(),
-        last_records=files.last_records(),
+        ends=files.chain_ends(),
     ).transform(materialize)
     repeated = sql(
         """SELECT digest, feed, cycle_date, min(struct(arrived_at, file_id)) AS first

@@ -57,7 +57,7 @@ def named_cells(lake: DataFrame, files: DataFrame, names: str, *passed_on: str,
     )
 
 
-def table_folders(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
+def table_folders(spark: SparkSession, tables: Sequence[Table], settings: Settings = Settings()) -> DataFrame:
     """The current and previous ``folder`` of every table, with its ``columns`` and their SQL types."""
     rows = [
         {
@@ -75,7 +75,8 @@ def table_folders(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     ]
     columns = """table_no int, record_type string, variant string, folder string,
                  elements array<struct<name string, data_type string, length int, scale int>>"""
-    typed = f"named_struct('name', e.name, 'sql_type', {sql_type('e.data_type', 'e.length', 'e.scale')})"
+    width = settings.lookup("field_width", naming.scope("folder"), "e.name")
+    typed = f"named_struct('name', e.name, 'sql_type', {sql_type('e.data_type', 'e.length', 'e.scale', width)})"
     return broadcast_table(spark, rows, columns).selectExpr(
         "* EXCEPT (elements)", f"transform(elements, e -> {typed}) AS columns"
     )
@@ -85,12 +86,12 @@ def named_folders(spark: SparkSession, tables: Sequence[Table], settings: Settin
     """``table_folders`` with the ``table_name`` of each folder."""
     stem = naming.table_stem("folder", "record_type", settings)
     name = naming.table_name(naming.database("folder", settings), stem, "variant")
-    return table_folders(spark, tables).selectExpr("*", f"{name} AS table_name")
+    return table_folders(spark, tables, settings).selectExpr("*", f"{name} AS table_name")
 
 
 def dated_rows(lake: DataFrame, files: DataFrame, source: str) -> DataFrame:
     """The ``named_cells`` of files with ``table_no`` and ``names``, with source and ``CycleDate`` if it is real."""
-    date_place = "int(array_position(names, 'CycleDate')) - 1 AS date_place"
+    date_place = "int(array_position(transform(names, name -> upper(name)), 'CYCLEDATE')) - 1 AS date_place"
     return named_cells(lake, files, "names", "table_no", f"{source} AS source_file", date_place).selectExpr(
         "table_no",
         "cells",

@@ -1,12 +1,12 @@
 """Tie every record of an extract to its master, while the file is cut.
 
-Within a block this follows from the order of the records. What a block inherits from those before it is worked out
-from a summary per block and record type, so record bodies are neither shuffled nor stored.
+Within a block this follows from the order of the records. What a block inherits from those before it stands in the
+block index, so record bodies are neither shuffled nor stored.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 
 from ironferry.functions import ebcdic
 from ironferry.layouts import Feed
-from ironferry.sources.rdw import KEY_BYTES, KEY_START, TYPE_BYTES, TYPE_START, RecordFiles
-from ironferry.sql import sql
-from ironferry.workspace import materialize
+from ironferry.sources.file_sets import Block
+from ironferry.sources.rdw import RecordFiles
+from ironferry.sources.record_chains import DESCRIPTOR_BYTES, KEY_BYTES, KEY_START, TYPE_BYTES, TYPE_START
+from ironferry.sql import constant
+from ironferry.storage import read_range
 
 LINEAGE_COLUMNS = "mr_rec_num bigint, master_head binary, seq_num bigint"
 KEY_END = KEY_START - 1 + KEY_BYTES
@@ -42,17 +44,22 @@ def _types(records: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
     return [code.decode("cp500") for code in coded.dictionary.to_pylist()], coded.indices.to_numpy()
 
 
-def _lineage_in_block(
-    master_types: Mapping[str, str], head_bytes: int, block: Mapping[str, Any], records: pa.RecordBatch
-) -> pa.RecordBatch:
-    """A block's records with ``LINEAGE_COLUMNS``. Master 0 is the one that is ``open`` when the block begins."""
+def _open_head(block: Block, head_bytes: int) -> bytes | None:
+    """The start of the body of the master that is open where a block begins."""
+    if block["master_at"] is None:
+        return None
+    record = read_range(block["path"], block["master_at"], DESCRIPTOR_BYTES + head_bytes)
+    return record[DESCRIPTOR_BYTES : int.from_bytes(record[:2])]
+
+
+def _lineage_in_block(head_bytes: int, block: Block, records: pa.RecordBatch) -> pa.RecordBatch:
+    """A block's records with ``LINEAGE_COLUMNS``. Master 0 is the one that is open when the block begins."""
     types, type_numbers = _types(records)
-    is_master = np.array([name == master_types.get(block["feed"]) for name in types], bool)[type_numbers]
-    masters = np.cumsum(is_master)
-    inherited, counted = block.get("open") or {}, dict(block.get("so_far") or ())
-    numbers = [pa.array([inherited.get("mr_rec_num")], pa.int64()), records["rec_num"].filter(is_master)]
+    is_master = np.array([name == block["master_type"] for name in types], bool)[type_numbers]
+    masters, counted = np.cumsum(is_master), dict(block["so_far"] or ())
+    numbers = [pa.array([block["master_no"]], pa.int64()), records["rec_num"].filter(is_master)]
     heads = [
-        pa.array([inherited.get("master_head")], pa.binary()),
+        pa.array([_open_head(block, head_bytes)], pa.binary()),
         pc.binary_slice(records["body"].filter(is_master), 0, head_bytes),
     ]
     earlier = np.array([counted.get(name, 0) for name in types], np.int64)[type_numbers] * (masters == 0)
@@ -63,32 +70,10 @@ def _lineage_in_block(
     )
 
 
-def _last_of_each_type(records: pa.RecordBatch) -> pa.RecordBatch:
-    _, from_the_end = np.unique(_types(records)[1][::-1], return_index=True)
-    return records.take(len(records) - 1 - from_the_end)
-
-
-def _inheritances(records: DataFrame) -> DataFrame:
-    """From each block's last record of every type: the master ``open`` at a block, and its records ``so_far``."""
-    return sql(
-        """
-        WITH tails AS (SELECT origin.*, record_type, struct(mr_rec_num, master_head, seq_num) AS tail FROM records),
-        inherited AS (
-            SELECT *, max(tail) OVER (PARTITION BY path ORDER BY block
-                                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open
-            FROM tails),
-        counted AS (
-            SELECT *, sum(tail.seq_num) OVER (PARTITION BY path, record_type, master ORDER BY block) AS so_far
-            FROM (SELECT *, coalesce(tail.mr_rec_num, open.mr_rec_num) AS master FROM inherited)),
-        chained AS (
-            SELECT *, lag(struct(master, so_far)) OVER (PARTITION BY path, record_type ORDER BY block) AS earlier
-            FROM counted)
-        SELECT path, block, open, map_from_entries(collect_list(
-                   IF(earlier.master <=> open.mr_rec_num AND earlier.so_far > 0,
-                      struct(record_type, earlier.so_far), NULL))) AS so_far
-        FROM chained GROUP BY path, block, open""",
-        records=records,
-    )
+def with_master_types(files: RecordFiles, feeds: Sequence[Feed]) -> RecordFiles:
+    """``files``, each with the master type of its ``feed``, which its block index then follows."""
+    types = constant({feed.name: feed.master_type for feed in feeds}, "map<string, string>")
+    return replace(files, master_type=f"{types}[feed]")
 
 
 def with_lineage(files: RecordFiles, feeds: Sequence[Feed], head_bytes: int = KEY_END) -> DataFrame:
@@ -96,12 +81,6 @@ def with_lineage(files: RecordFiles, feeds: Sequence[Feed], head_bytes: int = KE
 
     ``master_head`` holds the first ``head_bytes`` of the master's body, and at least its key.
     """
-    lineage = partial(_lineage_in_block, {feed.name: feed.master_type for feed in feeds}, max(head_bytes, KEY_END))
-    blocks = files.blocks()
-    if files.any_longer_than(files.block_bytes):
-        blocks = materialize(blocks)
-        linked = blocks.where(f"length > {files.block_bytes}").selectExpr("*", "struct(path, block) AS origin")
-        tails = files.cut(linked, lambda block, records: _last_of_each_type(lineage(block, records)), LINEAGE_COLUMNS)
-        blocks = blocks.join(_inheritances(tails), ["path", "block"], "left")
-    records = files.cut(blocks, lineage, LINEAGE_COLUMNS, consumed=("open", "so_far"))
+    lineage = partial(_lineage_in_block, max(head_bytes, KEY_END))
+    records = with_master_types(files, feeds).records(lineage, LINEAGE_COLUMNS)
     return records.selectExpr("*", f"{key_of('master_head')} AS mrid")

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ironferry.definitions import unique_names
 from ironferry.functions.arrays import let
 from ironferry.functions.text import is_digits
 from ironferry.layouts import Element, Table
 from ironferry.operators.capture import CapturedTable
-from ironferry.sinks.table_sets import unique_names
 from ironferry.sql import constant, identifier, quote, sql
 from ironferry.workspace import lookup_side
 

@@ -155,7 +155,7 @@ def keyed_records(files: RecordFiles, keyed: Sequence[KeyedFeed]) -> DataFrame:
     In the feeds that ask for it, ``unique_seq`` is its master's number among the file's masters with the same key.
     """
     numbered = files.listing["feed"].isin([one.feed.name for one in keyed if one.numbers_equal_keys])
-    masters = _with_keys(replace(files, listing=files.listing.where(numbered)), keyed).where("rec_num = mr_rec_num")
+    masters = _with_keys(files.where(numbered), keyed).where("rec_num = mr_rec_num")
     records = _with_keys(replace(files, listing=files.listing.withColumn("is_numbered", numbered)), keyed)
     return records.join(lookup_side(_repeated_masters(masters)), ["file_id", "mr_rec_num"], "left").selectExpr(
         "* EXCEPT (repeat, is_numbered)", "IF(is_numbered, coalesce(repeat, 1), NULL) AS unique_seq"

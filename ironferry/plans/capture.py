@@ -1,39 +1,34 @@
 """Jobs that run on the generated change-capture configs and pair file, as a data team would hand them over."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ironferry.operators import capture, catalog, layout_documents, nesting
+from ironferry.operators import capture, catalog, nesting
 from ironferry.operators.capture import CapturedTable
 from ironferry.operators.lake_diff import DELTA_COLUMNS
 from ironferry.operators.lake_rows import LAKE_VARIANTS
-from ironferry.sinks.files import indent_documents, write_generated, write_ordered
+from ironferry.sinks.bucketed import BucketedTable
+from ironferry.sinks.files import indent_documents, safe_path, write_generated, write_ordered
 from ironferry.sinks.table_sets import staged_by, write_parquet_tables
 from ironferry.sinks.tables import write_report, write_table
-from ironferry.sources.config import read_control_files, read_feeds, read_pairs, read_settings
+from ironferry.sources.config import live_tables, read_control_files, read_feeds, read_pairs, read_settings
 from ironferry.sources.inputs import lake_folder_lines
-from ironferry.sources.tables import read_table
-from ironferry.workspace import concurrently, materialize, output_folder, run_time
+from ironferry.workspace import collect_bounded, concurrently, materialize, output_folder, run_time
 
 
-def _live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    feeds = read_table(spark, data_dir, "live_feeds").where("kind = 'binary'")
-    return layout_documents.tables(layout_documents.unfold(feeds.selectExpr("feed AS file_path", "params AS body")))
-
-
-def _configured_tables(spark: SparkSession, data_dir: str, out: str, config: str | None = None) -> list[CapturedTable]:
+def configured_tables(spark: SparkSession, data_dir: str, out: str, config: str | None = None) -> list[CapturedTable]:
     """The tables of the given config or folder of configs; without one, configs are first written to ``configs``."""
     if config is None:
-        entries = catalog.cdc_entries(_live_tables(spark, data_dir), read_settings(spark, data_dir))
+        entries = catalog.cdc_entries(live_tables(spark, data_dir), read_settings(spark, data_dir))
         write_generated(indent_documents(catalog.cdc_documents(entries)), config := f"{out}/configs")
     if not (tables := capture.parse_configs(read_control_files(spark, config))):
         raise ValueError(f"{config} names no table")
     return tables
 
 
-def _read_rows(
+def read_rows(
     spark: SparkSession, data_dir: str, tables: Sequence[CapturedTable], variants: Sequence[str] = LAKE_VARIANTS
 ) -> tuple[DataFrame, DataFrame]:
     """The files of the tables' variants, and their typed rows."""
@@ -42,22 +37,19 @@ def _read_rows(
     return files, capture.typed_rows(lake, files, tables)
 
 
-def _write_typed(rows: DataFrame, tables: Sequence[CapturedTable], root: str, variant: str, *further: str) -> DataFrame:
-    """Write a typed table to each table's folder for ``variant``, and return the rows of all as read back."""
-    staged = staged_by(rows.select("table_no", "cells", *further), "table_no")
-    typed = {
-        table.folder(variant): table.typed(staged.where(f"table_no = {table_no}"), *further)
-        for table_no, table in enumerate(tables)
-    }
-    return capture.as_cells(list(write_parquet_tables(rows.sparkSession, typed, root).values()), tables, *further)
+def _write_deltas(last: DataFrame, tables: Sequence[CapturedTable], out: str) -> list[DataFrame]:
+    """Write a typed table to each table's delta folder, and return those as read back."""
 
+    def write_changes() -> list[DataFrame]:
+        staged = staged_by(capture.changes(last, tables, run_time()).drop("key"), "table_no")
+        typed = {
+            table.folder("delta"): table.typed(staged.where(f"table_no = {table_no}"), *DELTA_COLUMNS)
+            for table_no, table in enumerate(tables)
+        }
+        return list(write_parquet_tables(last.sparkSession, typed, out).values())
 
-def _write_deltas(last: DataFrame, tables: Sequence[CapturedTable], out: str) -> DataFrame:
-    return concurrently(
-        last.sparkSession,
-        lambda: _write_typed(capture.changes(last, tables, run_time()), tables, out, "delta", *DELTA_COLUMNS),
-        lambda: write_table(capture.described(capture.keyless_rows(last), tables), f"{out}/keyless"),
-    )[0]
+    keyless = capture.described(capture.keyless_rows(last), tables)
+    return concurrently(last.sparkSession, write_changes, lambda: write_table(keyless, f"{out}/keyless"))[0]
 
 
 def cdc_from_config(
@@ -70,9 +62,9 @@ def cdc_from_config(
     read. Rows without a complete key are quarantined in ``keyless``.
     """
     out = output_folder(spark, out_dir, "cdc_from_config")
-    tables = _configured_tables(spark, data_dir, out, config)
-    _, rows = _read_rows(spark, data_dir, tables)
-    delta = _write_deltas(materialize(capture.last_rows(rows)), tables, out)
+    tables = configured_tables(spark, data_dir, out, config)
+    _, rows = read_rows(spark, data_dir, tables)
+    delta = capture.as_cells(_write_deltas(materialize(capture.last_rows(rows)), tables, out), tables, *DELTA_COLUMNS)
     return capture.described(delta, tables).selectExpr(
         "table_name", "array_join(key, '|') AS row_key", "datalake_operation", "row_text", "datalake_timestamp"
     )
@@ -81,12 +73,47 @@ def cdc_from_config(
 def _listed_pairs(spark: SparkSession, data_dir: str, out: str, pair_file: str | None) -> list[tuple[str, str]]:
     """The pairs of the given file; without one, ``pairs/pairs.txt`` is written first."""
     if pair_file is None:
-        pairs = catalog.table_pairs(_live_tables(spark, data_dir), read_settings(spark, data_dir))
+        pairs = catalog.table_pairs(live_tables(spark, data_dir), read_settings(spark, data_dir))
         lines = pairs.selectExpr("'pairs.txt' AS path", r"concat(curr_table, '\t', prev_table) AS line")
         write_ordered(lines, pair_file := f"{out}/pairs", order=["line"])
     return read_pairs(spark, pair_file)
 
 
+def _roll_tables(last: DataFrame, tables: Sequence[CapturedTable], out: str) -> DataFrame:
+    """Write the deltas and apply them to the stored tables; returns those as read back.
+
+    Each version is labelled with a digest of its content. A table that equals its previous folder takes the delta in
+    the touched buckets alone, and one that already has it stays as it is. Any other starts over from that folder.
+    """
+    spark = last.sparkSession
+    deltas, digests = concurrently(
+        spark,
+        lambda: _write_deltas(last, tables, out),
+        lambda: collect_bounded(capture.state_digests(last, tables), len(tables), "captured tables"),
+    )
+    states = {table_no: state for table_no, *state in digests}
+    stores, merges, restarts = [], [], {}
+    for table_no, (table, delta) in enumerate(zip(tables, deltas)):
+        schema, (rows, *sides) = delta.drop(*DELTA_COLUMNS).schema, states.get(table_no, (0, "", ""))
+        before, after = (f"{side} {','.join(table.stored_keys)} {schema.simpleString()}" for side in sides)
+        store = BucketedTable(spark, f"{out}/rolled/{safe_path(table.folder('previous'))}", schema, table.stored_keys)
+        stores.append(store)
+        if (held := store.manifest().label) == before != after:
+            merges.append(partial(store.merge, delta, partial(capture.with_delta, table, delta), label=after))
+        elif held != after:
+            restarts[table_no] = partial(store.replace, expected_rows=rows, label=after)
+
+    def restart(table_no: int) -> None:
+        previous = tables[table_no].typed(staged.where(f"table_no = {table_no}"))
+        restarts[table_no](capture.with_delta(tables[table_no], deltas[table_no], previous))
+
+    if restarts:
+        needed = last.where(last.table_no.isin(list(restarts))).where("keyless_at IS NULL AND old IS NOT NULL")
+        staged = staged_by(needed.selectExpr("table_no", "old AS cells"), "table_no")
+    concurrently(spark, *merges, *(partial(restart, table_no) for table_no in restarts))
+    return capture.as_cells(concurrently(spark, *(store.read for store in stores)), tables)
+
+
 def lake_roll_forward(
     spark: SparkSession,
     data_dir: str,
@@ -96,17 +123,18 @@ def lake_roll_forward(
 ) -> DataFrame:
     """Bring every previous table up to date by applying its delta, and prove it by a diff before and after.
 
-    Writes what ``cdc_from_config`` does, the updated tables as Parquet below ``rolled``, and the verdicts with the
-    reasons of failures to ``diff_before`` and ``diff_after``. The pairs come from ``pair_file``, such as
-    ``table_pair_list`` writes; without it one is written to ``pairs``.
+    Writes what ``cdc_from_config`` does, and the verdicts with the reasons of failures to ``diff_before`` and
+    ``diff_after``. The updated tables are kept in key buckets below ``rolled``, so the next cycle rewrites only those
+    that its delta touches. The pairs come from ``pair_file``, such as ``table_pair_list`` writes; without it one is
+    written to ``pairs``.
     """
     out = output_folder(spark, out_dir, "lake_roll_forward")
     tables, pairs = concurrently(
         spark,
-        lambda: _configured_tables(spark, data_dir, out, config),
+        lambda: configured_tables(spark, data_dir, out, config),
         lambda: _listed_pairs(spark, data_dir, out, pair_file),
     )
-    files, rows = _read_rows(spark, data_dir, tables)
+    files, rows = read_rows(spark, data_dir, tables)
     found = set(map(tuple, files.select("table_no", "is_current").distinct().collect()))
 
     def compare(stage: str, sides: DataFrame, present: set[tuple[int, bool]]) -> DataFrame:
@@ -115,10 +143,7 @@ def lake_roll_forward(
         return verdicts.selectExpr("curr_table", f"'{stage}' AS stage", "* EXCEPT (curr_table, reason)")
 
     def roll_and_compare() -> DataFrame:
-        last = materialize(capture.last_rows(rows))
-        previous = last.where("keyless_at IS NULL AND old IS NOT NULL").selectExpr("table_no", "key", "old AS cells")
-        updated = capture.apply_delta(previous, _write_deltas(last, tables, out))
-        stored = _write_typed(updated, tables, f"{out}/rolled", "previous").selectExpr("*", "false AS is_current")
+        stored = _roll_tables(materialize(capture.last_rows(rows)), tables, out).selectExpr("*", "false AS is_current")
         sides = rows.where("is_current").drop("origin").unionByName(stored)
         return compare("after", sides, found | {(table_no, False) for table_no in range(len(tables))})
 
@@ -132,11 +157,11 @@ def nested_record_rebuild(spark: SparkSession, data_dir: str, out_dir: str | Non
     no record are quarantined in ``orphans``, and rows without a complete key in ``keyless``.
     """
     out = output_folder(spark, out_dir, "nested_record_rebuild")
-    tables = _configured_tables(spark, data_dir, out)
+    tables = configured_tables(spark, data_dir, out)
     configured = {table.trigger_folder for table in tables}
     layouts = (layout for feed in read_feeds(spark, data_dir, "binary") for layout in feed.record_types)
     roots = [nesting.Level.of(layout, tables) for layout in layouts if layout.folder("current") in configured]
-    last = materialize(capture.last_rows(_read_rows(spark, data_dir, tables, ["current"])[1]))
+    last = materialize(capture.last_rows(read_rows(spark, data_dir, tables, ["current"])[1]))
     rows = last.where("keyless_at IS NULL").selectExpr("table_no", "key", "new AS cells")
     orphans = nesting.orphan_keys(rows, roots)
     gathered = staged_by(nesting.gather_records(rows.join(orphans, orphans.columns, "anti"), roots), "root_no")

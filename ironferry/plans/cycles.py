@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
@@ -10,8 +11,8 @@ from pyspark.sql.functions import expr
 from ironferry.operators import snapshots
 from ironferry.operators.policies import POLICY_COLUMNS
 from ironferry.operators.snapshots import MAX_CYCLES, SnapshotColumns
+from ironferry.sinks.bucketed import BucketedTable
 from ironferry.sinks.publish import run_folder, swap
-from ironferry.sinks.stored import VersionedTable
 from ironferry.sinks.tables import read_parquet, write_table
 from ironferry.sources.inputs import read_input
 from ironferry.sql import identifier, quote, sql
@@ -130,7 +131,8 @@ def snapshot_rotation(
 def merge_deltas(deltas: DataFrame, cycles: Sequence[date], folder: str, columns: SnapshotColumns) -> DataFrame:
     """Merge the deltas of ``cycles`` into the table in ``folder``, each exactly once, and return that table.
 
-    Every merge commits a version numbered by its cycle, and cycles up to the newest version are skipped.
+    Every merge commits a version numbered by its cycle, and cycles up to the newest version are skipped. It reads and
+    writes only the buckets that hold the delta's keys.
     """
     shape = deltas.selectExpr(
         *map(identifier, (*columns.keys, *columns.business)),
@@ -138,13 +140,13 @@ def merge_deltas(deltas: DataFrame, cycles: Sequence[date], folder: str, columns
         "cycle_date AS changed_cycle",
         "0 AS updates",
     )
-    table = VersionedTable(deltas.sparkSession, folder, shape.schema)
-    merged = max(table.versions(), default=0)
+    table = BucketedTable(deltas.sparkSession, folder, shape.schema, columns.keys)
+    merged = table.manifest().version
     for cycle in sorted(cycles):
         version = int(f"{cycle:%Y%m%d}")
         if version > merged:
             delta = deltas.where(snapshots.in_cycles([cycle]))
-            table.commit(snapshots.apply_delta(table.read(), delta, columns), version)
+            table.merge(delta, partial(snapshots.apply_delta, delta=delta, columns=columns), version)
     return table.read()
 
 

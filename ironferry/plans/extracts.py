@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,44 +10,49 @@ from pyspark.sql import DataFrame, SparkSession
 from ironferry.layouts import Feed
 from ironferry.operators import extracts, lake_load
 from ironferry.operators.decoding import RecordDecoder
-from ironferry.operators.masters import with_lineage
+from ironferry.operators.masters import with_lineage, with_master_types
 from ironferry.operators.record_keys import key_feeds, keyed_records
 from ironferry.operators.splitting import SPLITTING_NAMES
 from ironferry.sinks.files import indent_documents, safe_path, write_documents
 from ironferry.sinks.table_sets import write_tab_tables
 from ironferry.sinks.tables import write_table
 from ironferry.sources.config import read_feeds
-from ironferry.sources.extracts import open_extracts
 from ironferry.sources.folders import read_documents
-from ironferry.sources.inputs import extract_contents, extract_folder, read_input
+from ironferry.sources.inputs import extract_contents, read_extracts, read_input
 from ironferry.sources.rdw import RecordFiles
 from ironferry.sql import constant_table
 from ironferry.storage import escape_glob
 from ironferry.workspace import concurrently, output_folder, spread_if_small
 
 
-def _extracts(spark: SparkSession, data_dir: str) -> RecordFiles:
-    return open_extracts(spark, extract_folder(spark, data_dir))
-
+def _extracts_and_feeds(
+    spark: SparkSession, data_dir: str, feed: str | None = None, cycle: date | None = None
+) -> tuple[RecordFiles, list[Feed]]:
+    files, feeds = concurrently(
+        spark, lambda: read_extracts(spark, data_dir, feed, cycle), lambda: read_feeds(spark, data_dir, "binary")
+    )
+    if feed and not (feeds := [one for one in feeds if one.name == feed]):
+        raise ValueError(f"there is no binary feed {feed}")
+    return files, feeds
 
-def _extracts_and_feeds(spark: SparkSession, data_dir: str) -> tuple[RecordFiles, list[Feed]]:
-    return concurrently(spark, lambda: _extracts(spark, data_dir), lambda: read_feeds(spark, data_dir, "binary"))
 
+def rdw_records(spark: SparkSession, data_dir: str, feed: str | None = None, cycle: date | None = None) -> DataFrame:
+    """Cut variable-length files into records by their descriptor words.
 
-def rdw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut variable-length files into records by their descriptor words."""
-    return _extracts(spark, data_dir).records().drop("feed", "cycle_date")
+    With a ``feed`` or ``cycle``, the files of all others are neither listed nor opened.
+    """
+    return read_extracts(spark, data_dir, feed, cycle).records().drop("feed", "cycle_date")
 
 
-def rdw_type_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def rdw_type_scan(spark: SparkSession, data_dir: str, feed: str | None = None, cycle: date | None = None) -> DataFrame:
     """Show which record types each extract holds, where each first appears and how many records there are."""
-    return extracts.type_offsets(_extracts(spark, data_dir).records())
+    return extracts.type_offsets(read_extracts(spark, data_dir, feed, cycle).records())
 
 
 def rdw_file_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every extract whether its record chain is intact, what would be lost, and whether it was re-sent."""
     deliveries = read_input(spark, data_dir, "extract_files").drop("content")
-    return extracts.file_integrity(deliveries, _extracts(spark, data_dir))
+    return extracts.file_integrity(deliveries, read_extracts(spark, data_dir))
 
 
 def byte_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,9 +83,11 @@ def split_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def trailer_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailer_key_checks(
+    spark: SparkSession, data_dir: str, feed: str | None = None, cycle: date | None = None
+) -> DataFrame:
     """Find trailers that carry another key than their master's, as they do when a master record was lost."""
-    return extracts.misattached_trailers(with_lineage(*_extracts_and_feeds(spark, data_dir)))
+    return extracts.misattached_trailers(with_lineage(*_extracts_and_feeds(spark, data_dir, feed, cycle)))
 
 
 class Loaded(NamedTuple):
@@ -89,8 +97,9 @@ class Loaded(NamedTuple):
     totals: DataFrame
 
 
-def _first_deliveries(files: RecordFiles) -> RecordFiles:
-    return files.without_copies("feed", "cycle_date", first_by="file_id")
+def _first_deliveries(files: RecordFiles, feeds: Sequence[Feed]) -> RecordFiles:
+    """The master types come first, so that one index serves both to find copies and to cut."""
+    return with_master_types(files, feeds).without_copies("feed", "cycle_date", first_by="file_id")
 
 
 def _load(records: DataFrame, feeds: Sequence[Feed], lake_folder: str) -> Loaded:
@@ -105,7 +114,7 @@ def _load(records: DataFrame, feeds: Sequence[Feed], lake_folder: str) -> Loaded
 
 def load_extracts(files: RecordFiles, feeds: Sequence[Feed], lake_folder: str) -> Loaded:
     """Make ``files`` the current tables of ``feeds`` below ``lake_folder``, keyed by the start of each master."""
-    return _load(with_lineage(_first_deliveries(files), feeds), feeds, lake_folder)
+    return _load(with_lineage(_first_deliveries(files, feeds), feeds), feeds, lake_folder)
 
 
 def load_keyed_extracts(files: RecordFiles, feeds: Sequence[Feed], splitting: DataFrame, lake_folder: str) -> Loaded:
@@ -118,22 +127,28 @@ def load_keyed_extracts(files: RecordFiles, feeds: Sequence[Feed], splitting: Da
     layouts = ({"path": f"processing_params_{feed.name}.json", "content": json.dumps(feed.params)} for feed in feeds)
     documents = constant_table(splitting.sparkSession, layouts, "path string, content string")
     write_documents(indent_documents(documents), f"{lake_folder}/layouts")
-    records, totals = _load(keyed_records(_first_deliveries(files), keyed), feeds, lake_folder)
+    records, totals = _load(keyed_records(_first_deliveries(files, feeds), keyed), feeds, lake_folder)
     shown = "file_id", "rec_num", "feed", "record_type", "key_columns", "key_values", "unique_seq", "seq_num"
     return Loaded(records.select(*shown), totals)
 
 
 def extract_to_lake(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, splitting_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    splitting_dir: str | None = None,
+    feed: str | None = None,
+    cycle: date | None = None,
 ) -> DataFrame:
     """Load extracts end to end: skip re-sent files, cut, add lineage, decode, and write parent and child tables.
 
     Each table's tab files replace its current folder below ``out_dir``; a record with any fault goes
     whole to ``quarantine``. Keys and prefaces follow the splitting documents in ``splitting_dir``, if that is
-    given. Returns row counts and number totals read from the written files.
+    given. With a ``feed`` or ``cycle`` only its extracts are loaded, and the tables of other feeds stay as they are.
+    Returns row counts and number totals read from the written files.
     """
     out = output_folder(spark, out_dir, "extract_to_lake")
-    files, feeds = _extracts_and_feeds(spark, data_dir)
+    files, feeds = _extracts_and_feeds(spark, data_dir, feed, cycle)
     if splitting_dir:
         return load_keyed_extracts(files, feeds, read_documents(spark, splitting_dir, [SPLITTING_NAMES]), out).totals
     return load_extracts(files, feeds, out).totals

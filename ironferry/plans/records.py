@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ironferry.definitions import unique_names
 from ironferry.operators import byte_models, decode_reports
 from ironferry.operators.decoding import RecordDecoder
-from ironferry.sinks.table_sets import staged_by, unique_names, write_parquet_tables
+from ironferry.sinks.table_sets import staged_by, write_parquet_tables
 from ironferry.sinks.tables import write_table
 from ironferry.sources.config import read_feeds
 from ironferry.sources.inputs import read_input

@@ -141,7 +141,13 @@ def write_parts(lines: DataFrame, folder: str, ending: str, order: Sequence[str]
     ``gather`` brings the lines of a path together into one file unless they are too many for one
     task. Leave it off for bulk data, where every task has enough to write and a shuffle is wasted.
     """
-    if gather:
-        lines = lines.hint("rebalance", "path")
+    lines = lines.hint("rebalance", "path") if gather else lines
+    write_chunks(lines, folder, ending, order, content=LINE)
+
+
+def write_chunks(
+    pieces: DataFrame, folder: str, ending: str, order: Sequence[str] = (), content: str = "content"
+) -> None:
+    """Let every task write its own rows of ``(path, content)`` end to end, to ``<path>-<task><ending>``."""
     name = f"concat(path, '-', spark_partition_id() + 1, '{ending}')"
-    _write(lines.sortWithinPartitions(xxhash64("path"), "path", *order), folder, name, LINE)
+    _write(pieces.sortWithinPartitions(xxhash64("path"), "path", *order), folder, name, content)

@@ -5,7 +5,7 @@ complete. Unlike Spark's overwrite mode this destroys nothing: what it displaces
 run's ``replaced`` folder, for the store's own retention rules to expire.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -20,16 +20,38 @@ def run_folder(target: str) -> str:
     return f"{parent}/_runs/{name.replace('=', '-')}-{uuid4().hex[:12]}"
 
 
-def swap(storage: Storage, staged: str, target: str, aside: str) -> None:
-    """Put the folder ``staged`` (an empty one if it is missing) in place of ``target``."""
+def swap(storage: Storage, staged: str, target: str, aside: str, keep_empty: bool = True) -> None:
+    """Put the folder ``staged`` in place of ``target``; if it is missing, an empty one or else nothing."""
     if storage.exists(target):
         storage.move(target, aside)
     if storage.exists(staged):
         storage.move(staged, target)
-    else:
+    elif keep_empty:
         storage.make_folder(target)
 
 
+def _pending(folder: str) -> str:
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    return f"{parent}/_runs/{name}-pending"
+
+
+def finish_replacement(spark: SparkSession, folder: str) -> None:
+    """Complete a ``replace_only_copy`` that was stopped between its renames."""
+    storage = Storage(spark, folder)
+    if storage.exists(_pending(folder)):
+        swap(storage, _pending(folder), folder, f"{run_folder(folder)}/replaced")
+
+
+def replace_only_copy(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Replace a folder by what ``write`` derives from it, which a rerun could not derive from any input.
+
+    The complete result first gets a fixed name, under which ``finish_replacement`` finds it after a stop.
+    """
+    write(staged := f"{run_folder(folder)}/staged")
+    Storage(spark, folder).move(staged, _pending(folder))
+    finish_replacement(spark, folder)
+
+
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a path to write to; on success it becomes ``folder``."""
@@ -41,12 +63,16 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
 
 @contextmanager
 def replacing_parts(
-    spark: SparkSession, folder: str, tables: Sequence[str] = (".",), partitions: str | None = None
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[str] = (".",),
+    partitions: str | None = None,
+    keep_empty: bool = True,
 ) -> Iterator[str]:
     """Yield a path to write to; on success the ``tables`` below it replace those below ``folder``.
 
     With the glob ``partitions``, only the partitions that were written are replaced in each table.
-    All other contents of ``folder`` stay as they are.
+    All other contents of ``folder`` stay as they are. Without ``keep_empty``, a table that was not written is gone.
     """
     storage = Storage(spark, folder)
     run = run_folder(f"{storage.qualify(folder)}/parts")
@@ -57,4 +83,4 @@ def replacing_parts(
             storage.make_folder(f"{folder}/{table}")
             parts = [f"{table}/{name}" for name in storage.find(f"{run}/staged/{table}", partitions)]
         for part in parts:
-            swap(storage, f"{run}/staged/{part}", f"{folder}/{part}", f"{run}/replaced/{part}")
+            swap(storage, f"{run}/staged/{part}", f"{folder}/{part}", f"{run}/replaced/{part}", keep_empty)

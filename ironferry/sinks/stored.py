@@ -18,6 +18,13 @@ from ironferry.storage import Storage, escape_glob
 COMPACTION_INTERVAL = 16
 
 
+def scan_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows of any number of Parquet folders."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*map(escape_glob, folders))
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table in which every commit is a whole new version."""
@@ -37,12 +44,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last commit; empty if there is none."""
-        return self._scan(list(self.versions().values())[-1:])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
+        return scan_folders(self.spark, list(self.versions().values())[-1:], self.schema)
 
 
 @dataclass(frozen=True)
@@ -60,11 +62,14 @@ class UpsertTable(VersionedTable):
         """The table, or its state ``before`` a batch. ``narrow`` may drop whole keys ahead of the merge."""
         commits = {number: path for number, path in self.versions().items() if before is None or number < before}
         whole = max((number for number in commits if number % COMPACTION_INTERVAL == 0), default=0)
-        rows = self._scan([path for number, path in commits.items() if number >= whole])
+        rows = scan_folders(self.spark, [path for number, path in commits.items() if number >= whole], self.schema)
         return first_per_group(narrow(rows) if narrow else rows, self.keys, self.newest_first)
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert the rows of a batch, each replacing its key's stored row unless that one is newer."""
+    def upsert(self, rows: DataFrame, batch: int, narrow: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Insert the rows of a batch, each replacing its key's stored row unless that one is newer.
+
+        ``narrow`` may drop stored keys that are not worth keeping, when the table is written whole.
+        """
         if batch % COMPACTION_INTERVAL == 0:
-            rows = rows.unionByName(self.read(before=batch))
+            rows = rows.unionByName(self.read(batch, narrow))
         self.commit(first_per_group(rows, self.keys, self.newest_first), batch)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from ironferry.sinks.publish import replacing, replacing_parts
 from ironferry.sql import identifier
-from ironferry.storage import escape_glob
+from ironferry.storage import Storage, escape_glob
 
 
 def write_report(rows: DataFrame, folder: str, header: bool = True, null: str = "") -> None:
@@ -30,6 +30,12 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(escape_glob(folder))
 
 
+def stored_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The columns within the Parquet files of a table, as one of them declares them; None if it has no file."""
+    path = Storage(spark, folder).any_file(folder)
+    return path and spark.read.parquet(escape_glob(path)).schema
+
+
 def read_back(rows: DataFrame, folder: str) -> DataFrame:
     """The table in ``folder``, with the columns of the ``rows`` that were written to it."""
     return read_parquet(rows.sparkSession, folder, rows.schema).selectExpr(*map(identifier, rows.columns))

@@ -3,12 +3,13 @@
 import json
 from itertools import takewhile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.layouts import Feed
+from ironferry.operators import layout_documents
 from ironferry.settings import Settings
 from ironferry.sources.tables import read_table
-from ironferry.storage import escape_glob
+from ironferry.storage import Storage, escape_glob
 from ironferry.workspace import collect_bounded
 
 MAX_FEEDS = 5_000
@@ -23,8 +24,16 @@ def read_feeds(spark: SparkSession, data_dir: str, *kinds: str) -> list[Feed]:
     return sorted(feeds, key=lambda feed: feed.name)
 
 
+def live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables and child tables of the binary feeds, as ``layout_documents.tables`` describes them."""
+    feeds = read_table(spark, data_dir, "live_feeds").where("kind = 'binary'")
+    return layout_documents.tables(layout_documents.unfold(feeds.selectExpr("feed AS file_path", "params AS body")))
+
+
 def read_settings(spark: SparkSession, data_dir: str) -> Settings:
-    """Load ``lake_settings``."""
+    """Load ``lake_settings``. Without that table, nothing is overridden."""
+    if not Storage(spark, data_dir).exists(f"{data_dir}/lake_settings.parquet"):
+        return Settings()
     return Settings(collect_bounded(read_table(spark, data_dir, "lake_settings"), MAX_SETTINGS, "settings"))
 
 

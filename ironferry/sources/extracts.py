@@ -1,31 +1,38 @@
 """The folder of binary extracts, laid out as ``<feed>/<cycle date>/<file id>.bin``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
-from ironferry.sources.folders import scan_folder, unescaped
-from ironferry.sources.rdw import BLOCK_BYTES, RecordFiles
-from ironferry.workspace import scan_bytes
+from pyspark.sql import DataFrame, SparkSession
 
-BLOCKS_PER_CORE = 16
-SMALLEST_BLOCK_BYTES = 1024 * 1024
+from ironferry.functions.paths import name_matches
+from ironferry.sinks.files import safe_path
+from ironferry.sources.folders import unescaped, walk
+from ironferry.sources.rdw import RecordFiles
+from ironferry.storage import qualify
 
 EXTRACT_NAMES = "*.bin"
 EXTRACT_PATH = "concat(feed, '/', cycle_date, '/', file_id, '.bin')"
+# A file whose name is no number gets an id from its place in the folder.
 PATH_COLUMNS = (
-    "bigint(substring_index(substring_index(path, '/', -1), '.', 1)) AS file_id",
+    """coalesce(try_cast(substring_index(substring_index(path, '/', -1), '.', 1) AS bigint),
+                xxhash64(substring_index(path, '/', -3))) AS file_id""",
     unescaped("element_at(split(path, '/'), -3)") + " AS feed",
     "date(element_at(split(path, '/'), -2)) AS cycle_date",
 )
 
 
 def describe_extracts(files: DataFrame) -> DataFrame:
-    """Reduce a batch or streaming ``binaryFile`` scan to a listing with file id, feed and cycle date."""
-    return files.selectExpr("path", "length", *PATH_COLUMNS)
+    """The extracts among files with ``path``, ``length`` and ``modified_at``, with file id, feed and cycle date."""
+    return files.where(name_matches("path", EXTRACT_NAMES)).selectExpr("path", "length", "modified_at", *PATH_COLUMNS)
+
+
+def open_extracts(
+    spark: SparkSession, folder: str, block_bytes: int | None = None, feed: str | None = None, cycle: date | None = None
+) -> RecordFiles:
+    """The extracts below ``folder``, listed by tasks. With a ``feed`` or ``cycle``, no other's folder is entered."""
+    root, names = qualify(spark, folder), (feed and safe_path(feed), cycle and str(cycle))
 
+    def is_wanted(subfolder: str) -> bool:
+        return all(name in (None, found) for name, found in zip(names, subfolder[len(root) + 1 :].split("/")))
 
-def open_extracts(spark: SparkSession, folder: str, block_bytes: int | None = None) -> RecordFiles:
-    """The extracts below ``folder``, by default in blocks that are small enough to give every core several."""
-    files = scan_folder(spark, folder, EXTRACT_NAMES)
-    total_bytes, cores = scan_bytes(files), spark.sparkContext.defaultParallelism
-    fitting = min(max(total_bytes // (BLOCKS_PER_CORE * cores), SMALLEST_BLOCK_BYTES), BLOCK_BYTES)
-    return RecordFiles(describe_extracts(files).coalesce(cores), total_bytes, block_bytes or fitting)
+    return RecordFiles.of(describe_extracts(walk(spark, root, enter=is_wanted)), block_bytes=block_bytes)

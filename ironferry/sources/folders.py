@@ -1,11 +1,14 @@
-"""Nested folders of files: as a listing, as whole documents, or as numbered lines. Paths are relative to the folder.
+"""Nested folders of files, as a listing or as whole documents. A ``file_path`` is relative to the folder.
 
 Spark's own scans list files in one process and pass over empty ones and names that start with ``_`` or ``.``.
 Where that would change a result, folders are walked by tasks instead.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 from ironferry.functions.paths import name_matches
-from ironferry.sql import constant_table, sql
+from ironferry.sql import constant_table
 from ironferry.storage import arrow_filesystem, escape_glob, qualify, read_range
-from ironferry.workspace import lookup_side, materialize, materialize_measuring, on_all_cores, scan_bytes, task_count
+from ironferry.workspace import materialize_measuring, on_all_cores, scan_bytes, task_count
 
-ENTRIES = "path string, length bigint, modified_at timestamp, is_folder boolean"
+STATUS = "length bigint, modified_at timestamp, is_folder boolean"
+ENTRIES_AT_ONCE = 10_000
+# A task lists so many of the subfolders that it finds, and hands back the rest to be shared out.
+SUBFOLDERS_PER_TASK = 64
 
 # What Hadoop and this library keep beside the data.
 BOOKKEEPING = re.compile(r"_runs|_SUCCESS|_temporary|\..*\.crc|\.[0-9a-f]{32}\.tmp")
@@ -28,40 +34,91 @@ def unescaped(path: str) -> str:
     return f"replace(coalesce(try_url_decode(replace({path}, '+', '%2B')), {path}), char(0))"
 
 
-def _relative(spark: SparkSession, path: str, folder: str) -> str:
+def relative(spark: SparkSession, path: str, folder: str) -> str:
+    """The qualified ``path`` as a ``file_path`` below ``folder``."""
     return unescaped(f"substr({path}, {len(qualify(spark, folder)) + 2})")
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            filesystem, inner_path = arrow_filesystem(folder)
-            found = filesystem.get_file_info(fs.FileSelector(inner_path))
-            if entries := [entry for entry in found if not BOOKKEEPING.fullmatch(entry.base_name)]:
-                yield pa.record_batch(
-                    {
-                        "path": [f"{folder}/{entry.base_name}" for entry in entries],
-                        "length": pa.array([entry.size for entry in entries], pa.int64()),
-                        "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
-                        "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-                    }
-                )
-
-
-def walk(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, length, modified_at)`` of every file below ``folder``, with qualified paths. Tasks share each level."""
-    folders, waiting, files = constant_table(spark, [{"path": qualify(spark, folder)}], "path string"), 1, None
+def entries_of(folder: str, must_exist: bool = False) -> list[fs.FileInfo]:
+    """What lies directly in a qualified folder, apart from bookkeeping. For use within tasks."""
+    filesystem, inner_path = arrow_filesystem(folder)
+    found = filesystem.get_file_info(fs.FileSelector(inner_path, allow_not_found=not must_exist))
+    return [entry for entry in found if not BOOKKEEPING.fullmatch(entry.base_name)]
+
+
+def _status(entries: Sequence[fs.FileInfo]) -> dict[str, pa.Array]:
+    return {
+        "length": pa.array([entry.size for entry in entries], pa.int64()),
+        "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
+        "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
+    }
+
+
+def _descend(folders: Iterable[str], root: str, enter: Callable[[str], bool]) -> Iterator[tuple[str, fs.FileInfo]]:
+    waiting, taken_on = deque(folders), 0
     while waiting:
-        entries, waiting = materialize_measuring(folders.mapInArrow(_list_folders, ENTRIES), "count_if(is_folder)")
-        folders = on_all_cores(entries.where("is_folder").select("path"), "path")
+        folder = waiting.popleft()
+        for entry in sorted(entries_of(folder, must_exist=folder == root), key=lambda entry: entry.base_name):
+            path = f"{folder}/{entry.base_name}"
+            if entry.is_file:
+                yield path, entry
+            elif entry.type == fs.FileType.Directory and enter(path):
+                if (taken_on := taken_on + 1) <= SUBFOLDERS_PER_TASK:
+                    waiting.append(path)
+                else:
+                    yield path, entry
+
+
+def _list_folders(root: str, enter: Callable[[str], bool], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+    for found in batched(_descend(folders, root, enter), ENTRIES_AT_ONCE):
+        paths, entries = zip(*found)
+        yield pa.record_batch({"path": paths} | _status(entries))
+
+
+def walk(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None, enter: Callable[[str], bool] = bool
+) -> DataFrame:
+    """``(path, length, modified_at)`` of every file below ``folder``, with qualified paths, as listed by tasks.
+
+    With ``only``, nothing but those subfolders is listed, and they need not exist. ``enter`` is asked for the qualified
+    path of every subfolder that is found.
+    """
+    root = qualify(spark, folder)
+    starts = [root] if only is None else sorted({f"{root}/{name}" for name in only})
+    folders = constant_table(spark, ({"path": path} for path in starts), "path string")
+    waiting, files = len(starts), None
+    while waiting or files is None:
+        shared = on_all_cores(folders, "path") if waiting > SUBFOLDERS_PER_TASK or files is not None else folders
+        listed = shared.mapInArrow(partial(_list_folders, root, enter), f"path string, {STATUS}")
+        entries, waiting = materialize_measuring(listed, "count_if(is_folder)")
+        folders = entries.where("is_folder").select("path")
         files = entries if files is None else files.union(entries)
     return files.where("NOT is_folder").drop("is_folder")
 
 
+def _add_status(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        located = map(arrow_filesystem, batch["path"].to_pylist())
+        entries = [filesystem.get_file_info(inner_path) for filesystem, inner_path in located]
+        yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | _status(entries))
+
+
+def with_status(paths: DataFrame) -> DataFrame:
+    """Rows with the ``STATUS`` of their qualified ``path``, as tasks find it; the length is null for all but files."""
+    return paths.mapInArrow(_add_status, f"{paths.schema.toNullable().toDDL()}, {STATUS}")
+
+
+def existing_files(paths: DataFrame) -> DataFrame:
+    """Make a listing of rows with a qualified ``path``. A path that is no file fails the job."""
+    length = "coalesce(length, raise_error(concat(path, ' is listed but does not exist'))) AS length"
+    return with_status(on_all_cores(paths, "path")).selectExpr("* EXCEPT (length, is_folder)", length)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, size_bytes, landed_at)`` of every file; none is opened."""
     return walk(spark, folder).selectExpr(
-        f"{_relative(spark, 'path', folder)} AS file_path", "length AS size_bytes", "modified_at AS landed_at"
+        f"{relative(spark, 'path', folder)} AS file_path", "length AS size_bytes", "modified_at AS landed_at"
     )
 
 
@@ -77,7 +134,7 @@ def file_content(most_bytes: int | None = None) -> Column:
 
 def read_documents(spark: SparkSession, folder: str, names: Sequence[str] = ("*",)) -> DataFrame:
     """``(file_path, body)`` of all UTF-8 files whose name matches one of the star patterns."""
-    files = walk(spark, folder).selectExpr("path", f"{_relative(spark, 'path', folder)} AS file_path")
+    files = walk(spark, folder).selectExpr("path", f"{relative(spark, 'path', folder)} AS file_path")
     wanted = on_all_cores(files.where(name_matches("file_path", *names)), "file_path")
     return wanted.select("file_path", file_content().cast("string").alias("body"))
 
@@ -90,35 +147,5 @@ def scan_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame
 def scan_documents(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """A quicker ``read_documents`` for the non-empty files of a folder that the file sink wrote."""
     files = scan_folder(spark, folder, names)
-    documents = files.selectExpr(f"{_relative(spark, 'path', folder)} AS file_path", "string(content) AS body")
+    documents = files.selectExpr(f"{relative(spark, 'path', folder)} AS file_path", "string(content) AS body")
     return documents.coalesce(task_count(spark, scan_bytes(files)))
-
-
-def read_lines(
-    spark: SparkSession, folder: str, only: Sequence[str] | None = None, line_end: str | None = None
-) -> DataFrame:
-    """``(file_path, modified_at, line_no, line)`` of UTF-8 files of any size, with lines numbered from 1.
-
-    With ``only``, nothing but those files or subfolders is listed or opened. A large file is read in splits. Each
-    numbers its own lines and is then offset by the splits before it.
-    """
-    paths = [folder] if only is None else [f"{folder}/{name}" for name in only]
-    lines = materialize(
-        spark.read.text(list(map(escape_glob, paths)), lineSep=line_end, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split",
-            "_metadata.file_modification_time AS modified_at",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
-    )
-    splits = sql(
-        f"""
-        SELECT uri, split, {_relative(spark, unescaped("uri"), folder)} AS file_path,
-               sum(count(*)) OVER (PARTITION BY uri ORDER BY split) - max(serial) AS shift
-        FROM lines GROUP BY uri, split""",
-        lines=lines,
-    )
-    return lines.join(lookup_side(splits), ["uri", "split"]).selectExpr(
-        "file_path", "modified_at", "serial + shift AS line_no", "line"
-    )

@@ -4,18 +4,20 @@ If the data folder has a subfolder named like a table, its files stand in for th
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
 
 from ironferry.functions.documents import parse_strictly
 from ironferry.functions.paths import file_name, folder_of, name_matches, segment
-from ironferry.layouts import tables_of
+from ironferry.layouts import Table, tables_of
 from ironferry.operators.lake_rows import LAKE_VARIANTS, named_folders
 from ironferry.sinks.files import is_shortened, safe_path, write_documents
 from ironferry.sources.config import read_feeds, read_settings
-from ironferry.sources.extracts import EXTRACT_NAMES, EXTRACT_PATH, PATH_COLUMNS
-from ironferry.sources.folders import file_content, list_files, read_documents, read_lines, scan_documents, walk
+from ironferry.sources.extracts import EXTRACT_PATH, describe_extracts, open_extracts
+from ironferry.sources.folders import file_content, list_files, read_documents, relative, scan_documents, walk
+from ironferry.sources.lines import read_lines, scan_lines
+from ironferry.sources.rdw import RecordFiles
 from ironferry.sources.tables import read_table
 from ironferry.sql import sql
 from ironferry.storage import Storage
@@ -35,38 +37,41 @@ def extract_contents(spark: SparkSession, data_dir: str, most_bytes: int | None
     """The input ``extract_files``; with ``most_bytes``, no more than that is read of any original file."""
     if not (folder := input_folder(spark, data_dir, "extract_files")):
         return read_table(spark, data_dir, "extract_files")
-    files = on_all_cores(walk(spark, folder).where(name_matches("path", EXTRACT_NAMES)), "path")
-    described = map(expr, (*PATH_COLUMNS, "modified_at AS arrived_at"))
-    return files.select(*described, file_content(most_bytes).alias("content"))
+    files = on_all_cores(describe_extracts(walk(spark, folder)), "path").withColumnRenamed("modified_at", "arrived_at")
+    return files.select("file_id", "feed", "cycle_date", "arrived_at", file_content(most_bytes).alias("content"))
 
 
 def lake_folder_lines(spark: SparkSession, data_dir: str, folders: Iterable[str]) -> DataFrame:
     """``(file_path, line_no, line)`` of at least the given folders of the lake; of a real lake, of no others."""
     if root := input_folder(spark, data_dir, "lake_lines"):
-        storage = Storage(spark, root)
-        present = sorted(name for name in set(map(safe_path, folders)) if storage.exists(f"{root}/{name}"))
-        return read_lines(spark, root, only=present).drop("modified_at")
+        return read_lines(spark, root, only=list(map(safe_path, folders))).drop("modified_at")
     return read_table(spark, data_dir, "lake_lines").drop("table_name")
 
 
+def lake_files(spark: SparkSession, root: str, tables: Sequence[Table]) -> DataFrame:
+    """The listing of the current and previous folders of ``tables``, with each file's ``file_path`` and ``folder``."""
+    folders = [safe_path(table.folder(variant)) for table in tables for variant in LAKE_VARIANTS]
+    return walk(spark, root, folders).selectExpr(
+        "*", f"{relative(spark, 'path', root)} AS file_path", f"{folder_of('file_path')} AS folder"
+    )
+
+
 def _lake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the current and previous folders of the binary feeds' tables."""
     tables = tables_of(read_feeds(spark, data_dir, "binary"))
-    lines = lake_folder_lines(spark, data_dir, (table.folder(side) for table in tables for side in LAKE_VARIANTS))
-    lines = lines.selectExpr("*", f"{folder_of('file_path')} AS folder")
-    folders = named_folders(spark, tables, read_settings(spark, data_dir))
-    return lines.join(folders, "folder").selectExpr("file_path", "line_no", "table_name", "line")
+    names = named_folders(spark, tables, read_settings(spark, data_dir)).select("folder", "table_name")
+    files = lake_files(spark, f"{data_dir}/lake_lines", tables).join(names, "folder")
+    return scan_lines(files).select("file_path", "line_no", "table_name", "line")
 
 
 def _text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries anywhere below ``<feed>/``; a file's time of modification is its arrival."""
-    return read_lines(spark, f"{data_dir}/text_lines").selectExpr(
-        "xxhash64(file_path) AS file_id",
-        "line_no",
-        f"{segment('file_path', 1)} AS feed",
-        f"{file_name('file_path')} AS file_name",
-        "modified_at AS arrived_at",
-        "line",
+    file_path = relative(spark, "path", folder := f"{data_dir}/text_lines")
+    files = walk(spark, folder).selectExpr(
+        "*", f"xxhash64({file_path}) AS file_id", f"{segment(file_path, 1)} AS feed", f"{file_name(file_path)} AS name"
+    )
+    return scan_lines(files).selectExpr(
+        "file_id", "line_no", "feed", "name AS file_name", "modified_at AS arrived_at", "line"
     )
 
 
@@ -112,10 +117,19 @@ def unpack(archive: DataFrame, path: str, content: str) -> str:
     return folder
 
 
-def extract_folder(spark: SparkSession, data_dir: str) -> str:
-    """The folder with the binary extracts; if they come as a table, that is unpacked."""
-    folder = input_folder(spark, data_dir, "extract_files")
-    return folder or unpack(read_table(spark, data_dir, "extract_files"), EXTRACT_PATH, "content")
+def extract_folder(spark: SparkSession, data_dir: str, feed: str | None = None, cycle: date | None = None) -> str:
+    """The folder with the binary extracts. If they come as a table, that is unpacked as far as they are wanted."""
+    if folder := input_folder(spark, data_dir, "extract_files"):
+        return folder
+    files = read_table(spark, data_dir, "extract_files")
+    for column, wanted in (("feed", feed), ("cycle_date", cycle)):
+        files = files.where(files[column] == wanted) if wanted else files
+    return unpack(files, EXTRACT_PATH, "content")
+
+
+def read_extracts(spark: SparkSession, data_dir: str, feed: str | None = None, cycle: date | None = None) -> RecordFiles:
+    """The binary extracts of a data folder: all, or those of one ``feed`` or ``cycle``."""
+    return open_extracts(spark, extract_folder(spark, data_dir, feed, cycle), feed=feed, cycle=cycle)
 
 
 def documents_as_files(spark: SparkSession, data_dir: str, name: str, names: Sequence[str] = ("*",)) -> DataFrame:

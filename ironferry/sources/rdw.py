@@ -1,241 +1,222 @@
-"""Files of variable-length records, each led by a four-byte record descriptor word (RDW).
+"""Files of variable-length records, read in parallel and exactly, however large one of them is.
 
-A descriptor's first two bytes are the record's signed big-endian length, descriptor included. The
-chain ends when fewer than four bytes remain or a length is below four.
-
-Nothing marks where a record starts, yet large files are read in parallel and exactly. A record is
-shorter than 32 KiB, so the chain enters a block at one of its first 32,767 offsets. A first pass
-works out, per block, where each of these entries would leave it and after how many records.
-Chaining those small summaries gives every block its true entry and first record number, and a
-second pass cuts the blocks independently.
+A large file is read once to index it: every block is summarised for all the ways in which the chain of records may
+enter it, and linking those small summaries gives each block its true entry, its first record number and the master
+that is open there. The index is kept between runs. With it, every block can be cut on its own.
 """
 
 import hashlib
-import struct
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr, pandas_udf
+from pyspark.sql import Column, DataFrame
 
 from ironferry.functions import ebcdic
-from ironferry.sql import identifiers, sql
+from ironferry.sources.file_sets import FILE_STATE, MEGABYTE, Block, FileSet, pieces, with_rows
+from ironferry.sources.kept_index import look_up
+from ironferry.sources.record_chains import (
+    DESCRIPTOR_BYTES,
+    MAX_RECORD_BYTES,
+    TYPE_BYTES,
+    TYPE_END,
+    TYPE_START,
+    Stretch,
+    boundaries,
+    passages,
+)
+from ironferry.sql import identifier, identifiers, sql
 from ironferry.storage import read_range
-from ironferry.workspace import lookup_side, materialize, task_count
-
-DESCRIPTOR_BYTES = 4
-MAX_RECORD_BYTES = 0x7FFF
-BLOCK_BYTES = 32 * 1024 * 1024
-TASK_BYTES = 4 * BLOCK_BYTES
+from ironferry.workspace import lookup_side, materialize
 
-# Where a body holds its master's key and its record type, counting from 1.
-KEY_START, KEY_BYTES = 1, 9
-TYPE_START, TYPE_BYTES = 10, 4
+MOST_BLOCK_BYTES = 8 * MEGABYTE
+# A file is divided if it is more than this share of a core's work, into about so many blocks of whole megabytes.
+FILES_PER_CORE = 4
+BLOCKS_PER_FILE = 32
 
 RECORD_COLUMNS = "rec_num bigint, start_byte bigint, rec_length int, body binary"
+# What the index holds for a block: its content, and the state of the chain where it enters, if it does.
+CONTENT_COLUMNS = "digest_high bigint, digest_low bigint, filled bigint"
+CHAIN_COLUMNS = """entry bigint, records_before bigint, is_last boolean, master_at bigint, master_no bigint,
+                   so_far map<string, bigint>"""
+CHAIN = pa.schema(
+    {"entry": pa.int64(), "records_before": pa.int64(), "is_last": pa.bool_()}
+    | {"master_at": pa.int64(), "master_no": pa.int64(), "so_far": pa.map_(pa.string(), pa.int64())}
+)
+EXTENT = "path", "part * block_bytes AS start", "least((part + 1) * block_bytes, length) AS stop"
+# Stands for the master type of a file that has none; it is too long to be any record's type.
+NO_MASTER = "(none)"
 
 Batches = Iterator[pa.RecordBatch]
-BlockStep = Callable[[Mapping[str, Any], pa.RecordBatch], pa.RecordBatch]
-
-
-def _boundaries(data: bytes, stop: int) -> list[int]:
-    """The offsets of the records that start before ``stop``, and the offset at which the last one ends."""
-    offsets = [at := 0]
-    stop = min(stop, len(data) - DESCRIPTOR_BYTES + 1)
-    while at < stop and DESCRIPTOR_BYTES <= (length := data[at] << 8 | data[at + 1]) <= MAX_RECORD_BYTES:
-        offsets.append(at := at + length)
-    return offsets
-
-
-def _passages(data: bytes, size: int) -> list[tuple[int, int, int]]:
-    """``(entry, exit, records)`` for each possible entry into a block whose chain gets through it."""
-    outcome: dict[int, tuple[int | None, int]] = {}
-    stop = min(size, len(data) - DESCRIPTOR_BYTES + 1)
-    passages = []
-    for entry in range(min(size, MAX_RECORD_BYTES)):
-        trail, at = [], entry
-        while at < stop and at not in outcome:
-            length = data[at] << 8 | data[at + 1]
-            if not DESCRIPTOR_BYTES <= length <= MAX_RECORD_BYTES:
-                break
-            trail.append(at)
-            at += length
-        exit_at, records = outcome.get(at, (at if at >= size else None, 0))
-        for visited in reversed(trail):
-            records += 1
-            outcome[visited] = exit_at, records
-        if exit_at is not None:
-            passages.append((entry, exit_at, records))
-    return passages
-
-
-def _bodies(data: bytes, offsets: np.ndarray) -> pa.Array:
-    """View ``data`` as descriptors and bodies in turn, and take the bodies."""
-    edges = np.repeat(offsets, 2)[:-1]
-    edges[1::2] += DESCRIPTOR_BYTES
-    buffers = [None, pa.py_buffer(edges.clip(max=len(data)).astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)[1::2]
-
-
-def _cut_blocks(carried: list[str], block_bytes: int, step: BlockStep | None, batches: Batches) -> Batches:
-    """One batch of records for each block that the chain enters."""
-    for batch in batches:
-        for row, block in enumerate(batch.to_pylist()):
-            span = (block["block"] + 1) * block_bytes - block["entry"]
-            data = read_range(block["path"], block["entry"], span + MAX_RECORD_BYTES)
-            offsets = np.array(_boundaries(data, span), np.int64)
-            records = pa.record_batch(
-                {
-                    "rec_num": block["records_before"] + np.arange(1, len(offsets)),
-                    "start_byte": block["entry"] + offsets[:-1],
-                    "rec_length": np.diff(offsets).astype(np.int32),
-                    "body": _bodies(data, offsets),
-                }
-            )
-            records = step(block, records) if step else records
-            owner = batch.select(carried).take(np.full(len(records), row))
-            yield pa.record_batch([*owner.columns, *records.columns], [*carried, *records.column_names])
-
-
-def _chain_blocks(block_bytes: int, batches: Batches) -> Batches:
-    """Follow each file's chain through its block summaries, which arrive in order, one at a time."""
-    position, records = None, 0
+BlockStep = Callable[[Block, pa.RecordBatch], pa.RecordBatch]
+
+
+def _content(data: bytes, start: int) -> dict[str, list[int]]:
+    """``CONTENT_COLUMNS``. Megabytes are hashed on their own, so a file's digest does not depend on its blocks."""
+    digest = np.zeros(2, np.int64)
+    for at in range(0, len(data), MEGABYTE):
+        digest ^= np.frombuffer(hashlib.sha256(b"%d:" % (start + at) + data[at : at + MEGABYTE]).digest(), ">i8", 2)
+    filled = len(data.rstrip(b"\0"))
+    return {"digest_high": [digest[0]], "digest_low": [digest[1]], "filled": [filled and start + filled]}
+
+
+def _hash_block(block: Block) -> pa.RecordBatch:
+    start = block["start"]
+    return pa.record_batch(_content(read_range(block["path"], start, block["stop"] - start), start))
+
+
+def _summarise_block(block: Block) -> pa.RecordBatch:
+    start, size = block["start"], block["stop"] - block["start"]
+    data = read_range(block["path"], start, size + TYPE_END)
+    ways = {entry: tuple(way) for entry, way in passages(data, start, size, block["master_type"]).items()}
+    return pa.record_batch(_content(data[:size], start) | {"passages": [pickle.dumps(ways)]})
+
+
+def _link_blocks(batches: Batches) -> Batches:
+    """Follow each file's chain through the summaries of its blocks, which arrive in order."""
+    so_far = None
     for batch in batches:
-        entries, before = [], []
-        for block, passages in zip(batch["block"].to_pylist(), batch["passages"]):
-            if block == 0:
-                position, records = 0, 0
-            entered = position is not None and position < (block + 1) * block_bytes
-            entries.append(position if entered else None)
-            before.append(records)
-            if entered:
-                ways = {entry: rest for entry, *rest in passages.as_py()}
-                exit_at, count = ways.get(position - block * block_bytes, (None, 0))
-                position = None if exit_at is None else block * block_bytes + exit_at
-                records += count
-        chained = batch.drop_columns(["passages"]).append_column("entry", pa.array(entries, pa.int64()))
-        yield chained.append_column("records_before", pa.array(before, pa.int64()))
+        states = []
+        for block in batch.select(["part", "block_bytes", "length", "passages"]).to_pylist():
+            before = Stretch(0) if block["part"] == 0 else so_far
+            if before is None or before.end >= min((block["part"] + 1) * block["block_bytes"], block["length"]):
+                states.append({})
+                continue
+            way = pickle.loads(block["passages"]).get(before.end)
+            so_far = way and before.then(Stretch(*way))
+            is_last = not so_far or so_far.end >= block["length"]
+            state = before.end, before.records, is_last, before.master_at, before.master_no, before.counts
+            states.append(dict(zip(CHAIN.names, state)))
+        kept, linked = batch.drop_columns(["passages"]), pa.RecordBatch.from_pylist(states, CHAIN)
+        yield pa.record_batch([*kept.columns, *linked.columns], [*kept.column_names, *CHAIN.names])
+
+
+def _walk_block(block: Block) -> tuple[bytes, np.ndarray]:
+    span = block["stop"] - block["entry"]
+    data = read_range(block["path"], block["entry"], span + MAX_RECORD_BYTES)
+    return data, np.array(boundaries(data, span), np.int64)
+
+
+def _cut_block(step: BlockStep | None, block: Block) -> pa.RecordBatch:
+    data, offsets = _walk_block(block)
+    records = pa.record_batch(
+        {
+            "rec_num": block["records_before"] + np.arange(1, len(offsets)),
+            "start_byte": block["entry"] + offsets[:-1],
+            "rec_length": np.diff(offsets).astype(np.int32),
+            "body": pieces(data, offsets[:-1] + DESCRIPTOR_BYTES, offsets[1:]),
+        }
+    )
+    return step(block, records) if step else records
+
+
+def _chain_end(block: Block) -> pa.RecordBatch:
+    _, offsets = _walk_block(block)
+    records = block["records_before"] + len(offsets) - 1
+    return pa.record_batch({"records": [records], "stop": [block["entry"] + offsets[-1]]})
 
 
 @dataclass(frozen=True)
-class RecordFiles:
-    """A set of RDW files.
+class RecordFiles(FileSet):
+    """A set of RDW files. The further columns of the listing are passed on to the records.
 
-    ``listing`` has a row per file with its qualified ``path``, its ``length`` and any further columns,
-    which are passed on to its records. ``total_bytes`` is at least the sum of the lengths.
+    ``block_bytes`` overrides the size of the blocks, and ``master_type`` is an expression over the listing for the
+    record type that opens a group of records.
     """
 
-    listing: DataFrame
-    total_bytes: int
-    block_bytes: int = BLOCK_BYTES
-
-    @cached_property
-    def _longest(self) -> int:
-        return self.listing.selectExpr("coalesce(max(length), 0)").first()[0]
-
-    def any_longer_than(self, size: int) -> bool:
-        """Whether some file has more than ``size`` bytes."""
-        return self.total_bytes > size and self._longest > size
+    block_bytes: int | None = None
+    master_type: str = "NULL"
 
     @property
-    def tasks(self) -> int:
-        """How many tasks the bytes of these files call for."""
-        return task_count(self.listing.sparkSession, self.total_bytes, TASK_BYTES)
+    def _whole_bytes(self) -> int:
+        """Files up to this length are a single block, and need no index."""
+        share = self.total_bytes // (FILES_PER_CORE * self.listing.sparkSession.sparkContext.defaultParallelism)
+        return self.block_bytes or min(max(share, MEGABYTE), MOST_BLOCK_BYTES)
 
-    def _spread(self, blocks: DataFrame) -> DataFrame:
-        """Deal each file's blocks to the tasks in turn.
+    @property
+    def _passed_on(self) -> list[str]:
+        return [identifier(name) for name in self.listing.columns if name not in FILE_STATE]
 
-        After a join on path and block, Spark would drop a shuffle by those same keys and then merge the tiny
-        partitions, leaving all records to one task.
-        """
-        return blocks.repartitionById(self.tasks, expr(f"int(pmod(hash(path) + block, {self.tasks}))"))
+    def _whole_files(self) -> DataFrame:
+        single_block = "length AS block_bytes", "0L AS part", "0L AS entry", "0L AS records_before", "true AS is_last"
+        no_master = "bigint(NULL) AS master_at", "bigint(NULL) AS master_no", "NULL::map<string, bigint> AS so_far"
+        return self.listing.where(f"length <= {self._whole_bytes}").selectExpr("*", *single_block, *no_master)
 
-    def _blocks(self, files: DataFrame) -> DataFrame:
-        last_block = f"greatest(length - 1, 0) div {self.block_bytes}"
-        return self._spread(files.selectExpr("*", f"explode(sequence(0L, {last_block})) AS block"))
+    def _index(self, files: DataFrame) -> DataFrame:
+        summary = f"{CONTENT_COLUMNS}, passages binary"
+        summaries = with_rows(self.divided(files), _summarise_block, summary, *EXTENT, "master_type")
+        ordered = summaries.repartition("path").sortWithinPartitions(*files.columns, "part")
+        kept = ", ".join(map(" ".join, summaries.drop("passages").dtypes))
+        return ordered.mapInArrow(_link_blocks, f"{kept}, {CHAIN_COLUMNS}")
 
-    def _entered_blocks(self, files: DataFrame) -> DataFrame:
-        """The blocks that the chain reaches, with its ``entry`` and the number of ``records_before``."""
-        size = self.block_bytes
+    @cached_property
+    def _indexed_blocks(self) -> DataFrame | None:
+        """The blocks of the large files. Their size follows from the file's alone, so later runs find them again."""
+        if self.longest <= self._whole_bytes:
+            return None
+        fitting = f"least(greatest(length div {BLOCKS_PER_FILE * MEGABYTE}, 1) * {MEGABYTE}, {MOST_BLOCK_BYTES})"
+        large = self.listing.where(f"length > {self._whole_bytes}").selectExpr(
+            "*",
+            f"bigint({self.block_bytes or fitting}) AS block_bytes",
+            f"coalesce({self.master_type}, '{NO_MASTER}') AS master_type",
+        )
+        identity = [*FILE_STATE, "master_type"]
+        index = look_up("record_blocks", large.select(identity), f"{CONTENT_COLUMNS}, {CHAIN_COLUMNS}", self._index)
+        return materialize(large.join(index, identity))
 
-        @pandas_udf("array<array<bigint>>")
-        def block_passages(paths: pd.Series, blocks: pd.Series) -> pd.Series:
-            contents = (read_range(path, block * size, size + DESCRIPTOR_BYTES) for path, block in zip(paths, blocks))
-            return pd.Series([_passages(data, size) for data in contents])
+    def blocks(self) -> DataFrame:
+        """The listing with a row for each ``part`` that the chain enters, and the ``CHAIN_COLUMNS`` there."""
+        whole, indexed = self._whole_files(), self._indexed_blocks
+        return whole if indexed is None else whole.union(indexed.where("entry IS NOT NULL").select(whole.columns))
 
-        blocks = self._blocks(files)
-        summaries = blocks.withColumn("passages", block_passages("path", "block"))
-        chained = summaries.repartition("path").sortWithinPartitions("path", "block")
-        schema = f"{blocks.schema.toDDL()}, entry bigint, records_before bigint"
-        return chained.mapInArrow(partial(_chain_blocks, size), schema).where("entry IS NOT NULL")
+    def records(self, step: BlockStep | None = None, added: str = "") -> DataFrame:
+        """One row per record; a last one that is cut short counts as ``truncated``.
 
-    def blocks(self) -> DataFrame:
-        """The listing with a row per ``block`` to cut, its ``entry`` and the number of ``records_before``."""
-        blocks = self.listing.selectExpr("*", "0L AS block", "0L AS entry", "0L AS records_before")
-        if self.any_longer_than(self.block_bytes):
-            large = f"length > {self.block_bytes}"
-            blocks = blocks.where(f"NOT {large}").unionByName(self._entered_blocks(self.listing.where(large)))
-        return blocks
-
-    def cut(
-        self, blocks: DataFrame, step: BlockStep | None = None, added: str = "", consumed: Sequence[str] = ()
-    ) -> DataFrame:
-        """The records of ``blocks``; a last record that is cut short counts as ``truncated``.
-
-        ``step`` is given each block's row and its records in order, and returns them with the ``added`` columns.
-        The columns that are ``consumed`` by it are not passed on to the records.
+        A filter on the columns of the listing keeps other files from being cut. ``step`` is given each block's
+        ``CHAIN_COLUMNS``, ``path`` and ``master_type`` and its records in order, and returns them with the ``added``
+        columns.
         """
-        carried = blocks.drop("path", "length", "block", "entry", "records_before", *consumed).schema
-        cut = partial(_cut_blocks, carried.names, self.block_bytes, step)
-        return (
-            self._spread(blocks)
-            .mapInArrow(cut, ", ".join(filter(None, (carried.toDDL(), RECORD_COLUMNS, added))))
-            .selectExpr(
-                "* EXCEPT (body)",
-                f"{ebcdic.text(f'substring(body, {TYPE_START}, {TYPE_BYTES})')} AS record_type",
-                f"length(body) + {DESCRIPTOR_BYTES} < rec_length AS truncated",
-                "body",
-            )
+        columns = ", ".join(filter(None, (RECORD_COLUMNS, added)))
+        inputs = *EXTENT, *CHAIN.names, f"string({self.master_type}) AS master_type"
+        blocks = self.blocks()
+        return with_rows(self.dealt(blocks), partial(_cut_block, step), columns, *inputs).selectExpr(
+            *self._passed_on,
+            f"* EXCEPT (body, {identifiers(blocks.columns)})",
+            f"{ebcdic.text(f'substring(body, {TYPE_START}, {TYPE_BYTES})')} AS record_type",
+            f"length(body) + {DESCRIPTOR_BYTES} < rec_length AS truncated",
+            "body",
         )
 
-    def records(self) -> DataFrame:
-        """One row per record."""
-        return self.cut(self.blocks())
-
-    def last_records(self) -> DataFrame:
-        """Only the last record of each block."""
-        return self.cut(self.blocks(), lambda _, records: records[-1:])
+    def chain_ends(self) -> DataFrame:
+        """Per file, its number of ``records`` and the offset at which they ``stop``. One block of it is read."""
+        last_blocks = self.dealt(self.blocks().where("is_last"))
+        ends = with_rows(last_blocks, _chain_end, "records bigint, stop bigint", *EXTENT, "entry", "records_before")
+        return ends.select(*self._passed_on, "records", "stop")
 
     def with_digests(self) -> DataFrame:
         """The listing with a 128-bit ``digest``, and the ``filled`` length without zero bytes at the end."""
-        size = self.block_bytes
-
-        def summary(path: str, block: int) -> tuple[int, int, int]:
-            data = read_range(path, block * size, size)
-            digest, filled = hashlib.sha256(b"%d:" % block + data).digest(), len(data.rstrip(b"\0"))
-            return *struct.unpack_from(">qq", digest), filled and block * size + filled
-
-        @pandas_udf("array<bigint>")
-        def block_summary(paths: pd.Series, blocks: pd.Series) -> pd.Series:
-            return pd.Series(list(map(summary, paths, blocks)))
-
+        blocks = with_rows(self.dealt(self._whole_files()), _hash_block, CONTENT_COLUMNS, *EXTENT)
+        if self._indexed_blocks is not None:
+            blocks = blocks.union(self._indexed_blocks.select(blocks.columns))
         columns = identifiers(self.listing.columns)
         return sql(
-            f"""SELECT {columns}, max(summary[2]) AS filled,
-                       concat_ws('-', length, hex(bit_xor(summary[0])), hex(bit_xor(summary[1]))) AS digest
+            f"""SELECT {columns}, max(filled) AS filled,
+                       concat_ws('-', length, hex(bit_xor(digest_high)), hex(bit_xor(digest_low))) AS digest
                 FROM blocks GROUP BY {columns}""",
-            blocks=self._blocks(self.listing).withColumn("summary", block_summary("path", "block")),
+            blocks=blocks,
         )
 
+    def where(self, condition: str | Column) -> "RecordFiles":
+        """The files that meet a condition on the listing. No other is opened, not even to index it."""
+        return replace(self, listing=self.listing.where(condition))
+
     def without_copies(self, *within: str, first_by: str = "path") -> "RecordFiles":
         """The first file of each set that is equal in content and in the columns ``within``.
 
-        Only files that share their length with another one are read for this.
+        Only files that share their length with another one are looked at, and large ones by their index alone.
         """
         group = [*within, "length"]
         shared = lookup_side(self.listing.groupBy(*group).count().where("count > 1"))

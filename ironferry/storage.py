@@ -31,6 +31,17 @@ class Storage:
         matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def any_file(self, folder: str) -> str | None:
+        """Some file below ``folder`` that Spark would read. The search stops at the first."""
+        entries = self._fs.listStatusIterator(self._path(folder)) if self.exists(folder) else None
+        while entries and entries.hasNext():
+            entry = entries.next()
+            path = entry.getPath().toString()
+            if not path.rpartition("/")[2].startswith(("_", ".")):
+                if found := self.any_file(path) if entry.isDirectory() else path:
+                    return found
+        return None
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         destination = self._path(target)

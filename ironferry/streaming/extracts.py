@@ -30,11 +30,11 @@ def ingest_extracts(spark: SparkSession, watched: str, folder: str) -> None:
     cores = spark.sparkContext.defaultParallelism
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        listing = hand_over(batch.coalesce(cores), spark)
-        files = RecordFiles(listing, listing.selectExpr("coalesce(sum(length), 0)").first()[0])
+        files = RecordFiles.of(hand_over(batch.coalesce(cores), spark))
         fresh = materialize(
             sql(
-                """SELECT feed, cycle_date, digest, length, min(path) AS path, min_by(file_id, path) AS file_id
+                """SELECT feed, cycle_date, digest, length, min(path) AS path, min_by(file_id, path) AS file_id,
+                          min_by(modified_at, path) AS modified_at
                    FROM arrived ANTI JOIN known USING (feed, cycle_date, digest) GROUP BY ALL""",
                 arrived=files.with_digests(),
                 known=ledger.read(before=batch_id),
@@ -45,7 +45,7 @@ def ingest_extracts(spark: SparkSession, watched: str, folder: str) -> None:
         concurrently(
             spark,
             lambda: write_partitions(records, f"{folder}/records", ["feed", "cycle_date", "batch"]),
-            lambda: ledger.upsert(fresh.drop("path", "length"), batch_id),
+            lambda: ledger.upsert(fresh.drop("path", "length", "modified_at"), batch_id),
         )
 
     Storage(spark, folder).make_folder(f"{folder}/records")
@@ -53,7 +53,8 @@ def ingest_extracts(spark: SparkSession, watched: str, folder: str) -> None:
     watcher = spark.newSession()
     watcher.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
     reader = watcher.readStream.options(recursiveFileLookup=True, pathGlobFilter=EXTRACT_NAMES)
-    arriving = describe_extracts(reader.load(watched, "binaryFile", BINARY_FILES))
+    found = reader.load(watched, "binaryFile", BINARY_FILES)
+    arriving = describe_extracts(found.withColumnRenamed("modificationTime", "modified_at"))
     run_until_caught_up(arriving.writeStream.foreachBatch(ingest), f"{folder}/progress")
 
 
@@ -64,7 +65,7 @@ def stream_extract_ingest(
     out = output_folder(spark, out_dir, "stream_extract_ingest")
 
     def stage(waiting: str, watched: str) -> None:
-        delivered = lookup_side(open_extracts(spark, watched).listing.drop("path", "length"))
+        delivered = lookup_side(open_extracts(spark, watched).listing.select("file_id", "feed", "cycle_date"))
         new = read_input(spark, data_dir, "extract_files").join(delivered, delivered.columns, "anti")
         path = f"concat('arrival=', arrival, '/', {EXTRACT_PATH}) AS path"
         write_documents(with_arrival(new, "arrived_at", arrivals).selectExpr(path, "content"), waiting)

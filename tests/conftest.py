@@ -1,5 +1,6 @@
 import os
 import threading
+from collections import Counter
 from contextlib import contextmanager
 from functools import partial
 from itertools import count
@@ -7,9 +8,11 @@ from pathlib import Path
 
 import pytest
 
+from ironferry.operators import masters
 from ironferry.session import get_session
 from ironferry.sinks.stored import VersionedTable
-from ironferry.storage import Storage
+from ironferry.sources import file_index, folders, lines, rdw
+from ironferry.storage import Storage, read_range
 
 SECONDS_BETWEEN_LOSSES = 0.6
 MOST_LOSSES = 25
@@ -107,3 +110,49 @@ def losing_shuffle_output(spark):
     yield
     done.set()
     saboteur.join()
+
+
+class FileReads:
+    """What tasks have read and listed since it was last asked, by the last segment of each path."""
+
+    def __init__(self, folder: Path):
+        self.reads, self.listings = folder / "reads", folder / "listings"
+
+    @staticmethod
+    def _taken(log: Path) -> list[str]:
+        entries = log.read_text().splitlines() if log.exists() else []
+        log.write_text("")
+        return [entry.rpartition("/")[2] for entry in entries]
+
+    def bytes_by_file(self) -> dict[str, int]:
+        sizes = Counter()
+        for name, size in (entry.rsplit(" ", 1) for entry in self._taken(self.reads)):
+            sizes[name] += int(size)
+        return dict(sizes)
+
+    def listed_folders(self) -> set[str]:
+        return set(self._taken(self.listings))
+
+
+@pytest.fixture
+def file_reads(monkeypatch, tmp_path_factory) -> FileReads:
+    """The library's functions travel to the tasks by value, so these stand-ins travel with them."""
+    observed, entries_of = FileReads(tmp_path_factory.mktemp("observed")), folders.entries_of
+    reads, listings = observed.reads, observed.listings
+
+    def read_and_note(path, offset, size):
+        data = read_range(path, offset, size)
+        with reads.open("a") as log:
+            log.write(f"{path} {len(data)}\n")
+        return data
+
+    def list_and_note(folder, must_exist=False):
+        with listings.open("a") as log:
+            log.write(f"{folder}\n")
+        return entries_of(folder, must_exist)
+
+    for module in (lines, masters, rdw):
+        monkeypatch.setattr(module, "read_range", read_and_note)
+    for module in (file_index, folders):
+        monkeypatch.setattr(module, "entries_of", list_and_note)
+    return observed

@@ -8,6 +8,7 @@ from tests.models import (
     landing,
     onboarding,
     programs,
+    publishing,
     records,
     snapshots,
     text_feeds,
@@ -25,6 +26,7 @@ __all__ = [
     "landing",
     "onboarding",
     "programs",
+    "publishing",
     "records",
     "snapshots",
     "text_feeds",

@@ -7,6 +7,7 @@ import pytest
 
 from ironferry.operators.capture import apply_delta
 from ironferry.plans import capture
+from ironferry.sinks.bucketed import BucketedTable
 from tests.builders import binary_feed, element
 from tests.support import assert_matches_model, assert_same_rows, job_name, lines_below, rows_of, write_tables
 
@@ -62,9 +63,34 @@ def test_deltas_are_typed_and_follow_a_config_that_was_edited_by_hand(spark, odd
     assert dict(rows_of(changes)) == {"a": "U", "c": "I", "d": "I", "e": "D", "f": "D", "7": "I"}
 
 
+def rolled_buckets(spark, out) -> set[str]:
+    table = BucketedTable(spark, f"{out}/rolled/{FOLDER}/previous/book-P", "unused int", [])
+    return {f"{table.folder}/{bucket.folder}" for bucket in table.manifest().buckets.values() if bucket.folder}
+
+
+def test_the_next_cycle_rewrites_only_the_bucket_of_its_one_change(spark, tmp_path):
+    def roll(name: str, previous: dict[int, int], current: dict[int, int]) -> set[str]:
+        lines = [
+            (f"{FOLDER}/{variant}/book-P/rows.tab", number, "unused", line.replace(" ", "\t"))
+            for variant, fees in (("previous", previous), ("current", current))
+            for number, line in enumerate([PARENT, *(f"{key} 1 0 {fee} {len(name)}" for key, fee in fees.items())], 1)
+        ]
+        data = write_tables(tmp_path / name, lake_lines=lines, live_feeds=[binary_feed("BOOK", {"P": LAYOUT[::2]})])
+        verdicts = capture.lake_roll_forward(spark, data, str(tmp_path)).where("stage = 'after'")
+        assert rows_of(verdicts.select("prev_rows", "verdict")) == [(len(current), "Matching")]
+        return rolled_buckets(spark, tmp_path)
+
+    monday = dict.fromkeys(range(100), 1)
+    tuesday = monday | {100: 2}
+    first, second = roll("first", monday, tuesday), roll("second", tuesday, tuesday | {7: 3})
+    assert len(first) == 8 and len(second - first) == 1
+    assert roll("the same again", tuesday, tuesday | {7: 3}) == second
+    assert roll("after a missed cycle", {1: 4}, {1: 4, 2: 5}).isdisjoint(second)
+
+
 def test_rolling_forward_stores_the_tables_and_reports_why_pairs_fail(spark, odd_dir, tmp_path):
     assert_matches_model(spark, capture.lake_roll_forward, odd_dir, out_dir=str(tmp_path))
-    rolled = spark.read.parquet(f"{tmp_path}/rolled/{FOLDER}/previous/book-P").select("MRID_NO", "RecNum")
+    rolled = spark.read.parquet(*rolled_buckets(spark, tmp_path)).select("MRID_NO", "RecNum")
     assert_same_rows(rows_of(rolled), [("a", 1), ("b", 2), ("c", 3), ("d", 5)])
     failure = f"{CURRENT}_1\t{PREVIOUS}_1\t0\tNA\tNA\tFailed\t{PREVIOUS}_1 has no tab file with a header"
     assert failure in lines_below(tmp_path / "diff_before")

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from ironferry.plans import catalog, extracts, lake, lake_tables, onboarding, text_feeds
-from ironferry.sources.folders import read_lines
+from ironferry.sources.lines import read_lines
 from tests.builders import copybook, ebcdic, framed, splitting_document, template
 from tests.support import assert_same_rows, files_below, put, rows_of, write_tables
 

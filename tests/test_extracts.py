@@ -1,6 +1,7 @@
 """Cutting extracts into records, lineage, and the end-to-end load."""
 
 import random
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -10,8 +11,8 @@ from ironferry.operators.masters import with_lineage
 from ironferry.plans import extracts
 from ironferry.sources.config import read_feeds
 from ironferry.sources.extracts import open_extracts
+from ironferry.sources.file_sets import TASK_BYTES
 from ironferry.sources.inputs import extract_folder, read_input
-from ironferry.sources.rdw import TASK_BYTES, RecordFiles
 from ironferry.streaming.extracts import stream_extract_ingest
 from ironferry.workspace import task_count
 from tests.builders import CATCH_ALL, binary_feed, ebcdic, element, framed
@@ -116,7 +117,7 @@ def test_copies_of_large_files_are_found_block_by_block(spark, odd_dir, tmp_path
 def test_lineage_neither_shuffles_nor_stores_record_bodies(spark, odd_dir):
     files = open_extracts(spark, extract_folder(spark, odd_dir), block_bytes=4096)
     plan = with_lineage(files, read_feeds(spark, odd_dir, "binary"))._jdf.queryExecution().executedPlan().toString()
-    after_cutting = plan[: plan.index("MapInArrow")]
+    after_cutting = plan[: plan.index("ArrowEvalPython")]
     assert "Exchange" not in after_cutting and "Scan" not in after_cutting
 
 
@@ -125,7 +126,7 @@ def test_the_blocks_of_one_large_file_are_shared_evenly_by_all_tasks(spark, odd_
     tasks, block = task_count(spark, total_bytes, TASK_BYTES), framed(master("K"), trailer()) * 10
     (tmp_path / "BOOK" / "2024-01-05").mkdir(parents=True)
     (tmp_path / "BOOK" / "2024-01-05" / "7.bin").write_bytes(block * 3 * tasks)
-    files = RecordFiles(open_extracts(spark, str(tmp_path)).listing, total_bytes, len(block)).without_copies()
+    files = replace(open_extracts(spark, str(tmp_path), len(block)), total_bytes=total_bytes).without_copies()
     shares = with_lineage(files, read_feeds(spark, odd_dir, "binary")).selectExpr("spark_partition_id() AS task")
     assert_same_rows(rows_of(shares.groupBy("task").count()), [(task, 60) for task in range(tasks)])
 
