@@ -1,20 +1,23 @@
 """Benchmark decontamination: find the documents that quote a benchmark item, even with some edits."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import expr, inline, size
+from pyspark.sql.functions import array_contains, col, expr, inline
 
 from ironferry.llm.batches import of_text
-from ironferry.llm.frames import stored, stored_measuring
+from ironferry.llm.frames import narrow_side, stored, stored_measuring
 from ironferry.llm.qgrams import PassageIndex
+from ironferry.llm.verbatim import PhraseIndex
 from ironferry.sql import sql
 
-LEAKS = "array<struct<item_id bigint, start int, end int, edits int>>"
+LEAKS = "array<struct<item_id bigint, start int, end int, edits int, conclusive boolean>>"
 LEAK_FIELDS = {"item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()}
+LEAK_FIELDS["conclusive"] = pa.bool_()
+TEXT_DIGEST = "md5(text)"
 # Items longer than this many passages are indexed in pieces, so that no single item outgrows an index.
 PASSAGES_PER_PIECE = 12
 
@@ -26,8 +29,11 @@ class Matching:
     Any passage of an item counts that has ``passage_chars`` or more, wherever it starts. It may differ by
     ``edit_rate`` of its length, but by fewer edits than its length over ``q``. A shorter passage counts if it is
     verbatim and runs over ``passage_words`` words, of which the outer two may be cut. A shorter item is one passage,
-    and one under ``least_chars`` proves nothing and is ignored. Tasks hold as much text as ``passages_per_index``
-    passages end to end; a larger benchmark takes several passes over the corpus.
+    and one under ``least_chars`` must be verbatim and in whole words. An item of fewer than ``proof_bytes`` in UTF-8,
+    such as "Yes", occurs by chance, so finding it is not conclusive.
+
+    An index holds as much text as ``passages_per_index`` passages end to end, and a task holds ``indexes_per_pass``
+    of them, each about 120 MB at the default size. A larger benchmark takes several passes over the corpus.
     """
 
     edit_rate: float = 0.1
@@ -36,31 +42,44 @@ class Matching:
     least_chars: int = 24
     passages_per_index: int = 40_000
     passage_words: int = 13
+    proof_bytes: int = 16
+    indexes_per_pass: int = 4
 
 
 @dataclass(frozen=True)
 class _Searcher:
-    """Travels to the tasks as plain pieces of items, and builds its index there."""
+    """Travels to the tasks as plain pieces of items, and builds its indexes there."""
 
     items: list[int | None]
     pieces: list[str]
     matching: Matching
 
     @cached_property
-    def _index(self) -> PassageIndex:
-        rules = self.matching
-        return PassageIndex(self.pieces, rules.q, rules.edit_rate, rules.passage_chars, rules.passage_words)
+    def _indexes(self) -> list[tuple[Sequence[int], PassageIndex | PhraseIndex]]:
+        """Each index with the numbers of its pieces."""
+        rules, least = self.matching, max(self.matching.least_chars, self.matching.q)
+        short = [number for number, piece in enumerate(self.pieces) if len(piece) < least]
+        long = [number for number, piece in enumerate(self.pieces) if len(piece) >= least]
+        count = -(-sum(len(self.pieces[number]) for number in long) // (rules.passages_per_index * rules.passage_chars))
+        indexes = [(short, PhraseIndex([self.pieces[number] for number in short]))] if short else []
+        for own in filter(None, (long[first::count] for first in range(count))):
+            stretch = rules.passage_chars, rules.passage_words
+            indexes.append((own, PassageIndex([self.pieces[at] for at in own], rules.q, rules.edit_rate, *stretch)))
+        return indexes
+
+    def _occurrences(self, texts: pa.Array) -> Iterator[tuple[int, ...]]:
+        return ((numbers[place], *rest) for numbers, index in self._indexes for place, *rest in index.search(texts))
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the stretches that overlapping passages of one item cover."""
         leaks, latest = [[] for _ in range(len(texts))], {}
-        for piece, row, start, end, edits in sorted(self._index.search(texts), key=lambda found: found[2:]):
-            item = self.items[piece]
-            if (leak := latest.get((row, item))) and start <= leak["end"]:
+        for piece, row, start, end, edits in sorted(self._occurrences(texts), key=lambda found: found[2:]):
+            item, conclusive = self.items[piece], len(self.pieces[piece].encode()) >= self.matching.proof_bytes
+            if (leak := latest.get((row, item, conclusive))) and start <= leak["end"]:
                 leak.update(end=max(end, leak["end"]), edits=min(edits, leak["edits"]))
             else:
-                latest[row, item] = dict(zip(LEAK_FIELDS, (item, start, end, edits)))
-                leaks[row].append(latest[row, item])
+                latest[row, item, conclusive] = leak = dict(zip(LEAK_FIELDS, (item, start, end, edits, conclusive)))
+                leaks[row].append(leak)
         return pa.array(leaks, pa.list_(pa.struct(LEAK_FIELDS)))
 
 
@@ -79,34 +98,50 @@ def benchmark_pieces(benchmark: DataFrame, matching: Matching = Matching()) -> D
             FROM benchmark)
         SELECT DISTINCT item_id, substring(words, 1 + int(step * slack / greatest(steps, 1)), {width}) AS piece
         FROM items LATERAL VIEW explode(sequence(0, steps)) AS step
-        WHERE length(words) >= {max(matching.least_chars, matching.q)}""",
+        WHERE words != ''""",
         benchmark=benchmark.select("item_id", "text"),
     )
 
 
-def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
-    """For each block of the benchmark, a column with the ``LEAKS`` of ``text``."""
+def _passes(benchmark: DataFrame, matching: Matching) -> list[Callable[[], Column]]:
+    """For each pass, what makes a column with the ``LEAKS`` of ``text``. Its part of the benchmark is fetched then."""
     pieces, chars = stored_measuring(benchmark_pieces(benchmark, matching), "sum(length(piece))")
-    blocks = -(-chars // (matching.passages_per_index * matching.passage_chars))
-    for block in range(blocks):
-        own = pieces.where(f"pmod(xxhash64(item_id, piece), {blocks}) = {block}").orderBy("item_id", "piece")
-        if rows := own.collect():
-            yield of_text(_Searcher(*map(list, zip(*rows)), matching).leaks, LEAKS)
+    count = max(-(-chars // (matching.indexes_per_pass * matching.passages_per_index * matching.passage_chars)), 1)
+
+    def search(number: int) -> Column:
+        own = pieces.where(f"pmod(xxhash64(item_id, piece), {count}) = {number}").toArrow().sort_by("piece")
+        return of_text(_Searcher(own["item_id"].to_pylist(), own["piece"].to_pylist(), matching).leaks, LEAKS)
+
+    return [partial(search, number) for number in range(count)]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Every stretch of a document that quotes an item of ``benchmark`` ``(item_id, text)``.
 
-    The columns are ``doc_id``, ``item_id``, ``start`` and ``end`` (code points from 0, end exclusive), and the
-    fewest ``edits`` of any passage in the stretch. Null and empty texts and items match nothing. Repeated rows
-    are each reported, null ids are passed on, and other columns are ignored. No text is shuffled.
+    The columns are ``doc_id``, ``item_id``, ``start`` and ``end`` (code points from 0, end exclusive), the fewest
+    ``edits`` of any passage in the stretch, and whether the item is long enough to be ``conclusive``. Of an item under
+    ``least_chars``, a text's first occurrence is reported. Null and empty texts and items match nothing, so neither
+    does an empty table. Repeated rows are each reported, null ids are passed on, and other columns are ignored. No
+    text is shuffled.
     """
-    searches = list(_searches(benchmark, matching)) or [expr(f"CAST(array() AS {LEAKS})")]
-    return reduce(DataFrame.union, (documents.select("doc_id", inline(leaks)) for leaks in searches))
+    *earlier, last = _passes(benchmark, matching)
+    found = [stored(documents.select("doc_id", inline(search()))) for search in earlier]
+    return reduce(DataFrame.union, found, documents.select("doc_id", inline(last())))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    for block, leaks in enumerate(_searches(benchmark, matching)):
-        documents = (stored(documents) if block else documents).where(size(leaks) == 0)
-    return documents
+    """The rows, with all their columns, in which ``find_leaks`` finds nothing conclusive.
+
+    Between passes only the digests of contaminated texts are stored, never the corpus.
+    """
+
+    def is_contaminated(search: Callable[[], Column]) -> Column:
+        return array_contains(search()["conclusive"], True)
+
+    *earlier, last = _passes(benchmark, matching)
+    flagged = [stored(documents.where(is_contaminated(one)).selectExpr(f"{TEXT_DIGEST} AS digest")) for one in earlier]
+    kept = documents.where(~is_contaminated(last))
+    if not flagged:
+        return kept
+    digests = narrow_side(reduce(DataFrame.union, flagged).distinct()).alias("flagged")
+    return kept.join(digests, expr(TEXT_DIGEST) == col("flagged.digest"), "anti")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql.functions import expr
 
 from ironferry.sinks.tables import read_parquet
-from ironferry.sql import constant, sql
+from ironferry.sql import constant
 from ironferry.workspace import new_folder, shuffled_side
 
 BROADCAST_ROWS = 1_000_000
@@ -42,18 +42,21 @@ def uniform(*keys: str) -> str:
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int, stratum: str = "0") -> DataFrame:
-    """At most ``most`` rows for each of the few values of ``stratum``, chosen by the hash of ``key``.
+    """One row for each of at most ``most`` keys, for each of the few values of ``stratum``, chosen by their hash.
 
-    Rows are thinned out where they lie, so only slightly more than the sample is ever shuffled.
+    Only the hashes of slightly more keys than that are fetched, to find the highest that belongs to the sample. The
+    rows are then picked where they lie, so no task ranks a whole stratum.
     """
-    group = f"coalesce(string({stratum}), '')"
-    sizes = rows.groupBy(expr(group)).count().collect()
-    rates = constant({name: (1.1 * most + 100) / size for name, size in sizes}, "map<string, double>")
-    draw = uniform("'sample'", key)
-    return sql(
-        f"""SELECT * EXCEPT (place)
-            FROM (SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY {draw}) AS place
-                  FROM rows WHERE {draw} < {rates}[{group}])
-            WHERE place <= {most}""",
-        rows=rows,
-    )
+    group, draw = f"coalesce(string({stratum}), '')", uniform("'sample'", key)
+    sizes = dict(rows.groupBy(expr(group)).count().collect())
+
+    def drawn_up_to(limits: dict[str, float]) -> DataFrame:
+        return rows.where(f"{draw} <= {constant(limits, 'map<string, double>')}[{group}]")
+
+    limits = {name: (1.1 * most + 100) / size for name, size in sizes.items() if size > most}
+    if limits:
+        draws = drawn_up_to(limits).selectExpr(f"{group} AS name", f"{draw} AS draw").distinct().toArrow().to_pandas()
+        limits = {name: float(own.nsmallest(most).max()) for name, own in draws.groupby("name")["draw"]}
+    whole = {name: 1.0 for name, size in sizes.items() if size <= most}
+    sample = drawn_up_to(limits | whole).withColumn("sample_stratum", expr(group))
+    return sample.dropDuplicates([key, "sample_stratum"]).drop("sample_stratum")

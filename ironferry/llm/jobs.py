@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from ironferry.llm.clustering import cluster_vectors
-from ironferry.llm.decontamination import find_leaks
+from ironferry.llm.decontamination import Matching, find_leaks
 from ironferry.llm.frames import stored
 from ironferry.llm.html_content import extract_main_text
 from ironferry.llm.lexical_search import ranked_search
-from ironferry.llm.license_texts import UNKNOWN
+from ironferry.llm.license_texts import BY_STRICTNESS, UNKNOWN
 from ironferry.llm.licenses import license_findings
 from ironferry.llm.mixing import Mixture, draw_mixture
 from ironferry.llm.near_duplicates import near_duplicate_groups
@@ -22,30 +22,42 @@ from ironferry.llm.tables import on_every_core, read_documents, read_table
 from ironferry.llm.token_counts import token_counts
 from ironferry.llm.topics import document_topics
 from ironferry.llm.toxicity import fit_toxicity_model, toxicity_scores
+from ironferry.llm.url_examples import default_rules, labelled_urls
 from ironferry.llm.urls import fit_url_model, judge_urls
-from ironferry.sql import sql
+from ironferry.sql import constant, sql
+from ironferry.storage import Storage
 
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
-def mix_sources(spark: SparkSession, data_dir: str, token_share: float = 0.5, smoothing: float = 0.5) -> DataFrame:
+def mix_sources(
+    spark: SparkSession, data_dir: str, token_share: float = 0.5, smoothing: float = 0.5, model_path: str | None = None
+) -> DataFrame:
     """Sample documents so that sources, languages and topics all get their smoothed shares of the tokens.
 
-    Words stand in for tokens. Every document is returned, with its probability and whether it was sampled.
+    Tokens are those of the tokenizer at ``model_path``; without one, words stand in for them. Every document is
+    returned, with its probability and whether it was sampled.
     """
-    described = stored(document_topics(read_documents(spark, data_dir)))
-    return draw_mixture(described, Mixture(token_share=token_share, smoothing=smoothing), tokens="n_words")
+    documents, mixture = read_documents(spark, data_dir), Mixture(token_share=token_share, smoothing=smoothing)
+    described = document_topics(documents)
+    if not model_path:
+        return draw_mixture(stored(described), mixture, tokens="n_words")
+    counts = token_counts(documents, model_path).groupBy("doc_id").agg(expr("bigint(avg(n_tokens)) AS n_tokens"))
+    counted = "SELECT d.*, n_tokens FROM described d JOIN counts c ON d.doc_id <=> c.doc_id"
+    return draw_mixture(stored(sql(counted, described=described, counts=counts)), mixture)
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each document's licence: the family of its surest confirmed notice, or unknown."""
+    """Name each document's licence: the strictest family among its confirmed notices, or unknown."""
+    strictness = f"-array_position({constant(BY_STRICTNESS, 'array<string>')}, f.family)"
     return sql(
         f"""SELECT doc_id, coalesce(best.family, '{UNKNOWN}') AS license, best.probability, best.similarity,
                    sort_array(array_distinct(confirmed.family)) AS families, findings
             FROM (SELECT *, filter(findings, finding -> finding.confirmed) AS confirmed,
                          array_max(transform(confirmed, f -> named_struct(
-                             'probability', f.probability, 'similarity', f.similarity, 'family', f.family))) AS best
+                             'strictness', {strictness}, 'probability', f.probability, 'similarity', f.similarity,
+                             'family', f.family))) AS best
                   FROM scanned)""",
         scanned=license_findings(read_documents(spark, data_dir)),
     )
@@ -81,9 +93,16 @@ def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
 
 
 def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the table url_rules, or else by a classifier trained on the table url_labels."""
-    pages, rules, labelled = (read_table(spark, data_dir, name) for name in ("pages", "url_rules", "url_labels"))
-    return judge_urls(pages, rules, fit_url_model(labelled))
+    """Allow or block every page by the table url_rules, or else by a classifier trained on the table url_labels.
+
+    Built-in rules and labelled URLs stand in for a table that the data folder lacks.
+    """
+    storage, defaults = Storage(spark, data_dir), {"url_rules": default_rules, "url_labels": labelled_urls}
+    rules, labelled = (
+        read_table(spark, data_dir, name) if storage.exists(f"{data_dir}/{name}.parquet") else built_in(spark)
+        for name, built_in in defaults.items()
+    )
+    return judge_urls(read_table(spark, data_dir, "pages"), rules, fit_url_model(labelled))
 
 
 def _listed(spans: str) -> str:
@@ -100,17 +119,22 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it quotes benchmark items, how many, and with how many characters."""
+def find_benchmark_leaks(spark: SparkSession, data_dir: str, proof_bytes: int = Matching.proof_bytes) -> DataFrame:
+    """Tell for every document whether it quotes benchmark items, how many, and with how many characters.
+
+    Items of fewer than ``proof_bytes`` do not make a document contaminated, and are counted on their own. There is one
+    row per id, so rows that share one, or have none, are reported together.
+    """
     documents = read_documents(spark, data_dir)
     return sql(
-        """SELECT doc_id, count(chars) > 0 AS contaminated, count(chars) AS n_items,
-                  coalesce(sum(chars), 0) AS leaked_chars
-           FROM (SELECT doc_id, sum(end - start) AS chars FROM (SELECT DISTINCT * FROM leaks) GROUP BY doc_id, item_id
-                 UNION ALL SELECT doc_id, NULL FROM documents)
+        """SELECT doc_id, count_if(conclusive) > 0 AS contaminated, count_if(conclusive) AS n_items,
+                  sum(IF(conclusive, chars, 0)) AS leaked_chars, count_if(NOT conclusive) AS n_short_items
+           FROM (SELECT doc_id, conclusive, sum(end - start) AS chars
+                 FROM (SELECT DISTINCT * FROM leaks) GROUP BY doc_id, item_id, conclusive
+                 UNION ALL SELECT doc_id, NULL, NULL FROM documents)
            GROUP BY doc_id""",
         documents=documents,
-        leaks=find_leaks(documents, read_table(spark, data_dir, "benchmark")),
+        leaks=find_leaks(documents, read_table(spark, data_dir, "benchmark"), Matching(proof_bytes=proof_bytes)),
     )
 
 

@@ -1,7 +1,7 @@
 """A hierarchical k-means tree over directions, searched best bin first (Muja and Lowe, 2009)."""
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from heapq import heappop, heappush
 
@@ -47,6 +47,16 @@ class KMeansTree:
             children.append(range(first, len(centres) + len(waiting)))
         return cls(np.array(centres), children)
 
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """This tree with subtrees in the place of some leaves. All its nodes keep their numbers and centres."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            children[leaf], *below = (range(own.start + shift, own.stop + shift) for own in subtree.children)
+            children += below
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.concatenate(centres), children)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going on to the nearest child."""
         leaves, descending = np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]

@@ -40,8 +40,11 @@ class LabelModel:
         return sigmoid(np.log(self.positive_share / (1 - self.positive_share)) + in_favour + against)
 
 
-def fit_label_model(voted: DataFrame, expected: Mapping[str, Accuracy]) -> LabelModel:
-    """Fit to all rows of ``voted``, whose array ``votes`` has one entry per labeller in ``expected``."""
+def fit_label_model(voted: DataFrame, expected: Mapping[str, Accuracy], expected_share: float = 0.5) -> LabelModel:
+    """Fit to all rows of ``voted``, whose array ``votes`` has one entry per labeller in ``expected``.
+
+    The ``expected_share`` of positive rows weighs as much as two of them.
+    """
     patterns = sorted(voted.groupBy("votes").count().collect())
     votes = np.reshape([pattern for pattern, _ in patterns], (-1, len(expected)))
     counts = np.array([count for _, count in patterns], float)
@@ -55,7 +58,8 @@ def fit_label_model(voted: DataFrame, expected: Mapping[str, Accuracy]) -> Label
         posterior = model.posterior(votes)
         positive = counts * posterior
         rates = hit_rates(positive, 1, prior_sensitivity), hit_rates(counts - positive, -1, prior_specificity)
-        model = LabelModel(dict(zip(expected, map(Accuracy, *rates))), float((positive.sum() + 1) / (counts.sum() + 2)))
+        share = float((positive.sum() + 2 * expected_share) / (counts.sum() + 2))
+        model = LabelModel(dict(zip(expected, map(Accuracy, *rates))), share)
         if np.allclose(model.posterior(votes), posterior, rtol=0, atol=1e-9):
             break
     return model

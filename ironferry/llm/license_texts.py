@@ -2,32 +2,31 @@
 
 UNKNOWN = "unknown"
 
-# The names under which each family is commonly cited.
+# The names under which each family is commonly cited. Version numbers never matter.
 NAMES = {
     "agpl": ["the GNU Affero General Public License, version 3", "the GNU AGPL", "AGPL-3.0", "AGPLv3"],
     "apache": ["the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache License", "Apache-2.0"],
     "bsd": ["the BSD License", "the BSD 3-Clause License", "a BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
-    "cc-by": ["a Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"],
+    "cc-by": ["a Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
     "cc-by-nc": [
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
         "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "a Creative Commons Attribution Non-Commercial License",
         "CC BY-NC 4.0",
         "CC BY-NC-ND 4.0",
         "CC BY-NC-SA 4.0",
     ],
     "cc-by-nd": ["a Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"],
-    "cc-by-sa": ["a Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "CC BY-SA 3.0"],
+    "cc-by-sa": ["a Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
     "gpl": [
         "the GNU General Public License, version 3",
-        "the GNU General Public License, version 2",
         "the GNU General Public License",
         "the GNU GPL",
-        "GPL-2.0",
         "GPL-3.0",
-        "GPLv2",
         "GPLv3",
     ],
-    "lgpl": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
+    "lgpl": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPLv3"],
     "mit": ["the MIT License", "the Expat license", "MIT"],
     "mpl": ["the Mozilla Public License, version 2.0", "the Mozilla Public License", "MPL-2.0"],
     "public-domain": ["the CC0 1.0 Universal Public Domain Dedication", "CC0-1.0", "the Unlicense"],
@@ -37,6 +36,7 @@ NAMES = {
 GRANTS = [
     "Available under {}.",
     "Distributed under the terms of {}.",
+    "License: {}",
     "Licensed under {}.",
     "Published under {}.",
     "Released under {}.",
@@ -89,6 +89,12 @@ NOTICES = {
     ],
 }
 
+# The families from the one that allows least to the one that allows most.
+BY_STRICTNESS = "proprietary cc-by-nc cc-by-nd agpl gpl cc-by-sa lgpl mpl cc-by apache bsd mit public-domain".split()
+# Words that take back a grant which follows them, and words that narrow a licence.
+NEGATIONS = "formerly longer neither never nor not previously t".split()
+RESTRICTIONS = "affero commercial lesser nc nd noderivatives noderivs noncommercial sa sharealike".split()
+
 # Licences outside these families, whose grants are unknown.
 OTHER_NAMES = [
     "a custom license",

@@ -1,7 +1,8 @@
 """Licence scans in Spark expressions alone: a paragraph classifier names a family, and a template confirms it.
 
 The classifier is a logistic regression on the presence of word unigrams and bigrams. Paragraphs that are no known
-notice form the class ``unknown``, whose probability is calibrated on held-out examples.
+notice form the class ``unknown``, whose probability is calibrated on held-out examples. A paragraph that could hold a
+notice is also judged sentence by sentence and alternative by alternative, so one licence does not hide another.
 """
 
 from collections import defaultdict
@@ -15,12 +16,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from ironferry.functions.arrays import let
 from ironferry.llm import license_texts
 from ironferry.llm.frames import bounded_sample, uniform
-from ironferry.llm.license_texts import UNKNOWN
+from ironferry.llm.license_texts import BY_STRICTNESS, NEGATIONS, RESTRICTIONS, UNKNOWN
 from ironferry.llm.linear import SparseRows, fit_multinomial, log_probabilities
 from ironferry.sql import constant, constant_table, quote, quote_all, sql
+from ironferry.workspace import collect_bounded
 
 # A line break ends a paragraph, unless a line in mid-sentence goes on in lower case behind any comment marks.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?\n]\n|[.!?\n]\r\n)|(?![ \t#*/]*+\p{Ll}))"
+SENTENCE_BREAK = r"(?<=[.!?])\s++(?=\p{Lu})|;\s"
+CLAUSE_BREAK = r"\s(?:or|OR|AND|(?:and|but|while)(?=.{0,60}\sunder\s))\s"
+# A paragraph that is nothing but licence identifiers joined by OR and AND.
+EXPRESSION = r"\A[\s(]*+[\w.+-]++(?:\)*+ (?:OR|AND) \(*+[\w.+-]++)++[\s)]*+\z"
+# A negation takes back a grant that starts within so many words.
+NEGATION_REACH = 4
+MAX_TEMPLATES = 20_000
 # Words that say nothing on their own. They still count within bigrams.
 STOP_WORDS = "a an and any are as at be by for from in is it los mit not of on or that the this to was with".split()
 SLOTS = 1 << 12
@@ -32,7 +41,8 @@ LEAST_FRAGMENT = 8
 
 
 def _words(text: str) -> str:
-    return rf"regexp_extract_all(replace(lower({text}), 'licence', 'license'), r'[\p{{L}}\p{{N}}]+', 0)"
+    """Numbers are left out, so that a version weighs nothing beside a letter such as the N of "NC"."""
+    return rf"regexp_extract_all(replace(lower({text}), 'licence', 'license'), r'cc0|\p{{L}}+', 0)"
 
 
 def _bigrams(words: str) -> str:
@@ -70,7 +80,8 @@ def default_examples(spark: SparkSession) -> DataFrame:
                      {fillers}[int(pmod(xxhash64(text, variant), {len(license_texts.ORDINARY_SENTENCES)}))] AS filler
               FROM texts LATERAL VIEW explode(sequence(0, {VARIANTS - 1})) AS variant)
         UNION ALL
-        SELECT DISTINCT '{UNKNOWN}', explode({let("words", _words("text"), _bigrams("words"))}) FROM texts""",
+        (SELECT '{UNKNOWN}', explode({let("words", _words("text"), _bigrams("words"))}) FROM texts
+         EXCEPT SELECT '{UNKNOWN}', array_join({_words("text")}, ' ') FROM texts)""",
         texts=_labelled_texts(spark, license_texts.templates() + license_texts.counterexamples()),
     )
 
@@ -98,13 +109,28 @@ class LicenseModel:
         likeliest = let("logits", logits, let("best", "array_max(logits)", f"IF(best > 0, {named}, NULL)"))
         return let("hits", hits, f"IF(size(hits) > 0, {likeliest}, NULL)")
 
+    def could_be_notice(self, grams: str) -> str:
+        """Whether any part of a text with these n-grams can be given a family, by their highest weights."""
+        gains = [slot and {gram: max(row) for gram, row in slot.items() if max(row) > 0} for slot in self.weights]
+        gain = f"try_element_at({constant(gains, 'array<map<string, double>>')}[{_slot('gram')}], gram)"
+        return f"aggregate({grams}, {max(self.biases)}D, (total, gram) -> total + coalesce({gain}, 0)) > 0"
+
+    def is_narrowed(self, family: str, words: str) -> str:
+        """Whether ``words`` hold a restriction that no template of the family has. Nothing narrows the strictest."""
+        foreign = {
+            name: sorted(set(RESTRICTIONS) - {word for one in own for pair in one["bigrams"] for word in pair.split()})
+            for name, own in self.templates.items()
+            if name != BY_STRICTNESS[0]
+        }
+        return f"arrays_overlap(try_element_at({constant(foreign, 'map<string, array<string>>')}, {family}), {words})"
+
     def closest_template(self, family: str, bigrams: str) -> str:
         """The ``similarity`` and text of the family's best ``template``: the share of the shorter one's bigrams."""
         templates = constant(self.templates, "map<string, array<struct<text string, bigrams array<string>>>>")
         shorter = f"least(size(known.bigrams), greatest(size({bigrams}), {LEAST_FRAGMENT}))"
         return f"""array_max(transform(try_element_at({templates}, {family}), known -> named_struct(
             'similarity', size(array_intersect(known.bigrams, {bigrams})) / {shorter},
-            'size', size(known.bigrams), 'template', known.text)))"""
+            'size', size(known.bigrams), 'template', known.text, 'bigrams', known.bigrams)))"""
 
 
 def _calibration(logits: np.ndarray, classes: np.ndarray) -> tuple[float, float]:
@@ -122,12 +148,12 @@ def _fit_classifier(rows: Sequence[Row], families: Sequence[str]) -> tuple[list[
     vocabulary = {gram: number for number, gram in enumerate(sorted({gram for row in rows for gram in row.grams}))}
     numbers = {family: number for number, family in enumerate([UNKNOWN, *families])}
 
-    def encoded(held_out: bool) -> tuple[SparseRows, np.ndarray]:
-        own = [row for row in rows if row.held_out == held_out]
+    def encoded(own: Sequence[Row]) -> tuple[SparseRows, np.ndarray]:
         features = SparseRows.of([[vocabulary[gram] for gram in row.grams] for row in own])
         return features, np.array([numbers[row.family] for row in own], int)
 
-    (features, classes), (held_features, held_classes) = encoded(False), encoded(True)
+    features, classes = encoded([row for row in rows if not row.held_out])
+    held_features, held_classes = encoded([row for row in rows if row.held_out])
     weights, biases = fit_multinomial(features, np.eye(len(numbers))[classes], len(vocabulary), PENALTY)
     scale, shift = _calibration(held_features.times(weights) + biases, held_classes)
     slots = defaultdict(dict)
@@ -139,48 +165,87 @@ def _fit_classifier(rows: Sequence[Row], families: Sequence[str]) -> tuple[list[
 def fit_license_model(examples: DataFrame, templates: DataFrame, max_examples: int = 2_000) -> LicenseModel:
     """Train on at most ``max_examples`` labelled paragraphs of each family, a fifth of which serve to calibrate.
 
-    Both inputs have ``(family, text)``, and the examples should include the family ``unknown``. As many templates
-    per family are kept at most. Rows with a null, and templates of less than two words, are ignored.
+    Both inputs have ``(family, text)``, and the examples should include the family ``unknown``. All templates are
+    kept, and an example that is one is never held out. Rows with a null, and templates of less than two words, are
+    ignored.
     """
+    sample = bounded_sample(examples.select("family", "text").dropna(), "text", max_examples, "family")
     examples, templates = (
-        bounded_sample(texts.select("family", "text").dropna(), "text", max_examples, "family").selectExpr(
-            "family", "text", f"{_words('text')} AS words", f"array_distinct({_bigrams('words')}) AS bigrams"
-        )
-        for texts in (examples, templates)
+        texts.selectExpr("*", f"{_words('text')} AS words", f"array_distinct({_bigrams('words')}) AS bigrams")
+        for texts in (sample, templates.select("family", "text").dropna())
     )
+    templates = sorted(collect_bounded(templates.where("size(bigrams) > 0"), MAX_TEMPLATES, "licence templates"))
+    is_template = f"array_contains({constant([one.text for one in templates], 'array<string>')}, text)"
     grams = f"concat(array_except(words, array({quote_all(STOP_WORDS)})), bigrams)"
     rows = examples.selectExpr(
         "family",
         f"transform({grams}, gram -> struct({_slot('gram')}, gram)) AS grams",
-        f"{uniform('text')} < {HELD_OUT_SHARE} AS held_out",
+        f"{uniform('text')} < {HELD_OUT_SHARE} AND NOT {is_template} AS held_out",
     ).collect()
     families = sorted({row.family for row in rows} - {UNKNOWN})
     if not families:
         raise ValueError("the examples name no licence family")
     known = defaultdict(list)
-    for family, text, _, bigrams in sorted(templates.where("size(bigrams) > 0").collect()):
+    for family, text, _, bigrams in templates:
         known[family].append({"text": text, "bigrams": bigrams})
     return LicenseModel(families, *_fit_classifier(sorted(rows), families), known)
 
 
+def _finding(model: LicenseModel, least_similarity: float) -> str:
+    """What the classifier and the templates make of ``part.text``; null if it is ``unknown``."""
+    shared = "transform(bigrams, pair -> array_contains(closest.bigrams, pair))"
+    first = f"greatest(int(array_position({shared}, true)) - {NEGATION_REACH}, 1)"
+    last = f"size(words) + 1 - int(array_position(reverse({shared}), true))"
+    negations = f"array_intersect(slice(words, {first}, {last} + 1 - {first}), array({quote_all(NEGATIONS)}))"
+    is_negated = f"size(array_except({negations}, {_words('closest.template')})) > 0"
+    is_refused = f"({is_negated} OR {model.is_narrowed('guess.family', 'words')}) IS TRUE"
+    finding = f"""named_struct(
+        'confirmed', (closest.similarity >= {least_similarity} AND NOT {is_refused}) IS TRUE,
+        'similarity', closest.similarity, 'probability', guess.probability, 'family', guess.family,
+        'template', closest.template, 'implied', part.implied)"""
+    compared = let("closest", model.closest_template("guess.family", "array_distinct(bigrams)"), finding)
+    judged = let("guess", model.prediction("concat(words, bigrams)"), f"IF(guess IS NULL, NULL, {compared})")
+    return let("words", _words("part.text"), let("bigrams", _bigrams("words"), judged))
+
+
+def _parts() -> str:
+    """A ``paragraph``, its sentences and their clauses. An alternative also stands for the grant that it implies."""
+    stated = "transform(array_distinct(concat(array(paragraph), sentences, flatten(clauses))), text -> (text, false))"
+    alternatives = "filter(own, (text, i) -> i > 0 OR (size(own) > 1 AND NOT contains(text, ' ')))"
+    implied = f"transform({alternatives}, text -> (concat('licensed under ', text), true))"
+    typed = "CAST({} AS array<struct<text string, implied boolean>>)".format
+    parts = f"concat({typed(stated)}, {typed(f'flatten(transform(clauses, own -> {implied}))')})"
+    clauses = f"transform(sentences, sentence -> split(sentence, {quote(CLAUSE_BREAK)}))"
+    return let("sentences", f"split(paragraph, {quote(SENTENCE_BREAK)})", let("clauses", clauses, parts))
+
+
+def _paragraph_findings(model: LicenseModel, least_similarity: float) -> str:
+    """The best finding for each confirmed family of ``paragraph``, or else for each that is merely predicted."""
+    is_expression = f"rlike(paragraph, {quote(EXPRESSION)})"
+    grants = f"exists(found, one -> one.confirmed AND (NOT one.implied OR {is_expression}))"
+    kept = let("grants", grants, "filter(found, one -> IF(grants, one.confirmed, NOT one.implied))")
+    shown = """named_struct('paragraph', number, 'family', family, 'probability', best.probability,
+                            'template', best.template, 'similarity', best.similarity, 'confirmed', best.confirmed)"""
+    best = let("best", "array_max(filter(kept, one -> one.family = family))", shown)
+    by_family = let("kept", kept, f"transform(array_distinct(kept.family), family -> {best})")
+    found = f"array_compact(transform({_parts()}, part -> {_finding(model, least_similarity)}))"
+    is_possible = let("words", _words("paragraph"), model.could_be_notice(f"concat(words, {_bigrams('words')})"))
+    return f"IF({is_possible} OR {is_expression}, {let('found', found, by_family)}, NULL)"
+
+
 def license_findings(
     documents: DataFrame, model: LicenseModel | None = None, least_similarity: float = 0.8
 ) -> DataFrame:
-    """Per row: ``doc_id``, and as ``findings`` the paragraphs of its whole text that are not ``unknown``.
+    """Per row: ``doc_id``, and as ``findings`` the families that the paragraphs of its whole text name.
 
-    A finding has the ``paragraph`` number from 0, the ``family`` and its ``probability``, the closest ``template``
-    with its ``similarity``, and is ``confirmed`` from ``least_similarity`` on. Ties between families go to the first
-    in the alphabet. Without a ``model``, one is fitted to the built-in texts. A null or empty text has no
-    findings. Repeated rows are each reported, and other columns are ignored. No text is shuffled.
+    A finding has the ``paragraph`` number from 0, the ``family`` and its ``probability``, and the closest ``template``
+    with its ``similarity``. It is ``confirmed`` from ``least_similarity`` on, unless the text negates the grant or adds
+    a restriction to it. Ties between families go to the first in the alphabet. Without a ``model``, one is fitted to
+    the built-in texts. A null or empty text has no findings. Repeated rows are each reported, other columns are
+    ignored, and an empty table gives no rows. No text is shuffled.
     """
     spark = documents.sparkSession
     model = model or fit_license_model(default_examples(spark), known_notices(spark))
-    finding = f"""named_struct(
-        'paragraph', number, 'family', guess.family, 'probability', guess.probability, 'template', closest.template,
-        'similarity', closest.similarity, 'confirmed', (closest.similarity >= {least_similarity}) IS TRUE)"""
-    compared = let("closest", model.closest_template("guess.family", "array_distinct(bigrams)"), finding)
-    judged = let("guess", model.prediction("concat(words, bigrams)"), f"IF(guess IS NULL, NULL, {compared})")
-    of_paragraph = let("words", _words("paragraph"), let("bigrams", _bigrams("words"), judged))
     paragraphs = f"split(coalesce(text, ''), {quote(PARAGRAPH_BREAK)})"
-    findings = f"array_compact(transform({paragraphs}, (paragraph, number) -> {of_paragraph}))"
-    return documents.select("doc_id", "text").selectExpr("doc_id", f"{findings} AS findings")
+    findings = f"transform({paragraphs}, (paragraph, number) -> {_paragraph_findings(model, least_similarity)})"
+    return documents.select("doc_id", "text").selectExpr("doc_id", f"flatten(array_compact({findings})) AS findings")

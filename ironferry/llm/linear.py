@@ -53,8 +53,9 @@ def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point:
         for step, change, curvature in reversed(history):
             shares.append(np.sum(step * direction) / curvature)
             direction = direction - shares[-1] * change
-        if history:
-            direction = direction * history[-1][2] / np.sum(history[-1][1] ** 2)
+        # Nothing is known of the curvature at first, and a step as long as the gradient would be halved many times.
+        scale = history[-1][2] / np.sum(history[-1][1] ** 2) if history else 1 / max(np.linalg.norm(gradient), 1)
+        direction = direction * scale
         for step, change, curvature in history:
             direction = direction + (shares.pop() - np.sum(change * direction) / curvature) * step
         while (trial := objective(point + direction))[0] > value + 1e-4 * np.sum(gradient * direction):

@@ -92,7 +92,7 @@ def draw_mixture(rows: DataFrame, mixture: Mixture = Mixture(), tokens: str = "n
 
     The draw depends on ``doc_id`` and the seed alone, so reruns and retried tasks agree, and so do repeated rows
     and all rows without id. Null is a value like any other in a dimension. A row whose tokens are null or not
-    positive has probability 0. Other columns are ignored.
+    positive has probability 0. Other columns are ignored, and an empty table gives no rows.
     """
     same_cell = " AND ".join(f"r.{name} <=> c.{name}" for name in map(identifier, mixture.dimensions))
     return sql(

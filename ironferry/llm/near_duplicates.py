@@ -223,7 +223,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, minhash
 
     A text shorter than a shingle is one shingle. A null or wordless text has none and is linked with nothing.
     The ``n_rows`` rows with one ``doc_id`` are one document, with the text whose hash is least. Rows without
-    ``doc_id`` cannot be linked and are left out. Other columns are ignored.
+    ``doc_id`` cannot be linked and are left out. Other columns are ignored, and an empty table gives no rows.
     """
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     signed = documents.select("doc_id", expr(TEXT_KEY), of_text(minhash.signatures, SIGNATURE).alias("signature"))

@@ -1,29 +1,38 @@
 """Approximate nearest neighbours by cosine, in the leaves of a k-means tree that a query visits.
 
-The tree is small and travels with the tasks. The vectors stay in Spark, in cells of neighbouring leaves, and a
-query is sent once to each cell in which it visits a leaf. How many leaves it visits is calibrated against exact
-answers to a sample of the queries.
+The top of the tree is grown on a sample, and tasks then grow subtrees below the leaves that are too full, so leaves
+stay small as the table grows. The tree travels with the tasks. The vectors stay in Spark, in cells of neighbouring
+leaves, and a query is sent once to each cell in which it visits a leaf. How many leaves it visits is calibrated
+against exact answers to a sample of the queries.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import arrow_udf, desc, expr
+from pyspark.sql.functions import arrow_udf, expr
 
-from ironferry.llm.frames import bounded_sample, narrow_side, stored
+from ironferry.llm.frames import bounded_sample, narrow_side, stored, uniform
 from ironferry.llm.kmeans_tree import KMeansTree
 from ironferry.sql import constant, constant_table, sql
+from ironferry.workspace import collect_bounded
 
 FOUND = "query_id bigint, vec_id bigint, score double"
 # Cells hold about so many vectors. One with more vectors or visitors is searched in tiles of this edge length.
 TILE = 2_048
 # The recall on the sample must exceed the target by so many standard errors.
 RECALL_MARGIN = 2
+# A leaf with so many times its share of vectors gets a subtree, grown on about so many of them.
+OVERFULL = 3
+SUBTREE_ROWS = 4_096
+MOST_DEEPENINGS = 4
+MAX_LENGTHS = 64
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ class TreeIndex:
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 500) -> int:
         """The fewest leaf visits that find ``recall`` of the true neighbours of a sample of the queries."""
-        sample = bounded_sample(self._fitting(queries), "vec_id", sample_queries).dropDuplicates(["vec_id"]).toArrow()
+        sample = bounded_sample(self._fitting(queries), "vec_id", sample_queries).toArrow()
         if not len(sample):
             return 1
 
@@ -109,8 +118,9 @@ class TreeIndex:
         wanted = dict(located.groupBy("query_id").agg(expr("collect_list(leaf)")).collect())
         found_at = []
         for query_id, vector in zip(sample["vec_id"].to_pylist(), _matrix(sample["embedding"])):
-            turn = {leaf: visit for visit, leaf in enumerate(self.tree.best_bins(vector), 1)}
-            found_at += [turn[leaf] for leaf in wanted.get(query_id, [])]
+            leaves = wanted.get(query_id, [])
+            reached = ((leaf, visit) for visit, leaf in enumerate(self.tree.best_bins(vector), 1) if leaf in leaves)
+            found_at += map(dict(islice(reached, len(set(leaves)))).get, leaves)
         margin = RECALL_MARGIN * np.sqrt(recall * (1 - recall) / max(len(found_at), 1))
         return int(np.quantile(found_at or [1], min(recall + margin, 1), method="inverted_cdf"))
 
@@ -149,33 +159,74 @@ class TreeIndex:
         return _ranked(tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), FOUND), k)
 
 
-def build_index(
-    vectors: DataFrame, sample_rows: int = 30_000, branching: int = 32, leaf_size: int = 64
-) -> TreeIndex | None:
-    """Grow a tree on at most ``sample_rows`` vectors and sort every vector into it; None if none is usable."""
-    usable = usable_vectors(vectors)
-    commonest = usable.groupBy(expr("size(embedding) AS size")).count().orderBy(desc("count"), "size").first()
-    if commonest is None:
-        return None
-    usable = usable.where(f"size(embedding) = {commonest['size']}")
-    sample = bounded_sample(usable, "vec_id", sample_rows).select("embedding").toArrow()
-    tree = KMeansTree.grow(_matrix(sample["embedding"]), branching, leaf_size)
-
+def _sorted_into(tree: KMeansTree, vectors: DataFrame) -> DataFrame:
     @arrow_udf("int")
     def leaf(embeddings: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(_matrix(embeddings)))
 
-    return TreeIndex(tree, stored(usable.withColumn("leaf", leaf("embedding"))))
+    return vectors.withColumn("leaf", leaf("embedding"))
+
+
+def _subtrees(rows: DataFrame, sizes: Mapping[int, int], branching: int, leaf_size: int) -> dict[int, KMeansTree]:
+    """For each leaf with one of the ``sizes``, a subtree that a task has grown on a sample of its rows."""
+    rates = {leaf: min(SUBTREE_ROWS / size, 1) for leaf, size in sizes.items()}
+
+    def grow(members: pa.Table) -> pa.Table:
+        leaf = members["leaf"][0].as_py()
+        tree = KMeansTree.grow(_matrix(members["embedding"]), branching, max(round(leaf_size * rates[leaf]), 8))
+        children = [[own.start, own.stop] for own in tree.children]
+        return pa.table({"leaf": [leaf], "centres": [tree.centres.tobytes()], "children": [children]})
+
+    by_leaf = constant([rates.get(leaf, 0) for leaf in range(max(rates) + 1)], "array<double>")
+    sample = rows.where(f"{uniform('vec_id', 'embedding')} < get({by_leaf}, leaf)").distinct()
+    grown = sample.groupBy("leaf").applyInArrow(grow, "leaf bigint, centres binary, children array<array<bigint>>")
+    return {
+        leaf: KMeansTree(np.frombuffer(centres).reshape(len(children), -1), [range(*own) for own in children])
+        for leaf, centres, children in grown.collect()
+    }
+
+
+def build_index(
+    vectors: DataFrame, sample_rows: int = 30_000, branching: int = 32, leaf_size: int = 64, max_leaves: int = 100_000
+) -> TreeIndex | None:
+    """Sort every vector into a tree; None if none is usable. The vectors must be of one length.
+
+    The top is grown on at most ``sample_rows`` of them. Leaves hold about ``leaf_size`` vectors, and more only if they
+    are of one direction or the tree would otherwise have many more than ``max_leaves``.
+    """
+    usable = usable_vectors(vectors)
+    if not (sample := bounded_sample(usable, "vec_id", sample_rows).select("embedding").toArrow()):
+        return None
+    tree, settled = KMeansTree.grow(_matrix(sample["embedding"]), branching, leaf_size), set()
+    rows = first_rows = stored(_sorted_into(tree, usable))
+    for _ in range(MOST_DEEPENINGS):
+        sizes = dict(rows.groupBy("leaf").count().collect())
+        share = max(leaf_size, sum(sizes.values()) // max_leaves)
+        overfull = {leaf: size for leaf, size in sizes.items() if size > OVERFULL * share and leaf not in settled}
+        subtrees = _subtrees(rows, overfull, branching, share) if overfull else {}
+        if not any(subtree.children[0] for subtree in subtrees.values()):
+            break
+        tree, settled = tree.grafted(subtrees), settled | overfull.keys()
+        rows = _sorted_into(tree, first_rows)
+    return TreeIndex(tree, rows if rows is first_rows else stored(rows))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95, **shape: int
+) -> DataFrame:
     """For each query its ``k`` nearest ``vectors`` found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have ``(vec_id, embedding)``; other columns are ignored. The score is the cosine in double
-    precision, ties go to the smaller ``vec_id``, and a query never finds its own id. Only ``usable_vectors`` of the
-    most common length take part. An id that is repeated stands once in a result, with its best score.
+    Both inputs have ``(vec_id, embedding)``; other columns are ignored, and an empty one gives no rows. The score is
+    the cosine in double precision, ties go to the smaller ``vec_id``, and a query never finds its own id. Only
+    ``usable_vectors`` take part, and a query is answered from those of its own length. An id that is repeated stands
+    once in a result, with its best score. ``shape`` holds options of ``build_index``.
     """
-    index = build_index(vectors)
-    if index is None:
-        return _ranked(constant_table(vectors.sparkSession, [], FOUND), k)
-    return index.search(queries, k, index.calibrate(queries, k, recall))
+    lengths = usable_vectors(queries).selectExpr("size(embedding)").distinct()
+    found = []
+    for (length,) in sorted(collect_bounded(lengths, MAX_LENGTHS, "vector lengths")):
+        if index := build_index(vectors.where(f"size(embedding) = {length}"), **shape):
+            found.append(index.search(queries, k, index.calibrate(queries, k, recall)))
+    if len(found) == 1:
+        return found[0]
+    nothing = constant_table(vectors.sparkSession, [], FOUND)
+    return _ranked(reduce(DataFrame.union, (one.drop("rank") for one in found), nothing), k)

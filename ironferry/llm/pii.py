@@ -6,18 +6,19 @@ which also sees a span's kind, shape and neighbouring word. Texts are handled ro
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from ironferry.functions.arrays import let, scan
 from ironferry.llm.expressions import hashed, logistic, weight_sum
-from ironferry.llm.frames import stored
+from ironferry.llm.frames import bounded_sample, stored
 from ironferry.llm.label_model import LabelModel, fit_label_model
 from ironferry.llm.linear import SparseRows, fit_logistic
 from ironferry.llm.pii_kinds import KINDS, LABELLERS, Kind, votes
-from ironferry.sql import quote, sql
+from ironferry.sql import constant, constant_table, quote
 
 BUCKETS = 1 << 13
 CONTEXT_CHARS = 24
@@ -46,14 +47,26 @@ def _candidates() -> str:
     return let("has_digit", has_digit, f"concat({', '.join(map(_candidates_of, KINDS))})")
 
 
+def _opinion_features(span: str) -> str:
+    cast = f"array_compact(transform({span}.votes, (vote, i) -> IF(vote = 0, NULL, concat(i, '=', vote))))"
+    return hashed(f"array_append({cast}, {span}.kind)", BUCKETS)
+
+
 def _features(span: str) -> str:
     shape = f"{span}.value"
     for letters, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]+", "9")):
         shape = f"regexp_replace({shape}, {quote(letters)}, '{symbol}')"
-    cast = f"array_compact(transform({span}.votes, (vote, i) -> IF(vote = 0, NULL, concat(i, '=', vote))))"
     last_word = rf"regexp_extract({span}.before, r'(\p{{L}}+)\P{{L}}*\z', 1)"
-    own = f"array({span}.kind, concat({span}.kind, ' as ', {shape}), concat({span}.kind, ' after ', {last_word}))"
-    return hashed(f"concat({cast}, {own})", BUCKETS)
+    own = f"array(concat({span}.kind, ' as ', {shape}), concat({span}.kind, ' after ', {last_word}))"
+    return f"concat({_opinion_features(span)}, {hashed(own, BUCKETS)})"
+
+
+def _all_opinions(spark: SparkSession) -> DataFrame:
+    """``(votes, features)`` of a span of every kind with every pattern of votes, and with nothing else known of it."""
+    patterns = constant(list(product((-1, 0, 1), repeat=len(LABELLERS))), "array<array<int>>")
+    kinds = constant_table(spark, ({"kind": kind.name} for kind in KINDS), "kind string")
+    spans = kinds.selectExpr("kind", f"explode({patterns}) AS votes").selectExpr("votes", "struct(*) AS span")
+    return spans.selectExpr("votes", f"{_opinion_features('span')} AS features")
 
 
 @dataclass(frozen=True)
@@ -74,19 +87,14 @@ class SpanModel:
 def fit_span_model(documents: DataFrame, examples_per_pattern: int = 200) -> SpanModel:
     """Estimate the labellers' reliabilities on all candidates of all documents, and train the span classifier.
 
-    It sees at most ``examples_per_pattern`` different spans for each of the 243 possible patterns of votes.
+    It sees at most ``examples_per_pattern`` different spans for each of the 243 possible patterns of votes. It is also
+    shown every pattern on its own, so that it follows the label model on spans unlike any in the corpus.
     """
     described = f"span -> named_struct('votes', span.votes, 'features', {_features('span')})"
     candidates = stored(documents.select("text").selectExpr(f"inline(transform({_candidates()}, {described}))"))
     labellers = fit_label_model(candidates, LABELLERS)
-    examples = sql(
-        f"""SELECT votes, features
-            FROM (SELECT *, row_number() OVER (PARTITION BY votes ORDER BY xxhash64(features)) AS place
-                  FROM (SELECT DISTINCT votes, features FROM candidates))
-            WHERE place <= {examples_per_pattern}""",
-        candidates=candidates,
-    ).collect()
-    examples.sort()
+    sample = bounded_sample(stored(candidates.distinct()), "features", examples_per_pattern, "votes")
+    examples = sorted(sample.unionByName(_all_opinions(documents.sparkSession)).collect())
     features, targets = SparseRows.of([row.features for row in examples]), [row.votes for row in examples]
     return SpanModel(labellers, *fit_logistic(features, labellers.posterior(targets), BUCKETS, PENALTY))
 
@@ -96,7 +104,7 @@ def personal_spans(documents: DataFrame, model: SpanModel | None = None, thresho
 
     Positions count code points from 0, the end exclusive. Spans are ordered by kind as in ``KINDS``, then by start;
     those of different kinds may overlap. Without a ``model``, one is fitted to the documents. A null or empty text
-    has no spans. Repeated rows are each reported, and other columns are ignored.
+    has no spans. Repeated rows are each reported, other columns are ignored, and an empty table gives no rows.
     """
     spans = (model or fit_span_model(documents)).spans(threshold)
     return documents.select("doc_id", "text").selectExpr("doc_id", f"{spans} AS spans")

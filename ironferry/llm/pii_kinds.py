@@ -32,6 +32,8 @@ IBAN_COUNTRIES = "AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE".split()
 # How well-known services start their access keys.
 KEY_PREFIXES = "AIza AKIA ASIA gho_ ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-".split()
 STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Rd Road St Street Way".split()
+# What stands directly before the name of a person.
+TITLES = "dr dra frau herr madame mme monsieur mr mrs ms prof professor señor señora sr sra"
 # Words after which a number or code names a thing, not a person.
 COUNTER_CUES = "build checksum commit digest hash invoice isbn md5 order release revision sha sha1 sha256 sku version"
 
@@ -50,8 +52,8 @@ class Kind:
     """Spans match ``pattern`` and are ``valid``; ``hint`` is a cheap condition that every text with one meets.
 
     ``form``, ``head`` and ``tail`` are votes: true for, false against, null to abstain. One of the ``cues`` shortly
-    before a span speaks for it, and their absence against it if it ``needs_cue``. Spans of a ``base`` kind count
-    whatever the votes.
+    before a span speaks for it, as does the condition ``is_cued``. Their absence speaks against it on the condition
+    ``needs_cue``. Spans of a ``base`` kind count whatever the votes.
     """
 
     name: str
@@ -63,7 +65,8 @@ class Kind:
     head: str = "NULL"
     tail: str = "NULL"
     cues: str = ""
-    needs_cue: bool = False
+    is_cued: str = "false"
+    needs_cue: bool | str = False
 
 
 def _listed(part: str, entries: list[str]) -> str:
@@ -91,6 +94,12 @@ _MAIL_CUES = "contact correo courriel e-mail email mail write"
 _CARD_CUES = "amex card carte karte kreditkarte mastercard tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _NAME_PARTS = "split(lower(value), ' ')"
+_GIVEN_NAME = f"exists(slice({_NAME_PARTS}, 1, 2), part -> {_listed('part', GIVEN_NAMES)})"
+_FAMILY_NAME = _listed("lower(substring_index(value, ' ', -1))", FAMILY_NAMES)
+_AFTER_TITLE = rf"(?<!\p{{L}})(?:(?:{'|'.join(TITLES.split())})\.?|name is) \z"
+_TITLED = f"(rlike(before, {quote(_AFTER_TITLE)}) OR {_listed(f'{_NAME_PARTS}[0]', TITLES.split())})"
+# A card number in one of its usual groupings, starting as those of the large issuers do.
+_CARD = r"(?=[3-6]|2[2-7])(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,19})(?!\d)"
 _LAST_WORD = "lower(regexp_extract(value, '(?<![A-Za-z])[A-Za-z]++$', 0))"
 _KNOWN_DOMAIN = f"nullif({_listed(_LAST_WORD, TOP_LEVEL_DOMAINS)}, false)"
 
@@ -128,6 +137,13 @@ KINDS = (
         needs_cue=True,
     ),
     Kind("shortcard", r"(?<!\+)[0-9](?:[ -]?[0-9])++", valid=_luhn(13, 15), cues=_CARD_CUES, needs_cue=True),
+    Kind(
+        "innercard",
+        rf"(?<!\d)(?:(?<=\d[ -]){_CARD}|{_CARD}(?=[ -]\d))",
+        valid=_luhn(15, 19),
+        head="true",
+        cues=_CARD_CUES,
+    ),
     Kind(
         "ssn",
         r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -169,10 +185,11 @@ KINDS = (
         r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)++",
         hint="true",
         form=let("parts", _NAME_PARTS, "size(parts) <= 4 AND size(array_distinct(parts)) = size(parts)"),
-        head=f"exists(slice({_NAME_PARTS}, 1, 2), part -> {_listed('part', GIVEN_NAMES)})",
-        tail=_listed("lower(substring_index(value, ' ', -1))", FAMILY_NAMES),
-        cues="author contact customer dear dr frau herr madame monsieur mr mrs ms name patient señor señora signed",
-        needs_cue=True,
+        head=f"IF({_GIVEN_NAME}, true, nullif({_TITLED}, true))",
+        tail=f"IF({_FAMILY_NAME}, true, nullif({_TITLED}, true))",
+        cues=f"author contact customer dear name patient signed {TITLES}",
+        is_cued=_TITLED,
+        needs_cue=f"NOT ({_GIVEN_NAME} AND {_FAMILY_NAME})",
     ),
 )
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.base)
@@ -186,7 +203,7 @@ def _mentions(words: str) -> str:
 def votes(kind: Kind) -> str:
     """The votes of the ``LABELLERS`` on ``value``, given the lower-case text ``before`` it and what comes ``after``."""
     boundary = r"NOT (rlike(before, r'[\w/]\z') OR rlike(after, r'\A[\w/]'))"
-    context = f"""CASE WHEN {_mentions(kind.cues)} THEN true
+    context = f"""CASE WHEN {_mentions(kind.cues)} OR {kind.is_cued} THEN true
                        WHEN {kind.needs_cue} OR {_mentions(COUNTER_CUES)} THEN false END"""
     opinions = (kind.form, boundary, kind.head, kind.tail, context)
     return f"array({', '.join(f'coalesce(2 * int({opinion}) - 1, 0)' for opinion in opinions)})"

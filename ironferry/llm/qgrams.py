@@ -25,7 +25,7 @@ CODES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
-class _Folded:
+class Folded:
     """Texts end to end, in lower case and with single spaces, and where each character was before."""
 
     codes: np.ndarray
@@ -33,7 +33,7 @@ class _Folded:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, gap: int) -> "_Folded":
+    def of(cls, texts: pa.Array, gap: int) -> "Folded":
         lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         starts = np.cumsum(lengths + gap) - lengths
         codes = code_points((" " * gap).join(["", *pc.utf8_lower(texts).to_pylist(), ""])).copy()
@@ -190,7 +190,7 @@ class PassageIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Passage, row, start, end and edits of occurrences; several seeds may report one, or overlapping parts."""
-        folded = _Folded.of(texts, gap=self._stride)
+        folded = Folded.of(texts, gap=self._stride)
         for places, spots in self._seeds(folded.codes, self._slots(folded.codes)):
             for passage, start, end, edits in self._align(folded.codes, places, spots):
                 yield passage, *folded.locate(start, end), edits

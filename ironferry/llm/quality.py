@@ -1,5 +1,6 @@
 """A quality classifier that needs no labels: heuristics vote, a label model weighs them, and a scorer learns."""
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
-from ironferry.llm.batches import Words, count_pairs, hash_strings, nest, of_text, record, scramble, split_words
+from ironferry.llm.batches import Words, count_pairs, hash_strings, nest, of_text, ranges, record, scramble, split_words
 from ironferry.llm.frames import bounded_sample, stored
 from ironferry.llm.label_model import Accuracy, LabelModel, fit_label_model
 from ironferry.llm.linear import SparseRows, fit_logistic, sigmoid
@@ -22,6 +23,23 @@ BLANK_EXAMPLES = 30
 PENALTY = 0.02
 TEXT_KEY = "xxhash64(text) AS text_key"
 
+# A longer run without white space is judged by its characters: in pairs where the script has no spaces (Thai to
+# Khmer, kana, Han), and else in eights.
+LONGEST_WORD = 40
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+OVERLONG = re.compile(rf"\S{{{LONGEST_WORD + 1},}}", re.ASCII)
+PIECE = re.compile(rf"[{UNSPACED}]{{1,2}}|[^{UNSPACED}\u3000-\u303F\uFF00-\uFF20]{{1,8}}")
+
+# A corpus may lack some kinds of junk, so so many of the examples are also shown to the labellers in spoilt forms.
+SPOILT_EXAMPLES = 60
+SPOILERS = (
+    "repeat(substring_index(left(text, 400), ' ', 1 + turn % 4) || ' ', 8 + turn)",
+    r"repeat(substring_index(left(text, 400), ' ', 5 + turn % 30) || '\n', 4 + turn % 7 * 8)",
+    "repeat(replace(left(text, 1 + turn % 12), ' '), 100 + turn)",
+    "repeat(substr('#*=-.!', 1 + turn % 6, 1), 100 + 20 * turn)",
+    "base64(binary(left(text, 200 + 20 * turn)))",
+)
+
 WORD_TRAITS = {
     "shouted": r"^\P{Ll}*\p{Lu}\p{Lu}\P{Ll}*$",
     "symbolic": r"^[^\pL\pN]+$",
@@ -47,6 +65,7 @@ class Labeller(NamedTuple):
 LABELLERS = {
     "stuttering": Labeller(0.1, 0.3, 4),
     "repeated_pairs": Labeller(0.35, 0.55, 4),
+    "looped": Labeller(0.4, 0.7, 12),
     "narrow_vocabulary": Labeller(0.2, 0.3, 4),
     "shouted": Labeller(0.2, 0.5, 2),
     "symbolic": Labeller(0.1, 0.25, 2),
@@ -58,6 +77,19 @@ LABELLERS = {
 }
 # Good text rarely offends a heuristic, whereas any one heuristic catches only a part of all junk.
 EXPECTED_ACCURACY = Accuracy(sensitivity=0.98, specificity=0.3)
+EXPECTED_GOOD_SHARE = 0.8
+
+
+def _words(texts: pa.Array) -> Words:
+    """The words of the texts, with overlong ones cut into pieces."""
+    words = split_words(texts)
+    overlong = np.flatnonzero(words.per_text((pc.utf8_length(words.vocabulary).to_numpy() > LONGEST_WORD)[words.ids]))
+    if not len(overlong):
+        return words
+    spaced = texts.to_pylist()
+    for row in overlong:
+        spaced[row] = OVERLONG.sub(lambda run: " ".join(PIECE.findall(run[0])), spaced[row])
+    return split_words(pa.array(spaced, pa.string()))
 
 
 def _traits(words: Words) -> dict[str, np.ndarray]:
@@ -73,49 +105,65 @@ def _before(words: Words, values: np.ndarray) -> np.ndarray:
     return np.where(np.diff(words.rows, prepend=-1) == 0, np.roll(values, 1), -1)
 
 
-def _measures(words: Words) -> dict[str, np.ndarray]:
+def _repeated_share(words: Words, hashes: np.ndarray) -> np.ndarray:
+    distinct = np.bincount(count_pairs(words.rows, hashes >> 33)[0], minlength=words.height)
+    return 1 - distinct / np.maximum(words.per_text(), 1)
+
+
+def _objections(words: Words, traits: dict[str, np.ndarray]) -> np.ndarray:
+    """By text and labeller, where the measure lies from good (0) to bad (1); NaN if there are too few words."""
     counts, previous = np.maximum(words.per_text(), 1), _before(words, words.ids)
-    shares = {name: words.per_text(has[words.ids]) / counts for name, has in _traits(words).items()}
-    hashes = hash_strings(words.vocabulary)
-    pairs = (scramble(hashes)[words.ids] + np.where(previous < 0, 0, hashes[previous])) >> 33
-    distinct_pairs = np.bincount(count_pairs(words.rows, pairs)[0], minlength=words.height)
+    shares = {name: words.per_text(has[words.ids]) / counts for name, has in traits.items()}
+    hashes, places = hash_strings(words.vocabulary)[words.ids], ranges(np.zeros(words.height, int), words.per_text())
+    pairs = scramble(hashes) + np.roll(hashes, 1) * (places >= 1)
     distinct_words = np.bincount(words.frequencies()[0], minlength=words.height)
-    return shares | {
+    measures = shares | {
         "stuttering": words.per_text(previous == words.ids) / counts,
-        "repeated_pairs": 1 - distinct_pairs / counts,
+        "repeated_pairs": _repeated_share(words, pairs),
+        "looped": _repeated_share(words, scramble(pairs) + np.roll(pairs, 2) * (places >= 2)),
         "narrow_vocabulary": 1 - np.log1p(distinct_words) / np.log1p(counts),
         "not_plain": 1 - shares["plain"],
         "chopped": shares["closing"],
         "no_function_words": 1 - shares["short"],
     }
+    objections = [
+        np.where(counts < least_words, np.nan, (measures[name] - good) / (bad - good))
+        for name, (good, bad, least_words) in LABELLERS.items()
+    ]
+    return np.column_stack(objections).clip(0, 1)
 
 
 def cast_votes(texts: pa.Array) -> pa.Array:
     """The votes of all ``LABELLERS`` on each text."""
-    words = split_words(texts)
-    measures, counts = _measures(words), words.per_text()
-    votes = [
-        np.select([counts < least_words, measures[name] <= good, measures[name] >= bad], [0, 1, -1])
-        for name, (good, bad, least_words) in LABELLERS.items()
-    ]
-    return pa.array(list(np.column_stack(votes).astype(np.int8)), pa.list_(pa.int8()))
+    words = _words(texts)
+    objections = _objections(words, _traits(words))
+    return pa.array(list(np.int8(objections == 0) - np.int8(objections == 1)), pa.list_(pa.int8()))
 
 
-def _word_features(words: Words) -> list[np.ndarray]:
-    """Three hashed features per word: itself, its traits and whether it is a repeat, and its and the last traits."""
-    shapes = sum(has.astype(np.int64) << bit for bit, has in enumerate(_traits(words).values()))[words.ids]
+def _features(texts: pa.Array) -> tuple[Words, list[np.ndarray], np.ndarray]:
+    """Three hashed features per word: itself, its traits and whether it is a repeat, and its and the last traits.
+
+    Repetition shows in no single word, so each text also has its ``_objections``, which follow the hashed buckets.
+    """
+    words = _words(texts)
+    traits = _traits(words)
+    shapes = sum(has.astype(np.int64) << bit for bit, has in enumerate(traits.values()))[words.ids]
     with_repeat = shapes << 2 | (_before(words, words.ids) == words.ids) << 1
     with_previous = ((_before(words, shapes) + 1) << len(WORD_TRAITS) | shapes) << 1 | 1
     hashed = [scramble(code.astype(np.uint64)) for code in (with_repeat, with_previous)]
-    return [values % FEATURE_BUCKETS for values in (hash_strings(words.vocabulary)[words.ids], *hashed)]
+    buckets = [values % FEATURE_BUCKETS for values in (hash_strings(words.vocabulary)[words.ids], *hashed)]
+    return words, buckets, np.nan_to_num(_objections(words, traits)) ** 2
 
 
-def _feature_lists(texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    features = _word_features(words)
+def feature_lists(texts: pa.Array) -> pa.Array:
+    """Each text's features as a list of ``(bucket, value)``."""
+    words, features, objections = _features(texts)
     rows, buckets, counts = count_pairs(np.tile(words.rows, len(features)), np.concatenate(features))
-    values = counts / (words.per_text()[rows] + SMOOTHING_WORDS)
-    return nest(rows, record(bucket=buckets.astype(np.int32), value=values.astype(np.float32)), len(texts))
+    objected, labellers = np.nonzero(objections)
+    values = np.append(counts / (words.per_text()[rows] + SMOOTHING_WORDS), objections[objected, labellers])
+    rows, buckets = np.append(rows, objected), np.append(buckets, FEATURE_BUCKETS + labellers)
+    order = np.argsort(rows, kind="stable")
+    return nest(rows[order], record(bucket=np.int32(buckets[order]), value=np.float32(values[order])), len(texts))
 
 
 @dataclass(frozen=True)
@@ -125,9 +173,10 @@ class QualityModel:
     bias: float
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        counts, sums = words.per_text(), words.per_text(sum(self.weights[bucket] for bucket in _word_features(words)))
-        return pa.array(np.where(counts > 0, sigmoid(self.bias + sums / (counts + SMOOTHING_WORDS)), 0.0))
+        words, features, objections = _features(texts)
+        counts, sums = words.per_text(), words.per_text(sum(self.weights[bucket] for bucket in features))
+        logits = self.bias + sums / (counts + SMOOTHING_WORDS) + objections @ self.weights[FEATURE_BUCKETS:]
+        return pa.array(np.where(counts > 0, sigmoid(logits), 0.0))
 
     def score(self) -> Column:
         """The probability that the whole ``text`` is good prose; 0 if it is null or has no words."""
@@ -138,21 +187,24 @@ def fit_quality_model(documents: DataFrame, max_examples: int = 4_500) -> Qualit
     """Estimate the labellers' accuracies on all documents, then train the scorer on the posterior labels.
 
     The scorer sees at most ``max_examples`` different texts, in equal parts those that a labeller objects to,
-    those that some approve of, and those that none dares to judge.
+    those that some approve of, and those that none dares to judge. The labellers also judge spoilt copies of a few.
     """
     texts = documents.selectExpr(TEXT_KEY, "text")
     voted = stored(texts.select("text_key", of_text(cast_votes, "array<tinyint>").alias("votes")))
-    labellers = fit_label_model(voted, dict.fromkeys(LABELLERS, EXPECTED_ACCURACY))
+    labellers = fit_label_model(voted, dict.fromkeys(LABELLERS, EXPECTED_ACCURACY), EXPECTED_GOOD_SHARE)
     leaning = "IF(array_min(votes) < 0, -1, array_max(votes))"
-    sample = bounded_sample(voted.distinct(), "text_key", max_examples // 3, leaning)
-    examples = texts.join(sample.hint("broadcast"), "text_key").dropDuplicates(["text_key"])
-    features = of_text(_feature_lists, "array<struct<bucket int, value float>>").alias("features")
-    table = examples.select("text_key", "votes", features).toArrow().sort_by("text_key")
+    sample = bounded_sample(stored(voted.distinct()), "text_key", max_examples // 3, leaning)
+    examples = stored(texts.join(sample.select("text_key").hint("broadcast"), "text_key").dropDuplicates(["text_key"]))
+    spoilt = examples.orderBy("text_key").limit(SPOILT_EXAMPLES).selectExpr("text", "int(pmod(text_key, 97)) AS turn")
+    shown = examples.select("text").union(spoilt.selectExpr(f"explode(array({', '.join(SPOILERS)}))"))
+    votes = of_text(cast_votes, "array<tinyint>").alias("votes")
+    features = of_text(feature_lists, "array<struct<bucket int, value float>>").alias("features")
+    table = shown.select(expr(TEXT_KEY), votes, features).toArrow().sort_by("text_key")
     lists = table["features"].combine_chunks()
     buckets, values = (field.to_numpy() for field in lists.flatten().flatten())
     matrix = SparseRows(pc.list_parent_indices(lists).to_numpy(), buckets, values, len(table) + BLANK_EXAMPLES)
     targets = np.append(labellers.posterior(table["votes"].to_pylist()), [labellers.positive_share] * BLANK_EXAMPLES)
-    weights, bias = fit_logistic(matrix, targets, FEATURE_BUCKETS, PENALTY)
+    weights, bias = fit_logistic(matrix, targets, FEATURE_BUCKETS + len(LABELLERS), PENALTY)
     return QualityModel(labellers, weights.astype(np.float32), bias)
 
 
@@ -160,7 +212,7 @@ def quality_scores(documents: DataFrame, model: QualityModel | None = None, thre
     """Per row: ``doc_id``, ``score``, and ``kept`` if the score reaches ``threshold``.
 
     Without a ``model``, one is fitted to the documents. Only ``text`` is judged, so repeated rows fare alike
-    and other columns do not matter. A null or wordless text scores 0.
+    and other columns do not matter. A null or wordless text scores 0, and an empty table gives no rows.
     """
     scored = documents.select("doc_id", (model or fit_quality_model(documents)).score().alias("score"))
     return scored.withColumn("kept", expr(f"score >= {threshold}"))

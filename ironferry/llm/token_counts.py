@@ -65,8 +65,8 @@ def token_counts(documents: DataFrame, model_path: str, common_pre_tokens: int =
     where the texts lie, and only the others are shuffled. That choice of route never changes a count.
 
     A null text counts as empty. Repeated rows and rows without ``doc_id`` each get their own result, and other
-    columns are ignored. ``model_path`` is a file for ``load_tokenizer``, and need only be readable where the job is
-    submitted.
+    columns are ignored; an empty table gives no rows. ``model_path`` is a file for ``load_tokenizer``, and need only be
+    readable where the job is submitted.
     """
     tokenizer, texts = load_tokenizer(model_path), documents.select("doc_id", "text")
     tallied = texts.select(

@@ -49,7 +49,8 @@ def document_topics(documents: DataFrame, topics: int = 8) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``lang``, ``n_words``, and a ``topic`` from 0, or null without words.
 
     Documents are clustered by how they deviate from the mean of their language. Otherwise the topics would be the
-    languages once more.
+    languages once more. On a tie the smaller topic wins. Repeated rows each count and are each returned, null is a
+    language like any other, other columns are ignored, and an empty table gives no rows.
     """
     profiled = of_text(_profiles, "struct<n_words bigint, profile array<float>>").alias("profiled")
     profiles = stored(documents.select("doc_id", "source", "lang", profiled).select("*", "profiled.*").drop("profiled"))

@@ -2,9 +2,11 @@
 
 A feature says that an n-gram occurs anywhere in the text, so one insult weighs as much in a long text as in
 a short one. Only n-grams whose counts differ significantly between the classes are used, since the noise of
-all others would add up in long texts.
+all others would add up in long texts. Beside the n-grams within words there are those around each space, which tell
+phrases apart, and single symbols such as emoji.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,23 +17,36 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
-from ironferry.llm.batches import code_points, count_pairs, nest, of_text, ranges, scramble, slices, split_words
+from ironferry.llm.batches import (
+    Words,
+    code_points,
+    count_pairs,
+    hash_strings,
+    nest,
+    of_text,
+    ranges,
+    scramble,
+    slices,
+    split_words,
+)
 from ironferry.llm.frames import bounded_sample, stored
 from ironferry.llm.linear import SparseRows, fit_logistic, minimise, sigmoid
 from ironferry.sql import sql
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 12
+# The n-grams around a space reach so far into the words on both sides.
+SPANNING_REACHES = (3, 6)
 BUCKETS = 1 << 22
 BLOCKS = 64
-COUNTING_TASKS = 6
+# Every counting task hands on a full set of buckets, so it is given about so much text.
+COUNTING_TASK_CHARS = 5_000_000
 # The likelihood-ratio statistic from which an n-gram counts as evidence; chance gets 1 in 10,000 that far.
 LEAST_EVIDENCE = 15
 PENALTY = 10.0
 
 
-def _word_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _word_grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the word and the bucket of every n-gram of the words, whose ends count as characters."""
-    words = pc.replace_substring_regex(vocabulary, r"^[^\pL\pN]+|[^\pL\pM\pN]+$", "")
     codes = code_points("".join(f" {word} " for word in words.to_pylist()))
     lengths = pc.utf8_length(words).to_numpy() + 2
     owners, ends = np.arange(len(words)).repeat(lengths), np.cumsum(lengths)
@@ -44,15 +59,40 @@ def _word_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
         owners, places, hashes = owners[goes_on], places[goes_on] + 1, hashes[goes_on]
 
 
+def _spanning_grams(words: Words, cores: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each reach, the row and the bucket of the n-gram around every space."""
+    spaces = np.flatnonzero(np.diff(words.rows) == 0)
+    for reach in SPANNING_REACHES:
+        ends, starts = (hash_strings(pc.utf8_slice_codeunits(cores, *part)) for part in ((-reach,), (0, reach)))
+        hashes = scramble(ends + reach)[words.ids[spaces]] + starts[words.ids[spaces + 1]]
+        yield words.rows[spaces], (hashes % BUCKETS).astype(np.int32)
+
+
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the bucket of every symbol."""
+    codes = code_points("".join(texts.to_pylist()))
+    is_symbol = np.bincount(codes) > 0
+    is_symbol[is_symbol] = [unicodedata.category(chr(code))[0] == "S" for code in np.flatnonzero(is_symbol)]
+    places = np.flatnonzero(is_symbol[codes])
+    rows = np.searchsorted(np.cumsum(pc.utf8_length(texts).to_numpy()), places, side="right")
+    return rows, (scramble(codes[places].astype(np.uint64)) % BUCKETS).astype(np.int32)
+
+
 def _text_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and bucket of each text's distinct n-grams, as far as their buckets are marked in ``wanted``."""
     words = split_words(pc.utf8_lower(texts))
-    owners, buckets = map(np.concatenate, zip(*_word_grams(words.vocabulary)))
+    trimmed = pc.replace_substring_regex(words.vocabulary, r"^[^\pL\pN]+|[^\pL\pM\pN]+$", "")
+    cores = pc.if_else(pc.equal(trimmed, ""), words.vocabulary, trimmed)
+    owners, buckets = map(np.concatenate, zip(*_word_grams(cores)))
     keep = wanted[buckets]
     owners, buckets, _ = count_pairs(owners[keep], buckets[keep])
-    sizes = np.bincount(owners, minlength=len(words.vocabulary))
+    sizes = np.bincount(owners, minlength=len(cores))
     rows, ids, _ = words.frequencies()
-    return count_pairs(rows.repeat(sizes[ids]), buckets[ranges((np.cumsum(sizes) - sizes)[ids], sizes[ids])])[:2]
+    found = [(rows.repeat(sizes[ids]), buckets[ranges((np.cumsum(sizes) - sizes)[ids], sizes[ids])])]
+    for rows, buckets in (*_spanning_grams(words, cores), _symbols(texts)):
+        keep = wanted[buckets]
+        found.append((rows[keep], buckets[keep]))
+    return count_pairs(*map(np.concatenate, zip(*found)))[:2]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +107,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     """All buckets with significant evidence in order, their log-count ratios, and their occurrences in all."""
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    totals = np.array([sizes.get(0, 0), sizes.get(1, 0)])
+    *sizes, chars = examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)", "sum(length(text))").first()
+    totals, tasks = np.array(sizes), 1 + (chars or 0) // COUNTING_TASK_CHARS
     shares = (totals + 1) / (totals.sum() + 2)
 
     def weigh_block(parts: pa.Table) -> pa.Table:
@@ -87,7 +127,7 @@ def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
             }
         )
 
-    blocks = examples.coalesce(COUNTING_TASKS).mapInArrow(_count_grams, "block bigint, counts binary").groupBy("block")
+    blocks = examples.repartition(tasks).mapInArrow(_count_grams, "block bigint, counts binary").groupBy("block")
     grams = blocks.applyInArrow(weigh_block, "bucket bigint, texts bigint, ratio double")
     telling = grams.toArrow().sort_by("bucket")
     return telling["bucket"].to_numpy(), telling["ratio"].to_numpy(), int(telling["texts"].to_numpy().sum())
@@ -191,7 +231,7 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel, threshold: float
     """Per row: ``doc_id``, ``score``, and ``predicted``, which is 1 if the score reaches ``threshold``, else 0.
 
     Only ``text`` is judged, so repeated rows fare alike and other columns do not matter. A null or empty text
-    gets the score of a text without any telling n-gram.
+    gets the score of a text without any telling n-gram, and an empty table gives no rows.
     """
     scored = documents.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", expr(f"int(score >= {threshold})"))

@@ -10,7 +10,7 @@ from ironferry.llm.expressions import ascii_lower, hashed, logistic, weight_sum
 from ironferry.llm.frames import bounded_sample, stored
 from ironferry.llm.linear import SparseRows, fit_logistic
 from ironferry.sql import sql
-from ironferry.workspace import lookup_side
+from ironferry.workspace import lookup_side, shuffled_side
 
 GRAM_LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 16
@@ -53,26 +53,43 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 20_000) -> UrlModel:
     return UrlModel(*fit_logistic(SparseRows.of(features), targets, BUCKETS, PENALTY))
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each host the rules of itself and its parent domains, the winning ones first."""
-    rules = sql(
-        f"""SELECT DISTINCT {ascii_lower("host")} AS domain, coalesce(path, '') AS prefix, verdict
-            FROM rules WHERE host != '' AND verdict IN ('allow', 'block')""",
-        rules=rules,
-    )
+def _prefix_lengths(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each host, those of its domains that have rules, each with the different lengths of their paths."""
     depth = rules.selectExpr(r"coalesce(max(size(split(domain, r'\.'))), 1)").first()[0]
     return sql(
         f"""
-        SELECT host, sort_array(collect_list(struct(length(domain || prefix), verdict, domain, prefix)), false) AS rules
+        SELECT host, collect_list(struct(domain, chars)) AS lengths
         FROM (SELECT host, explode(array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))))
                            AS domain
               FROM (SELECT DISTINCT host FROM hosts))
-        JOIN rules USING (domain) GROUP BY host""",
+        JOIN (SELECT DISTINCT domain, length(prefix) AS chars FROM rules) USING (domain) GROUP BY host""",
         hosts=hosts,
         rules=rules,
     )
 
 
+def _winning_rules(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``fitting`` rule of each host and path that has one.
+
+    A path is looked up once for each length that its host's rules have, however many rules there are.
+    """
+    rules = sql(
+        f"""SELECT {ascii_lower("host")} AS domain, coalesce(path, '') AS prefix, max(verdict) AS verdict
+            FROM rules WHERE host != '' AND verdict IN ('allow', 'block') GROUP BY 1, 2""",
+        rules=rules,
+    ).transform(lookup_side)
+    return sql(
+        """
+        SELECT host, path, max(struct(length(domain || prefix), verdict, domain, prefix)) AS fitting
+        FROM (SELECT host, path, domain, left(path, chars) AS prefix
+              FROM parsed JOIN by_host USING (host) LATERAL VIEW inline(lengths) AS domain, chars)
+        JOIN rules USING (domain, prefix) GROUP BY host, path""",
+        parsed=parsed,
+        by_host=lookup_side(_prefix_lengths(parsed, rules)),
+        rules=rules,
+    )
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``score``.
 
@@ -81,16 +98,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
 
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the path what
     follows that up to ``?`` or ``#``. Both are empty for a URL that is null or has no ``://``. Repeated rows are each
-    judged. Other columns, and rules without host or with another verdict, are ignored.
+    judged. Other columns, and rules without host or with another verdict, are ignored. No pages give no rows.
     """
     parsed = stored(pages.selectExpr("page_id", f"{HOST} AS host", f"{PATH} AS path"))
     return sql(
         f"""
         SELECT page_id, host, path, fitting.domain || fitting.prefix AS rule,
                coalesce(fitting.verdict, IF(score > {threshold}, 'block', 'allow')) AS verdict, score
-        FROM (SELECT page_id, host, path, {model.score()} AS score,
-                     get(filter(rules, rule -> startswith(path, rule.prefix)), 0) AS fitting
-              FROM parsed LEFT JOIN by_host USING (host))""",
+        FROM (SELECT *, {model.score()} AS score FROM parsed) LEFT JOIN winners USING (host, path)""",
         parsed=parsed,
-        by_host=lookup_side(_rules_by_host(parsed, rules)),
+        winners=shuffled_side(stored(_winning_rules(parsed, rules))),
     )

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -70,6 +71,12 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def inner_cards(text: str) -> list[str]:
+    """The valid card numbers of sixteen digits that a space joins to further digits."""
+    runs = (run.split() for run in re.findall("[0-9]+(?: [0-9]+)+", text))
+    return [number for run in runs for number in run if len(number) == 16 and _luhn(_digits(number))]
+
+
 def fewest_edits(passage: str, text: str) -> int:
     """The edit distance between ``passage`` and the substring of ``text`` that is closest to it."""
     row = [0] * (len(text) + 1)
@@ -158,3 +165,31 @@ def k_means(rows, k: int, rounds: int, dimensions: int) -> list[tuple]:
         (vec_id, cluster, distance, inertia[cluster], inertia.total(), digest(",".join(map(str, centroids[cluster]))))
         for vec_id, distance, cluster in found
     ]
+
+
+def logistic_regression(rows: list[dict], targets: list[float], penalty: float) -> Callable[[dict], float]:
+    """The probabilities of a fit by Newton's method, on a dense matrix with a column for every named feature."""
+    places = {name: place for place, name in enumerate({name for row in rows for name in row})}
+
+    def dense(row: dict) -> np.ndarray:
+        return np.array([*(row.get(name, 0) for name in places), 1], float)
+
+    matrix, weights = np.array(list(map(dense, rows))), np.zeros(len(places) + 1)
+    for _ in range(25):
+        predicted = 1 / (1 + np.exp(-matrix @ weights))
+        curvature = (matrix.T * predicted * (1 - predicted)) @ matrix + penalty * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, matrix.T @ (predicted - targets) + penalty * weights)
+    return lambda row: float(1 / (1 + np.exp(-dense(row) @ weights)))
+
+
+def raked(rows: list[dict], targets: dict[str, dict], budget: float) -> list[float]:
+    """Scale every document's own probability to each marginal in turn."""
+    probabilities = [1.0] * len(rows)
+    for _ in range(200):
+        for dimension, weights in targets.items():
+            sums = Counter()
+            for row, probability in zip(rows, probabilities):
+                sums[row[dimension]] += row["n_tokens"] * probability
+            factors = {value: budget * weights[value] / sum(weights.values()) / sums[value] for value in sums}
+            probabilities = [probability * factors[row[dimension]] for row, probability in zip(rows, probabilities)]
+    return probabilities

@@ -1,4 +1,6 @@
+import math
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -72,3 +74,51 @@ def test_training_needs_a_family(spark):
     nothing = table(spark, [("unknown", "Plain text."), (None, "Text."), ("mit", None)], "family string, text string")
     with pytest.raises(ValueError, match="no licence family"):
         fit_license_model(nothing, nothing)
+
+
+def test_no_restriction_is_lost_and_a_paragraph_may_name_several_families(spark, model):
+    cases = {
+        "Released under the MIT License. The images are licensed under CC BY-NC 4.0.": ["cc-by-nc", "mit"],
+        "The code is licensed under MIT and the data is available under CC BY-SA 2.5.": ["cc-by-sa", "mit"],
+        "This work is licensed under CC BY-ND 3.0.": ["cc-by-nd"],
+        "This work is licensed under CC BY-NC 3.0.": ["cc-by-nc"],
+        "This work is licensed under CC BY 2.0.": ["cc-by"],
+        "License: MIT": ["mit"],
+        "MIT OR GPL-3.0": ["gpl", "mit"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["apache", "mit"],
+        "Released under the MIT License. Do not remove this notice.": ["mit"],
+        "This project is not licensed under the MIT License.": [],
+        "It isn't available under GPL-2.0 or MIT.": [],
+        "Licensed under the MIT License, for non-commercial use.": [],
+        "She got her license at Harvard or MIT.": [],
+    }
+    found = [sorted(family for _, family in own) for _, own in sorted(confirmed(spark, model, enumerate(cases)))]
+    assert dict(zip(cases, found)) == cases
+
+
+def test_a_document_is_named_after_its_strictest_licence(spark, tmp_path):
+    corpus(spark, {1: "Licensed under MIT.\nLicense: CC BY-NC"}).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(jobs.scan_licenses(spark, str(tmp_path)).select("license")) == [("cc-by-nc",)]
+
+
+def test_probabilities_and_similarities_match_a_plain_version(spark, model):
+    weights = {gram: row for slot in model.weights for gram, row in (slot or {}).items()}
+    texts = [text for text, family in HELD_OUT.items() if family and not re.search(r"[;\n]|\. [A-Z]| and ", text)]
+    for doc_id, [finding] in license_findings(corpus(spark, enumerate(texts)), model).collect():
+        words = re.findall("[a-z]+", texts[doc_id].lower())
+        bigrams = set(map(" ".join, zip(words, words[1:])))
+        rows = [weights[gram] for gram in (bigrams | set(words)) & weights.keys()]
+        odds = dict(zip(model.families, (math.exp(sum(parts)) for parts in zip(model.biases, *rows))))
+        family = max(odds, key=odds.get)
+        known = [set(template["bigrams"]) for template in model.templates[family]]
+        similarity = max(len(one & bigrams) / min(len(one), max(len(bigrams), 8)) for one in known)
+        assert finding.family == family and len(texts) >= 3
+        assert finding[2::2] == pytest.approx((odds[family] / (1 + sum(odds.values())), similarity))
+
+
+def test_a_tie_goes_to_the_first_family_and_no_template_is_sampled_away(spark, model):
+    alike = [1.0] * len(model.families)
+    undecided = replace(model, weights=[slot and dict.fromkeys(slot, alike) for slot in model.weights], biases=alike)
+    [row] = license_findings(corpus(spark, {1: "Licensed"}), undecided).collect()
+    assert [one.family for one in row.findings] == ["agpl"]
+    assert fit_license_model(default_examples(spark), known_notices(spark), max_examples=3).templates == model.templates

@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from random import Random
 
@@ -7,6 +8,7 @@ from ironferry.llm import jobs
 from ironferry.llm.mixing import Mixture, draw_mixture, keep_sampled, mixture_report
 from ironferry.llm.tables import SCHEMAS
 from ironferry.llm.topics import document_topics
+from tests.llm import brute_force
 from tests.llm.support import corpus, table, words
 from tests.support import assert_same_rows, rows_of
 
@@ -80,3 +82,21 @@ def test_topics_follow_vocabulary_and_not_language(spark):
 
 def test_no_documents_give_no_mixture(spark):
     assert draw_mixture(document_topics(corpus(spark, {})), tokens="n_words").count() == 0
+
+
+def test_probabilities_are_those_of_raking_document_by_document(spark):
+    chance = Random(3)
+    rows = [(n, *map(chance.choice, ("aab", "xy", range(3), range(1, 100)))) for n in range(300)]
+    targets = {"source": {"a": 1, "b": 1}, "lang": {"x": 3, "y": 2}, "topic": {0: 1, 1: 1, 2: 2}}
+    described = table(spark, rows, COLUMNS)
+    drawn = sorted(rows_of(draw_mixture(described, Mixture(targets=targets, token_share=0.2))))
+    named, budget = [dict(zip(described.columns, row)) for row in rows], sum(row[4] for row in rows) / 5
+    assert [row[-2] for row in drawn] == pytest.approx(brute_force.raked(named, targets, budget))
+
+
+def test_with_a_tokenizer_the_budget_is_in_its_tokens(spark, tiny_dir):
+    model_path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
+    drawn = jobs.mix_sources(spark, tiny_dir, token_share=0.1, model_path=model_path).collect()
+    counts = dict(rows_of(jobs.count_tokens(spark, tiny_dir).select("doc_id", "n_tokens")))
+    assert {row.doc_id: row.n_tokens for row in drawn} == counts
+    assert sum(row.n_tokens * row.probability for row in drawn) == pytest.approx(sum(counts.values()) / 10, rel=0.01)

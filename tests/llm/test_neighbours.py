@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ironferry.llm import jobs, neighbours
-from ironferry.llm.kmeans_tree import KMeansTree
+from ironferry.llm.kmeans_tree import KMeansTree, unit
 from ironferry.llm.neighbours import build_index, nearest_neighbours
 from tests.llm.brute_force import cosine, true_neighbours
 from tests.llm.support import sample_rows
@@ -70,3 +70,23 @@ def test_best_bin_first_reaches_every_leaf_once():
     leaves = [node for node, children in enumerate(tree.children) if not children]
     assert sorted(tree.best_bins(points[0])) == leaves
     assert set(tree.leaves_of(points)) <= set(leaves)
+
+
+def test_each_length_is_searched_among_its_own(spark):
+    rows = vector_table(spark, [(1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [0.0, 1.0]), (4, [2.0]), (5, [-1.0])])
+    found = rows_of(nearest_neighbours(rows, rows.where("vec_id IN (1, 4)")))
+    assert_same_rows(found, [(1, 1, 2, 0.6), (1, 2, 3, 0.0), (4, 1, 5, -1.0)])
+
+
+def test_leaves_stay_small_and_recall_high_far_beyond_the_sample(spark):
+    chance = np.random.default_rng(3)
+    points = chance.normal(size=(150, 12))[chance.integers(150, size=8_000)] + 0.3 * chance.normal(size=(8_000, 12))
+    rows = vector_table(spark, enumerate(points.tolist())).checkpoint()
+    index = build_index(rows, sample_rows=200, branching=8, leaf_size=20)
+    sizes = [size for _, size in rows_of(index.rows.groupBy("leaf").count())]
+    assert sum(sizes) == 8_000 and max(sizes) <= neighbours.OVERFULL * 20
+    visits = index.calibrate(rows.where("vec_id >= 400"), k=5, recall=0.95)
+    assert visits * 20 < 8_000 / 10
+    found = {(query, other) for query, _, other, _ in rows_of(index.search(rows.where("vec_id < 400"), 5, visits))}
+    nearest = np.argsort(-unit(points[:400]) @ unit(points).T)[:, 1:6]
+    assert np.mean([(query, other) in found for query, others in enumerate(nearest) for other in others]) >= 0.9

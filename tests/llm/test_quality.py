@@ -1,6 +1,11 @@
+import math
+import re
+from random import Random
+
+import pyarrow as pa
 import pytest
 
-from ironferry.llm import jobs
+from ironferry.llm import jobs, quality
 from ironferry.llm.quality import drop_low_quality, fit_quality_model, quality_scores
 from tests.llm.support import corpus, prose, sample_rows, words
 from tests.support import assert_same_rows, rows_of
@@ -53,3 +58,47 @@ def test_odd_rows_have_their_stated_results(spark, model):
 @pytest.mark.parametrize("count", [0, 1, 60])
 def test_a_corpus_without_junk_loses_nothing(spark, count):
     assert drop_low_quality(corpus(spark, {n: prose(1 + 3 * n, n) for n in range(count)})).count() == count
+
+
+def test_loops_and_unspaced_junk_are_rejected_though_the_corpus_had_none(spark, model):
+    # The junk is made up for the test.
+    junk = [f"{prose(12, 1)} " * 200, "buy now " * 500, f"{prose(40, 2)}\n" * 9, "#" * 5_000, "ab" * 900]
+    junk += [Random(0).randbytes(900).hex(), "これは安い。" * 300]
+    chance = Random(1)
+    unspaced = "。".join("".join(chr(chance.randrange(0x4E00, 0x5000)) for _ in range(25)) for _ in range(30))
+    good = [unspaced, f"{prose(80, 3)} See https://example.com/{'a/b-1' * 20}.", f"{prose(90, 4)}\n{prose(9, 5) * 2}"]
+    verdicts = quality_scores(corpus(spark, enumerate(junk + good)), model).select("doc_id", "kept")
+    assert_same_rows(rows_of(verdicts), [(n, n >= len(junk)) for n in range(len(junk + good))])
+
+
+def plain_objections(text: str) -> dict[str, float]:
+    own = text.split()
+
+    def repeated(length: int) -> float:
+        return 1 - len({tuple(own[max(end - length, 0) : end]) for end in range(1, len(own) + 1)}) / len(own)
+
+    measures = {
+        "stuttering": sum(word == before for before, word in zip(own, own[1:])) / len(own),
+        "repeated_pairs": repeated(2),
+        "looped": repeated(4),
+        "narrow_vocabulary": 1 - math.log1p(len(set(own))) / math.log1p(len(own)),
+        "shouted": sum(bool(re.fullmatch("[^a-z]*[A-Z]{2}[^a-z]*", word)) for word in own) / len(own),
+        "symbolic": sum(not any(map(str.isalnum, word)) for word in own) / len(own),
+        "chopped": sum(word[-1] in ".!?" for word in own) / len(own),
+    }
+    rules = {name: quality.LABELLERS[name] for name in measures}
+    return {name: min(max((measures[name] - good) / (bad - good), 0), 1) for name, (good, bad, _) in rules.items()}
+
+
+def test_votes_and_scores_match_a_plain_version(spark, model):
+    texts = [*mixed_texts(2000).values(), *(f"{prose(30, n)} " * (1 + n % 4) + prose(n, -n) for n in range(1, 40))]
+    votes, features = (of(pa.array(texts)).to_pylist() for of in (quality.cast_votes, quality.feature_lists))
+    scores = dict(rows_of(quality_scores(corpus(spark, enumerate(texts)), model).select("doc_id", "score")))
+    for n, text in enumerate(texts):
+        values = {feature["bucket"]: feature["value"] for feature in features[n]}
+        for name, objection in plain_objections(text).items():
+            place = list(quality.LABELLERS).index(name)
+            assert votes[n][place] == (objection == 0) - (objection == 1)
+            assert values.get(quality.FEATURE_BUCKETS + place, 0) == pytest.approx(objection**2)
+        logit = model.bias + sum(float(model.weights[bucket]) * value for bucket, value in values.items())
+        assert scores[n] == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-5)

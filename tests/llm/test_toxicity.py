@@ -1,12 +1,17 @@
+import math
 import zlib
+from collections import Counter
+from itertools import pairwise
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ironferry.llm import jobs
+from ironferry.llm import jobs, toxicity
 from ironferry.llm.toxicity import fit_toxicity_model, toxicity_scores
-from tests.llm.support import corpus, prose, sample_rows, table
+from tests.llm import brute_force
+from tests.llm.support import corpus, prose, sample_rows, table, words
 from tests.support import assert_same_rows, rows_of
 
 LABELS = "doc_id bigint, toxic int"
@@ -64,3 +69,41 @@ def test_without_labels_nothing_is_known(spark):
     model = fit_toxicity_model(corpus(spark, {}), table(spark, [], LABELS))
     assert toxicity_scores(corpus(spark, {}), model).count() == 0
     assert rows_of(toxicity_scores(corpus(spark, {1: "text"}), model).select("score")) == [(0.5,)]
+
+
+def test_a_phrase_of_harmless_words_and_a_symbol_are_learnt(spark):
+    # The order of the colours and the fish stand in for abuse.
+    endings = ["paint green not blue", "sure🐟!", *["paint blue not green", "sure🌷!"] * 2]
+    texts = {n: f"{prose(25, n)} {endings[n % 6]}" for n in range(360)}
+    model = fit_toxicity_model(corpus(spark, texts), table(spark, [(n, int(n % 6 < 2)) for n in texts], LABELS))
+    unseen = ["So paint green, not blue.", "🐟🐟", "So paint blue, not green.", "🌷🌷"]
+    flags = toxicity_scores(corpus(spark, enumerate(unseen)), model).select("doc_id", "predicted")
+    assert_same_rows(rows_of(flags), enumerate([1, 1, 0, 0]))
+
+
+def plain_grams(text: str) -> set:
+    own, lengths = text.split(), range(toxicity.SHORTEST_GRAM, toxicity.LONGEST_GRAM + 1)
+    within = {f" {word} "[at : at + size] for word in own for size in lengths for at in range(len(word) + 3 - size)}
+    return within | {(reach, a[-reach:], b[:reach]) for a, b in pairwise(own) for reach in toxicity.SPANNING_REACHES}
+
+
+def test_scores_match_a_plain_version_without_hashing(spark):
+    chance, vocabulary = Random(0), words(12, 0)
+    labels = [int(n % 4 == 0) for n in range(200)]
+    drawn = (chance.choices(vocabulary, k=4) + INSULTS[:1] * (chance.random() < 0.1 + 0.7 * label) for label in labels)
+    texts = list(map(" ".join, drawn))
+    sizes, sets = Counter(labels), list(map(plain_grams, texts))
+    shares = [(sizes[label] + 1) / (len(labels) + 2) for label in (0, 1)]
+    counts, ratios = Counter((gram, label) for grams, label in zip(sets, labels) for gram in grams), {}
+    for gram in set().union(*sets):
+        present = [counts[gram, label] for label in (0, 1)]
+        sides = present, [sizes[label] - present[label] for label in (0, 1)]
+        terms = (n * math.log(n / sum(side) / share) for side in sides for n, share in zip(side, shares) if n)
+        if 2 * sum(terms) >= toxicity.LEAST_EVIDENCE:
+            clean, toxic = ((present[label] + shares[label]) / (sizes[label] + shares[label]) for label in (0, 1))
+            ratios[gram] = math.log(toxic / clean)
+    rows = [{gram: ratios[gram] for gram in grams & ratios.keys()} for grams in sets]
+    documents = corpus(spark, enumerate(texts))
+    scores = toxicity_scores(documents, fit_toxicity_model(documents, table(spark, enumerate(labels), LABELS)))
+    expected = list(map(brute_force.logistic_regression(rows, labels, toxicity.PENALTY), rows))
+    assert [row[1] for row in sorted(rows_of(scores))] == pytest.approx(expected, abs=2e-3)

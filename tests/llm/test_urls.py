@@ -1,12 +1,14 @@
+import os
 import re
 from random import Random
 
 import pytest
 
-from ironferry.llm import jobs
+from ironferry.llm import jobs, url_examples, urls
 from ironferry.llm.tables import SCHEMAS
 from ironferry.llm.urls import fit_url_model, judge_urls
-from tests.llm.support import plan_of, table, words
+from tests.llm import brute_force
+from tests.llm.support import plan_of, sample_rows, table, words
 from tests.support import assert_same_rows, rows_of
 
 RULES = [
@@ -22,14 +24,14 @@ RULES = [
 
 def labelled_urls(count: int, seed: int) -> list[tuple[str, bool]]:
     """Made-up sites, of which every third has a telling word in its host or its path."""
-    chance, urls = Random(seed), []
+    chance, labelled = Random(seed), []
     for number, (site, page) in enumerate(zip(words(count, seed), words(count, -seed - 1000))):
         if number % 6 == 0:
             site = f"{chance.choice(['casino', 'poker'])}-{site}"
         elif number % 3 == 0:
             page = f"{page}/jackpot"
-        urls.append((f"https://{site}.example.com/{page}", number % 3 == 0))
-    return urls
+        labelled.append((f"https://{site}.example.com/{page}", number % 3 == 0))
+    return labelled
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +77,39 @@ def test_the_job_reads_its_tables_and_blocks_nothing_without_rules_or_labels(spa
         table(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
     assert rows_of(jobs.filter_page_urls(spark, str(tmp_path))) == [(1, "casino.test", "/", None, "allow", 0.5)]
     assert judged(spark, model, []).count() == 0
+
+
+def test_the_built_in_rules_decide_where_they_fit_and_the_classifier_tells_the_rest_apart(spark):
+    sample_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    addresses, right = {page["page_id"]: page["url"] for page in sample_rows(sample_dir, "pages")}, []
+    for page_id, host, path, rule, verdict, _ in rows_of(jobs.filter_page_urls(spark, sample_dir)):
+        found = re.search("://([^/?#]*)([^?#]*)", addresses.pop(page_id))
+        assert (host, path) == (found[1].lower(), found[2])
+        fitting = [one for one in url_examples.RULES if f".{host}".endswith(f".{one[0]}") and path.startswith(one[1])]
+        if winner := max(fitting, key=lambda one: len(one[0] + one[1]), default=None):
+            assert (rule, verdict) == (winner[0] + winner[1], winner[2])
+        else:
+            assert rule is None
+            # In the sample, the unwanted sites are exactly those with a hyphen in their name.
+            right.append((verdict == "block") == ("-" in host))
+    assert not addresses and sum(right) / len(right) > 0.98
+
+
+def test_a_host_with_very_many_rules_is_looked_up_by_path(spark, model):
+    rules = spark.range(60_000).selectExpr("'big.test' AS host", "concat('/', id) AS path", "'block' AS verdict")
+    pages = spark.range(55_000, 65_000).selectExpr("id AS page_id", "concat('http://a.big.test/', id, '/x') AS url")
+    expected = [(n, f"big.test/{n if n < 60_000 else n // 10}") for n in range(55_000, 65_000)]
+    assert_same_rows(rows_of(judge_urls(pages, rules, model).select("page_id", "rule")), expected)
+
+
+def test_scores_match_a_plain_version_without_hashing(spark):
+    def grams(url: str) -> dict:
+        parts = enumerate(f"^{part}$" for part in re.search("://([^/]*)(.*)", url).groups())
+        return {(n, gram): 1 for n, part in parts for size in "345" for gram in re.findall(f"(?=(.{{{size}}}))", part)}
+
+    addresses, blocked = zip(*labelled_urls(9, 3))
+    rows = list(map(grams, addresses))
+    fitted = fit_url_model(table(spark, zip(addresses, blocked), SCHEMAS["url_labels"]))
+    scores = sorted(rows_of(judged(spark, fitted, enumerate(addresses)).select("page_id", "score")))
+    expected = list(map(brute_force.logistic_regression(rows, blocked, urls.PENALTY), rows))
+    assert [score for _, score in scores] == pytest.approx(expected, abs=0.01)
