@@ -116,10 +116,9 @@ class BucketedTable:
             levels = (max(size - 1, 0) // most).bit_length()
             parts |= dict.fromkeys(_descendants(number, levels), max(size, 0) >> levels)
         batch = f"buckets/{uuid4().hex[:12]}"
-        placed = rows.withColumn(BUCKET, expr(f"coalesce({self._bucket_of(parts)}, raise_error('key of another bucket'))"))
-        placed.repartition(len(parts), BUCKET).write.parquet(
-            f"{self.folder}/{batch}", partitionBy=BUCKET, compression="snappy"
-        )
+        bucket = expr(f"coalesce({self._bucket_of(parts)}, raise_error('a row has the key of another bucket'))")
+        placed = rows.withColumn(BUCKET, bucket).repartition(len(parts), BUCKET)
+        placed.write.parquet(f"{self.folder}/{batch}", partitionBy=BUCKET, compression="snappy")
         filled = Storage(self.spark, self.folder).find(f"{self.folder}/{batch}", f"{BUCKET}=*")
         folders = {int(name.partition("=")[2]): f"{batch}/{name}" for name in filled}
         return {number: Bucket(folders.get(number), size) for number, size in parts.items()}

@@ -4,8 +4,6 @@ A file is a chain of frames: four bytes with the length of the rest, a line with
 unchanged body. Each task writes its own files, so nothing is shuffled and no file outgrows a task.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 

@@ -69,7 +69,9 @@ def _descend(folders: Iterable[str], root: str, enter: Callable[[str], bool]) ->
                     yield path, entry
 
 
-def _list_folders(root: str, enter: Callable[[str], bool], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_folders(
+    root: str, enter: Callable[[str], bool], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     folders = (folder for batch in batches for folder in batch["path"].to_pylist())
     for found in batched(_descend(folders, root, enter), ENTRIES_AT_ONCE):
         paths, entries = zip(*found)

@@ -127,7 +127,9 @@ def extract_folder(spark: SparkSession, data_dir: str, feed: str | None = None,
     return unpack(files, EXTRACT_PATH, "content")
 
 
-def read_extracts(spark: SparkSession, data_dir: str, feed: str | None = None, cycle: date | None = None) -> RecordFiles:
+def read_extracts(
+    spark: SparkSession, data_dir: str, feed: str | None = None, cycle: date | None = None
+) -> RecordFiles:
     """The binary extracts of a data folder: all, or those of one ``feed`` or ``cycle``."""
     return open_extracts(spark, extract_folder(spark, data_dir, feed, cycle), feed=feed, cycle=cycle)
 

@@ -38,8 +38,8 @@ def look_up(name: str, subjects: DataFrame, facts: str, compute: Callable[[DataF
     """
     spark, identity = subjects.sparkSession, subjects.columns
     declared = ", ".join(f"{column} {data_type}" for column, data_type in subjects.dtypes)
-    keys = identifiers(identity)
-    index = UpsertTable(spark, index_folder(spark, name), f"{declared}, {PART_COLUMNS}, {facts}", f"{keys}, part", "parts")
+    keys, schema = identifiers(identity), f"{declared}, {PART_COLUMNS}, {facts}"
+    index = UpsertTable(spark, index_folder(spark, name), schema, f"{keys}, part", "parts")
     wanted = shuffled_side(subjects.distinct())
     stored = index.read(narrow=lambda rows: rows.join(wanted, identity, "semi"))
     complete = sql(f"SELECT {keys} FROM stored GROUP BY {keys} HAVING count(*) = max(parts)", stored=stored)
