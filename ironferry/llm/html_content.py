@@ -6,7 +6,7 @@ text is the article, and the region that its dense lines span is the result.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -23,6 +23,10 @@ SMOOTHING_LINES = 1.0
 MENU_LINK_SHARE = 2 / 3
 # Dense text counts so many times as much in a marked article, and again if the headline leads to it.
 PREFERENCE = 4
+# Text that is not dense counts for so much, so that a very short article is not overlooked.
+SPARSE_WEIGHT = 0.4
+# A reader's comment has at most so many lines, and opens or closes with a signature of at most so many characters.
+COMMENT_LINES, SIGNATURE_CHARS = 8, 60
 # The headline may stand so many lines above the body, and parts of one body so many levels below their parent.
 LEAD_LINES = 5
 PART_LEVELS = 3
@@ -65,11 +69,13 @@ class _Layout:
         self._chars, links, tags = np.array([(len(line.text), line.link_chars, line.tags) for line in page.lines]).T
         self._is_heading = np.array([line.block.tag in HEADINGS for line in page.lines])
         self._holders = self._line_holders()
+        is_bare = [line.block.tag in CONTAINERS for line in page.lines]
+        self._is_signature = (self._chars <= SIGNATURE_CHARS) & ((links > 0) | is_bare) & ~self._is_heading
         in_header = self._covered(self._marked(Mark.HEADER))
         is_furniture = self._covered(self._furniture())
         self._headline = self._find_headline(is_furniture, in_header)
         self.usable = ~is_furniture & (links <= MENU_LINK_SHARE * self._chars)
-        is_candidate = self.usable & ~in_header
+        self._is_candidate = is_candidate = self.usable & ~in_header
         # On a linear scale, one very long paragraph would form a cluster of its own.
         levels = smoothed(np.log1p(is_candidate * (self._chars - links) / tags))
         self.dense = is_candidate & (levels >= min(cluster_threshold(levels), levels[is_candidate].max(initial=0)))
@@ -93,15 +99,28 @@ class _Layout:
             steps[lines.stop] -= 1
         return np.cumsum(steps[:-1]) > 0
 
+    def _signed_series(self) -> Iterator[slice]:
+        """Runs of small elements of one kind that are all signed, as comments are whatever their names."""
+        series = defaultdict(list)
+        for block in self._page.blocks[1:]:
+            if block.end - block.start > 1 and (block.tag in CONTAINERS or block.tag == "li"):
+                series[block.parent, block.tag, block.classes].append(block)
+        for blocks in (blocks for blocks in series.values() if len(blocks) > 1):
+            starts, ends = np.array([(block.start, block.end) for block in blocks]).T
+            is_signed = self._is_signature[starts].all() or self._is_signature[ends - 1].all()
+            if is_signed and (ends - starts).max() <= COMMENT_LINES and (starts[1:] == ends[:-1]).all():
+                yield slice(starts[0], ends[-1])
+
     def _furniture(self) -> Iterator[slice]:
-        """What the markup or a label sets apart. A suspect that wraps most of the page with its core is none."""
+        """What markup, labels or signatures set apart. A suspect that wraps much of the page with its core is none."""
         yield from self._marked(Mark.FURNITURE)
         is_core = self._covered(self._marked(Mark.MAIN)) | [line.block.tag == "h1" for line in self._lines]
         core_starts = is_core & ~np.append(False, is_core[:-1])
         chars, cores = (np.append(0, np.cumsum(values)) for values in (self._chars, core_starts))
         for lines in self._marked(Mark.SUSPECT):
-            if cores[lines.stop] == cores[lines.start] or 2 * (chars[lines.stop] - chars[lines.start]) <= chars[-1]:
+            if cores[lines.stop] == cores[lines.start] or 4 * (chars[lines.stop] - chars[lines.start]) <= chars[-1]:
                 yield lines
+        yield from (lines for lines in self._signed_series() if cores[lines.stop] == cores[lines.start] > 0)
         for number, (line, holder) in enumerate(zip(self._lines, self._holders)):
             leads = number == holder.start
             if COMMENTS_LABEL.fullmatch(line.text):
@@ -127,11 +146,12 @@ class _Layout:
         """The element with the most dense text, or the article around it, or all parts that look like it."""
         in_article = self._covered(self._marked(Mark.ARTICLE, Mark.MAIN))
 
-        def merit(block: Block) -> int:
+        def merit(block: Block) -> float:
             if block.tag in ("html", "body"):
                 return weights[block]
             is_marked = bool(in_article[block.start] and in_article[block.end - 1])
-            return weights[block] * PREFERENCE ** (is_marked + self._leads_to(block))
+            is_led_to = self._leads_to(block) and (is_marked or not in_article[self._headline])
+            return weights[block] * PREFERENCE ** (is_marked + is_led_to)
 
         def is_twin(block: Block) -> bool:
             for own, other in islice(zip(_outwards(best), _outwards(block)), PART_LEVELS + 1):
@@ -144,8 +164,13 @@ class _Layout:
             return [article]
         has_kind = best.classes or best.tag == "section"
         parts = list(filter(is_twin, self._page.blocks)) if has_kind else [best]
+        if not best.parent or not self._leads_to(best.parent):
+            return parts
+        if best.parent.start <= self._headline < best.start and best.parent.tag not in ("html", "body"):
+            under_headline = (one for one in self._page.blocks if one.parent is best.parent and one.tag == best.tag)
+            parts += [one for one in under_headline if one.start > self._headline and self.usable[one.lines].all()]
         is_section = best.tag == "section" or self._lines[best.start].block.tag in HEADINGS - {"h1"}
-        return [*parts, best.parent] if is_section and best.parent and self._leads_to(best.parent) else parts
+        return [*parts, best.parent] if is_section else parts
 
     def _anchors(self, parts: list[Block]) -> np.ndarray:
         """The lines that surely belong to the body: its own blocks of text, and dense lines unless those prevail."""
@@ -154,15 +179,16 @@ class _Layout:
             if block.parent in inside and (block.tag not in CONTAINERS or block.tag in ("section", "td")):
                 inside.add(block)
         own = self.usable & [line.block in inside for line in self._lines]
-        dense = self.dense & self._covered(part.lines for part in parts)
+        covered = self._covered(part.lines for part in parts)
+        dense = covered & (self.dense if self.dense[covered].any() else self._is_candidate)
         own_prevail = 3 * self._chars[own].sum() > self._chars[dense].sum()
         return np.flatnonzero(own if own_prevail and parts[0].mark is not Mark.ARTICLE else own | dense)
 
     def content(self) -> list[int]:
         """The numbers of the article's lines."""
         weights: Counter[Block] = Counter()
-        for at in np.flatnonzero(self.dense).tolist():
-            weights[self._holders[at]] += len(self._lines[at].text)
+        for at in np.flatnonzero(self._is_candidate).tolist():
+            weights[self._holders[at]] += len(self._lines[at].text) * (1 if self.dense[at] else SPARSE_WEIGHT)
         if not weights:
             return []
         anchors = self._anchors(self._body(weights))

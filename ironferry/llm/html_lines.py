@@ -31,7 +31,7 @@ CLOSES["tr"] = ["td", "th", "tr"]
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog complementary contentinfo dialog menu menubar navigation search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs byline comment
+    """ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
     commentlist comments consent cookie cookies copyright disqus foot footer gdpr login menu modal nav navbar
     navigation newsletter notice notices overlay pager pagination popup promo recommended related replies reply respond
     share sharing side sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar topnav""".split()

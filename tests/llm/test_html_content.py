@@ -12,7 +12,7 @@ from ironferry.llm.tables import SCHEMAS
 from tests.llm.support import plan_of, prose, sample_rows, table, words
 from tests.support import assert_same_rows, rows_of
 
-# Made-up page layouts: with semantic tags, with telling class names, and three that give no hint at all.
+# Made-up page layouts: with semantic tags, with telling class names, and others that give no hint at all.
 LAYOUTS = {
     "semantic": """<header><h1><a href="/">Site</a></h1><nav>{menu}</nav></header><main><article><header><h1>{headline}
         </h1></header>{first}<aside>{advert}</aside>{second}<footer>{menu}</footer></article>
@@ -26,6 +26,10 @@ LAYOUTS = {
         <div class="x6">{comments}</div><div class="x7">{advert}</div>""",
     "wrapped": """<div>{menu}</div><div><h1>{headline}</h1>{first}<div><span>Advertisement</span><p>{advert}</div>
         {second}<div>{comments}</div></div><div>{side}</div>""",
+    "split": """<div class="a">{menu}</div><div class="b"><h1>{headline}</h1><div class="c">{first}</div><div class="d">
+        <a href="/go">{advert}</a></div><div class="e">{second}</div><div class="f">{side}</div></div>{notice}""",
+    "discussed": """<div>{menu}</div><div><h1>{headline}</h1>{first}{second}{comments}{comments}{comments}</div>
+        <div>{notice}</div>""",
     "table": """<table><tr><td colspan=3>{menu}<tr><td>{menu}<td><h1>{headline}</h1>{first}{second}<td>{side}
         <tr><td colspan=3><font size=1>{notice}</font></table>""",
 }
@@ -99,6 +103,12 @@ def test_markup_of_every_kind(page, text):
     assert main_text(page) == text
 
 
+def test_a_very_short_article_prevails_over_a_long_sidebar():
+    side = "".join(f"<p>{prose(40, seed)}</p>" for seed in range(2))
+    page = f"<article><h1>Closed today</h1><p>{prose(20, 9)}</p></article><div>{side}</div>"
+    assert main_text(page) == f"Closed today\n{prose(20, 9)}"
+
+
 def test_without_any_container_the_dense_region_is_the_article():
     clutter = "".join(f"<div><b><i>{word}</i></b></div>" for word in words(12, 1))
     article = [prose(60, 2), prose(50, 3), "Yes.", prose(70, 4), prose(40, 5)]
