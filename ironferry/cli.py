@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from ironferry import plans, streaming
 from ironferry.session import get_session
 from ironferry.sinks.tables import write_table
+from ironferry.workspace import discarding_intermediates
 
 ABOUT = "Carry mainframe feeds into a data lake."
 PREVIEW_ROWS = 20
@@ -66,8 +67,9 @@ def main(arguments: Sequence[str] | None = None, available: Jobs | None = None,
     job, result_folder, master = (options.pop(name) for name in ("job", "result", "master"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ironferry").setLevel(logging.INFO)
-    result = job(get_session(master), **options)
-    if result_folder:
-        write_table(result, result_folder)
-    else:
-        result.show(PREVIEW_ROWS, truncate=False)
+    with discarding_intermediates(spark := get_session(master)):
+        result = job(spark, **options)
+        if result_folder:
+            write_table(result, result_folder)
+        else:
+            result.show(PREVIEW_ROWS, truncate=False)

@@ -1,4 +1,4 @@
-"""Definitions of external tables, and how they are taken back from the scripts that were generated for them."""
+"""Definitions of external tables, as objects and as the scripts in which they are handed over."""
 
 import re
 from collections.abc import Iterable, Sequence
@@ -9,7 +9,19 @@ from typing import NamedTuple
 from ironferry.functions.casts import number
 from ironferry.sql import identifier
 
-# One statement as the script generator lays it out.
+# The storage clauses of a table definition.
+TAB_STORAGE = r"""ROW FORMAT DELIMITED FIELDS TERMINATED BY '\t'
+STORED AS TEXTFILE
+LOCATION '{location}/'
+TBLPROPERTIES ('areColumnsQuoted'='false', 'skip.header.line.count'='1');
+"""
+PARQUET_STORAGE = """STORED AS PARQUET
+LOCATION '{location}/'
+TBLPROPERTIES ('parquet.compression'='SNAPPY');
+"""
+PARTITIONING = "PARTITIONED BY ({partition})\n"
+
+# One statement as scripts lay it out.
 STATEMENT = re.compile(
     r"^CREATE EXTERNAL TABLE (?P<name>[^\n]+) \(\n(?P<columns>.*?)\n\)\n"
     r"(?:PARTITIONED BY \((?P<partition>[^\n]+)\)\n)?(?P<storage>.*?)^LOCATION '(?P<location>[^\n]*?)/?'$",
@@ -62,6 +74,14 @@ class TableDefinition:
     def declarations(self) -> str:
         return ", ".join(column.declaration for column in self.all_columns)
 
+    def script(self) -> str:
+        """Statements that create the table, and its database if that is absent."""
+        columns = ",\n  ".join(map(" ".join, self.columns))
+        partitioning = PARTITIONING.format(partition=" ".join(self.partition)) if self.partition else ""
+        storage = (TAB_STORAGE if self.storage == "tab" else PARQUET_STORAGE).format(location=self.location)
+        database = f"CREATE DATABASE IF NOT EXISTS {self.name.split('.')[0]};\n"
+        return f"{database}\nCREATE EXTERNAL TABLE {self.name} (\n  {columns}\n)\n{partitioning}{storage}"
+
 
 def parse_scripts(scripts: Iterable[str]) -> list[TableDefinition]:
     """The tables of generated scripts, also after names, types or locations in them were edited."""

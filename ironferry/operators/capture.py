@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ironferry.definitions import unique_names
+from ironferry.definitions import TableDefinition, TypedColumn, unique_names
 from ironferry.functions.casts import number
 from ironferry.functions.paths import folder_of
 from ironferry.operators.lake_diff import DELTA_COLUMNS, VERDICT
@@ -60,6 +60,12 @@ class CapturedTable:
     def stored_keys(self) -> list[str]:
         return [self.stored_names[place] for place in self.key_places if place >= 0]
 
+    def delta_definition(self, location: str) -> TableDefinition:
+        """The definition that reads this table's ``typed`` changes as Parquet."""
+        types = [self.casts.get(name, "string").replace("long", "bigint") for name in self.columns]
+        columns = list(map(TypedColumn, [*self.stored_names, *DELTA_COLUMNS], [*types, "string", "string"]))
+        return TableDefinition(self.name.replace(".curr_", ".delta_", 1).lower(), columns, location, "parquet")
+
     def value(self, cells: str, place: int) -> str:
         """The typed value of one of ``cells``."""
         return f"CAST({cells}[{place}] AS {self.casts.get(self.columns[place], 'string')})"

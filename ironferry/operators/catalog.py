@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ironferry.definitions import PARQUET_STORAGE, PARTITIONING, TAB_STORAGE
 from ironferry.functions import naming, sqltypes
 from ironferry.functions.arrays import let
 from ironferry.functions.documents import as_json, manifest_json
@@ -23,18 +24,6 @@ PARQUET_VARIANTS = ("eod", "history", "history/eod-parquet", "history/eom-parque
 MANIFEST_VARIANTS = ("current", "previous", "delta")
 MASKED_ENVIRONMENTS = ("DEV", "TEST")
 
-# The storage clauses of a table definition, formatted with its partition column and its location.
-TAB_STORAGE = r"""ROW FORMAT DELIMITED FIELDS TERMINATED BY '\t'
-STORED AS TEXTFILE
-LOCATION '%2$s/'
-TBLPROPERTIES ('areColumnsQuoted'='false', 'skip.header.line.count'='1');
-"""
-PARQUET_STORAGE = """PARTITIONED BY (%1$s)
-STORED AS PARQUET
-LOCATION '%2$s/'
-TBLPROPERTIES ('parquet.compression'='SNAPPY');
-"""
-
 BUCKET_URI = "concat('s3://', coalesce(bucket, ''), '/')"
 CURRENT_NAME = naming.table_name("database", "stem", "'current'")
 CURRENT_FOLDER = naming.variant_folder("previous_folder", "'current'")
@@ -151,7 +140,8 @@ def _for_environments(definitions: DataFrame, settings: Settings, targets: Seque
 
 def script_documents(definitions: DataFrame, root: str = BUCKET_URI) -> DataFrame:
     """The text of each document's scripts, from definitions with a ``script_name``; ``root`` leads the locations."""
-    storage = f"IF(partition_def IS NULL, {quote(TAB_STORAGE)}, {quote(PARQUET_STORAGE)})"
+    clauses = (one.format(partition="%1$s", location="%2$s") for one in (TAB_STORAGE, PARTITIONING + PARQUET_STORAGE))
+    storage = f"IF(partition_def IS NULL, {quote_all(clauses)})"
     return sql(
         rf"""
         SELECT file_path, script_name AS path,

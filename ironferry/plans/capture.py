@@ -10,6 +10,7 @@ from ironferry.operators.capture import CapturedTable
 from ironferry.operators.lake_diff import DELTA_COLUMNS
 from ironferry.operators.lake_rows import LAKE_VARIANTS
 from ironferry.sinks.bucketed import BucketedTable
+from ironferry.sinks.catalog import write_scripts
 from ironferry.sinks.files import indent_documents, safe_path, write_generated, write_ordered
 from ironferry.sinks.table_sets import staged_by, write_parquet_tables
 from ironferry.sinks.tables import write_report, write_table
@@ -38,7 +39,8 @@ def read_rows(
 
 
 def _write_deltas(last: DataFrame, tables: Sequence[CapturedTable], out: str) -> list[DataFrame]:
-    """Write a typed table to each table's delta folder, and return those as read back."""
+    """Write a typed table to each table's delta folder, with its definition, and return the tables as read back."""
+    spark = last.sparkSession
 
     def write_changes() -> list[DataFrame]:
         staged = staged_by(capture.changes(last, tables, run_time()).drop("key"), "table_no")
@@ -46,10 +48,16 @@ def _write_deltas(last: DataFrame, tables: Sequence[CapturedTable], out: str) ->
             table.folder("delta"): table.typed(staged.where(f"table_no = {table_no}"), *DELTA_COLUMNS)
             for table_no, table in enumerate(tables)
         }
-        return list(write_parquet_tables(last.sparkSession, typed, out).values())
+        return list(write_parquet_tables(spark, typed, out).values())
 
     keyless = capture.described(capture.keyless_rows(last), tables)
-    return concurrently(last.sparkSession, write_changes, lambda: write_table(keyless, f"{out}/keyless"))[0]
+    definitions = [table.delta_definition(f"{out}/{safe_path(table.folder('delta'))}") for table in tables]
+    return concurrently(
+        spark,
+        write_changes,
+        lambda: write_table(keyless, f"{out}/keyless"),
+        lambda: write_scripts(spark, definitions, f"{out}/definitions/delta"),
+    )[0]
 
 
 def cdc_from_config(
@@ -59,7 +67,7 @@ def cdc_from_config(
 
     ``config`` is a config or a folder of them, possibly edited by hand; without it one per feed is written to
     ``configs``. Each table's delta folder below ``out_dir`` gets a typed Parquet table, from which the result is
-    read. Rows without a complete key are quarantined in ``keyless``.
+    read, and ``definitions`` a script that reads it. Rows without a complete key are quarantined in ``keyless``.
     """
     out = output_folder(spark, out_dir, "cdc_from_config")
     tables = configured_tables(spark, data_dir, out, config)

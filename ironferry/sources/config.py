@@ -5,6 +5,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ironferry.definitions import TableDefinition, parse_scripts
 from ironferry.layouts import Feed
 from ironferry.operators import layout_documents
 from ironferry.settings import Settings
@@ -38,11 +39,16 @@ def read_settings(spark: SparkSession, data_dir: str) -> Settings:
 
 
 def read_control_files(spark: SparkSession, path: str) -> list[str]:
-    """The text of a file, or of each one in a folder."""
-    documents = spark.read.text(escape_glob(path), wholetext=True)
+    """The text of a file, or of each one below a folder."""
+    documents = spark.read.text(escape_glob(path), wholetext=True, recursiveFileLookup=True)
     return sorted(row.value for row in collect_bounded(documents, MAX_CONTROL_FILES, "control files"))
 
 
+def read_definitions(spark: SparkSession, path: str) -> list[TableDefinition]:
+    """The tables that a generated script, or those below a folder, define."""
+    return parse_scripts(read_control_files(spark, path))
+
+
 def read_pairs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """The distinct current and previous table names of tab-separated pair files, each up to its first empty line."""
     lines = (line for text in read_control_files(spark, path) for line in takewhile(str.strip, text.splitlines()))

@@ -4,8 +4,10 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from typing import Any
 from uuid import uuid4
@@ -20,6 +22,9 @@ TASK_INPUT_BYTES = 16 * 1024 * 1024
 BROADCAST_BYTES = 64 * 1024 * 1024
 CONCURRENT_ACTIONS = 8
 
+# The intermediate folders that have been made within the innermost ``discarding_intermediates``.
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -44,20 +49,45 @@ def _temporary_folder() -> str:
     return folder
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a fresh folder in the shared folder."""
+def _fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a fresh folder for intermediate data, in the shared folder."""
+    folder = _fresh_path(spark, purpose)
+    if (made := _intermediates.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job writes: ``out_dir`` if the caller named one, else a fresh shared folder."""
-    return qualify(spark, out_dir) if out_dir else new_folder(spark, job)
+    return qualify(spark, out_dir) if out_dir else _fresh_path(spark, job)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which outlives lost executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _intermediates.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """At the end, remove the checkpoints and intermediate tables that were made within, and nothing else.
+
+    Outputs and indexes stay. A DataFrame that a job returns may depend on such data, so use it up within.
+    """
+    token = _intermediates.set(made := [])
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize_measuring(frame: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
@@ -131,7 +161,7 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(future.result() for future in running)
 
 

@@ -8,10 +8,13 @@ import pytest
 from ironferry.operators.capture import apply_delta
 from ironferry.plans import capture
 from ironferry.sinks.bucketed import BucketedTable
+from ironferry.sinks.catalog import register_tables
+from ironferry.sources.config import read_definitions
 from tests.builders import binary_feed, element
 from tests.support import assert_matches_model, assert_same_rows, job_name, lines_below, rows_of, write_tables
 
 FOLDER, CURRENT, PREVIOUS = "raw/aa-host/book", "dl_aa_host_book.curr_book_P", "dl_aa_host_book.prev_book_P"
+DELTA = "dl_aa_host_book.delta_book_P"
 QUARTERS = [element("UNITS", "scomp3", 6, 9), {"times": 2}]
 LAYOUT = [element("N"), [element("FUND"), QUARTERS, {"times": 11, "dependingOn": "N"}], element("FEE", "numeric", 5, 2)]
 PARENT, FUND, QUARTER = "MRID_NO SeqNum N FEE RecNum", "MRID_NO SeqNum subIndex_1 FUND", "MRID_NO SeqNum subIndex_1"
@@ -45,9 +48,11 @@ def test_job_matches_model_on_the_sample(spark, sample_dir, job):
     assert_matches_model(spark, job, sample_dir)
 
 
-def test_deltas_are_typed_and_follow_a_config_that_was_edited_by_hand(spark, odd_dir, tmp_path):
+def test_deltas_are_typed_and_follow_a_config_that_was_edited_by_hand(spark, odd_dir, tmp_path, own_catalog):
     assert_matches_model(spark, capture.cdc_from_config, odd_dir, out_dir=str(tmp_path))
-    delta = spark.read.parquet(f"{tmp_path}/{FOLDER}/delta/book-P").select("MRID_NO", "FEE", "datalake_operation")
+    register_tables(spark, read_definitions(spark, f"{tmp_path}/definitions"), f"{tmp_path}/databases")
+    assert all(f"/{FOLDER}/delta/book-P/" in path for path in spark.table(DELTA).inputFiles())
+    delta = spark.table(DELTA).select("MRID_NO", "FEE", "datalake_operation")
     assert_same_rows(rows_of(delta), [("b", None, "U"), ("c", 0, "I"), ("d", Decimal("1.00"), "I"), ("e", None, "D")])
     assert sorted(row.line_no for row in spark.read.parquet(f"{tmp_path}/keyless").collect()) == [6, 7]
 

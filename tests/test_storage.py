@@ -9,6 +9,7 @@ import pytest
 from ironferry import cli, workspace
 from ironferry.sinks import stored
 from ironferry.sinks.files import write_documents, write_ordered
+from ironferry.sinks.table_sets import staged_by
 from ironferry.sinks.tables import write_table
 from ironferry.sources.folders import list_files, read_documents
 from tests.support import assert_same_rows, files_below, rows_of
@@ -69,6 +70,19 @@ def test_intermediate_data_goes_below_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "anything")
 
 
+def test_only_the_intermediate_data_made_within_a_scope_is_discarded(spark):
+    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    earlier = workspace.materialize(spark.range(2))
+    before = set(shared.iterdir())
+    with workspace.discarding_intermediates(spark):
+        [staged] = workspace.concurrently(spark, lambda: staged_by(earlier.selectExpr("id", "1 AS part"), "part"))
+        out = workspace.output_folder(spark, None, "kept")
+        written = write_table(workspace.materialize(staged), f"{out}/table")
+        assert len(set(shared.iterdir()) - before) == 3
+    assert [path.name for path in set(shared.iterdir()) - before] == [out.rpartition("/")[2]]
+    assert earlier.count() == written.count() == 2
+
+
 def test_an_oversized_control_table_is_refused_until_its_limit_is_raised(spark):
     with pytest.raises(ValueError, match="more than 5 test rows: raise spark.ironferry.max.test_rows"):
         workspace.collect_bounded(spark.range(6), 5, "test rows")
