@@ -17,7 +17,7 @@ from ironferry.llm.quality import drop_low_quality
 from ironferry.llm.tables import on_every_core, read_table
 from ironferry.llm.topics import document_topics
 from ironferry.sinks.tables import write_table
-from ironferry.workspace import output_folder
+from ironferry.workspace import discarding_intermediates, output_folder
 
 
 def _started(docs: DataFrame) -> DataFrame:
@@ -64,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the table ``documents``; each writes a Parquet table below ``out_dir`` for the next."""
     folder, docs = output_folder(spark, out_dir, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with discarding_intermediates(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
