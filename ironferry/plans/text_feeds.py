@@ -5,25 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.layouts import Feed
-from ironferry.operators import delimited_text, deliveries, fixed_text
+from ironferry.operators import delimited_text, fixed_text
 from ironferry.operators.policies import payments_on_file
 from ironferry.operators.snapshots import cycles_of
 from ironferry.sinks.files import safe_path
-from ironferry.sinks.table_sets import staged_by, write_tab_tables
+from ironferry.sinks.table_sets import write_tab_tables
 from ironferry.sinks.tables import write_partitions
 from ironferry.sources.config import read_feeds
-from ironferry.sources.inputs import read_input
+from ironferry.sources.inputs import deliveries_by_feed, read_deliveries, read_input
 from ironferry.workspace import concurrently, output_folder, run_time
 
 PAYMENTS_FEED = "PAYDESK"
 
 
-def _deliveries(spark: SparkSession, data_dir: str, feeds: list[Feed]) -> DataFrame:
-    return deliveries.latest_deliveries(read_input(spark, data_dir, "text_lines"), feeds)
-
-
 def _parsed(spark: SparkSession, data_dir: str, feeds: list[Feed]) -> DataFrame:
-    return delimited_text.parse(_deliveries(spark, data_dir, feeds), feeds)
+    return delimited_text.parse(read_deliveries(spark, data_dir, feeds), feeds)
 
 
 def _feed_named(feeds: list[Feed], name: str) -> Feed:
@@ -40,7 +36,7 @@ def fixed_text_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     go to ``unknown_lines``.
     """
     feeds = read_feeds(spark, data_dir, "fixed")
-    classified = fixed_text.classify(_deliveries(spark, data_dir, feeds), feeds)
+    classified = fixed_text.classify(read_deliveries(spark, data_dir, feeds), feeds)
     out = output_folder(spark, out_dir, "fixed_text_load")
     write_tab_tables(fixed_text.tab_lines(classified, feeds), out, fixed_text.tab_tables(feeds))
     return fixed_text.values(classified, feeds)
@@ -70,14 +66,14 @@ def history_load(
     out = output_folder(spark, out_dir, "history_load")
     feeds = read_feeds(spark, data_dir, "delimited")
     returned = feeds.index(_feed_named(feeds, feed))
-    lines = staged_by(_deliveries(spark, data_dir, feeds), "feed")
 
-    def load(one: Feed) -> DataFrame:
-        rows = delimited_text.typed_history(delimited_text.parse(lines.where(lines.feed == one.name), [one]), one)
+    def load(one: Feed, lines: DataFrame) -> DataFrame:
+        rows = delimited_text.typed_history(delimited_text.parse(lines, [one]), one)
         folder = safe_path(one.params["HistoryFolder"].strip("/"))
         return write_partitions(rows, f"{out}/{folder}", ["cycle_date"])
 
-    return concurrently(spark, *(partial(load, one) for one in feeds))[returned]
+    loads = (partial(load, one, lines) for one, lines in zip(feeds, deliveries_by_feed(spark, data_dir, feeds)))
+    return concurrently(spark, *loads)[returned]
 
 
 def payments_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyarrow import fs
@@ -87,7 +88,8 @@ def walk(
     path of every subfolder that is found.
     """
     root = qualify(spark, folder)
-    starts = [root] if only is None else sorted({f"{root}/{name}" for name in only})
+    names = set(map(PurePosixPath, only or ()))
+    starts = [root] if only is None else sorted(f"{root}/{name}" for name in names if names.isdisjoint(name.parents))
     folders = constant_table(spark, ({"path": path} for path in starts), "path string")
     waiting, files = len(starts), None
     while waiting or files is None:

@@ -5,14 +5,17 @@ If the data folder has a subfolder named like a table, its files stand in for th
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ironferry.functions.documents import parse_strictly
 from ironferry.functions.paths import file_name, folder_of, name_matches, segment
-from ironferry.layouts import Table, tables_of
+from ironferry.layouts import Feed, Table, tables_of
+from ironferry.operators.deliveries import latest_deliveries
 from ironferry.operators.lake_rows import LAKE_VARIANTS, named_folders
 from ironferry.sinks.files import is_shortened, safe_path, write_documents
+from ironferry.sinks.table_sets import staged_by
 from ironferry.sources.config import read_feeds, read_settings
 from ironferry.sources.extracts import EXTRACT_PATH, describe_extracts, open_extracts
 from ironferry.sources.folders import file_content, list_files, read_documents, relative, scan_documents, walk
@@ -21,7 +24,7 @@ from ironferry.sources.rdw import RecordFiles
 from ironferry.sources.tables import read_table
 from ironferry.sql import sql
 from ironferry.storage import Storage
-from ironferry.workspace import new_folder, on_all_cores, spread
+from ironferry.workspace import concurrently, new_folder, on_all_cores, spread
 
 # Beside programs in a folder, this document maps each program's name to the list of its output files to trace.
 PROGRAM_OUTPUTS = "outputs.json"
@@ -64,15 +67,32 @@ def _lake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_lines(files).select("file_path", "line_no", "table_name", "line")
 
 
-def _text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _text_files(spark: SparkSession, data_dir: str, only: Sequence[str] | None = None) -> DataFrame:
     """The deliveries anywhere below ``<feed>/``; a file's time of modification is its arrival."""
     file_path = relative(spark, "path", folder := f"{data_dir}/text_lines")
-    files = walk(spark, folder).selectExpr(
-        "*", f"xxhash64({file_path}) AS file_id", f"{segment(file_path, 1)} AS feed", f"{file_name(file_path)} AS name"
-    )
-    return scan_lines(files).selectExpr(
-        "file_id", "line_no", "feed", "name AS file_name", "modified_at AS arrived_at", "line"
-    )
+    described = f"{segment(file_path, 1)} AS feed", f"{file_name(file_path)} AS file_name", "modified_at AS arrived_at"
+    files = walk(spark, folder, only).where("length > 0")
+    return files.selectExpr("*", f"xxhash64({file_path}) AS file_id", *described)
+
+
+def _text_lines(files: DataFrame) -> DataFrame:
+    return scan_lines(files).select("file_id", "line_no", "feed", "file_name", "arrived_at", "line")
+
+
+def read_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
+    """The ``latest_deliveries`` of text feeds. Of real files, no superseded one and no other feed's is opened."""
+    if input_folder(spark, data_dir, "text_lines"):
+        files = _text_files(spark, data_dir, [safe_path(feed.name) for feed in feeds])
+        return _text_lines(latest_deliveries(files, feeds))
+    return latest_deliveries(read_table(spark, data_dir, "text_lines"), feeds)
+
+
+def deliveries_by_feed(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Sequence[DataFrame]:
+    """``read_deliveries`` for each feed on its own. Real files are read in place; a table is first stored by feed."""
+    if input_folder(spark, data_dir, "text_lines"):
+        return concurrently(spark, *(partial(read_deliveries, spark, data_dir, [feed]) for feed in feeds))
+    lines = staged_by(read_deliveries(spark, data_dir, feeds), "feed")
+    return [lines.where(lines.feed == feed.name) for feed in feeds]
 
 
 def _source_programs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +119,7 @@ FOLDER_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "lake_lines": _lake_lines,
     "landed_files": lambda spark, data_dir: list_files(spark, f"{data_dir}/landed_files"),
     "source_programs": _source_programs,
-    "text_lines": _text_lines,
+    "text_lines": lambda spark, data_dir: _text_lines(_text_files(spark, data_dir)),
 }
 
 
