@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from ironferry.llm.batches import of_text
-from ironferry.llm.html_lines import CONTAINERS, HEADINGS, Block, Mark, Page, read_page
+from ironferry.llm.html_lines import CONTAINERS, HEADINGS, Block, Line, Mark, Page, read_page
 
 SMOOTHING_LINES = 1.0
 # A line with more than this share of its text in links belongs to a menu.
@@ -61,6 +61,13 @@ def _outwards(block: Block | None) -> Iterator[Block]:
         block = block.parent
 
 
+def _is_titled(page: Page, heading: Line) -> bool:
+    """Whether a heading makes up most of the page's title, and is not the site's name in the page's own header."""
+    around = islice(_outwards(heading.block), PART_LEVELS + 1)
+    in_masthead = any(block.mark is Mark.HEADER and block.parent.tag in ("html", "body") for block in around)
+    return not in_masthead and 2 * len(heading.text) >= len(page.title) and heading.text in page.title
+
+
 class _Layout:
     """A page's lines, told apart: ``usable`` ones are neither furniture nor menus, and ``dense`` ones stand out."""
 
@@ -68,13 +75,14 @@ class _Layout:
         self._page, self._lines = page, page.lines
         self._chars, links, tags = np.array([(len(line.text), line.link_chars, line.tags) for line in page.lines]).T
         self._is_heading = np.array([line.block.tag in HEADINGS for line in page.lines])
+        # A headline often links to its own page, and is no menu for that.
+        links *= [not (is_heading and _is_titled(page, line)) for line, is_heading in zip(page.lines, self._is_heading)]
         self._holders = self._line_holders()
         is_bare = [line.block.tag in CONTAINERS for line in page.lines]
         self._is_signature = (self._chars <= SIGNATURE_CHARS) & ((links > 0) | is_bare) & ~self._is_heading
         in_header = self._covered(self._marked(Mark.HEADER))
-        is_furniture = self._covered(self._furniture())
-        self._headline = self._find_headline(is_furniture, in_header)
-        self.usable = ~is_furniture & (links <= MENU_LINK_SHARE * self._chars)
+        self.usable = ~self._covered(self._furniture()) & (links <= MENU_LINK_SHARE * self._chars)
+        self._headline = self._find_headline(in_header)
         self._is_candidate = is_candidate = self.usable & ~in_header
         # On a linear scale, one very long paragraph would form a cluster of its own.
         levels = smoothed(np.log1p(is_candidate * (self._chars - links) / tags))
@@ -132,10 +140,10 @@ class _Layout:
             elif line.block.tag in CONTAINERS:
                 yield slice(number, number + 1)
 
-    def _find_headline(self, is_furniture: np.ndarray, in_header: np.ndarray) -> int | None:
-        """The heading that makes up most of the page's title, else the first of top rank outside any header."""
-        headings, title = np.flatnonzero(self._is_heading & ~is_furniture).tolist(), self._page.title
-        named = (at for at in headings if 2 * self._chars[at] >= len(title) and self._lines[at].text in title)
+    def _find_headline(self, in_header: np.ndarray) -> int | None:
+        """The heading that the page is titled after, else the first of top rank outside any header."""
+        headings = np.flatnonzero(self._is_heading & self.usable).tolist()
+        named = (at for at in headings if _is_titled(self._page, self._lines[at]))
         top_ranked = (at for at in headings if self._lines[at].block.tag == "h1" and not in_header[at])
         return next(named, next(top_ranked, None))
 

@@ -156,7 +156,8 @@ class _LineReader(HTMLParser):
         self._open_tags[tag] += 1
         self._silenced += silent
         if tag == "a":
-            self._in_link = "href" in attributes
+            is_anchor = self._block.tag in HEADINGS and attributes.get("href", "").startswith("#")
+            self._in_link = "href" in attributes and not is_anchor
         elif tag in BLOCKS and not silent:
             self._block = Block(tag, attributes.get("class", ""), mark, self._block, len(self.lines))
             self.blocks.append(self._block)

@@ -96,8 +96,10 @@ def test_the_sample_pages_give_the_text_between_their_article_tags(spark, sample
         ("<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>", ""),
         ("<article>first</article><article>other</article>", "first"),
         ("</div></p></body>stray ends", "stray ends"),
+        ("<title>Up</title><h1><a href=/up>Up</a></h1><p>one<h2><a href=#b>Two</a></h2><p>x", "Up\none\nTwo\nx"),
+        ("<title>Site</title><header><h1>Site</h1></header><div><h2>News</h2><p>text</div>", "News\ntext"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_markup_of_every_kind(page, text):
     assert main_text(page) == text
