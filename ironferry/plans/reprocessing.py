@@ -7,6 +7,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from ironferry.definitions import TableDefinition, TypedColumn, unique_names
 from ironferry.layouts import Feed, Table
@@ -70,12 +71,12 @@ def _decoder(layouts: Iterable[str | None]) -> RecordDecoder:
     return RecordDecoder([Feed(document["FileName"], "binary", None, document) for document in documents])
 
 
-def _shelf_of(layouts: Mapping[str, str | None]) -> str:
+def _shelf_of(layouts: Mapping[str, str | None], otherwise: str) -> str:
     """An expression for the shelf of a record's type among ``layouts``."""
     shelves: dict[str, dict[str, str]] = {}
     for shelf, document in ((shelf, json.loads(layout)) for shelf, layout in layouts.items() if layout):
         shelves.setdefault(document["FileName"], {}).update(dict.fromkeys(document["RecordTypes"], shelf))
-    return f"coalesce({constant(shelves, 'map<string, map<string, string>>')}[feed][rec_type], '{UNKNOWN}')"
+    return f"coalesce({constant(shelves, 'map<string, map<string, string>>')}[feed][rec_type], {otherwise})"
 
 
 def _columns(table: Table) -> list[TypedColumn]:
@@ -106,7 +107,7 @@ class DecodedRecords:
         layouts, earlier = _layouts(feeds), self._types
         if earlier:
             self._commit({})
-        write_archive(records, f"{self._folder}/archive", _shelf_of(layouts))
+        write_archive(records, f"{self._folder}/archive", _shelf_of(layouts, quote(UNKNOWN)))
         shelved = layouts | {UNKNOWN: None}
         followed = shelved | {shelf: state.layout for shelf, state in earlier.items()}
         self._types = {shelf: TypeState(layout, shelf in shelved, False) for shelf, layout in followed.items()}
@@ -183,10 +184,9 @@ class DecodedRecords:
         settled = self._types | {shelf: TypeState(layouts[shelf], one.has_shelf, True) for shelf, one in begun.items()}
 
         # A record is quarantined under its type, and once that is no longer defined, under the shelf that it lies on.
-        owners = {shelf: state.layout for shelf, state in begun.items() if state.has_shelf}
-        owners |= {shelf: state.layout for shelf, state in settled.items() if state.layout}
+        owner = expr(_shelf_of({shelf: state.layout for shelf, state in settled.items()}, "shelf"))
         records = self._listed_records([shelf for shelf, state in begun.items() if state.has_shelf])
-        records = records.selectExpr("*", f"{_shelf_of(owners)} AS shelf")
+        records = records.withColumn("shelf", owner)
         decoder = _decoder(layouts[shelf] for shelf in sorted(layouts))
         self._write(decoder.with_faults(records.where(records["shelf"].isin(list(layouts)))), decoder, layouts.keys())
 

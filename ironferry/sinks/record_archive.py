@@ -4,6 +4,8 @@ A file is a chain of frames: four bytes with the length of the rest, a line with
 unchanged body. Each task writes its own files, so nothing is shuffled and no file outgrows a task.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,23 +41,29 @@ def write_archive(records: DataFrame, folder: str, shelf: str) -> None:
     write_chunks(frames.selectExpr("path", f"concat({length}, rest) AS content"), folder, ".bin")
 
 
-def _read_frames(batches: Batches) -> Batches:
-    frames, size = [], 0
-    for filesystem, path in (arrow_filesystem(path) for batch in batches for path in batch["path"].to_pylist()):
-        with filesystem.open_input_stream(path, buffer_size=BATCH_BYTES) as stream:
-            while lead := stream.read(LENGTH_BYTES):
-                frames.append(stream.read(length := int.from_bytes(lead)))
-                if len(lead) + len(frames[-1]) != LENGTH_BYTES + length:
-                    raise ValueError(f"{path} ends within a record")
-                if (size := size + length) >= BATCH_BYTES:
-                    yield pa.record_batch({"frame": frames})
-                    frames, size = [], 0
+def _frames_of(path: str) -> Iterator[list[bytes]]:
+    """The frames of a file without their lengths, about ``BATCH_BYTES`` at a time."""
+    (filesystem, inner_path), frames, size = arrow_filesystem(path), [], 0
+    with filesystem.open_input_stream(inner_path, buffer_size=BATCH_BYTES) as stream:
+        while lead := stream.read(LENGTH_BYTES):
+            frames.append(stream.read(length := int.from_bytes(lead)))
+            if len(lead) + len(frames[-1]) != LENGTH_BYTES + length:
+                raise ValueError(f"{path} ends within a record")
+            if (size := size + length) >= BATCH_BYTES:
+                yield frames
+                frames, size = [], 0
     if frames:
-        yield pa.record_batch({"frame": frames})
+        yield frames
+
+
+def _read_frames(batches: Batches) -> Batches:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        for frames in _frames_of(path):
+            yield pa.record_batch({"frame": frames, "shelf": pa.repeat(path.split("/")[-2], len(frames))})
 
 
 def read_archive(files: DataFrame) -> DataFrame:
-    """The records of the archive files with the qualified ``path``, as they were written."""
+    """The records of the archive files with the qualified ``path``, as they were written, and their ``shelf``."""
     cells = {name: f"nullif(cells[{place}], '{NULL}')" for place, name in enumerate(PREFACE)}
     values = (
         f"CAST({f'unhex({cells[name]})' if kind == 'string' else cells[name]} AS {kind}) AS {name}"
@@ -63,8 +71,8 @@ def read_archive(files: DataFrame) -> DataFrame:
     )
     return sql(
         rf"""SELECT * EXCEPT (has_body, body), IF(has_body, body, NULL) AS body
-             FROM (SELECT {", ".join(values)}, substr(frame, length(preface) + 2) AS body
-                   FROM (SELECT frame, substring_index(string(frame), '\n', 1) AS preface FROM frames)
+             FROM (SELECT shelf, {", ".join(values)}, substr(frame, length(preface) + 2) AS body
+                   FROM (SELECT *, substring_index(string(frame), '\n', 1) AS preface FROM frames)
                    {once(r"split(preface, '\t')", "cells")})""",
-        frames=on_all_cores(files.select("path"), "path").mapInArrow(_read_frames, "frame binary"),
+        frames=on_all_cores(files.select("path"), "path").mapInArrow(_read_frames, "frame binary, shelf string"),
     )

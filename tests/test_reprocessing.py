@@ -53,7 +53,7 @@ def test_the_archive_gives_back_every_record_exactly(spark, tmp_path):
     records = [*RECORDS, (99, "", date(1, 1, 1), "", "-", -1, bytes(range(256)) * 40_000)]
     table = read_table(spark, write_tables(tmp_path, split_records=records), "split_records")
     write_archive(table, f"{tmp_path}/archive", "string(record_id % 2)")
-    assert_same_rows(rows_of(read_archive(walk(spark, f"{tmp_path}/archive"))), records)
+    assert_same_rows(rows_of(read_archive(walk(spark, f"{tmp_path}/archive")).drop("shelf")), records)
 
     file = next((tmp_path / "archive").rglob("*.bin"))
     file.write_bytes(file.read_bytes()[:-1])
@@ -75,6 +75,7 @@ def test_changed_new_and_withdrawn_types_are_decoded_from_the_archive_and_no_oth
     assert names == {"fee", "grp", "grp_1", "same", "x24"}
     assert dict(spark.table(f"{DATABASE}.book_fee").dtypes)["FEE"] == "decimal(4,2)"
 
+    assert_same_rows(run(spark, tmp_path, NEW, record_types="BOOK/GONE"), expected(NEW, NEW))
     assert_same_rows(run(spark, tmp_path, OLD), expected(NEW, OLD))
 
 
