@@ -5,7 +5,7 @@ complete. Unlike Spark's overwrite mode this destroys nothing: what it displaces
 run's ``replaced`` folder, for the store's own retention rules to expire.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -30,25 +30,31 @@ def swap(storage: Storage, staged: str, target: str, aside: str, keep_empty: boo
         storage.make_folder(target)
 
 
-def _pending(folder: str) -> str:
+def _pending(folder: str, by_partition: bool) -> str:
     parent, _, name = folder.rstrip("/").rpartition("/")
-    return f"{parent}/_runs/{name}-pending"
+    return f"{parent}/_runs/{name}-pending-{'partitions' if by_partition else 'table'}"
 
 
 def finish_replacement(spark: SparkSession, folder: str) -> None:
-    """Complete a ``replace_only_copy`` that was stopped between its renames."""
-    storage = Storage(spark, folder)
-    if storage.exists(_pending(folder)):
-        swap(storage, _pending(folder), folder, f"{run_folder(folder)}/replaced")
+    """Complete a ``replacing_only_copy`` that was stopped between its renames."""
+    storage, run = Storage(spark, folder), run_folder(folder)
+    if storage.exists(pending := _pending(folder, by_partition=False)):
+        swap(storage, pending, folder, f"{run}/replaced")
+    elif storage.exists(pending := _pending(folder, by_partition=True)):
+        for name in storage.find(pending, "*=*"):
+            swap(storage, f"{pending}/{name}", f"{folder}/{name}", f"{run}/replaced/{name}")
+        storage.move(pending, f"{run}/staged")
 
 
-def replace_only_copy(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Replace a folder by what ``write`` derives from it, which a rerun could not derive from any input.
+@contextmanager
+def replacing_only_copy(spark: SparkSession, folder: str, by_partition: bool = False) -> Iterator[str]:
+    """Yield a path to write to; on success it replaces ``folder``, or its partitions replace those of ``folder``.
 
-    The complete result first gets a fixed name, under which ``finish_replacement`` finds it after a stop.
+    This is for data that is derived from the folder itself, which a rerun could not derive from any input. The complete
+    result first gets a fixed name, under which ``finish_replacement`` finds it after a stop.
     """
-    write(staged := f"{run_folder(folder)}/staged")
-    Storage(spark, folder).move(staged, _pending(folder))
+    yield (staged := f"{run_folder(folder)}/staged")
+    Storage(spark, folder).move(staged, _pending(folder, by_partition))
     finish_replacement(spark, folder)
 
 
