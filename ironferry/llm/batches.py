@@ -76,6 +76,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def joined(strings: pa.Array, separator: str = "") -> str:
+    """All strings as one, without making a Python object of each."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.string())), separator)[0].as_py()
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """64-bit hashes that are the same in every process."""
     return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)

@@ -21,7 +21,7 @@ from ironferry.llm.batches import (
     Words,
     code_points,
     count_pairs,
-    hash_strings,
+    joined,
     nest,
     of_text,
     ranges,
@@ -36,7 +36,9 @@ from ironferry.sql import sql
 SHORTEST_GRAM, LONGEST_GRAM = 3, 12
 # The n-grams around a space reach so far into the words on both sides.
 SPANNING_REACHES = (3, 6)
-BUCKETS = 1 << 22
+BUCKET_BITS = 22
+BUCKETS = 1 << BUCKET_BITS
+MULTIPLIER = np.uint32(0x9E3779B1)
 BLOCKS = 64
 # Every counting task hands on a full set of buckets, so it is given about so much text.
 COUNTING_TASK_CHARS = 5_000_000
@@ -45,51 +47,73 @@ LEAST_EVIDENCE = 15
 PENALTY = 10.0
 
 
-def _word_grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the word and the bucket of every n-gram of the words, whose ends count as characters."""
-    codes = code_points("".join(f" {word} " for word in words.to_pylist()))
-    lengths = pc.utf8_length(words).to_numpy() + 2
-    owners, ends = np.arange(len(words)).repeat(lengths), np.cumsum(lengths)
-    places, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-    for length in range(1, LONGEST_GRAM + 1):
-        hashes = scramble(hashes + codes[places])
-        if length >= SHORTEST_GRAM:
-            yield owners, (hashes % BUCKETS).astype(np.int32)
-        goes_on = places + 1 < ends[owners]
-        owners, places, hashes = owners[goes_on], places[goes_on] + 1, hashes[goes_on]
-
-
-def _spanning_grams(words: Words, cores: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class _Spelling:
+    """The characters of distinct words end to end, each word between two spaces of its own."""
+
+    def __init__(self, words: pa.Array):
+        self._codes = code_points(f" {joined(words, '  ')} " if len(words) else "")
+        self._lengths = pc.utf8_length(words).to_numpy()
+        self._ends = np.cumsum(self._lengths + 2)
+
+    def grams(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word and the bucket of every n-gram that is ``wanted``. The spaces count as characters."""
+        owners = np.arange(len(self._lengths), dtype=np.int32).repeat(self._lengths + 2)
+        room = (self._ends[owners] - np.arange(len(owners))).clip(max=LONGEST_GRAM).astype(np.int8)
+        hashes, found = np.zeros(len(owners), np.uint32), []
+        for length in range(1, LONGEST_GRAM + 1):
+            following = self._codes[length - 1 :]
+            hashes[: len(following)] += following
+            hashes *= MULTIPLIER
+            if length >= SHORTEST_GRAM:
+                places = np.flatnonzero(room >= length)
+                buckets = _buckets(hashes.take(places))
+                kept = np.flatnonzero(wanted.take(buckets))
+                found.append((owners[places[kept]], buckets[kept]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def edges(self, reach: int) -> list[np.ndarray]:
+        """Hashes of the last, and of the first, ``reach`` characters of each word."""
+        taken, edges = self._lengths.clip(max=reach), []
+        for starts in (self._ends - 1 - taken, self._ends - 1 - self._lengths):
+            hashes = np.full(len(starts), reach, np.uint64)
+            for step in range(reach):
+                hashes = scramble(hashes + self._codes.take(starts + step, mode="clip") * (step < taken))
+            edges.append(hashes.astype(np.uint32))
+        return edges
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (32 - BUCKET_BITS)).view(np.int32)
+
+
+def _spanning_grams(words: Words, spelling: _Spelling) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each reach, the row and the bucket of the n-gram around every space."""
     spaces = np.flatnonzero(np.diff(words.rows) == 0)
-    for reach in SPANNING_REACHES:
-        ends, starts = (hash_strings(pc.utf8_slice_codeunits(cores, *part)) for part in ((-reach,), (0, reach)))
-        hashes = scramble(ends + reach)[words.ids[spaces]] + starts[words.ids[spaces + 1]]
-        yield words.rows[spaces], (hashes % BUCKETS).astype(np.int32)
+    rows, before, after = words.rows[spaces], words.ids[spaces], words.ids[spaces + 1]
+    for ends, starts in map(spelling.edges, SPANNING_REACHES):
+        yield rows, _buckets(ends[before] * MULTIPLIER + starts[after])
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the bucket of every symbol."""
-    codes = code_points("".join(texts.to_pylist()))
+    codes = code_points(joined(texts))
     is_symbol = np.bincount(codes) > 0
     is_symbol[is_symbol] = [unicodedata.category(chr(code))[0] == "S" for code in np.flatnonzero(is_symbol)]
     places = np.flatnonzero(is_symbol[codes])
     rows = np.searchsorted(np.cumsum(pc.utf8_length(texts).to_numpy()), places, side="right")
-    return rows, (scramble(codes[places].astype(np.uint64)) % BUCKETS).astype(np.int32)
+    return rows, _buckets(codes[places] * MULTIPLIER)
 
 
 def _text_grams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and bucket of each text's distinct n-grams, as far as their buckets are marked in ``wanted``."""
     words = split_words(pc.utf8_lower(texts))
     trimmed = pc.replace_substring_regex(words.vocabulary, r"^[^\pL\pN]+|[^\pL\pM\pN]+$", "")
-    cores = pc.if_else(pc.equal(trimmed, ""), words.vocabulary, trimmed)
-    owners, buckets = map(np.concatenate, zip(*_word_grams(cores)))
-    keep = wanted[buckets]
-    owners, buckets, _ = count_pairs(owners[keep], buckets[keep])
-    sizes = np.bincount(owners, minlength=len(cores))
+    spelling = _Spelling(pc.if_else(pc.equal(trimmed, ""), words.vocabulary, trimmed))
+    owners, buckets, _ = count_pairs(*spelling.grams(wanted))
+    sizes = np.bincount(owners, minlength=len(trimmed))
     rows, ids, _ = words.frequencies()
     found = [(rows.repeat(sizes[ids]), buckets[ranges((np.cumsum(sizes) - sizes)[ids], sizes[ids])])]
-    for rows, buckets in (*_spanning_grams(words, cores), _symbols(texts)):
+    for rows, buckets in (*_spanning_grams(words, spelling), _symbols(texts)):
         keep = wanted[buckets]
         found.append((rows[keep], buckets[keep]))
     return count_pairs(*map(np.concatenate, zip(*found)))[:2]
@@ -181,18 +205,19 @@ def _fit_in_memory(table: DataFrame, features: GramFeatures) -> tuple[np.ndarray
 def _fit_in_tasks(table: DataFrame, features: GramFeatures) -> tuple[np.ndarray, float]:
     """The same fit for a matrix of any size: at each step, tasks sum the loss and gradient of their own rows."""
     table = stored(table).coalesce(table.sparkSession.sparkContext.defaultParallelism)
-    width = len(features.buckets)
+    width, ratios = len(features.buckets), features.ratios
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            loss, gradient = 0.0, np.zeros(width + 1)
+            loss, gradient, scaled = 0.0, np.zeros(width + 1), parameters[:-1] * ratios
             for batch in batches:
-                matrix, toxic = features.matrix(batch["has"]), batch["toxic"].to_numpy()
-                logits = matrix.times(parameters[:, None])[:, 0] + parameters[-1]
+                columns, toxic = batch["has"].flatten().to_numpy(), batch["toxic"].to_numpy()
+                sizes = batch["has"].value_lengths().to_numpy()
+                sums = np.add.reduceat(np.append(scaled.take(columns), 0), np.cumsum(sizes) - sizes)
+                logits = sums * (sizes > 0) + parameters[-1]
                 errors = sigmoid(logits) - toxic
                 loss += np.sum(np.logaddexp(0, logits) - toxic * logits)
-                gradient[:-1] += np.bincount(matrix.columns, matrix.values * errors[matrix.rows], width)
-                gradient[-1] += errors.sum()
+                gradient += np.append(np.bincount(columns, errors.repeat(sizes), width) * ratios, errors.sum())
             yield pa.record_batch({"loss": [loss], "gradient": [gradient.tobytes()]})
 
         parts = table.select("toxic", "has").mapInArrow(of_task, "loss double, gradient binary").collect()
