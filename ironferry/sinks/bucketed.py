@@ -4,6 +4,10 @@ Rows are divided by the leading bits of their key's hash. Buckets are numbered l
 that has outgrown its size splits when it is next written, and no other is affected (extendible hashing). A version is
 a manifest that names each bucket's folder. It is committed after the data, so readers only ever see whole versions,
 and versions share the buckets that they have in common.
+
+A delta that is scattered thinly over the keys touches every bucket. A large bucket therefore takes a few changes as a
+patch: a small file that marks the changed keys and holds their new rows. The bucket itself is rewritten only once its
+patch has grown. All patches together mark a bounded number of keys, so readers apply them without a shuffle.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -16,23 +20,33 @@ from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
 from ironferry.sinks.stored import VersionedTable, scan_folders
-from ironferry.sql import constant, constant_table, identifiers
+from ironferry.sql import constant, constant_table, identifier, identifiers
 from ironferry.storage import Storage
 from ironferry.workspace import collect_bounded
 
 FIRST_BUCKETS = range(8, 16)
 ROWS_SETTING, BUCKET_ROWS = "spark.ironferry.bucket.rows", 1_000_000
+# A bucket of at least so many rows may have a patch, for at most this share of them.
+PATCH_FROM_SETTING, PATCH_FROM_ROWS = "spark.ironferry.patch.from_rows", 10_000
+PATCH_SHARE = 0.2
+# The keys that all patches of a table may mark, and that a reader broadcasts.
+PATCH_KEYS_SETTING, PATCH_KEYS = "spark.ironferry.patch.keys", 1_000_000
 MAX_BUCKETS = 2_000_000
-BUCKET = "key_bucket"
-MANIFEST = "bucket int, folder string, rows bigint, label string"
+BUCKET, IS_MARK = "key_bucket", "marks_key"
+MANIFEST = "bucket int, folder string, rows bigint, patch string, marks bigint, label string"
 GROWTH = "sum(CASE datalake_operation WHEN 'I' THEN 1 WHEN 'D' THEN -1 ELSE 0 END)"
 
 
 class Bucket(NamedTuple):
-    """Where a bucket lies below the table, or None if it is empty, and about how many rows it has."""
+    """Where a bucket lies below the table, or None if it is empty, and about how many rows it has.
+
+    Its ``patch``, if it has one, overrides the rows of at most ``marks`` keys.
+    """
 
     folder: str | None = None
     rows: int = 0
+    patch: str | None = None
+    marks: int = 0
 
 
 class Manifest(NamedTuple):
@@ -67,7 +81,7 @@ class BucketedTable:
         version = max((number for number in commits if as_of is None or number <= as_of), default=0)
         if version not in self._manifests:
             rows = collect_bounded(scan_folders(self.spark, [commits[version]], MANIFEST), MAX_BUCKETS, "buckets")
-            buckets = {row.bucket: Bucket(row.folder, row.rows) for row in rows}
+            buckets = {row.bucket: Bucket(row.folder, row.rows, row.patch, row.marks or 0) for row in rows}
             self._manifests[version] = Manifest(version, buckets, rows[0].label)
         return self._manifests[version]
 
@@ -84,20 +98,44 @@ class BucketedTable:
     ) -> None:
         """Commit a delta, which has the keys and ``datalake_operation``, as the given or else the next version.
 
-        ``apply`` is given the stored rows of the buckets that the delta touches, and returns them as they are to be.
-        No other bucket is read or written.
+        ``apply`` is given stored rows, among them all that have one of the delta's keys, and returns them as they are
+        to be. It must leave other keys alone. No bucket is read or written that the delta does not touch.
         """
-        last = self.manifest()
-        touched = delta.groupBy(expr(self._bucket_of(last.buckets))).agg(expr(GROWTH))
-        sizes = {n: last.buckets[n].rows + growth for n, growth in collect_bounded(touched, MAX_BUCKETS, "buckets")}
-        untouched = {number: bucket for number, bucket in last.buckets.items() if number not in sizes}
-        written = self._write(apply(self._scan(last.buckets[number] for number in sizes)), sizes) if sizes else {}
+        last, touched = self.manifest(), {}
+        counts = delta.groupBy(expr(self._bucket_of(last.buckets))).agg(expr(GROWTH), expr("count(*)"))
+        for number, growth, changes in collect_bounded(counts, MAX_BUCKETS, "buckets"):
+            bucket = last.buckets[number]
+            touched[number] = bucket._replace(rows=bucket.rows + growth, marks=bucket.marks + changes)
+        untouched = {number: bucket for number, bucket in last.buckets.items() if number not in touched}
+        patched = self._worth_patching(touched, marked_elsewhere=sum(one.marks for one in untouched.values()))
+        sizes = {number: bucket.rows for number, bucket in touched.items() if number not in patched}
+        offered, written = self._scan(touched[number] for number in sizes), {}
+        if patched:
+            added = delta.where(f"{self._bucket_of(patched)} IS NOT NULL").select(*map(identifier, self.keys))
+            marked = self._marked(patched.values()).union(added).distinct()
+            offered = offered.union(self._by_keys(self._scan(patched.values()), marked, "semi"))
+            rows = apply(offered).unionByName(marked.withColumn(IS_MARK, expr("true")), allowMissingColumns=True)
+            written = self._write(rows, sizes, patched)
+        elif sizes:
+            written = self._write(apply(offered), sizes, {})
         self._commit(Manifest(version or last.version + 1, untouched | written, label))
 
     def replace(self, rows: DataFrame, expected_rows: int, label: str | None = None) -> None:
         """Commit ``rows`` as the whole next version, in as many buckets as the ``expected_rows`` call for."""
         sizes = dict.fromkeys(FIRST_BUCKETS, expected_rows // len(FIRST_BUCKETS))
-        self._commit(Manifest(self.manifest().version + 1, self._write(rows, sizes), label))
+        self._commit(Manifest(self.manifest().version + 1, self._write(rows, sizes, {}), label))
+
+    def _setting(self, name: str, default: int) -> int:
+        return int(self.spark.conf.get(name, str(default)))
+
+    def _worth_patching(self, touched: Mapping[int, Bucket], marked_elsewhere: int) -> dict[int, Bucket]:
+        """Of buckets as they are to be, those in which a mark spares the most rows, while the table has marks left."""
+        least, most = self._setting(PATCH_FROM_SETTING, PATCH_FROM_ROWS), self._setting(ROWS_SETTING, BUCKET_ROWS)
+        left, chosen = self._setting(PATCH_KEYS_SETTING, PATCH_KEYS) - marked_elsewhere, {}
+        for number, bucket in sorted(touched.items(), key=lambda item: (-item[1].rows / item[1].marks, item[0])):
+            if self.keys and least <= bucket.rows <= most and bucket.marks <= min(PATCH_SHARE * bucket.rows, left):
+                chosen[number], left = bucket, left - bucket.marks
+        return chosen
 
     def _bucket_of(self, buckets: Iterable[int]) -> str:
         """An expression for the one of ``buckets`` that a row's key falls into."""
@@ -106,22 +144,44 @@ class BucketedTable:
         directory = constant([owners.get(leaf) for leaf in _descendants(1, bits)], "array<int>")
         return f"{directory}[int(shiftrightunsigned(xxhash64({identifiers(self.keys) or 0}), {64 - bits}))]"
 
-    def _scan(self, buckets: Iterable[Bucket]) -> DataFrame:
-        return scan_folders(self.spark, [f"{self.folder}/{one.folder}" for one in buckets if one.folder], self.schema)
+    def _files(self, folders: Iterable[str | None], schema: StructType | str) -> DataFrame:
+        return scan_folders(self.spark, [f"{self.folder}/{folder}" for folder in folders if folder], schema)
 
-    def _write(self, rows: DataFrame, sizes: Mapping[int, int]) -> dict[int, Bucket]:
-        """Write the buckets with the expected ``sizes``, split as often as it takes."""
-        most, parts = int(self.spark.conf.get(ROWS_SETTING, str(BUCKET_ROWS))), {}
+    def _patches(self, buckets: Iterable[Bucket]) -> DataFrame:
+        columns = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return self._files((one.patch for one in buckets), StructType(list(columns)).add(IS_MARK, "boolean"))
+
+    def _marked(self, buckets: Iterable[Bucket]) -> DataFrame:
+        return self._patches(buckets).where(IS_MARK).select(*map(identifier, self.keys))
+
+    def _by_keys(self, rows: DataFrame, marked: DataFrame, how: str) -> DataFrame:
+        same_key = " AND ".join(f"held.{key} <=> marked.{key}" for key in map(identifier, self.keys))
+        return rows.alias("held").join(marked.alias("marked").hint("broadcast"), expr(same_key), how)
+
+    def _scan(self, buckets: Iterable[Bucket]) -> DataFrame:
+        buckets = list(buckets)
+        rows = self._files((one.folder for one in buckets if not one.patch), self.schema)
+        if patched := [one for one in buckets if one.patch]:
+            older = self._files((one.folder for one in patched), self.schema)
+            newer = self._patches(patched).where(f"{IS_MARK} IS NULL").drop(IS_MARK)
+            rows = rows.union(self._by_keys(older, self._marked(patched), "anti")).union(newer)
+        return rows
+
+    def _write(self, rows: DataFrame, sizes: Mapping[int, int], patched: Mapping[int, Bucket]) -> dict[int, Bucket]:
+        """Write the buckets with the expected ``sizes``, split as often as it takes, and the patches of others."""
+        most, parts = self._setting(ROWS_SETTING, BUCKET_ROWS), {}
         for number, size in sizes.items():
             levels = (max(size - 1, 0) // most).bit_length()
             parts |= dict.fromkeys(_descendants(number, levels), max(size, 0) >> levels)
         batch = f"buckets/{uuid4().hex[:12]}"
-        bucket = expr(f"coalesce({self._bucket_of(parts)}, raise_error('a row has the key of another bucket'))")
-        placed = rows.withColumn(BUCKET, bucket).repartition(len(parts), BUCKET)
+        numbers = [*parts, *patched]
+        bucket = expr(f"coalesce({self._bucket_of(numbers)}, raise_error('a row has the key of another bucket'))")
+        placed = rows.withColumn(BUCKET, bucket).repartition(len(numbers), BUCKET)
         placed.write.parquet(f"{self.folder}/{batch}", partitionBy=BUCKET, compression="snappy")
         filled = Storage(self.spark, self.folder).find(f"{self.folder}/{batch}", f"{BUCKET}=*")
         folders = {int(name.partition("=")[2]): f"{batch}/{name}" for name in filled}
-        return {number: Bucket(folders.get(number), size) for number, size in parts.items()}
+        whole = {number: Bucket(folders.get(number), size) for number, size in parts.items()}
+        return whole | {number: one._replace(patch=folders[number]) for number, one in patched.items()}
 
     def _commit(self, manifest: Manifest) -> None:
         rows = ({"bucket": number, "label": manifest.label} | one._asdict() for number, one in manifest.buckets.items())

@@ -10,6 +10,7 @@ import pytest
 
 from ironferry.operators import masters
 from ironferry.session import get_session
+from ironferry.sinks.bucketed import PATCH_FROM_SETTING, PATCH_KEYS_SETTING
 from ironferry.sinks.stored import VersionedTable
 from ironferry.sources import file_index, folders, lines, rdw
 from ironferry.storage import Storage, read_range
@@ -66,6 +67,15 @@ def own_catalog(spark):
     forget()
 
 
+@pytest.fixture
+def early_patches(spark):
+    """Even the smallest buckets of merged tables take patches."""
+    spark.conf.set(PATCH_FROM_SETTING, 1)
+    yield
+    spark.conf.unset(PATCH_FROM_SETTING)
+    spark.conf.unset(PATCH_KEYS_SETTING)
+
+
 @pytest.fixture
 def stop_after(monkeypatch):
     """A context in which the job is expected to die right after the n-th call of a method."""
@@ -75,9 +85,10 @@ def stop_after(monkeypatch):
         original, numbers = getattr(owner, method), count(1)
 
         def call_then_stop(*arguments, **options):
-            original(*arguments, **options)
+            result = original(*arguments, **options)
             if next(numbers) == calls:
                 raise RuntimeError("stopped on purpose")
+            return result
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
             patch.setattr(owner, method, call_then_stop)

@@ -73,8 +73,11 @@ def rolled_buckets(spark, out) -> set[str]:
     return {f"{table.folder}/{bucket.folder}" for bucket in table.manifest().buckets.values() if bucket.folder}
 
 
-def test_the_next_cycle_rewrites_only_the_bucket_of_its_one_change(spark, tmp_path):
-    def roll(name: str, previous: dict[int, int], current: dict[int, int]) -> set[str]:
+@pytest.fixture
+def roll(spark, tmp_path):
+    """Runs a cycle over the given fees by key, checks its verdict and returns the folders of the buckets."""
+
+    def run_cycle(name: str, previous: dict[int, int], current: dict[int, int]) -> set[str]:
         lines = [
             (f"{FOLDER}/{variant}/book-P/rows.tab", number, "unused", line.replace(" ", "\t"))
             for variant, fees in (("previous", previous), ("current", current))
@@ -85,6 +88,17 @@ def test_the_next_cycle_rewrites_only_the_bucket_of_its_one_change(spark, tmp_pa
         assert rows_of(verdicts.select("prev_rows", "verdict")) == [(len(current), "Matching")]
         return rolled_buckets(spark, tmp_path)
 
+    return run_cycle
+
+
+def test_cycles_of_scattered_changes_are_patched_in_without_rewriting_a_bucket(roll, early_patches):
+    monday = dict.fromkeys(range(2_000), 1)
+    tuesday = dict.fromkeys(range(20, 2_020), 1) | dict.fromkeys(range(50, 70), 2)
+    wednesday = monday | dict.fromkeys(range(60, 80), 3)
+    assert roll("first", monday, monday) == roll("second", monday, tuesday) == roll("third", tuesday, wednesday)
+
+
+def test_the_next_cycle_rewrites_only_the_bucket_of_its_one_change(roll):
     monday = dict.fromkeys(range(100), 1)
     tuesday = monday | {100: 2}
     first, second = roll("first", monday, tuesday), roll("second", tuesday, tuesday | {7: 3})
