@@ -27,6 +27,7 @@ IS_COMPRESSED = r"rlike(path, r'\.(bz2|gz|zst)\z')"
 LINE_COLUMNS = "line_no bigint, line binary"
 COUNT_COLUMNS = "line_count bigint"
 LF, CR = b"\n\r"
+IS_BLANK = r"rlike(line, r'\A[\x00-\x20]+\z')"
 
 
 def _breaks(data: bytes, only_lf: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +127,7 @@ def scan_lines(listing: DataFrame, only_lf: bool = False) -> DataFrame:
     stored, measured = materialize_measuring(listing.where("length > 0"), measures)
     total_bytes, longest, compressed = (value or 0 for value in measured or [0] * 3)
     files = FileSet(stored.where(f"NOT {IS_COMPRESSED}"), total_bytes, longest)
-    range_bytes = min(RANGE_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    range_bytes = min(RANGE_BYTES, split_bytes(spark))
 
     def lines_of(parts: DataFrame, size: int) -> DataFrame:
         inputs = "path", f"part * {size} AS start", f"{size} AS size", "lines_before"
@@ -143,6 +144,27 @@ def scan_lines(listing: DataFrame, only_lf: bool = False) -> DataFrame:
     return lines.withColumn("line", expr("string(line)"))
 
 
+def with_blank_lines(listing: DataFrame) -> DataFrame:
+    """The rows of ``listing`` whose file has a line of nothing but spaces, tabs and other control characters.
+
+    Spark's reader of delimited text drops such lines whenever it divides files. What is found is kept in an index,
+    so an unchanged file is read only once.
+    """
+    state = ["path", "length", "modified_at"]
+
+    def search(unknown: DataFrame) -> DataFrame:
+        found = scan_lines(unknown, only_lf=True).groupBy(state).agg(expr(f"any({IS_BLANK}) AS has_blank"))
+        return found.selectExpr("*", "0L AS part", "1L AS parts")
+
+    known = look_up("blank_lines", listing.where("length > 0").select(state), "has_blank boolean", search)
+    return listing.join(known.where("has_blank"), state, "semi")
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file that can be divided."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def read_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
     """``(file_path, modified_at, line_no, line)`` of all files below ``folder``, or below ``only`` these subfolders."""
     files = walk(spark, folder, only).selectExpr("*", f"{relative(spark, 'path', folder)} AS file_path")
