@@ -68,6 +68,11 @@ def _is_titled(page: Page, heading: Line) -> bool:
     return not in_masthead and 2 * len(heading.text) >= len(page.title) and heading.text in page.title
 
 
+def _is_sentence(line: Line) -> bool:
+    """Whether a line is a paragraph that says something around its links."""
+    return line.block.tag == "p" and line.text.endswith(".") and line.link_chars < len(line.text) - 1
+
+
 class _Layout:
     """A page's lines, told apart: ``usable`` ones are neither furniture nor menus, and ``dense`` ones stand out."""
 
@@ -80,13 +85,18 @@ class _Layout:
         self._holders = self._line_holders()
         is_bare = [line.block.tag in CONTAINERS for line in page.lines]
         self._is_signature = (self._chars <= SIGNATURE_CHARS) & ((links > 0) | is_bare) & ~self._is_heading
-        in_header = self._covered(self._marked(Mark.HEADER))
-        self.usable = ~self._covered(self._furniture()) & (links <= MENU_LINK_SHARE * self._chars)
+        self._is_prose = (self._chars > SIGNATURE_CHARS) & [line.block.tag == "p" for line in page.lines]
+        # In the header of an article, headings and the lead paragraph are content; bylines and dates are not.
+        is_lead = self._covered(self._marked(Mark.ARTICLE)) & (self._is_heading | self._is_prose)
+        in_header = self._covered(self._marked(Mark.HEADER)) & ~is_lead
+        is_furniture = self._covered(self._furniture())
+        self.usable = ~is_furniture & (links <= MENU_LINK_SHARE * self._chars)
         self._headline = self._find_headline(in_header)
         self._is_candidate = is_candidate = self.usable & ~in_header
         # On a linear scale, one very long paragraph would form a cluster of its own.
         levels = smoothed(np.log1p(is_candidate * (self._chars - links) / tags))
         self.dense = is_candidate & (levels >= min(cluster_threshold(levels), levels[is_candidate].max(initial=0)))
+        self.usable |= ~is_furniture & (self._covered(self._data_rows()) | list(map(_is_sentence, page.lines)))
         self.usable &= ~in_header | self._is_heading
 
     def _line_holders(self) -> list[Block]:
@@ -107,6 +117,30 @@ class _Layout:
             steps[lines.stop] -= 1
         return np.cumsum(steps[:-1]) > 0
 
+    def _data_rows(self) -> Iterator[slice]:
+        """Table rows of one line to a cell, not all of them links. The linked cells of such a row are no menu."""
+        cells = Counter(block.parent for block in self._page.blocks if block.end - block.start == 1)
+        for row, count in cells.items():
+            if row and row.tag == "tr" and count == row.end - row.start and self.usable[row.lines].any():
+                yield row.lines
+
+    def _nested_articles(self) -> Iterator[slice]:
+        """Articles that follow the prose of another one within it, which is how HTML marks comments and teasers."""
+        outermost: dict[Block | None, Block | None] = {None: None}
+        for block in self._page.blocks:
+            outermost[block] = outermost[block.parent] or (block if block.tag == "article" else None)
+        nested = [block for block in self._page.blocks if block.tag == "article" and outermost[block] is not block]
+        prose = np.append(0, np.cumsum(self._is_prose & ~self._covered(block.lines for block in nested)))
+        return (block.lines for block in nested if prose[block.start] > prose[outermost[block].start])
+
+    def _core(self) -> np.ndarray:
+        """The lines that no furniture would hold: the main part and top headings, else a titled one or sole article."""
+        is_core = self._covered(self._marked(Mark.MAIN)) | [line.block.tag == "h1" for line in self._lines]
+        if not is_core.any():
+            is_core = np.array([line.block.tag in HEADINGS and _is_titled(self._page, line) for line in self._lines])
+        articles = self._marked(Mark.ARTICLE)
+        return self._covered(articles) if len(articles) == 1 and not is_core.any() else is_core
+
     def _signed_series(self) -> Iterator[slice]:
         """Runs of small elements of one kind that are all signed, as comments are whatever their names."""
         series = defaultdict(list)
@@ -122,13 +156,14 @@ class _Layout:
     def _furniture(self) -> Iterator[slice]:
         """What markup, labels or signatures set apart. A suspect that wraps much of the page with its core is none."""
         yield from self._marked(Mark.FURNITURE)
-        is_core = self._covered(self._marked(Mark.MAIN)) | [line.block.tag == "h1" for line in self._lines]
+        is_core = self._core()
         core_starts = is_core & ~np.append(False, is_core[:-1])
         chars, cores = (np.append(0, np.cumsum(values)) for values in (self._chars, core_starts))
         for lines in self._marked(Mark.SUSPECT):
             if cores[lines.stop] == cores[lines.start] or 4 * (chars[lines.stop] - chars[lines.start]) <= chars[-1]:
                 yield lines
         yield from (lines for lines in self._signed_series() if cores[lines.stop] == cores[lines.start] > 0)
+        yield from (lines for lines in self._nested_articles() if cores[lines.stop] == cores[lines.start])
         for number, (line, holder) in enumerate(zip(self._lines, self._holders)):
             leads = number == holder.start
             if COMMENTS_LABEL.fullmatch(line.text):
@@ -150,8 +185,22 @@ class _Layout:
     def _leads_to(self, block: Block) -> bool:
         return self._headline is not None and block.start - LEAD_LINES <= self._headline < block.end
 
+    def _headed_article(self) -> Block | None:
+        """The marked article that holds prose and the page's undisputed headline; no longer text outweighs that."""
+        if self._headline is None:
+            return None
+        headline = self._lines[self._headline]
+        rivals = (self._is_candidate & [line.block.tag == "h1" for line in self._lines]).sum() > 1
+        article = next((block for block in _outwards(headline.block) if block.mark is Mark.ARTICLE), None)
+        if not article or (rivals and not _is_titled(self._page, headline)):
+            return None
+        is_body = self._is_prose & self._is_candidate & ~self._covered(self._marked(Mark.HEADER))
+        return article if is_body[article.lines].any() else None
+
     def _body(self, weights: Counter[Block]) -> list[Block]:
         """The element with the most dense text, or the article around it, or all parts that look like it."""
+        if article := self._headed_article():
+            return [article]
         in_article = self._covered(self._marked(Mark.ARTICLE, Mark.MAIN))
 
         def merit(block: Block) -> float:

@@ -26,6 +26,8 @@ SILENT = frozenset([*RAW_TEXT, *"audio button canvas datalist label object selec
 # The open elements that a start tag closes, from the innermost outwards.
 CLOSES = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"], "th": ["td", "th"]}
 CLOSES["tr"] = ["td", "th", "tr"]
+# Form controls cannot hold an article, so one that is still open there has lost its end tag.
+CONTROLS = ("button", "label", "select")
 
 # The tags, ARIA roles and words in class names by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -38,7 +40,7 @@ FURNITURE_WORDS = frozenset(
 )
 HEADER_WORDS = frozenset("head header masthead".split())
 # Class names such as "has-sidebar" or "tag-cookies" describe the page, not the element.
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+DESCRIBING_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
 
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -96,19 +98,24 @@ def _mark_by_name(names: str) -> Mark:
     return Mark.SUSPECT if words & FURNITURE_WORDS else Mark.HEADER if words & HEADER_WORDS else Mark.NONE
 
 
+def _is_named_after(name: str, heading: str) -> bool:
+    """Whether an id was made from a heading, as "social-history" is, and says more than "comments" does."""
+    words = NAME_WORD.findall(name.lower())
+    return words == NAME_WORD.findall(heading.lower()) and not FURNITURE_WORDS.issuperset(words)
+
+
 def _mark(tag: str, attributes: dict[str, str]) -> Mark:
     role = attributes.get("role", "").lower()
     if tag in ("html", "body"):
         return Mark.NONE
-    if tag == "main" or role == "main":
+    if "main" in (tag, role) or attributes.get("itemprop") == "articleBody":
         return Mark.MAIN
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return Mark.FURNITURE
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if tag == "form" or hidden or INVISIBLE.search(attributes.get("style", "")):
         return Mark.SUSPECT
-    # The id of a heading is usually made from its own words.
-    named = _mark_by_name(f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}")
+    named = _mark_by_name(f"{attributes.get('class', '')} {attributes.get('id', '')}")
     if named is not Mark.NONE:
         return named
     if tag == "header" or role == "banner":
@@ -128,6 +135,7 @@ class _LineReader(HTMLParser):
         self._pieces: list[str] = []
         self._silenced = self._tags = self._link_chars = 0
         self._in_link = False
+        self._sections: dict[Block, dict[str, str]] = {}
 
     def read(self, html: str) -> Page:
         """As in a browser, markup that the end of the page cuts off is dropped, so the parser is never closed."""
@@ -139,6 +147,9 @@ class _LineReader(HTMLParser):
         return Page(self.title, self.lines, self.blocks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("article", "main"):
+            for control in filter(self._open_tags.get, CONTROLS):
+                self._close(control)
         if tag in BLOCKS:
             for closed in ("p", *CLOSES.get(tag, ())):
                 if self._block.tag == closed and not self._silenced:
@@ -149,8 +160,10 @@ class _LineReader(HTMLParser):
         if tag in VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
-        mark = _mark(tag, attributes)
-        is_aside = tag not in BLOCKS and mark in (Mark.SUSPECT, Mark.FURNITURE) and not self._open_tags["pre"]
+        # An id on or within a heading is usually made from its own words.
+        mark = _mark(tag, attributes | {"id": ""} if tag in HEADINGS or self._block.tag in HEADINGS else attributes)
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        is_aside = tag not in BLOCKS and mark in (Mark.SUSPECT, Mark.FURNITURE) and not in_code
         silent = bool(self._silenced) or tag in SILENT or is_aside
         self._open.append((tag, silent))
         self._open_tags[tag] += 1
@@ -161,6 +174,8 @@ class _LineReader(HTMLParser):
         elif tag in BLOCKS and not silent:
             self._block = Block(tag, attributes.get("class", ""), mark, self._block, len(self.lines))
             self.blocks.append(self._block)
+            if tag == "section" and "id" in attributes:
+                self._sections[self._block] = attributes
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HEADINGS and self._block.tag in HEADINGS:
@@ -186,10 +201,11 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def _close(self, tag: str) -> None:
-        while self._pop() != tag:
+        while self._pop(ended=tag) != tag:
             pass
 
-    def _pop(self) -> str:
+    def _pop(self, ended: str | None = None) -> str:
+        """Close the innermost element. Furniture that has not ``ended`` itself may have swallowed the article."""
         tag, silent = self._open.pop()
         self._open_tags[tag] -= 1
         self._silenced -= silent
@@ -197,11 +213,16 @@ class _LineReader(HTMLParser):
             self._in_link = False
         elif tag in BLOCKS and not silent:
             self._end_line()
+            if tag != ended and self._block.mark is Mark.FURNITURE:
+                self._block.mark = Mark.SUSPECT
             self._block.end, self._block = len(self.lines), self._block.parent
         return tag
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
+            if self._block.tag in HEADINGS and (section := self._sections.pop(self._block.parent, None)):
+                if _is_named_after(section["id"], text):
+                    self._block.parent.mark = _mark("section", section | {"id": ""})
             self.lines.append(Line(text, self._link_chars, max(self._tags, 1), self._block))
             self._tags = 0
         self._pieces, self._link_chars = [], 0

@@ -105,6 +105,46 @@ def test_markup_of_every_kind(page, text):
     assert main_text(page) == text
 
 
+# Made-up pages and their articles; A, B and C stand for paragraphs, Z for a very long one, and | for a line break.
+MISLEADING = {
+    "linked sentence": (
+        "<article><h1>T</h1><p>{A}<p>See <a href=x>the full report of the committee</a>.<p>{B}</article>",
+        "T|{A}|See the full report of the committee.|{B}",
+    ),
+    "teaser link": ("<article><p>{A}<p>More: <a href=x>the full report of the committee</a><p>{B}", "{A}|{B}"),
+    "linked cell": ("<article><p>{A}<table><tr><td><a href=x>France</a><td>67</table><p>{B}", "{A}|France|67|{B}"),
+    "row of links": ("<article><p>{A}<table><tr><td><a href=x>Back</a><td><a href=y>On</a></table><p>{B}", "{A}|{B}"),
+    "lead paragraph": ("<article><header><h1>T</h1><p>By Jo<p>{C}</header><p>{A}<p>{B}</article>", "T|{C}|{A}|{B}"),
+    "nested comment": ("<article><h1>T</h1><p>{A}<section><article><p>{Z}<p>{C}</article></section>", "T|{A}"),
+    "nested body": ("<article><h1>T</h1><article><p>{A}<p>{B}</article></article>", "T|{A}|{B}"),
+    "long comment": ("<main><article><h1>T</h1><p>{A}</article><section><div><p>{Z}<p>{C}</div></main>", "T|{A}"),
+    "section id": (
+        "<article><p>{A}<section id=social-history><h2>Social history</h2><p>{B}</section><p>{C}</article>",
+        "{A}|Social history|{B}|{C}",
+    ),
+    "furniture id": ("<article><p>{A}<section id=newsletter><h2>Newsletter</h2><p>{B}</section><p>{C}", "{A}|{C}"),
+    "id in heading": ("<p>{A}<h2><span id=Side_effects>Side effects</span></h2><p>{B}", "{A}|Side effects|{B}"),
+    "inline code": ("<p>{A} <code>x <span class=comment># y</span></code>", "{A} x # y"),
+    "state in class": ("<h1>T</h1><article class='comments-open'><p>{A}<p>{B}</article><div><p>{C}</div>", "T|{A}|{B}"),
+    "named wrapper": (
+        "<div class=content-sidebar-wrap><article><h2>T</h2><p>{A}</article><div class=sidebar><p>{C}</div></div>",
+        "T|{A}",
+    ),
+    "page in a form": ("<title>T</title><form><div><h2>T</h2><p>{A}<p>{B}</div></form>", "T|{A}|{B}"),
+    "marked body": ("<div itemprop=articleBody><p>{A}<p>{B}</div><div><p>{C}<p>{C}<p>{C}</div>", "{A}|{B}"),
+    "unclosed menu": ("<nav><a href=a>Home</a><article><h1>T</h1><p>{A}<p>{B}</article>", "T|{A}|{B}"),
+    "unclosed footer": ("<div><h1>T</h1><p>{A}</div><footer><p>{Z}", "T|{A}"),
+    "unclosed label": ("<label>Search<input><article><h1>T</h1><p>{A}</article>", "T|{A}"),
+}
+
+
+@pytest.mark.parametrize("case", MISLEADING)
+def test_misleading_names_links_and_missing_end_tags(case):
+    paragraphs = {name: prose(2_000 if name == "Z" else 50, seed) for seed, name in enumerate("ABCZ")}
+    page, article = (form.format(**paragraphs) for form in MISLEADING[case])
+    assert main_text(page).split("\n") == article.split("|")
+
+
 def test_a_very_short_article_prevails_over_a_long_sidebar():
     side = "".join(f"<p>{prose(40, seed)}</p>" for seed in range(2))
     page = f"<article><h1>Closed today</h1><p>{prose(20, 9)}</p></article><div>{side}</div>"
