@@ -11,6 +11,8 @@ import numpy as np
 
 # Bounds are widened by this share, far more than rounding can take from them.
 SLACK = 1e-6
+# So many distances are held at once, however many centroids there are.
+DISTANCES_AT_ONCE = 1 << 20
 
 
 def state_type(dimensions: int) -> np.dtype:
@@ -20,9 +22,12 @@ def state_type(dimensions: int) -> np.dtype:
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """From every point to every centroid, exactly."""
+    """From every point to every centroid, exactly. Doubles multiply far faster, and are exact below 2 ** 53."""
     points = points.astype(np.int64)
-    return (points**2).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids**2).sum(axis=1)
+    reach = int(np.abs(points).max(initial=0)) * int(np.abs(centroids).max(initial=0)) * points.shape[1]
+    exact_type = np.float64 if reach < 2**53 else np.int64
+    products = (points.astype(exact_type) @ centroids.T.astype(exact_type)).astype(np.int64)
+    return (points**2).sum(axis=1)[:, None] - 2 * products + (centroids**2).sum(axis=1)
 
 
 def own_distances(points: np.ndarray, clusters: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -79,8 +84,10 @@ class Move:
         unsure = np.flatnonzero(upper >= limits)
         upper[unsure] = np.sqrt(own_distances(points[unsure], clusters[unsure], self.centroids)) * (1 + SLACK)
         unsure = unsure[upper[unsure] >= limits[unsure]]
-        distances = squared_distances(points[unsure], self.centroids)
-        clusters[unsure] = distances.argmin(axis=1)
-        two_nearest = np.sqrt(np.partition(np.c_[distances, np.full(len(unsure), np.inf)], 1, axis=1))
-        upper[unsure], lower[unsure] = two_nearest[:, 0] * (1 + SLACK), two_nearest[:, 1] * (1 - SLACK)
+        step = max(DISTANCES_AT_ONCE // len(self.centroids), 1)
+        for some in (unsure[start : start + step] for start in range(0, len(unsure), step)):
+            distances = squared_distances(points[some], self.centroids)
+            clusters[some] = distances.argmin(axis=1)
+            nearest, second = np.sqrt(np.partition(np.c_[distances, np.full(len(some), np.inf)], 1, axis=1)[:, :2]).T
+            upper[some], lower[some] = nearest * (1 + SLACK), second * (1 - SLACK)
         return len(unsure)
