@@ -8,6 +8,7 @@ from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import regex
 
 ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -71,6 +72,29 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def _is_iban(found: str) -> bool:
+    return int("".join(str(int(letter, 36)) for letter in (found[4:] + found[:4]).replace(" ", ""))) % 97 == 1
+
+
+ADDED_CHECKS = {
+    "localphone": lambda found: 9 <= len(_digits(found)) <= 12,
+    "shortcard": lambda found: 13 <= len(_digits(found)) <= 15 and _luhn(_digits(found)),
+    "innercard": lambda found: 15 <= len(_digits(found)) <= 19 and _luhn(_digits(found)),
+    "iban": _is_iban,
+    "secret": lambda found: _digits(found) and re.search("[A-Za-z]", found),
+}
+
+
+def added_candidates(text: str, patterns: dict[str, str]) -> list[tuple[str, int, int]]:
+    """The valid matches of the kinds that only the classifier can accept."""
+    return [
+        (kind, *match.span())
+        for kind, pattern in patterns.items()
+        for match in regex.finditer(pattern, text)
+        if ADDED_CHECKS.get(kind, bool)(match[0])
+    ]
+
+
 def inner_cards(text: str) -> list[str]:
     """The valid card numbers of sixteen digits that a space joins to further digits."""
     runs = (run.split() for run in re.findall("[0-9]+(?: [0-9]+)+", text))
