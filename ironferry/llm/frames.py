@@ -1,7 +1,12 @@
 """Intermediate tables, join sides of measured size, and repeatable samples."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from ironferry.sinks.tables import read_parquet
 from ironferry.sql import constant
@@ -36,6 +41,15 @@ def narrow_side(frame: DataFrame) -> DataFrame:
     return table.hint("broadcast") if rows <= BROADCAST_ROWS else shuffled_side(table)
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """Collected rows as a table again, by way of Arrow.
+
+    From a list, Spark would start a second pool of Python workers on every executor, which outlives the job.
+    """
+    records = pa.array([schema.toInternal(row) for row in rows], to_arrow_type(schema))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), schema)
+
+
 def uniform(*keys: str) -> str:
     """A number in [0, 1) that looks random but depends on ``keys`` alone, so retried tasks draw the same."""
     return f"(shiftrightunsigned(xxhash64({', '.join(keys)}), 11) / {2**53})"

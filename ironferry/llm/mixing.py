@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ironferry.llm.frames import narrow_side, uniform
+from ironferry.llm.frames import local_table, narrow_side, uniform
 from ironferry.sql import identifier, identifiers, sql
 from ironferry.workspace import collect_bounded
 
@@ -84,7 +84,7 @@ def cell_probabilities(rows: DataFrame, mixture: Mixture, tokens: str = "n_token
         values = np.array([numbers.setdefault(cell[dimension], len(numbers)) for cell in cells], int)
         margins.append((values, mixture.marginal(dimension, list(numbers), np.bincount(values, cell_tokens))))
     raked = [(*cell, probability) for cell, probability in zip(cells, rake(cell_tokens, margins).tolist())]
-    return rows.sparkSession.createDataFrame(raked, summed.selectExpr("*", "0D AS probability").schema)
+    return local_table(rows.sparkSession, raked, summed.selectExpr("*", "0D AS probability").schema)
 
 
 def draw_mixture(rows: DataFrame, mixture: Mixture = Mixture(), tokens: str = "n_tokens") -> DataFrame:

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from ironferry.llm.batches import count_values, hash_strings, nest, record, scramble, split_words
 
 SIGNATURE = "struct<n_shingles bigint, fingerprint binary, buckets array<bigint>, sketch array<bigint>>"
+# Samples and sketch bits take some 13 kB a text however short it is, so a limit on bytes does not bound them.
+TEXTS_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,7 @@ class MinHash:
         parities = np.bincount(flips.ravel(), minlength=len(samples) * self.sketch_bits) & 1
         return np.packbits(parities.astype(bool)).view(np.int64)
 
-    def signatures(self, texts: pa.Array) -> pa.Array:
-        """A ``SIGNATURE`` per text. Equal sets have equal fingerprints; an empty set has no buckets or sketch."""
+    def _sign(self, texts: pa.Array) -> pa.Array:
         sets = self._sets(texts)
         sizes = np.fromiter(map(len, sets), np.int64)
         samples, filled = self._sample(sets, sizes), np.flatnonzero(sizes)
@@ -73,6 +74,11 @@ class MinHash:
             sketch=nest(filled.repeat(self.sketch_words), pa.array(self._fold(samples)), len(sets)),
         )
 
+    def signatures(self, texts: pa.Array) -> pa.Array:
+        """A ``SIGNATURE`` per text. Equal sets have equal fingerprints; an empty set has no buckets or sketch."""
+        starts = range(0, max(len(texts), 1), TEXTS_AT_ONCE)
+        return pa.concat_arrays([self._sign(texts[start : start + TEXTS_AT_ONCE]) for start in starts])
+
     def similarity(self, first: str, second: str) -> str:
         """The Jaccard similarity that the population count of the XOR of two sketch columns suggests."""
         odd_bits = " + ".join(f"bit_count({first}[{word}] ^ {second}[{word}])" for word in range(self.sketch_words))

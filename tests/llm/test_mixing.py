@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from ironferry.llm import jobs
-from ironferry.llm.mixing import Mixture, draw_mixture, keep_sampled, mixture_report
+from ironferry.llm.mixing import Mixture, cell_probabilities, draw_mixture, keep_sampled, mixture_report
 from ironferry.llm.tables import SCHEMAS
 from ironferry.llm.topics import document_topics
 from tests.llm import brute_force
@@ -100,3 +100,19 @@ def test_with_a_tokenizer_the_budget_is_in_its_tokens(spark, tiny_dir):
     counts = dict(rows_of(jobs.count_tokens(spark, tiny_dir).select("doc_id", "n_tokens")))
     assert {row.doc_id: row.n_tokens for row in drawn} == counts
     assert sum(row.n_tokens * row.probability for row in drawn) == pytest.approx(sum(counts.values()) / 10, rel=0.01)
+
+
+def test_cells_of_any_type_reach_their_rows_without_python_workers(spark):
+    kinds = {
+        "name": "nullif(string(id % 3), '0')",
+        "day": "date_from_unix_date(int(id % 3))",
+        "moment": "timestamp_micros(id % 3)",
+        "amount": "id % 3 * 0.25",
+        "ratio": "IF(id % 3 = 0, float('nan'), float(id % 3 / 10))",
+        "pair": "IF(id % 3 = 0, NULL, named_struct('number', id % 3, 'moment', timestamp_micros(id % 3)))",
+    }
+    cells = [f"{value} AS {name}" for name, value in kinds.items()]
+    rows, mixture = spark.range(30).selectExpr("id AS doc_id", "10 AS n_tokens", *cells), Mixture(tuple(kinds))
+    lineage = cell_probabilities(rows, mixture)._jdf.queryExecution().toRdd().toDebugString()
+    assert "PythonRDD" not in lineage
+    assert [row.probability for row in draw_mixture(rows, mixture).collect()] == pytest.approx([0.5] * 30)

@@ -1,3 +1,4 @@
+import tracemalloc
 from importlib.resources import files
 from random import Random
 
@@ -100,6 +101,19 @@ def test_odd_sketches_estimate_similarity_within_their_stated_error(spark, shift
     assert errors.std() <= 1.2 * minhash.standard_error(similarity)
 
 
+def test_a_full_batch_of_short_texts_is_signed_in_little_memory():
+    minhash, texts = MinHash(), pa.array([f"note {n}" if n % 7 and n > 2_500 else "" for n in range(10_000)])
+    tracemalloc.start()
+    try:
+        signatures = minhash.signatures(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+    few_at_a_time = [minhash.signatures(texts[start : start + 77]) for start in range(0, len(texts), 77)]
+    assert signatures.equals(pa.concat_arrays(few_at_a_time))
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     chance = Random(2)
     chain = chance.sample(range(1000, 1200), 200)
