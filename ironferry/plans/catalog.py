@@ -4,8 +4,8 @@ A document that cannot be used never stops a job; it is listed in ``rejected`` w
 """
 
 import logging
-from collections.abc import Callable
-from functools import partial, reduce
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr, lit
@@ -17,7 +17,8 @@ from ironferry.sinks.files import indent_documents, write_generated
 from ironferry.sinks.tables import write_report
 from ironferry.sources.config import read_settings
 from ironferry.sources.inputs import documents_as_files, read_input
-from ironferry.workspace import concurrently, materialize, output_folder, spread_if_small
+from ironferry.sql import quote, sql
+from ironferry.workspace import concurrently, materialize, on_all_cores, output_folder, spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -162,20 +163,38 @@ def masked_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return manifests.selectExpr(*TABLE_KEY, "manifest_name", "wildcard")
 
 
-def _release(described: DataFrame, settings: Settings, environment: str, bucket: str, folder: str) -> DataFrame:
-    own, with_masked = described.withColumn("bucket", lit(bucket)), environment.lower() != PRODUCTION
+def _has_masked_tables(environment: str) -> bool:
+    return environment.lower() != PRODUCTION
+
+
+def _release(described: DataFrame, settings: Settings, environment: str, bucket: str, folder: str) -> None:
+    own, with_masked = described.withColumn("bucket", lit(bucket)), _has_masked_tables(environment)
     definitions = catalog.release_definitions(own, settings, environment, with_masked)
     manifests = catalog.release_manifests(own, settings, with_masked)
-    write_generated(catalog.script_documents(definitions), f"{folder}/ddl")
+    # Dealt out as the writer needs them, the scripts are put together and written after a single shuffle.
+    write_generated(catalog.script_documents(on_all_cores(definitions, "script_name")), f"{folder}/ddl")
     write_generated(catalog.manifest_documents(manifests), f"{folder}/manifests")
+
+
+def _released_tables(described: DataFrame, settings: Settings, buckets: Mapping[str, str]) -> DataFrame:
+    """Every environment's tables. They meet their manifests once, and only then get each environment and bucket."""
+    with_masked = any(map(_has_masked_tables, buckets))
+    definitions = catalog.release_definitions(described, settings, "", with_masked)
+    manifests = catalog.release_manifests(described, settings, with_masked)
     key = [*TABLE_KEY, "variant", "masked"]
-    return definitions.join(manifests.select(*key, "wildcard").hint("merge"), key, "left").selectExpr(
-        "environment",
-        *key,
-        "script_name",
-        "table_name",
-        f"concat({catalog.BUCKET_URI}, location, '/') AS location",
-        f"concat({catalog.BUCKET_URI}, wildcard) AS manifest_uri",
+    environments = ", ".join(
+        f"struct({quote(name)}, {quote(bucket)}, {_has_masked_tables(name)})" for name, bucket in buckets.items()
+    )
+    return sql(
+        f"""
+        SELECT environment, {", ".join(key)}, upper(environment) || script_name AS script_name, table_name,
+               concat({catalog.BUCKET_URI}, location, '/') AS location,
+               concat({catalog.BUCKET_URI}, wildcard) AS manifest_uri
+        FROM paired LATERAL VIEW inline(array({environments})) AS environment, bucket, with_masked
+        WHERE with_masked OR NOT masked""",
+        paired=definitions.drop("environment", "bucket").join(
+            manifests.select(*key, "wildcard").hint("merge"), key, "left"
+        ),
     )
 
 
@@ -198,8 +217,8 @@ def environment_release(
     described = materialize(tables(layouts).where("well_named"))
     buckets = BUCKETS if environment is None else {environment: bucket}
     releases = (partial(_release, described, settings, name, own, f"{out}/{name}") for name, own in buckets.items())
-    _, *released = concurrently(spark, _rejection_report(layouts, out, for_bad_names=True), *releases)
-    return reduce(DataFrame.union, released)
+    concurrently(spark, _rejection_report(layouts, out, for_bad_names=True), *releases)
+    return _released_tables(described, settings, buckets)
 
 
 def table_pair_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,6 +31,11 @@ def rows_of(frame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def shuffles_in(frame) -> int:
+    """How many shuffles Spark plans for ``frame``."""
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def normalised(rows) -> Counter:
     """Rows as a bag, with lists made hashable and floats cut to twelve significant digits."""
 
