@@ -10,7 +10,7 @@ import pytest
 
 from ironferry.plans import landing
 from ironferry.settings import Settings
-from ironferry.streaming.landing import stream_landing_windows, stream_load_audit
+from ironferry.streaming.landing import stream_landing_windows, stream_load_audit, verdict_table
 from tests.models import Tables
 from tests.models import landing as model
 from tests.models.common import grouped
@@ -171,3 +171,19 @@ def test_a_resumed_stream_takes_the_rows_that_were_added(spark, tmp_path):
     stream_landing_windows(spark, write_tables(tmp_path / "first", landed_files=files[:1]), str(tmp_path / "out"))
     later = write_tables(tmp_path / "later", landed_files=files)
     assert_matches_model(spark, stream_landing_windows, later, out_dir=str(tmp_path / "out"))
+
+
+def test_a_late_chunk_rewrites_only_the_verdicts_from_its_day_on(spark, tmp_path):
+    first, second, third = (f"AA_BOOK_01_2024010{day}-010000" for day in (1, 2, 3))
+    early = [(f"{FOLDER}/{name}.tab", 50, LANDED) for name in (first, f"{second}-1", third)]
+    later = LANDED + timedelta(days=9)
+    late = [(f"{FOLDER}/{second}-2.tab", 50, later), (f"{FOLDER}/{second}-3.tab", None, later)]
+    data_dir = write_tables(tmp_path / "in", landed_files=[*early, *early, *late, (None, 1, LANDED)])
+    out = str(tmp_path / "out")
+
+    audit = stream_load_audit(spark, data_dir, out, arrivals=2)
+
+    verdicts = [(first, 1, 50, False), (second, 3, 100, False), (third, 1, 50, True)]
+    assert_same_rows(rows_of(audit), [(FOLDER, *verdict, False) for verdict in verdicts])
+    rewritten = spark.read.parquet(verdict_table(spark, out).versions()[1])
+    assert_same_rows(rows_of(rewritten.select("load_name")), [(second,), (third,)])
